@@ -2,36 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import as_column
 
 
+def once(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, where Spark would repeat it at every mention."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
 def decayed_mean(values: Column | str, decay: Column | str) -> Column:
     """The mean in which each value weighs ``decay`` times as much as the one after it.
 
-    Null for an empty array and for a decay of exactly 1.
+    Null for an empty array and for a decay of exactly 1. Both arguments are evaluated repeatedly,
+    so give them columns of their own where speed matters.
     """
     decay = as_column(decay)
     weighted_sum = F.aggregate(values, F.lit(0.0), lambda total, value: total * decay + value)
     return F.try_divide(weighted_sum * (1 - decay), 1 - F.pow(decay, F.array_size(values)))
 
 
-def last_values(values: Column | str, count: Column | str) -> Column:
-    """The last ``count`` elements, or all of them if there are fewer."""
-    taken = F.least(F.array_size(values), count).cast("int")
-    return F.slice(values, F.array_size(values) - taken + 1, taken)
-
-
 def peak_positions(values: Column | str) -> Column:
     """The positions, from 0, of the local maxima of an array of finite numbers.
 
     A peak is a run of equal values with a lower value on both sides. Its position is the middle
     of the run, the earlier of two.
     """
-    values = as_column(values)
+    return once(values, _peak_positions)
+
 
+def _peak_positions(values: Column) -> Column:
     def step_into(position: Column) -> Column:
         return F.get(values, position) - F.get(values, position - 1)
 

@@ -3,6 +3,8 @@
 A summary is a struct of ``n``, ``mean`` and ``m2``, the sum of squared distances from the mean.
 Raw sums of squares are never subtracted: a pegged pair varies in its sixth digit, where that
 would leave mostly noise, and a stalled quote has to give a spread of exactly zero.
+
+All arguments are column names.
 """
 
 from __future__ import annotations
@@ -10,58 +12,55 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.functions.numbers import as_column
-
 
-def _summary(n: Column, mean: Column, m2: Column) -> Column:
-    return F.struct(n.cast("long").alias("n"), mean.alias("mean"), m2.alias("m2"))
+def _summary(n: str, mean: str, m2: str) -> str:
+    return f"struct(bigint({n}) AS n, double({mean}) AS mean, double({m2}) AS m2)"
 
 
-def of_value(value: Column | str) -> Column:
+def of_value(value: str) -> Column:
     """The summary of one value, or of nothing if it is null."""
-    value = as_column(value).cast("double")
-    return _summary(value.isNotNull(), value, F.lit(0.0))
+    return F.expr(_summary(f"{value} IS NOT NULL", value, "0"))
 
 
-def of_group(value: Column | str) -> Column:
+def of_group(value: str) -> Column:
     """An aggregate: the summary of a group's non-null values."""
-    n = F.count(value)
-    return _summary(n, F.avg(value), F.coalesce(F.var_pop(value) * n, F.lit(0.0)))
+    n = f"count({value})"
+    return F.expr(_summary(n, f"avg({value})", f"coalesce(var_pop({value}) * {n}, 0)"))
 
 
-def frame_sums(summary: Column, frame: WindowSpec) -> Column:
+def frame_sums(summary: str, frame: WindowSpec) -> Column:
     """The window aggregates from which :func:`from_frame_sums` pools a frame of summaries."""
-    n, mean = summary["n"], summary["mean"]
-    total = n * mean
-    return F.struct(
-        F.sum(n).over(frame).alias("n"),
-        F.sum(total).over(frame).alias("total"),
-        F.sum(summary["m2"]).over(frame).alias("within"),
-        F.regr_sxy(total, mean).over(frame).alias("total_by_mean"),
-        F.regr_sxy(n, mean).over(frame).alias("n_by_mean"),
-    )
-
-
-def from_frame_sums(sums: Column) -> Column:
+    n, mean = f"{summary}.n", f"{summary}.mean"
+    sums = {
+        "n": f"sum({n})",
+        "total": f"sum({n} * {mean})",
+        "m2": f"sum({summary}.m2)",
+        "total_by_mean": f"regr_sxy({n} * {mean}, {mean})",
+        "n_by_mean": f"regr_sxy({n}, {mean})",
+    }
+    return F.struct(*[F.expr(sql).over(frame).alias(name) for name, sql in sums.items()])
+
+
+def from_frame_sums(sums: str) -> Column:
     """The pooled summary of a frame.
 
     Spark has no weighted variance, but the weighted spread of the means equals
     ``sxy(n * mean, mean) - pooled mean * sxy(n, mean)``, and Spark updates both of these stably.
     """
-    mean = F.try_divide(sums["total"], sums["n"])
-    between = F.greatest(sums["total_by_mean"] - mean * sums["n_by_mean"], F.lit(0.0))
-    return _summary(F.coalesce(sums["n"], F.lit(0)), mean, sums["within"] + between)
+    mean = f"try_divide({sums}.total, {sums}.n)"
+    between = f"greatest({sums}.total_by_mean - {mean} * {sums}.n_by_mean, 0)"
+    return F.expr(_summary(f"coalesce({sums}.n, 0)", mean, f"{sums}.m2 + {between}"))
 
 
-def merge(left: Column, right: Column) -> Column:
+def merge(left: str, right: str) -> Column:
     """The summary of two disjoint sets (Chan, Golub and LeVeque, 1983)."""
-    n = left["n"] + right["n"]
-    gap = right["mean"] - left["mean"]
-    pull = gap * F.try_divide(right["n"], n)
-    both = _summary(n, left["mean"] + pull, left["m2"] + right["m2"] + gap * pull * left["n"])
-    return F.when(left["n"] == 0, right).when(right["n"] == 0, left).otherwise(both)
+    n, gap = f"({left}.n + {right}.n)", f"({right}.mean - {left}.mean)"
+    pull = f"{gap} * try_divide({right}.n, {n})"
+    m2 = f"{left}.m2 + {right}.m2 + {left}.n * {gap} * {pull}"
+    both = _summary(n, f"{left}.mean + {pull}", m2)
+    return F.expr(f"if({left}.n = 0, {right}, if({right}.n = 0, {left}, {both}))")
 
 
-def deviation(summary: Column) -> Column:
+def deviation(summary: str) -> Column:
     """The sample standard deviation; null for fewer than two values."""
-    return F.sqrt(summary["m2"] / F.when(summary["n"] > 1, summary["n"] - 1))
+    return F.expr(f"sqrt({summary}.m2 / if({summary}.n > 1, {summary}.n - 1, NULL))")

@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.cluster import materialize
+from wickline.functions import moments
 from wickline.functions.times import DAY
+from wickline.functions.windows import sma
 from wickline.operators.instants import positive_closes
 from wickline.operators.slices import cut, in_slice, uncut
+from wickline.operators.trailing import MOMENTS, Trailing, with_trailing
 from wickline.schema import CLOSE, HOURLY, PAIR, TIME
 
 REGIMES = 4
@@ -50,16 +53,15 @@ def market_regimes(hourly: DataFrame, unsettled_share: float = 0.01) -> DataFram
 
 
 def _measure(hourly: DataFrame) -> DataFrame:
-    short, long = (in_slice(HOURLY).rangeBetween(-days * DAY, 0) for days in (1, 3))
-    framed = cut(positive_closes(hourly), HOURLY, 3 * DAY).withColumns(
-        {
-            "_short": F.avg(CLOSE).over(short),
-            "_long": F.avg(CLOSE).over(long),
-            "_spread": F.stddev_samp(CLOSE).over(long),
-        }
+    framed = (
+        cut(positive_closes(hourly), HOURLY, 3 * DAY)
+        .withColumn("_short", sma(in_slice(HOURLY).rangeBetween(-DAY, 0)))
+        .withColumn("_own", moments.of_value(CLOSE))
+        .transform(with_trailing, HOURLY, {"_long": Trailing(MOMENTS, "_own", 3 * DAY)})
     )
-    shares = [(F.col(part) / F.col("_long")).alias(m) for part, m in zip(("_short", "_spread"), MEASURES)]
-    return uncut(framed).where(F.col("_spread").isNotNull()).select(PAIR, TIME, *shares)
+    measures = [F.col("_short"), moments.deviation("_long")]
+    shares = [(value / F.col("_long.mean")).alias(name) for value, name in zip(measures, MEASURES)]
+    return uncut(framed).where(F.col("_long.n") > 1).select(PAIR, TIME, *shares)
 
 
 def _distances(centres: dict[int, _Centre]) -> dict[int, Column]:

@@ -29,24 +29,28 @@ def forecast_volatility(
     the lowest ``fit_loss``: the mean of ``ln(h) + r**2 / h``. Series with too few returns, or
     whose close never moves, are left out.
     """
-    keys, target, surprise = list(series.keys), F.col("_target"), F.col("_surprise")
-    decays = {f"_sum_{step}": step / grid_steps for step in range(1, grid_steps)}
-    summed = with_decayed_sums(_surprises(daily, series, min_returns), series, "_surprise", decays)
+    keys, grid = list(series.keys), [step / grid_steps for step in range(grid_steps)]
+    summed = with_decayed_sums(_surprises(daily, series, min_returns), series, "_surprise", grid)
 
-    # A row pairs a return with the surprises up to the one before it.
-    variance = target + F.col("alpha") * F.col("_sum")
-    following = target + F.col("alpha") * (F.col("_square") - target + F.col("beta") * F.col("_sum"))
-    alpha_steps = F.sequence(F.lit(0), grid_steps - 1 - F.col("_step"))
+    def mean_loss(alpha_step: int) -> Column:
+        variance = f"_target + {grid[alpha_step]}D * _sum"
+        loss = f"ln({variance}) + try_divide(_square, {variance})"
+        return F.expr(f"avg({loss}) FILTER (WHERE _beta_step + {alpha_step} < {grid_steps})")
+
+    latest_sum = F.col("_surprise") + F.col("_sum") * F.col("_beta_step") / grid_steps
     fits = (
-        summed.select("*", F.posexplode(F.array(surprise, *decays)).alias("_step", "_sum"))
-        .withColumn("alpha", F.explode(alpha_steps))
-        .withColumns({"alpha": F.col("alpha") / grid_steps, "beta": F.col("_step") / grid_steps})
-        .groupBy(*keys, "alpha", "beta")
+        summed.select("*", F.posexplode("decayed_sums").alias("_beta_step", "_sum"))
+        .groupBy(*keys, "_beta_step")
         .agg(
             F.count("*").alias("return_count"),
-            F.avg(F.log(variance) + F.col("_square") / variance).alias("fit_loss"),
-            F.sqrt(F.max_by(following, "bar_number")).alias("next_volatility"),
+            F.max("_target").alias("_target"),
+            F.max_by(latest_sum, "earlier_bars").alias("_sum"),
+            F.array(*map(mean_loss, range(grid_steps))).alias("_losses"),
         )
+        .select("*", F.posexplode("_losses").alias("_alpha_step", "fit_loss"))
+        .where(F.col("fit_loss").isNotNull())
+        .withColumns({name: F.col(f"_{name}_step") / grid_steps for name in ("alpha", "beta")})
+        .withColumn("next_volatility", F.sqrt(F.col("_target") + F.col("alpha") * F.col("_sum")))
     )
     columns = ["return_count", "alpha", "beta", "fit_loss", "next_volatility"]
     best = F.min_by(F.struct(*columns), F.struct("fit_loss", "alpha", "beta"))
@@ -54,20 +58,15 @@ def forecast_volatility(
 
 
 def _surprises(daily: DataFrame, series: Series, min_returns: int) -> DataFrame:
-    """Each return's ``_square``, the series' ``_target`` variance and the preceding ``_surprise``."""
+    """Each return's ``_square``, the series' ``_target`` variance and the ``_surprise`` between."""
     closes = with_running(positive_closes(daily, series), series, _earlier=previous(CLOSE))
-    squares = materialize(
-        closes.select(*series.instant, F.pow(F.log(ratio(CLOSE, "_earlier")), 2).alias("_square"))
-    ).dropna()
-    targets = (
+    square = F.pow(F.log(ratio(CLOSE, "_earlier")), 2)
+    squares = materialize(closes.select(*series.instant, square.alias("_square")).dropna())
+    # Materializing gives the join a shuffle of its own, in which a long series can be split.
+    targets = materialize(
         squares.groupBy(*series.keys)
         .agg(F.avg("_square").alias("_target"), F.count("*").alias("_returns"))
         .where((F.col("_returns") >= min_returns) & (F.col("_target") > 0))
     )
-    lagged = with_running(squares, series, _earlier=previous("_square"))
-    surprise = F.coalesce(F.col("_earlier") - F.col("_target"), F.lit(0.0))
-    return materialize(
-        lagged.join(materialize(targets), list(series.keys)).select(
-            *series.instant, "_square", "_target", surprise.alias("_surprise")
-        )
-    )
+    surprise = F.col("_square") - F.col("_target")
+    return squares.join(targets, list(series.keys)).withColumn("_surprise", surprise)

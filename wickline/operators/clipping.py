@@ -72,8 +72,8 @@ def _scan(swings: DataFrame, keys: list[str], deviations: float, largest: int) -
         .agg(moments.of_group("swing").alias("_own"))
     )
     up_to_rung = per_series.orderBy("swing").rowsBetween(Window.unboundedPreceding, 0)
-    pooled = moments.from_frame_sums(F.col("_sums"))
-    limit = pooled["mean"] + deviations * moments.deviation(pooled)
+    pooled = F.col("_pooled")
+    limit = pooled["mean"] + deviations * moments.deviation("_pooled")
     rung = F.struct(
         "swing",
         F.when(pooled["m2"] > 0, limit).otherwise(F.col("swing")).alias("limit"),
@@ -81,7 +81,8 @@ def _scan(swings: DataFrame, keys: list[str], deviations: float, largest: int) -
         pooled["mean"].alias("mean"),
     )
     ladders = (
-        rungs.withColumn("_sums", moments.frame_sums(F.col("_own"), up_to_rung))
+        rungs.withColumn("_sums", moments.frame_sums("_own", up_to_rung))
+        .withColumn("_pooled", moments.from_frame_sums("_sums"))
         .groupBy(*keys, "bar_count", "passes")
         .agg(F.sort_array(F.collect_list(rung), asc=False).alias("_ladder"))
     )

@@ -11,11 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wickline.cluster import materialize
+from wickline.cluster import fan_out, materialize
 from wickline.operators.range_search import RangeMax
-from wickline.operators.slices import SECOND, SLICE, before, cut, uncut
+from wickline.operators.slices import SECOND, SLICE, assign_slices, before, uncut
 from wickline.schema import Series
 
 FORWARD, BACKWARD = 1, -1
@@ -35,10 +36,10 @@ def with_first_crossing(probes: DataFrame, rows: DataFrame, series: Series, valu
         The probes with ``crossing_time`` and ``crossing_value``, null if the history ends first,
         and ``lowest_between``, the lowest value met on the way.
     """
-    prices = cut(rows, series).select(
+    prices = assign_slices(rows, series).select(
         *series.keys, SLICE, SECOND, F.col(value).cast("double").alias("_price")
     )
-    nearby = materialize(_search_slices(cut(probes, series), prices, series))
+    nearby = materialize(_search_slices(assign_slices(probes, series), prices, series))
     settled = F.col("_crossed_at").isNotNull()
     rerouted = _route_onward(nearby.where(~settled), prices, series)
     distant = (
@@ -80,7 +81,8 @@ def _route_onward(probes: DataFrame, prices: DataFrame, series: Series) -> DataF
 
 def _search_slices(probes: DataFrame, prices: DataFrame, series: Series) -> DataFrame:
     """Answer each probe from the prices of the slice it is assigned to."""
-    answer = StructType.fromDDL(_ANSWER)
+    schema = StructType([*probes.schema, *StructType.fromDDL(_ANSWER)])
+    layout = to_arrow_schema(schema)
 
     def search(asked: pa.Table, bars: pa.Table) -> pa.Table:
         bars = bars.drop_null().sort_by(SECOND)
@@ -97,8 +99,10 @@ def _search_slices(probes: DataFrame, prices: DataFrame, series: Series) -> Data
         )
         crossing = bars.take(pa.array(found, mask=(found < 0) | (found == len(values))))
         columns = [crossing[SECOND], crossing["_price"], pa.array(lowest, mask=np.isinf(lowest))]
-        return pa.table([*asked.columns, *columns], names=[*asked.column_names, *answer.names])
+        return pa.table([*asked.columns, *columns], schema=layout)
 
-    by_slice = [F.col(name) for name in (*series.keys, SLICE)]
-    schema = StructType([*probes.schema, *answer])
-    return probes.groupBy(*by_slice).cogroup(prices.groupBy(*by_slice)).applyInArrow(search, schema)
+    # Probes often derive from the prices, and Spark cannot cogroup two sides that share columns.
+    prices = prices.toDF(*prices.columns)
+    by_slice = [*series.keys, SLICE]
+    asking, answering = (fan_out(side, *by_slice).groupBy(*by_slice) for side in (probes, prices))
+    return asking.cogroup(answering).applyInArrow(search, schema)

@@ -9,7 +9,7 @@ The input is read twice, so materialize it first if it is costly to compute.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +22,7 @@ from wickline.operators.slices import (
     SECOND,
     SLICE,
     across_slices,
+    assign_slices,
     before,
     cut,
     in_slice,
@@ -73,7 +74,8 @@ def with_running(rows: DataFrame, series: Series, **wanted: Running) -> DataFram
 
     What a slice inherits enters it as one borrowed row ahead of its own.
     """
-    sliced = cut(rows, series).withColumns({name: each.value for name, each in wanted.items()})
+    values = {name: each.value for name, each in wanted.items()}
+    sliced = assign_slices(rows, series).withColumns(values)
     summaries = sliced.groupBy(*series.keys, SLICE).agg(
         (F.min(SECOND) - 1).alias(SECOND),
         *[each.summarize(F.col(name)).alias(name) for name, each in wanted.items()],
@@ -93,56 +95,64 @@ def with_running(rows: DataFrame, series: Series, **wanted: Running) -> DataFram
 
 
 def with_decayed_sums(
-    rows: DataFrame, series: Series, value: str, decays: Mapping[str, float]
+    rows: DataFrame, series: Series, value: str, decays: Sequence[float]
 ) -> DataFrame:
-    """Solve ``sum = decay * previous sum + value`` along each series, for each named decay.
+    """Add ``decayed_sums``: for each decay d, ``x1 + d * x2 + d**2 * x3 + ...`` of earlier values.
 
-    Also adds ``bar_number``, counted from 1, and ``first_value``, the value of bar 1. The rows
-    must be at least ``series.step`` apart and have a value, and decays must lie between 0 and 1.
+    Here x1 is the value of the bar before the row, x2 of the one before that, and so on back to
+    the series' ``first_value``. That is added too, with the number of ``earlier_bars``. The rows
+    must be at least ``series.step`` apart and have a value.
 
-    Within a slice the recurrence is a running total of ``value / decay ** k``; slices are made
-    short enough for those weights to stay finite.
+    Within a slice the sum is a running total of ``value / d ** k``; slices are made short enough
+    for those weights to stay finite.
     """
-    if not all(0 < decay < 1 for decay in decays.values()):
-        raise ValueError(f"Decays must lie strictly between 0 and 1, got {dict(decays)}.")
-    rates = [-math.log(decay) for decay in decays.values()]
+    if not all(0 <= decay < 1 for decay in decays):
+        raise ValueError(f"Decays must be at least 0 and below 1, got {decays}.")
+    rates = [-math.log(decay) for decay in decays if decay > 0] or [1.0]
     bars_per_slice = max(1, min(BARS_PER_SLICE, int(_MAX_LOG_WEIGHT / max(rates))))
-    place, slice_so_far = F.col("_place"), so_far(in_slice(series))
-    fades = {name: F.pow(decay, place) for name, decay in decays.items()}
+    by_time = in_slice(series)
+    earlier = before(by_time)
+
+    def local_sum(decay: float) -> Column:
+        if decay == 0:
+            return F.lag(value).over(by_time)
+        inflated = F.expr(f"sum(`{value}` / pow({decay}D, _place))").over(earlier)
+        return inflated * F.expr(f"pow({decay}D, _place - 1)")
+
+    def per_decay(formula: str) -> Column:
+        terms = (formula.format(at=at, decay=f"{decay}D") for at, decay in enumerate(decays))
+        return F.expr(f"array({', '.join(terms)})")
+
     local = (
         cut(rows, series, bars_per_slice=bars_per_slice)
-        .withColumn("_place", F.row_number().over(in_slice(series)))
-        .withColumns(
-            {
-                name: F.sum(F.col(value) / fade).over(slice_so_far) * fade
-                for name, fade in fades.items()
-            }
-        )
+        .withColumn("_place", F.row_number().over(by_time))
+        .withColumn("_local", F.array(*map(local_sum, decays)))
     )
-    summaries = local.groupBy(*series.keys, SLICE).agg(
-        F.count("*").alias("_bars"),
-        F.min_by(value, place).alias("first_value"),
-        F.array(*[F.max_by(name, place) for name in decays]).alias("_sums"),
+    summaries = (
+        local.withColumn("_is_last", F.lead(SECOND).over(by_time).isNull())
+        .withColumn("first_value", F.first(value).over(so_far(by_time)))
+        .where("_is_last")
+        .withColumn("_sums", per_decay(f"`{value}` + {{decay}} * coalesce(_local[{{at}}], 0)"))
     )
     reach = math.ceil(_VANISHING_LOG_WEIGHT / min(rates)) + bars_per_slice
-    inherited = _inherited_sums(summaries, series, list(decays.values()), reach)
+    inherited = _inherited_sums(summaries, series, decays, reach)
     results = {
-        name: F.col(name) + F.col("_inherited")[index] * fade
-        for index, (name, fade) in enumerate(fades.items())
+        "decayed_sums": per_decay(
+            "coalesce(_local[{at}], 0) + _inherited[{at}] * pow({decay}, _place - 1)"
+        ),
+        "earlier_bars": F.col("_bars_before") + F.col("_place") - 1,
     }
-    whole = local.join(inherited, [*series.keys, SLICE]).withColumns(
-        results | {"bar_number": F.col("_bars_before") + place}
-    )
-    return uncut(whole).drop("_place", "_bars_before", "_inherited")
+    whole = local.join(inherited, [*series.keys, SLICE]).withColumns(results)
+    return uncut(whole).drop("_place", "_local", "_bars_before", "_inherited")
 
 
 def _inherited_sums(
-    summaries: DataFrame, series: Series, decays: list[float], reach: int
+    summaries: DataFrame, series: Series, decays: Sequence[float], reach: int
 ) -> DataFrame:
-    """For each slice, the sums as they stood at the last bar before it."""
+    """From the last row of every slice, the sums that the first row of each slice inherits."""
     slices_so_far = so_far(across_slices(series))
     within_reach = Window.partitionBy(*series.keys).orderBy("_end").rangeBetween(-reach, -1)
-    bars_before = F.col("_end") - F.col("_bars")
+    bars_before = F.col("_end") - F.col("_place")
 
     def inherit(decay: Column, index: Column) -> Column:
         return F.aggregate(
@@ -153,7 +163,7 @@ def _inherited_sums(
         )
 
     return (
-        summaries.withColumn("_end", F.sum("_bars").over(slices_so_far))
+        summaries.withColumn("_end", F.sum("_place").over(slices_so_far))
         .withColumn("first_value", F.first("first_value").over(slices_so_far))
         .withColumn("_past", F.collect_list(F.struct("_end", "_sums")).over(within_reach))
         .select(
@@ -161,6 +171,6 @@ def _inherited_sums(
             SLICE,
             "first_value",
             bars_before.alias("_bars_before"),
-            F.transform(F.lit(decays), inherit).alias("_inherited"),
+            F.transform(F.lit([float(decay) for decay in decays]), inherit).alias("_inherited"),
         )
     )

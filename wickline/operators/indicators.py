@@ -15,18 +15,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import count
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions import moments
-from wickline.functions.arrays import decayed_mean, last_values
+from wickline.functions.arrays import decayed_mean
 from wickline.functions.numbers import finite, ratio
 from wickline.functions.times import to_seconds
 from wickline.operators.history import with_decayed_sums
 from wickline.operators.instants import attach, positive_closes
-from wickline.operators.slices import cut, in_series, in_slice, so_far, uncut
+from wickline.operators.slices import SECOND, cut, in_series, in_slice, so_far, uncut
 from wickline.operators.trailing import MOMENTS, Trailing, with_trailing
 from wickline.schema import CLOSE, DELIVERED, HOURLY, Series
 
@@ -53,11 +53,11 @@ def with_indicators(
     """
     results = []
     for each in days:
-        frame = F.col(_frame_name(each))
-        volatility = F.try_divide(moments.deviation(frame), frame["n"])
-        results += [frame["mean"], _ema(frame["n"], smoothing), volatility]
+        frame = _frame_name(each)
+        volatility = F.try_divide(moments.deviation(frame), f"{frame}.n")
+        results += [F.col(f"{frame}.mean"), _ema(each, 0), volatility]
     columns = dict(zip(indicator_names(days), results))
-    return _with_frame_columns(bars, series, value, days, _ema_depth(smoothing), columns)
+    return _with_frame_columns(bars, series, value, days, [smoothing], columns)
 
 
 def ema_sweep(
@@ -68,12 +68,11 @@ def ema_sweep(
     value: str = CLOSE,
 ) -> DataFrame:
     """Repeat every row for each ``smoothing_factor``, with its EMA and the ``close_count``."""
-    n = F.col(_frame_name(days))["n"]
     columns = {
-        "close_count": n.cast("int"),
-        "_averages": F.array(*[_ema(n, factor) for factor in factors]),
+        "close_count": F.col(f"{_frame_name(days)}.n").cast("int"),
+        "_averages": F.array(*[_ema(days, number) for number in range(len(factors))]),
     }
-    swept = _with_frame_columns(bars, series, value, [days], max(map(_ema_depth, factors)), columns)
+    swept = _with_frame_columns(bars, series, value, [days], factors, columns)
     by_factor = F.arrays_zip(F.lit(list(factors)), "_averages")
     unfolded = F.inline(by_factor).alias("smoothing_factor", f"ema_{days}_day")
     return swept.select("*", unfolded).drop("_averages")
@@ -88,12 +87,13 @@ def textbook_indicators(bars: DataFrame, days: int = 3, series: Series = HOURLY)
     seconds = to_seconds(days, "days")
     by_time = in_slice(series)
     # A bar holds the return that leads away from it, so the frame's own bar is left out.
-    spread = F.stddev_samp("_return").over(by_time.rangeBetween(-max(seconds, 1), -1))
+    returns = Trailing(MOMENTS, "_return", seconds, includes_own_time=False)
     framed = (
         cut(positive_closes(bars, series), series, seconds)
         .withColumn("_return", F.log(ratio(F.lead(CLOSE).over(by_time), CLOSE)))
+        .withColumn("_return", moments.of_value("_return"))
+        .transform(with_trailing, series, {"_returns": returns})
         .withColumn("_closes", F.collect_list(CLOSE).over(by_time.rangeBetween(-seconds, 0)))
-        .withColumn("_spread", spread)
     )
     n = F.size("_closes")
     return (
@@ -103,7 +103,7 @@ def textbook_indicators(bars: DataFrame, days: int = 3, series: Series = HOURLY)
             *series.instant,
             n.alias("close_count"),
             decayed_mean("_closes", "_decay").alias(f"ema_{days}_day"),
-            F.col("_spread").alias(f"return_volatility_{days}_day"),
+            moments.deviation("_returns").alias(f"return_volatility_{days}_day"),
         )
     )
 
@@ -117,17 +117,31 @@ def recursive_ema(bars: DataFrame, span: int, series: Series = DELIVERED) -> Dat
     if span <= 1:
         raise ValueError(f"The span must be more than one bar, got {span!r}.")
     weight = 2 / (span + 1)
-    sums = with_decayed_sums(positive_closes(bars, series), series, CLOSE, {"_sum": 1 - weight})
-    start = F.col("first_value") * F.pow(1 - weight, "bar_number")
-    return sums.select(*series.instant, CLOSE, (F.col("_sum") * weight + start).alias("ema"))
+    decay = 1 - weight
+    summed = with_decayed_sums(positive_closes(bars, series), series, CLOSE, [decay])
+    closes = F.col(CLOSE) + decay * F.col("decayed_sums")[0]
+    start = F.col("first_value") * F.pow(decay, F.col("earlier_bars") + 1)
+    return summed.select(*series.instant, CLOSE, (weight * closes + start).alias("ema"))
 
 
 def _frame_name(days: int) -> str:
     return f"_frame_{days}"
 
 
-def _ema(n: Column, smoothing: float) -> Column:
-    return decayed_mean(last_values("_recent", n), float(smoothing) / (n + 1))
+def _ema(days: int, factor_number: int) -> Column:
+    return decayed_mean(f"_values_{days}_{factor_number}", f"_decay_{days}_{factor_number}")
+
+
+def _ema_inputs(days: Sequence[int], factors: Sequence[float]) -> dict[str, Column]:
+    """The columns that :func:`_ema` reads, from each frame's size and the ``_recent`` values."""
+    inputs = {}
+    for each, (number, factor) in product(days, enumerate(factors)):
+        n = f"{_frame_name(each)}.n"
+        taken = f"int(least({n}, {_ema_depth(factor)}))"
+        values = f"slice(_recent, size(_recent) - {taken} + 1, {taken})"
+        inputs[f"_values_{each}_{number}"] = F.expr(values)
+        inputs[f"_decay_{each}_{number}"] = F.expr(f"{float(factor)}D / ({n} + 1)")
+    return inputs
 
 
 def _ema_depth(smoothing: float) -> int:
@@ -146,26 +160,29 @@ def _with_frame_columns(
     series: Series,
     value: str,
     days: Sequence[int],
-    depth: int,
+    factors: Sequence[float],
     columns: Mapping[str, Column],
 ) -> DataFrame:
-    """Add ``columns``, which may use each horizon's moments and the ``depth`` latest values."""
+    """Add ``columns``, which may use each horizon's moments and its EMA under each factor."""
     frames = {
         _frame_name(each): Trailing(MOMENTS, "_own", to_seconds(each, "days")) for each in days
     }
+    depth = max(map(_ema_depth, factors))
     instants = _summarize_instants(bars.withColumn("_value", finite(value)), series, depth)
     sliced = cut(instants, series, max(frame.seconds for frame in frames.values()))
-    latest = in_slice(series).orderBy("_place").rangeBetween(1 - depth, 0)
-    age = F.coalesce("_age", F.lit(0))
+
+    # A value's place is the number of values after it in the slice, which skips over nulls.
+    backwards = so_far(in_slice(series).orderBy(F.desc(SECOND)))
+    latest = in_slice(series).orderBy(F.desc("_place")).rangeBetween(1 - depth, 0)
     framed = (
         with_trailing(sliced, series, frames)
-        .withColumn("_seen", F.sum("_own.n").over(so_far(in_slice(series))))
+        .withColumn("_place", F.sum("_own.n").over(backwards) - F.col("_own.n"))
         .select("*", F.posexplode_outer("_newest_first").alias("_age", "_value"))
-        .withColumn("_place", F.col("_seen") - age)
-        .withColumn("_recent", F.collect_list("_value").over(latest))
-        .where(age == 0)
+        .withColumn("_place", F.expr("_place + coalesce(_age, 0)"))
+        .withColumn("_recent", F.collect_list(F.col("_value").cast("double")).over(latest))
+        .where("coalesce(_age, 0) = 0")
     )
-    results = uncut(framed).withColumns(dict(columns))
+    results = uncut(framed).withColumns(_ema_inputs(days, factors)).withColumns(dict(columns))
     if series.unique:
         return results.select(*dict.fromkeys([*bars.columns, *columns]))
     return attach(bars, results.select(*series.instant, *columns), series)

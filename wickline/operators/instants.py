@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wickline.cluster import fan_out
 from wickline.functions.numbers import is_positive
-from wickline.operators.slices import SLICE, cut, in_series, uncut
+from wickline.operators.slices import SLICE, assign_slices, cut, in_series, uncut
 from wickline.schema import CLOSE, HOURLY, Series
 
 COPIES = "_copies"
@@ -61,13 +61,12 @@ def cut_counting_copies(rows: DataFrame, series: Series, lookback: int) -> DataF
     :func:`uncut_restoring_copies` then has it emit only its share of the copies.
     """
     if series.unique:
-        sliced = cut(rows, series, lookback).withColumns({COPIES: F.lit(1), _SHARE: F.lit(1)})
-        return fan_out(sliced, *series.keys, SLICE)
+        return cut(rows, series, lookback).withColumns({COPIES: F.lit(1), _SHARE: F.lit(1)})
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
     slice_rows = F.sum(COPIES).over(Window.partitionBy(*series.keys, SLICE))
     lane, lanes = F.col("_lane"), F.col("_lanes")
     in_lanes = (
-        cut(counted, series, lookback)
+        assign_slices(counted, series, lookback)
         .withColumn("_lanes", F.ceil(slice_rows / ROWS_PER_LANE))
         .withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         .withColumn(_SHARE, F.floor((F.col(COPIES) + lane) / lanes).cast("int"))

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from wickline.functions.numbers import finite
@@ -188,6 +189,15 @@ def _judge_frames(
     Spacing is a greedy choice and shape needs searches outward from each peak. Neither has a
     reasonable form in SQL, so both run vectorized over one slice at a time.
     """
+    inputs = located.select(
+        *kept,
+        *["_weight", "_end", "_frame_start", "_frame_stop"],
+        *[f"_{kind}_{part}" for kind in kinds for part in ("price", "from", "to")],
+        *[F.col(f"_{kind}.position").alias(f"_{kind}_position") for kind in kinds],
+    )
+    list_fields = [StructField(f"{kind}_indices", ArrayType(IntegerType())) for kind in kinds]
+    schema = StructType([inputs.schema[name] for name in kept] + list_fields)
+    layout = to_arrow_schema(schema)
 
     def judge_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).sort_by("_end")
@@ -210,14 +220,6 @@ def _judge_frames(
                 offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
                 lists = pa.ListArray.from_arrays(offsets, pa.array(indices, pa.int32()))
                 result = result.append_column(f"{kind}_indices", lists)
-            yield result
+            yield result.cast(layout)
 
-    inputs = located.select(
-        *kept,
-        *["_weight", "_end", "_frame_start", "_frame_stop"],
-        *[f"_{kind}_{part}" for kind in kinds for part in ("price", "from", "to")],
-        *[F.col(f"_{kind}.position").alias(f"_{kind}_position") for kind in kinds],
-    )
-    list_fields = [StructField(f"{kind}_indices", ArrayType(IntegerType())) for kind in kinds]
-    schema = StructType([inputs.schema[name] for name in kept] + list_fields)
     return inputs.groupBy(*series.keys, SLICE).applyInArrow(judge_slice, schema)

@@ -18,6 +18,7 @@ from wickline.operators.history import previous, with_running
 from wickline.operators.instants import attach, one_per_instant
 from wickline.operators.runs import equal_runs
 from wickline.operators.slices import SECOND, cut, in_series, in_slice, own_rows, uncut
+from wickline.operators.trailing import MOMENTS, Trailing, with_trailing
 from wickline.schema import CLOSE, DELIVERED, PRICES, TIME, VALUES, VOLUME, Series
 
 
@@ -110,19 +111,15 @@ def spikes(
     baseline = F.col("_baseline")
 
     def z_score(close: str) -> Column:
-        return F.try_divide(F.col(close) - baseline["mean"], moments.deviation(baseline))
+        return F.try_divide(F.col(close) - baseline["mean"], moments.deviation("_baseline"))
 
     instants = closes.groupBy(*series.instant).agg(
         moments.of_group(CLOSE).alias("_own"),
         F.min(CLOSE).alias("_lowest"),
         F.max(CLOSE).alias("_highest"),
     )
-    earlier = in_slice(series).rangeBetween(-seconds, -1)
-    measured = (
-        cut(instants, series, seconds)
-        .withColumn("_sums", moments.frame_sums(F.col("_own"), earlier))
-        .withColumn("_baseline", moments.from_frame_sums(F.col("_sums")))
-    )
+    earlier = Trailing(MOMENTS, "_own", seconds, includes_own_time=False)
+    measured = with_trailing(cut(instants, series, seconds), series, {"_baseline": earlier})
     suspects = (
         uncut(measured)
         .where(baseline["n"] >= min_closes)

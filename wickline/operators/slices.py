@@ -8,11 +8,14 @@ keeps exactly the rows it would have had.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wickline.cluster import fan_out
 from wickline.functions.times import to_seconds
 from wickline.schema import HOURLY, Series
 
@@ -20,16 +23,14 @@ SECOND = "_second"
 SLICE = "_slice"
 BORROWED = "_borrowed"
 
-BARS_PER_SLICE = 4_096
+BARS_PER_SLICE = 2_048
 # A slice spans at least this many frames, so lending adds at most a quarter to the rows.
 _FRAMES_PER_SLICE = 4
 
 
 def in_series(rows: DataFrame, series: Series) -> DataFrame:
     """The rows that have a time and all their keys."""
-    for name in series.instant:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
+    return rows.where(reduce(operator.and_, map(F.isnotnull, series.instant)))
 
 
 def time_range(
@@ -58,18 +59,32 @@ def cut(
     lookahead: int = 0,
     bars_per_slice: int = BARS_PER_SLICE,
 ) -> DataFrame:
-    """Assign rows to slices, each of which also borrows the seconds just before and after it."""
+    """Shuffle rows into slices, each of which also borrows the seconds just before and after it.
+
+    Windows and aggregates by series and slice then need no further shuffle.
+    """
+    assigned = assign_slices(rows, series, lookback, lookahead, bars_per_slice)
+    return fan_out(assigned, *series.keys, SLICE)
+
+
+def assign_slices(
+    rows: DataFrame,
+    series: Series,
+    lookback: int = 0,
+    lookahead: int = 0,
+    bars_per_slice: int = BARS_PER_SLICE,
+) -> DataFrame:
+    """The rows of :func:`cut`, not yet shuffled."""
     width = max(bars_per_slice * series.step, _FRAMES_PER_SLICE * (lookback + lookahead))
-    second = F.col(SECOND)
-    own_slice = F.floor(second / width)
+
+    def slice_at(offset: int) -> Column:
+        return F.expr(f"floor(({SECOND} + {offset}) / {width})")
+
     timed = in_series(rows, series).withColumn(SECOND, F.unix_seconds(series.time))
     if not lookback and not lookahead:
-        return timed.withColumns({SLICE: own_slice, BORROWED: F.lit(False)})
-    needed_by = F.sequence(
-        F.floor((second - lookahead) / width), F.floor((second + lookback) / width)
-    )
-    lent = timed.withColumn(SLICE, F.explode(needed_by))
-    return lent.withColumn(BORROWED, F.col(SLICE) != own_slice)
+        return timed.withColumns({SLICE: slice_at(0), BORROWED: F.lit(False)})
+    lent = timed.withColumn(SLICE, F.explode(F.sequence(slice_at(-lookahead), slice_at(lookback))))
+    return lent.withColumn(BORROWED, F.col(SLICE) != slice_at(0))
 
 
 def in_slice(series: Series) -> WindowSpec:

@@ -23,46 +23,52 @@ from wickline.operators.instants import attach
 from wickline.operators.slices import SECOND, SLICE, cut, in_slice, so_far, uncut, with_lookback
 from wickline.schema import CLOSE, HIGH, HOURLY, MINUTELY, Series
 
-# Up to this many bars, recomputing the frame is cheaper than the extra sorts that blocks need.
-_SLIDING_BARS = 128
-
 
 @dataclass(frozen=True)
 class Rollup:
-    """An aggregate whose results for two adjacent spans can be merged.
+    """An aggregate whose results for two adjacent spans can be merged. All take column names.
 
     Attributes:
         over: The aggregate of a column over a frame. It must not depend on the frame's order.
         merge: Combines the result for an earlier span with that for a later one.
-        finish: Turns what ``over`` gives into a result.
+        finish: Turns what ``over`` gives into a result, if it is not one yet.
+        sliding_bars: Up to this many bars, recomputing the frame beats the sorts that blocks need.
     """
 
-    over: Callable[[Column, WindowSpec], Column]
-    merge: Callable[[Column, Column], Column]
-    finish: Callable[[Column], Column] = lambda result: result
+    over: Callable[[str, WindowSpec], Column]
+    merge: Callable[[str, str], Column]
+    finish: Callable[[str], Column] | None = None
+    sliding_bars: int = 48
 
 
 HIGHEST = Rollup(lambda value, frame: F.max(value).over(frame), F.greatest)
 LOWEST = Rollup(lambda value, frame: F.min(value).over(frame), F.least)
-TOTAL = Rollup(lambda value, frame: F.sum(value).over(frame), lambda a, b: F.coalesce(a + b, a, b))
-EARLIEST = Rollup(lambda value, frame: F.min_by(value, SECOND).over(frame), lambda a, _: a)
-MOMENTS = Rollup(moments.frame_sums, moments.merge, moments.from_frame_sums)
+TOTAL = Rollup(
+    lambda value, frame: F.sum(value).over(frame),
+    lambda earlier, later: F.coalesce(F.col(earlier) + F.col(later), earlier, later),
+)
+EARLIEST = Rollup(
+    lambda value, frame: F.min_by(value, SECOND).over(frame), lambda earlier, _: F.col(earlier)
+)
+MOMENTS = Rollup(moments.frame_sums, moments.merge, moments.from_frame_sums, sliding_bars=8)
 
 
 class Trailing(NamedTuple):
-    """A rollup of ``column`` from ``seconds`` earlier through the row's own time, inclusive."""
+    """A rollup of ``column`` from ``seconds`` earlier, inclusive, up to the row's own time."""
 
     rollup: Rollup
     column: str
     seconds: int
+    includes_own_time: bool = True
 
 
 def with_trailing(sliced: DataFrame, series: Series, wanted: Mapping[str, Trailing]) -> DataFrame:
     """Add trailing aggregates by name to distinct instants, cut with a long enough lookback."""
     sliding, long_spans = {}, {}
     for name, trailing in wanted.items():
-        if trailing.seconds <= _SLIDING_BARS * series.step:
-            sliding[name] = (trailing, in_slice(series).rangeBetween(-trailing.seconds, 0))
+        if trailing.seconds <= trailing.rollup.sliding_bars * series.step:
+            frame = in_slice(series).rangeBetween(-trailing.seconds, _frame_end(trailing))
+            sliding[name] = (trailing, frame)
         else:
             long_spans.setdefault(trailing.seconds, {})[name] = trailing
     if sliding:
@@ -72,20 +78,29 @@ def with_trailing(sliced: DataFrame, series: Series, wanted: Mapping[str, Traili
     return sliced
 
 
+def _frame_end(trailing: Trailing) -> int:
+    return 0 if trailing.includes_own_time else -1
+
+
 def _roll_up(rows: DataFrame, framed: Mapping[str, tuple[Trailing, WindowSpec]]) -> DataFrame:
-    raw = {name: t.rollup.over(F.col(t.column), frame) for name, (t, frame) in framed.items()}
-    finished = {name: t.rollup.finish(F.col(name)) for name, (t, _) in framed.items()}
-    return rows.withColumns(raw).withColumns(finished)
+    raw, finished = {}, {}
+    for name, ((rollup, column, *_), frame) in framed.items():
+        raw[name] = rollup.over(column, frame)
+        if rollup.finish:
+            finished[name] = rollup.finish(name)
+    rolled = rows.withColumns(raw)
+    return rolled.withColumns(finished) if finished else rolled
 
 
 def _roll_up_by_blocks(
     sliced: DataFrame, series: Series, seconds: int, wanted: Mapping[str, Trailing]
 ) -> DataFrame:
     in_block = Window.partitionBy(*series.keys, SLICE, "_block")
-    head = so_far(in_block.orderBy(SECOND))
-    tail = so_far(in_block.orderBy(F.desc(SECOND)))
-    heads = {f"_head_{name}": (trailing, head) for name, trailing in wanted.items()}
-    tails = {f"_tail_{name}": (trailing, tail) for name, trailing in wanted.items()}
+    forwards, tail = in_block.orderBy(SECOND), so_far(in_block.orderBy(F.desc(SECOND)))
+    heads, tails = {}, {}
+    for name, trailing in wanted.items():
+        head = forwards.rowsBetween(Window.unboundedPreceding, _frame_end(trailing))
+        heads[f"_head_{name}"], tails[f"_tail_{name}"] = (trailing, head), (trailing, tail)
     parts = _roll_up(sliced.withColumn("_block", F.floor(F.col(SECOND) / seconds)), heads | tails)
 
     # Walking back in time, a frame's oldest row is the last row of a growing frame.
@@ -93,13 +108,11 @@ def _roll_up_by_blocks(
     to_oldest = backwards.rangeBetween(Window.unboundedPreceding, seconds)
     parts = parts.withColumn("_oldest", F.last(F.struct("_block", *tails)).over(to_oldest))
 
-    oldest = F.col("_oldest")
-    straddles = oldest["_block"] < F.col("_block")
+    straddles = F.expr("_oldest._block < _block")
     results = {}
     for name, trailing in wanted.items():
-        own_head = F.col(f"_head_{name}")
-        merged = trailing.rollup.merge(oldest[f"_tail_{name}"], own_head)
-        results[name] = F.when(straddles, merged).otherwise(own_head)
+        merged = trailing.rollup.merge(f"_oldest._tail_{name}", f"_head_{name}")
+        results[name] = F.when(straddles, merged).otherwise(F.col(f"_head_{name}"))
     return parts.withColumns(results).drop("_block", "_oldest", *heads, *tails)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.cluster import fan_out, materialize
+from wickline.functions.arrays import once
 from wickline.functions.numbers import parse_number
 from wickline.functions.times import parse_time
 from wickline.schema import FILE_PATH, HEADER, TEXT_COLUMNS, TIME, VALUES
@@ -138,5 +139,5 @@ def _without_mark(text: Column) -> Column:
 def _cells(line: Column) -> Column:
     """A line's leading cells. The CSV parser is slow, so only lines with a quote go through it."""
     quoted = F.from_csv(line, ", ".join(f"{name} string" for name in TEXT_COLUMNS), _CSV_OPTIONS)
-    as_array = F.transform(F.array(quoted), lambda row: F.array(*[row[n] for n in TEXT_COLUMNS]))
-    return F.when(line.contains('"'), as_array[0]).otherwise(F.split(line, ",", len(HEADER) + 1))
+    as_array = once(quoted, lambda row: F.array(*[row[name] for name in TEXT_COLUMNS]))
+    return F.when(line.contains('"'), as_array).otherwise(F.split(line, ",", len(HEADER) + 1))

@@ -166,19 +166,19 @@ class LiveLevels(StreamJob):
     def _store(self, batch: DataFrame, number: int) -> None:
         sides = [oriented_price(kind).alias(kind) for kind in (PEAK, DIP)]
         age = F.row_number().over(Window.partitionBy(PAIR).orderBy(F.desc(TIME)))
-        arrived = (
-            one_per_instant(batch, HOURLY, OPEN, CLOSE)
-            .withColumn("_age", age)
-            .where(F.col("_age") <= self._span // HOURLY.step + 1)
-            .groupBy(PAIR)
-            .agg(F.collect_list(F.struct(TIME, finite(CLOSE).alias(CLOSE), *sides)).alias("_new"))
+        known = (
+            self.board.read(as_of=number - 1)
+            .join(batch.select(PAIR).distinct(), PAIR, "left_semi")
+            .select(PAIR, F.inline("_bars"))
         )
-        known = self.board.read(as_of=number - 1).select(PAIR, "_bars")
         oldest = shifted(TIME, -self._span)
+        arrived = batch.select(PAIR, TIME, finite(CLOSE).alias(CLOSE), *sides)
         board = (
-            arrived.join(known, PAIR, "left")
-            .withColumn("_bars", F.concat("_new", F.coalesce("_bars", F.array())))
-            .withColumn("_bars", F.array_distinct(F.sort_array("_bars")))
+            one_per_instant(arrived.unionByName(known), HOURLY, CLOSE, PEAK, DIP)
+            .withColumn("_age", age)
+            .where(F.col("_age") <= self._span // HOURLY.step + 1)
+            .groupBy(PAIR)
+            .agg(F.sort_array(F.collect_list(F.struct(TIME, CLOSE, PEAK, DIP))).alias("_bars"))
             .withColumns({name: F.element_at("_bars", -1)[name] for name in (TIME, CLOSE)})
             .withColumn("_bars", F.filter("_bars", lambda bar: bar[TIME] >= oldest))
             .withColumn("_priced", F.filter("_bars", lambda bar: bar[PEAK].isNotNull()))
