@@ -4,8 +4,8 @@ Every kind of candle is merged from *pieces*: partial candles that remember when
 closed. Pieces are aggregated before the shuffle, so only a small fraction of the input crosses the
 network, and one scan serves any number of resolutions.
 
-Rows are ordered by time, then by the series' sequence column. Without one, the lowest open and the
-highest close of an instant count as its first and last. NaN and infinities read as null.
+Rows are ordered by time, then by the series' sequence column or, without one, by open and close
+with nulls first. NaN and infinities read as null.
 """
 
 from __future__ import annotations
@@ -146,8 +146,8 @@ def rolling_candles(bars: DataFrame, minutes: int, series: Series = DELIVERED) -
         bars.withColumns(finite_values())
         .groupBy(*series.instant)
         .agg(
-            F.min_by(OPEN, _tie_break(series, OPEN)).alias(OPEN),
-            F.max_by(CLOSE, _tie_break(series, CLOSE)).alias(CLOSE),
+            F.min_by(OPEN, _tie_break(series)).alias(OPEN),
+            F.max_by(CLOSE, _tie_break(series)).alias(CLOSE),
             *_range_and_volume(),
         )
     )
@@ -180,8 +180,8 @@ def as_pieces(bars: DataFrame, series: Series = DELIVERED) -> DataFrame:
     second = F.unix_seconds(series.time)
     return bars.withColumns(finite_values()).withColumns(
         {
-            "_first": _edge(second, _tie_break(series, OPEN), F.col(OPEN)),
-            "_last": _edge(second, _tie_break(series, CLOSE), F.col(CLOSE)),
+            "_first": _edge(second, _tie_break(series), F.col(OPEN)),
+            "_last": _edge(second, _tie_break(series), F.col(CLOSE)),
         }
     )
 
@@ -197,8 +197,8 @@ def _range_and_volume() -> list[Column]:
     return [F.max(HIGH).alias(HIGH), F.min(LOW).alias(LOW), F.sum(VOLUME).alias(VOLUME)]
 
 
-def _tie_break(series: Series, price: str) -> Column:
-    return F.col(series.sequence) if series.sequence else F.coalesce(price, F.lit(-math.inf))
+def _tie_break(series: Series) -> Column:
+    return F.col(series.sequence) if series.sequence else F.struct(OPEN, CLOSE)
 
 
 def _edge(second: Column, tie_break: Column, price: Column) -> Column:
@@ -213,7 +213,7 @@ def _pieces(bars: DataFrame, series: Series, piece: Column, skip_nulls: bool = F
     aggregate in a hash table about three times as fast. So the low halves of time and sequence
     number are packed into one long, and their high halves, which rarely vary, join the group key.
     """
-    second = F.col(SECOND)
+    second, tie_break = F.col(SECOND), _tie_break(series)
     packed, high_halves = None, []
     if series.sequence:
         sequence = F.col(series.sequence).cast("long")
@@ -222,7 +222,6 @@ def _pieces(bars: DataFrame, series: Series, piece: Column, skip_nulls: bool = F
 
     edges = []
     for name, price, pick in (("_first", OPEN, F.min_by), ("_last", CLOSE, F.max_by)):
-        tie_break = _tie_break(series, price)
         order = F.struct(second, tie_break) if packed is None else packed
         if skip_nulls:
             order = F.when(F.col(price).isNotNull(), order)

@@ -120,7 +120,7 @@ def _locate_peaks(
     # Each step needs the one before it. All share one sort, and each serves every kind at once.
     prices = {"_weight": F.when(body_top().isNotNull(), F.col(COPIES)).otherwise(0)}
     neighbours = {"_end": F.sum(weight).over(so_far(in_order))}
-    runs, peaks, upcoming = {}, {}, {}
+    runs, peaks, upcoming, bounded = {}, {}, {}, {}
     frames = {
         "_frame_start": F.coalesce(F.sum(weight).over(before_frame), F.lit(0)),
         "_frame_stop": F.sum(weight).over(through_frame),
@@ -139,7 +139,9 @@ def _locate_peaks(
         upcoming[f"_{kind}_next_start"] = F.expr(f"lead(_{kind}.start) IGNORE NULLS").over(in_order)
         frames[f"_{kind}_from"] = F.count(F.when(precedes_peak, 1)).over(before_frame)
         frames[f"_{kind}_to"] = F.count(f"_{kind}").over(through_frame)
-    for step in (prices, neighbours, runs, peaks, upcoming, frames):
+        # A frame that lies wholly on a plateau is past that peak's start but short of its end.
+        bounded[f"_{kind}_from"] = F.least(f"_{kind}_from", f"_{kind}_to")
+    for step in (prices, neighbours, runs, peaks, upcoming, frames, bounded):
         sliced = sliced.withColumns(step)
     return sliced
 

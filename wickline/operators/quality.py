@@ -24,8 +24,18 @@ from wickline.schema import CLOSE, DELIVERED, PRICES, TIME, VALUES, VOLUME, Seri
 
 def with_faults(bars: DataFrame) -> DataFrame:
     """Add ``faults``, the names of the rules that a bar breaks; empty for a sound bar."""
+    broken = [F.when(condition, name) for name, condition in _fault_rules().items()]
+    return bars.withColumn("faults", F.array_compact(F.array(*broken)))
+
+
+def is_faulty() -> Column:
+    """Whether a bar has any fault. As a filter, this is much cheaper than listing them."""
+    return F.coalesce(reduce(operator.or_, _fault_rules().values()), F.lit(False))
+
+
+def _fault_rules() -> dict[str, Column]:
     open_, high, low, close = prices = [finite(name) for name in PRICES]
-    rules = {
+    return {
         "no_time": F.col(TIME).isNull(),
         "missing_price": reduce(operator.or_, [price.isNull() for price in prices]),
         "non_positive_price": F.least(*prices) <= 0,
@@ -33,8 +43,6 @@ def with_faults(bars: DataFrame) -> DataFrame:
         "body_outside_range": (F.greatest(open_, close) > high) | (F.least(open_, close) < low),
         "bad_volume": finite(VOLUME).isNull() | (F.col(VOLUME) < 0),
     }
-    broken = [F.when(condition, name) for name, condition in rules.items()]
-    return bars.withColumn("faults", F.array_compact(F.array(*broken)))
 
 
 def deduplicate(bars: DataFrame, series: Series = DELIVERED) -> DataFrame:
@@ -108,11 +116,6 @@ def spikes(
     """
     seconds = to_seconds(minutes, "minutes")
     closes = bars.where(is_finite(CLOSE))
-    baseline = F.col("_baseline")
-
-    def z_score(close: str) -> Column:
-        return F.try_divide(F.col(close) - baseline["mean"], moments.deviation("_baseline"))
-
     instants = closes.groupBy(*series.instant).agg(
         moments.of_group(CLOSE).alias("_own"),
         F.min(CLOSE).alias("_lowest"),
@@ -120,17 +123,28 @@ def spikes(
     )
     earlier = Trailing(MOMENTS, "_own", seconds, includes_own_time=False)
     measured = with_trailing(cut(instants, series, seconds), series, {"_baseline": earlier})
+    baseline = F.struct(
+        F.col("_baseline.n").alias("_closes"),
+        F.col("_baseline.mean").alias("baseline_mean"),
+        moments.deviation("_baseline").alias("_deviation"),
+    )
+
+    def z_score(close: str) -> Column:
+        return F.try_divide(F.col(close) - F.col("baseline_mean"), "_deviation")
+
+    # Unpacking with a generator stops Spark from copying the baseline's formula into each filter.
     suspects = (
         uncut(measured)
-        .where(baseline["n"] >= min_closes)
+        .select(*series.instant, "_lowest", "_highest", F.inline(F.array(baseline)))
+        .where(F.col("_closes") >= min_closes)
         .where((z_score("_highest") > deviations) | (z_score("_lowest") < -deviations))
-        .select(*series.instant, baseline)
+        .select(*series.instant, "baseline_mean", "_deviation")
     )
     return (
         attach(closes, suspects, series)
-        .withColumns({"baseline_mean": baseline["mean"], "z_score": z_score(CLOSE)})
+        .withColumn("z_score", z_score(CLOSE))
         .where(F.abs("z_score") > deviations)
-        .drop("_baseline")
+        .drop("_deviation")
     )
 
 

@@ -38,7 +38,7 @@ class Rollup:
     over: Callable[[str, WindowSpec], Column]
     merge: Callable[[str, str], Column]
     finish: Callable[[str], Column] | None = None
-    sliding_bars: int = 48
+    sliding_bars: int = 24
 
 
 HIGHEST = Rollup(lambda value, frame: F.max(value).over(frame), F.greatest)

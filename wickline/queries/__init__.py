@@ -8,12 +8,29 @@ The ``sql`` folder states what most of them return, as plain DuckDB SQL that the
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 from string import Template
 
+from pyspark.sql import DataFrame, SparkSession
+
 _SQL = files(__name__) / "sql"
 
 
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every report by name: the public functions of this package's modules."""
+    modules = [import_module(f"{__name__}.{each.name}") for each in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def definition(name: str) -> str:
     """The SQL in ``sql/<name>.sql``, with each ``${part}`` filled in from ``sql/parts``."""
     parts = {

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.schema import FILE_PATH
-from wickline.sources.folders import Folder
+from wickline.sources.folders import scanned_path
 from wickline.sources.price_csv import ParsedFiles, parse_lines, parse_texts
 
 # A CSV file above this size is read in splits instead of as one value.
@@ -97,12 +97,3 @@ def open_files(spark: SparkSession, location: str | FileSet) -> FileSet:
     if location.rstrip("/").endswith(".parquet"):
         return FileArchive(spark.read.parquet(location))
     return FileTree(spark, location)
-
-
-def scanned_path(spark: SparkSession, root: str) -> Column:
-    """In a scan of ``root``, the path of a row's file from the root's own name on."""
-    above_root = Folder(spark, root).full_path.rpartition("/")[0]
-    depth = len([part for part in above_root.split("/") if part])
-    below = F.regexp_replace("_metadata.file_path", rf"\A([^/]+/+){{{depth}}}", "")
-    # Scans report a URI, in which a plus sign stands for itself and not for a space.
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -24,10 +25,21 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._store.listStatus(self._path)]
 
-    def has(self, name: str) -> bool:
-        """Whether an entry of that name lies directly inside."""
-        return self._store.exists(self._new_path(self._path, name))
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry directly inside a name that is still free."""
+        source, target = (self._new_path(self._path, each) for each in (name, new_name))
+        if self._store.exists(target) or not self._store.rename(source, target):
+            raise OSError(f"Could not rename {source} to {target}.")
 
     def mark(self, name: str) -> None:
         """Create an empty file, which appears all at once. Fails if it exists."""
         self._store.create(self._new_path(self._path, name), False).close()
+
+
+def scanned_path(spark: SparkSession, root: str) -> Column:
+    """In a scan of ``root``, the path of a row's file from the root's own name on."""
+    above_root = Folder(spark, root).full_path.rpartition("/")[0]
+    depth = len([part for part in above_root.split("/") if part])
+    below = F.regexp_replace("_metadata.file_path", rf"\A([^/]+/+){{{depth}}}", "")
+    # Scans report a URI, in which a plus sign stands for itself and not for a space.
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))

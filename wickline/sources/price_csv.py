@@ -26,8 +26,8 @@ ACCEPTED, EMPTY, MISMATCH, UNREADABLE = "accepted", "empty", "mismatch", "unread
 LINES_PER_BLOCK = 5_000
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_LINE_BREAK = r"\r\n?|\n"
 _VISIBLE = r"(?U)\S"
+_VISIBLE_LINE = r"(?U)(?<![^\r\n])[^\S\r\n]*+\S[^\r\n]*+"
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -83,12 +83,12 @@ def header_states(texts: DataFrame) -> DataFrame:
 
 def numbered_rows(texts: DataFrame) -> DataFrame:
     """The data rows of the accepted files held one to a row, with ``row_in_file`` from 1."""
-    lines = F.split(_without_mark(F.col("file_text")), _LINE_BREAK)
+    lines = F.regexp_extract_all(_without_mark(F.col("file_text")), F.lit(_VISIBLE_LINE), 0)
     block_starts = F.sequence(F.lit(1), F.size("_lines"), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(block_starts, lambda start: F.slice("_lines", start + 1, LINES_PER_BLOCK))
     in_blocks = (
         texts.where(_state_of_text() == ACCEPTED)
-        .select(FILE_PATH, F.filter(lines, lambda line: line.rlike(_VISIBLE)).alias("_lines"))
+        .select(FILE_PATH, lines.alias("_lines"))
         .select(FILE_PATH, F.posexplode(blocks).alias("_block", "_lines"))
     )
     row_in_file = F.col("_block") * LINES_PER_BLOCK + F.col("_offset") + 1
@@ -126,10 +126,9 @@ def parse_lines(lines: DataFrame) -> ParsedFiles:
 
 
 def _state_of_text() -> Column:
-    first_line = F.regexp_substr(
-        _without_mark(F.col("file_text")), F.lit(r"(?U)(?<![^\r\n])[^\S\r\n]*+\S[^\r\n]*")
-    )
-    return header_state(_cells(first_line), F.is_valid_utf8("file_text"))
+    first_line = F.regexp_extract(_without_mark(F.col("file_text")), _VISIBLE_LINE, 0)
+    readable = F.is_valid_utf8("file_text")
+    return once(first_line, lambda line: header_state(F.when(line != "", _cells(line)), readable))
 
 
 def _without_mark(text: Column) -> Column:

@@ -6,13 +6,17 @@ table and nothing else under the root.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.cluster import fan_out
+from wickline.functions.paths import parent_folder
 from wickline.functions.times import period_number
 from wickline.schema import HEADER, MINUTELY, PAIR, TEXT_COLUMNS, Series
+from wickline.sources.folders import Folder, scanned_path
 
 CLEANED = "cleaned"
 STAGED = "pairs"
@@ -97,19 +101,29 @@ def write_report(rows: DataFrame, root: str, name: str) -> DataFrame:
 
 
 def write_staged(rows: DataFrame, root: str) -> None:
-    """Store a pair and six text columns as CSV with the vendors' header, cells untouched."""
+    """Store six text columns, untouched, as CSV with the vendors' header in ``pairs/<pair>/``."""
+    path = f"{root}/{STAGED}"
     headed = rows.select(PAIR, *[F.col(old).alias(new) for old, new in zip(TEXT_COLUMNS, HEADER)])
     (
         headed.hint("rebalance", PAIR)
         .write.partitionBy(PAIR)
         .options(maxRecordsPerFile=_STAGED_ROWS_PER_FILE, **_STAGED_FORMAT)
-        .csv(f"{root}/{STAGED}", mode="overwrite")
+        .csv(path, mode="overwrite")
     )
+    # Spark has just named the folders "currency_pair=EURUSD", but cleaning expects the bare pair.
+    written = Folder(rows.sparkSession, path)
+    for name in written.names():
+        if name.startswith(f"{PAIR}="):
+            written.rename(name, unquote(name.removeprefix(f"{PAIR}=")))
 
 
 def read_staged(spark: SparkSession, root: str) -> DataFrame:
     """The rows stored by :func:`write_staged`. A file with another header is an error."""
-    schema = ", ".join(f"{name} string" for name in (*HEADER, PAIR))
-    reader = spark.read.schema(schema).options(multiLine=True, enforceSchema=False)
-    staged = reader.options(**_STAGED_FORMAT).csv(f"{root}/{STAGED}")
-    return staged.select(PAIR, *HEADER).toDF(PAIR, *TEXT_COLUMNS)
+    path = f"{root}/{STAGED}"
+    staged = (
+        spark.read.schema(", ".join(f"{name} string" for name in HEADER))
+        .options(multiLine=True, enforceSchema=False, recursiveFileLookup=True, **_STAGED_FORMAT)
+        .csv(path)
+    )
+    pair = parent_folder(scanned_path(spark, path))
+    return staged.select(pair, *HEADER).toDF(PAIR, *TEXT_COLUMNS)

@@ -70,17 +70,20 @@ def _stream(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTr
 
 
 def _string(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    """The text of a string item, plain or in formatted runs, without phonetic hints."""
+    namespace = item.tag[: item.tag.index("}") + 1]
+    holders = [item, *item.findall(namespace + "r")]
+    return "".join(holder.findtext(namespace + "t", "") for holder in holders)
 
 
 def _cells(row: ElementTree.Element, shared: list[str]) -> tuple[list[str | None], str]:
     namespace = row.tag.removesuffix("row")
     filled, column = {}, -1
-    for cell in row.iterfind(namespace + "c"):
+    for cell in row.findall(namespace + "c"):
         column = _column(cell.attrib["r"]) if "r" in cell.attrib else column + 1
         stored_as, text = cell.get("t", "n"), cell.findtext(namespace + "v")
         if stored_as == "inlineStr":
-            text = "".join(map(_string, cell.iterfind(namespace + "is")))
+            text = "".join(map(_string, cell.findall(namespace + "is")))
         elif stored_as == "s" and text:
             text = shared[int(text)]
         if text:

@@ -47,10 +47,12 @@ class LiveCandles(StreamJob):
         # A bar is due at its end. A row dated long after its own arrival must not push the
         # watermark into the future, so it starts a separate part of its bar that is due sooner.
         soon = F.timestamp_seconds((period_number(RECEIVED, self._seconds) + 2) * self._seconds)
+        # A watermark starts at the epoch, and would drop whatever is due before that.
+        due = F.greatest(F.least(TIME, soon), F.timestamp_seconds(F.lit(1)))
         changed = (
             candles.as_pieces(rows.where(~unusable))
             .withColumn(TIME, F.explode(candles.bar_ends(TIME, self._seconds)))
-            .withColumn("_due", F.least(TIME, soon))
+            .withColumn("_due", due)
             .withWatermark("_due", f"{self._state_seconds} seconds")
             .groupBy(PAIR, TIME, "_due")
             .agg(
@@ -73,9 +75,12 @@ class LiveCandles(StreamJob):
 
     def result(self) -> DataFrame:
         closed = F.max("_last.second") == F.unix_seconds(TIME)
-        whole = self.bars.read().groupBy(PAIR, TIME)
-        return whole.agg(*candles.merged_values(), closed.alias("_closed")).where("_closed").select(
-            *BAR_COLUMNS
+        return (
+            self.bars.read()
+            .groupBy(PAIR, TIME)
+            .agg(*candles.merged_values(), closed.alias("_closed"))
+            .where("_closed")
+            .select(*BAR_COLUMNS)
         )
 
     def set_aside(self) -> DataFrame:

@@ -23,7 +23,7 @@ from wickline.schema import (
     VALUES,
 )
 from wickline.sources import price_csv, tables
-from wickline.sources.files import scanned_path
+from wickline.sources.folders import scanned_path
 from wickline.sources.versioned import VersionedTable
 from wickline.streaming.job import StreamJob, each_batch
 
