@@ -6,6 +6,7 @@ import csv
 import re
 from collections import defaultdict
 from datetime import UTC, datetime
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -47,13 +48,20 @@ def staged_rows(folder: str) -> list[tuple]:
     return staged
 
 
+def nearest_float(text: str) -> float:
+    """Judged on the exact decimal, since going through a double would round twice."""
+    guess = np.float32(text)
+    nearby = [float(guess), *[float(np.nextafter(guess, side)) for side in (-np.inf, np.inf)]]
+    return min(nearby, key=lambda value: abs(Fraction(value) - Fraction(text)))
+
+
 def typed(time: str | None, *numbers: str | None) -> tuple | None:
     try:
         parsed = datetime.strptime(time or "", "%Y.%m.%d %H:%M").replace(tzinfo=UTC)
     except ValueError:
         return None
     decimal = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *")
-    values = [float(np.float32(text)) if decimal.fullmatch(text or "") else None for text in numbers]
+    values = [nearest_float(text) if decimal.fullmatch(text or "") else None for text in numbers]
     return (parsed, *values) if f"{parsed:%Y.%m.%d %H:%M}" == time else None
 
 

@@ -52,8 +52,12 @@ def one_pair(spark, rows: int, step: int, copies: int = 0) -> DataFrame:
 def test_trailing_reports_stay_in_the_jvm_and_in_slices(spark, typical, name):
     text = plan(catalog()[name](spark, typical))
     assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop|SinglePartition", text)
-    windows = re.findall(r"windowspecdefinition\(.*?specifiedwindowframe", text)
-    assert windows and all(slices.SLICE in window for window in windows)
+    windows = re.findall(r"\S+ windowspecdefinition\(.*?specifiedwindowframe", text)
+    unsliced = [window for window in windows if slices.SLICE not in window]
+    assert len(unsliced) < len(windows)
+    # Any other window only picks an instant's last rows, and does so before the shuffle.
+    assert all(window.startswith("[row_number()") and "bar_time" in window for window in unsliced)
+    assert len(unsliced) == len(re.findall("WindowGroupLimit.*Partial", text))
 
 
 def test_resampling_aggregates_in_a_hash_table_before_its_first_shuffle(spark):
