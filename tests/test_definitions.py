@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from wickline import queries
+from wickline.operators import crowding
 
 REPORTS = queries.catalog()
 DEFINED = sorted(name for name in REPORTS if (files(queries) / "sql" / f"{name}.sql").is_file())
@@ -18,6 +19,24 @@ def test_report_matches_its_definition(spark, folder, name):
     assert_same_rows(REPORTS[name](spark, folder), run_sql(queries.definition(name), folder))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ema_smoothing_sweep",
+        "forecast_feature_table",
+        "lookback_units",
+        "minute_indicators",
+        "price_spikes",
+        "rolling_ohlcv",
+        "saved_ohlcv_stage",
+        "significant_levels",
+    ],
+)
+def test_the_plan_for_crowded_tables_gives_the_same_rows(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(crowding, "CROWD", 50)
+    assert_same_rows(REPORTS[name](spark, awkward), run_sql(queries.definition(name), awkward))
+
+
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_report_of_empty_tables_is_empty(spark, empty, name):
     assert REPORTS[name](spark, empty).collect() == []

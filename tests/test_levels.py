@@ -7,7 +7,7 @@ import pytest
 from tests import models
 from tests.comparing import assert_same_rows
 from tests.samples import DAY
-from wickline.operators import instants
+from wickline.operators import crowding
 from wickline.operators.peak_criteria import PeakCriteria
 from wickline.operators.peaks import with_support_resistance
 from wickline.operators.zigzag import zigzag
@@ -58,7 +58,7 @@ def test_criteria_alone_and_combined(spark, awkward, criteria):
 
 @pytest.mark.parametrize("criteria", [PeakCriteria(), levels.WIDE])
 def test_lanes_emit_every_copy_once(spark, awkward, monkeypatch, criteria):
-    monkeypatch.setattr(instants, "ROWS_PER_LANE", 100)
+    monkeypatch.setattr(crowding, "CROWD", 100)
     found = with_support_resistance(load(spark, awkward, "hourly_bars"), 2, criteria)
     lists = found.select(PAIR, TIME, "peak_indices", "dip_indices")
     assert_same_rows(lists, searched_frames(awkward, 2, criteria))

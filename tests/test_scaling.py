@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline import cluster
-from wickline.operators import candles, instants, slices
+from wickline.operators import candles, crowding, slices
 from wickline.operators.peaks import with_support_resistance
 from wickline.operators.ranking import number_rows
 from wickline.queries import catalog
@@ -38,26 +38,24 @@ def one_pair(spark, rows: int, step: int, copies: int = 0) -> DataFrame:
 
 
 @pytest.mark.parametrize(
-    "name",
+    "name, shuffles",
     [
-        "exploration_features",
-        "minute_indicators",
-        "lookback_units",
-        "rolling_ohlcv",
-        "support_resistance",
-        "nearest_levels",
-        "price_spikes",
+        ("exploration_features", 1),
+        ("minute_indicators", 1),
+        ("lookback_units", 1),
+        ("rolling_ohlcv", 1),
+        ("support_resistance", 1),
+        ("trailing_closes", 1),
+        ("price_spikes", 1),
+        ("nearest_levels", 2),
     ],
 )
-def test_trailing_reports_stay_in_the_jvm_and_in_slices(spark, typical, name):
+def test_trailing_reports_stay_in_the_jvm_and_in_slices(spark, typical, name, shuffles):
     text = plan(catalog()[name](spark, typical))
     assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop|SinglePartition", text)
-    windows = re.findall(r"\S+ windowspecdefinition\(.*?specifiedwindowframe", text)
-    unsliced = [window for window in windows if slices.SLICE not in window]
-    assert len(unsliced) < len(windows)
-    # Any other window only picks an instant's last rows, and does so before the shuffle.
-    assert all(window.startswith("[row_number()") and "bar_time" in window for window in unsliced)
-    assert len(unsliced) == len(re.findall("WindowGroupLimit.*Partial", text))
+    windows = re.findall(r"windowspecdefinition\(.*?specifiedwindowframe", text)
+    assert windows and all(slices.SLICE in window for window in windows)
+    assert text.count("Exchange") == shuffles
 
 
 def test_resampling_aggregates_in_a_hash_table_before_its_first_shuffle(spark):
@@ -80,7 +78,7 @@ def test_one_long_history_is_spread_over_tasks(spark):
 
 
 def test_copies_of_one_bar_are_spread_over_lanes(spark, monkeypatch):
-    monkeypatch.setattr(instants, "ROWS_PER_LANE", 500)
+    monkeypatch.setattr(crowding, "CROWD", 500)
     bars = one_pair(spark, 30_100, 3_600, copies=30_000).drop("bar_id")
     assert largest_share(with_support_resistance(bars)) < 0.3
 
@@ -93,14 +91,12 @@ def test_identical_rows_are_numbered_across_partitions(spark, setting):
     assert [row.number for row in numbered.collect()] == list(range(1, 30_001))
 
 
-def test_the_join_back_to_a_crowded_instant_is_split(spark, setting):
+def test_the_rows_of_a_crowded_instant_are_spread_over_tasks(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20kb")
-    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20kb")
+    setting("spark.sql.adaptive.enabled", "false")
     rolled = candles.rolling_candles(one_pair(spark, 51_000, 60, copies=50_000), 15)
-    assert rolled.toArrow().num_rows == 51_000
-    assert "skew=true" in plan(rolled)
+    assert rolled.where("volume = 0").count() == 50_001
+    assert largest_share(rolled) < 0.4
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -42,14 +42,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle by ``keys`` into the session's full number of shuffle partitions.
 
     Adaptive execution merges partitions by their input size, which starves a step whose work or
     output is far larger than its input. An explicit partition count is left alone.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

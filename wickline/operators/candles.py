@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from wickline.functions.prices import finite_values
 from wickline.functions.times import MINUTE, on_boundary, period_number, trading_date
-from wickline.operators.instants import attach
-from wickline.operators.slices import SECOND, cut, in_series, uncut
+from wickline.operators.crowding import over_frames
+from wickline.operators.slices import SECOND, in_series, in_slice
 from wickline.operators.trailing import EARLIEST, HIGHEST, LOWEST, TOTAL, Trailing, with_trailing
 from wickline.schema import CLOSE, DELIVERED, HIGH, LOW, OPEN, VALUES, VOLUME, Series
 
@@ -142,19 +142,21 @@ def rolling_candles(bars: DataFrame, minutes: int, series: Series = DELIVERED) -
     Both ends of the span are included, and rows that share a time all see each other.
     """
     seconds = resolution_seconds(minutes)
-    instants = (
-        bars.withColumns(finite_values())
-        .groupBy(*series.instant)
-        .agg(
-            F.min_by(OPEN, _tie_break(series)).alias(OPEN),
-            F.max_by(CLOSE, _tie_break(series)).alias(CLOSE),
-            *_range_and_volume(),
-        )
-    )
+    ends = {OPEN: F.min_by(OPEN, _tie_break(series)), CLOSE: F.max_by(CLOSE, _tie_break(series))}
+    same_time = in_slice(series).rangeBetween(0, 0)
     rollups = {OPEN: EARLIEST, HIGH: HIGHEST, LOW: LOWEST, VOLUME: TOTAL}
     wanted = {name: Trailing(rollup, name, seconds) for name, rollup in rollups.items()}
-    candles = uncut(with_trailing(cut(instants, series, seconds), series, wanted))
-    return attach(bars, candles, series)
+    return over_frames(
+        bars.withColumns(finite_values()),
+        series,
+        seconds,
+        each_row={name: price.over(same_time) for name, price in ends.items()},
+        collapse=lambda rows: rows.groupBy(*series.instant).agg(
+            *[price.alias(name) for name, price in ends.items()], *_range_and_volume()
+        ),
+        compute=lambda sliced: with_trailing(sliced, series, wanted),
+        results=VALUES,
+    )
 
 
 def minute_bars_from_ticks(ticks: DataFrame, price: str, series: Series) -> DataFrame:

@@ -14,8 +14,9 @@ included. With x1..xn the frame's finite values, oldest first, the house indicat
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from itertools import count, product
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,9 +25,10 @@ from wickline.functions import moments
 from wickline.functions.arrays import decayed_mean
 from wickline.functions.numbers import finite, ratio
 from wickline.functions.times import to_seconds
+from wickline.operators.crowding import over_frames
 from wickline.operators.history import with_decayed_sums
-from wickline.operators.instants import attach, positive_closes
-from wickline.operators.slices import SECOND, cut, in_series, in_slice, so_far, uncut
+from wickline.operators.instants import positive_closes
+from wickline.operators.slices import SECOND, cut, in_slice, so_far, uncut
 from wickline.operators.trailing import MOMENTS, Trailing, with_trailing
 from wickline.schema import CLOSE, DELIVERED, HOURLY, Series
 
@@ -34,6 +36,24 @@ from wickline.schema import CLOSE, DELIVERED, HOURLY, Series
 _NEGLIGIBLE_WEIGHT = 2.0**-64
 
 
+class _Average(NamedTuple):
+    """An EMA over a trailing number of seconds."""
+
+    seconds: int
+    smoothing: float
+
+    @property
+    def depth(self) -> int:
+        """How many of the latest values decide it to full double precision.
+
+        A frame of more than ``depth`` values decays by at most ``smoothing / (depth + 2)``.
+        """
+        if not 0 < self.smoothing < math.inf:
+            raise ValueError(f"The smoothing factor must be positive, got {self.smoothing!r}.")
+        depths = count(math.ceil(self.smoothing))
+        return next(d for d in depths if (self.smoothing / (d + 2)) ** d < _NEGLIGIBLE_WEIGHT)
+
+
 def indicator_names(days: Sequence[int]) -> list[str]:
     """The columns that :func:`with_indicators` adds, in order."""
     return [f"{kind}_{each}_day" for each in days for kind in ("sma", "ema", "volatility")]
@@ -51,13 +71,20 @@ def with_indicators(
     Repeated rows are kept and counted, and rows that share a time all see each other. The work
     per row does not depend on the length of the frames, so this also suits minute bars.
     """
-    results = []
+    averages = {f"ema_{each}_day": _Average(to_seconds(each, "days"), smoothing) for each in days}
+    frames, measures = {}, {}
     for each in days:
-        frame = _frame_name(each)
-        volatility = F.try_divide(moments.deviation(frame), f"{frame}.n")
-        results += [F.col(f"{frame}.mean"), _ema(each, 0), volatility]
-    columns = dict(zip(indicator_names(days), results))
-    return _with_frame_columns(bars, series, value, days, [smoothing], columns)
+        frame = f"_frame_{each}"
+        frames[frame] = Trailing(MOMENTS, "_own", to_seconds(each, "days"))
+        measures[f"sma_{each}_day"] = F.col(f"{frame}.mean")
+        measures[f"volatility_{each}_day"] = F.try_divide(moments.deviation(frame), f"{frame}.n")
+
+    def compute(sliced: DataFrame) -> DataFrame:
+        averaged = _with_averages(sliced, series, averages)
+        measured = with_trailing(averaged, series, frames).withColumns(measures)
+        return _share_within_instants(measured, series, averages)
+
+    return _over_values(bars, series, value, averages, compute, indicator_names(days))
 
 
 def ema_sweep(
@@ -68,14 +95,16 @@ def ema_sweep(
     value: str = CLOSE,
 ) -> DataFrame:
     """Repeat every row for each ``smoothing_factor``, with its EMA and the ``close_count``."""
-    columns = {
-        "close_count": F.col(f"{_frame_name(days)}.n").cast("int"),
-        "_averages": F.array(*[_ema(days, number) for number in range(len(factors))]),
-    }
-    swept = _with_frame_columns(bars, series, value, [days], factors, columns)
-    by_factor = F.arrays_zip(F.lit(list(factors)), "_averages")
-    unfolded = F.inline(by_factor).alias("smoothing_factor", f"ema_{days}_day")
-    return swept.select("*", unfolded).drop("_averages")
+    seconds = to_seconds(days, "days")
+    averages = {f"_ema_{at}": _Average(seconds, factor) for at, factor in enumerate(factors)}
+
+    def compute(sliced: DataFrame) -> DataFrame:
+        averaged = _share_within_instants(_with_averages(sliced, series, averages), series, averages)
+        return averaged.withColumn("close_count", F.col(f"_count_{seconds}").cast("int"))
+
+    swept = _over_values(bars, series, value, averages, compute, ["close_count", *averages])
+    by_factor = F.inline(F.arrays_zip(F.lit(list(factors)), F.array(*averages)))
+    return swept.select("*", by_factor.alias("smoothing_factor", f"ema_{days}_day")).drop(*averages)
 
 
 def textbook_indicators(bars: DataFrame, days: int = 3, series: Series = HOURLY) -> DataFrame:
@@ -124,88 +153,82 @@ def recursive_ema(bars: DataFrame, span: int, series: Series = DELIVERED) -> Dat
     return summed.select(*series.instant, CLOSE, (weight * closes + start).alias("ema"))
 
 
-def _frame_name(days: int) -> str:
-    return f"_frame_{days}"
-
-
-def _ema(days: int, factor_number: int) -> Column:
-    return decayed_mean(f"_values_{days}_{factor_number}", f"_decay_{days}_{factor_number}")
-
-
-def _ema_inputs(days: Sequence[int], factors: Sequence[float]) -> dict[str, Column]:
-    """The columns that :func:`_ema` reads, from each frame's size and the ``_recent`` values."""
-    inputs = {}
-    for each, (number, factor) in product(days, enumerate(factors)):
-        n = f"{_frame_name(each)}.n"
-        taken = f"int(least({n}, {_ema_depth(factor)}))"
-        values = f"slice(_recent, size(_recent) - {taken} + 1, {taken})"
-        inputs[f"_values_{each}_{number}"] = F.expr(values)
-        inputs[f"_decay_{each}_{number}"] = F.expr(f"{float(factor)}D / ({n} + 1)")
-    return inputs
-
-
-def _ema_depth(smoothing: float) -> int:
-    """How many of the latest values decide the EMA to full double precision.
-
-    A frame that holds more than ``depth`` values decays by at most ``smoothing / (depth + 2)``.
-    """
-    if not 0 < smoothing < math.inf:
-        raise ValueError(f"The smoothing factor must be positive, got {smoothing!r}.")
-    depths = count(math.ceil(smoothing))
-    return next(each for each in depths if (smoothing / (each + 2)) ** each < _NEGLIGIBLE_WEIGHT)
-
-
-def _with_frame_columns(
+def _over_values(
     bars: DataFrame,
     series: Series,
     value: str,
-    days: Sequence[int],
-    factors: Sequence[float],
-    columns: Mapping[str, Column],
+    averages: Mapping[str, _Average],
+    compute: Callable[[DataFrame], DataFrame],
+    results: Sequence[str],
 ) -> DataFrame:
-    """Add ``columns``, which may use each horizon's moments and its EMA under each factor."""
-    frames = {
-        _frame_name(each): Trailing(MOMENTS, "_own", to_seconds(each, "days")) for each in days
-    }
-    depth = max(map(_ema_depth, factors))
-    instants = _summarize_instants(bars.withColumn("_value", finite(value)), series, depth)
-    sliced = cut(instants, series, max(frame.seconds for frame in frames.values()))
-
-    # A value's place is the number of values after it in the slice, which skips over nulls.
-    backwards = so_far(in_slice(series).orderBy(F.desc(SECOND)))
-    latest = in_slice(series).orderBy(F.desc("_place")).rangeBetween(1 - depth, 0)
-    framed = (
-        with_trailing(sliced, series, frames)
-        .withColumn("_place", F.sum("_own.n").over(backwards) - F.col("_own.n"))
-        .select("*", F.posexplode_outer("_newest_first").alias("_age", "_value"))
-        .withColumn("_place", F.expr("_place + coalesce(_age, 0)"))
-        .withColumn("_recent", F.collect_list(F.col("_value").cast("double")).over(latest))
+    """Run ``compute`` on rows that each stand for some values of one instant.
+
+    A row has their moments as ``_own``, the last few of them as ``_newest_first``, and a ``_tie``
+    that orders it among the rows of its instant: the sequence number, or else the value.
+    """
+    tie = F.col(series.sequence or "_value")
+    depth = max(average.depth for average in averages.values())
+
+    def collapse(rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*series.instant).orderBy(tie.desc())
+        by_age = F.sort_array(F.collect_list(F.struct("_age", "_value")))
+        last_ones = (
+            rows.where(F.col("_value").isNotNull())
+            .withColumn("_age", F.row_number().over(newest_first))
+            .where(F.col("_age") <= depth)
+            .groupBy(*series.instant)
+            .agg(by_age["_value"].alias("_newest_first"))
+        )
+        instants = rows.groupBy(*series.instant).agg(moments.of_group("_value").alias("_own"))
+        return instants.join(last_ones, series.instant, "left").withColumn("_tie", F.lit(0))
+
+    own = {"_own": moments.of_value("_value"), "_newest_first": F.array("_value"), "_tie": tie}
+    return over_frames(
+        bars.withColumn("_value", finite(value).cast("double")),
+        series,
+        max(average.seconds for average in averages.values()),
+        each_row=own,
+        collapse=collapse,
+        compute=compute,
+        results=results,
+    ).drop("_value")
+
+
+def _with_averages(sliced: DataFrame, series: Series, averages: Mapping[str, _Average]) -> DataFrame:
+    """Add each frame's ``_count_<seconds>`` and the EMAs, which are right on an instant's last row."""
+    by_time = in_slice(series)
+    depth = max(average.depth for average in averages.values())
+
+    def values_through(offset: int) -> Column:
+        frame = by_time.rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum("_own.n").over(frame), F.lit(0))
+
+    # Numbering the values, not the rows, lets a frame reach past any stretch of nulls.
+    counts = {"_place": F.sum("_own.n").over(so_far(by_time.orderBy(SECOND, "_tie")))}
+    inputs, results = {}, {}
+    for name, average in averages.items():
+        n = f"_count_{average.seconds}"
+        taken = f"int(least({n}, {average.depth}, size(_recent)))"
+        counts[n] = values_through(0) - values_through(-average.seconds - 1)
+        inputs[f"_values_{name}"] = F.expr(f"slice(_recent, size(_recent) - {taken} + 1, {taken})")
+        inputs[f"_decay_{name}"] = F.expr(f"{float(average.smoothing)}D / ({n} + 1)")
+        results[name] = decayed_mean(f"_values_{name}", f"_decay_{name}")
+    recent = F.collect_list("_one").over(by_time.orderBy("_place").rangeBetween(1 - depth, 0))
+    return (
+        sliced.withColumns(counts)
+        .select("*", F.posexplode_outer("_newest_first").alias("_age", "_one"))
+        .withColumn("_place", F.expr("_place - coalesce(_age, 0)"))
+        .withColumn("_recent", recent)
         .where("coalesce(_age, 0) = 0")
+        .withColumns(inputs)
+        .withColumns(results)
     )
-    results = uncut(framed).withColumns(_ema_inputs(days, factors)).withColumns(dict(columns))
-    if series.unique:
-        return results.select(*dict.fromkeys([*bars.columns, *columns]))
-    return attach(bars, results.select(*series.instant, *columns), series)
 
 
-def _summarize_instants(rows: DataFrame, series: Series, depth: int) -> DataFrame:
-    """One row per instant, with the moments of its values and up to ``depth`` of the last ones."""
+def _share_within_instants(sliced: DataFrame, series: Series, names: Iterable[str]) -> DataFrame:
+    """Give all rows of an instant the values of its last one."""
     if series.unique:
-        own = {"_own": moments.of_value("_value"), "_newest_first": F.array("_value")}
-        return rows.withColumns(own).drop("_value")
-    rows = in_series(rows, series)
-    instants = rows.groupBy(*series.instant).agg(moments.of_group("_value").alias("_own"))
-    if series.sequence is None:
-        # Values in no stated order each stand for their mean, which for copies is the value.
-        repeats = F.least("_own.n", F.lit(depth)).cast("int")
-        return instants.withColumn("_newest_first", F.array_repeat("_own.mean", repeats))
-    newest_first = Window.partitionBy(*series.instant).orderBy(F.desc(series.sequence))
-    by_age = F.sort_array(F.collect_list(F.struct("_age", "_value")))
-    last_ones = (
-        rows.where(F.col("_value").isNotNull())
-        .withColumn("_age", F.row_number().over(newest_first))
-        .where(F.col("_age") <= depth)
-        .groupBy(*series.instant)
-        .agg(by_age["_value"].alias("_newest_first"))
-    )
-    return instants.join(last_ones, series.instant, "left")
+        return sliced
+    # Trailing aggregates leave the rows newest first, so this order needs no new sort.
+    same_time = in_slice(series).orderBy(F.desc(SECOND)).rangeBetween(0, 0)
+    return sliced.withColumns({name: F.max_by(name, "_place").over(same_time) for name in names})

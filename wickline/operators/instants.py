@@ -1,25 +1,14 @@
-"""Handling rows that share a series and a time.
-
-Slicing bounds the instants in a task but not the rows: one redelivered minute can outnumber the
-rest of its pair. So operators first reduce each instant to one row, with an aggregate that
-combines before the shuffle, work on those rows, and only then hand results back to the originals.
-"""
+"""Reducing the rows that share a series and a time to one, by aggregating before the shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.cluster import fan_out
 from wickline.functions.numbers import is_positive
-from wickline.operators.slices import SLICE, assign_slices, cut, in_series, uncut
+from wickline.operators.slices import in_series
 from wickline.schema import CLOSE, HOURLY, Series
 
-COPIES = "_copies"
-_SHARE = "_share"
-
-ROWS_PER_LANE = 50_000
-
 
 def one_per_instant(rows: DataFrame, series: Series, *columns: str) -> DataFrame:
     """Keep the given columns of one row per instant.
@@ -40,43 +29,3 @@ def one_per_instant(rows: DataFrame, series: Series, *columns: str) -> DataFrame
 def positive_closes(bars: DataFrame, series: Series = HOURLY) -> DataFrame:
     """One positive, finite close per instant: the input of everything built on returns."""
     return one_per_instant(bars.where(is_positive(CLOSE)), series, CLOSE)
-
-
-def attach(rows: DataFrame, results: DataFrame, series: Series) -> DataFrame:
-    """Give every row the results of its instant, replacing columns of the same name.
-
-    Both sides reach the join straight from a shuffle, which is what lets adaptive execution split
-    an instant with very many rows over several tasks.
-    """
-    added = [name for name in results.columns if name not in series.instant]
-    joined = rows.drop(*added).join(results, series.instant)
-    return joined.select(*dict.fromkeys([*rows.columns, *added]))
-
-
-def cut_counting_copies(rows: DataFrame, series: Series, lookback: int) -> DataFrame:
-    """Cut into slices in which identical rows are one row with a count in :data:`COPIES`.
-
-    This replaces :func:`attach` for results too wide to shuffle. A slice that stands for very
-    many rows is repeated in several lanes. Every lane computes the same results, and
-    :func:`uncut_restoring_copies` then has it emit only its share of the copies.
-    """
-    if series.unique:
-        return cut(rows, series, lookback).withColumns({COPIES: F.lit(1), _SHARE: F.lit(1)})
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
-    slice_rows = F.sum(COPIES).over(Window.partitionBy(*series.keys, SLICE))
-    lane, lanes = F.col("_lane"), F.col("_lanes")
-    in_lanes = (
-        assign_slices(counted, series, lookback)
-        .withColumn("_lanes", F.ceil(slice_rows / ROWS_PER_LANE))
-        .withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        .withColumn(_SHARE, F.floor((F.col(COPIES) + lane) / lanes).cast("int"))
-        .withColumn(SLICE, F.struct(SLICE, lane))
-        .drop("_lane", "_lanes")
-    )
-    return fan_out(in_lanes, *series.keys, SLICE)
-
-
-def uncut_restoring_copies(sliced: DataFrame) -> DataFrame:
-    """Undo :func:`cut_counting_copies`."""
-    repeated = uncut(sliced).withColumn(COPIES, F.explode(F.array_repeat(F.lit(1), _SHARE)))
-    return repeated.drop(COPIES, _SHARE)

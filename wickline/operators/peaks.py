@@ -22,12 +22,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from wickline.functions.numbers import finite
 from wickline.functions.prices import body_bottom, body_top
 from wickline.functions.times import to_seconds
-from wickline.operators.instants import (
-    COPIES,
-    cut_counting_copies,
-    one_per_instant,
-    uncut_restoring_copies,
-)
+from wickline.operators.crowding import COPIES, cut_counting_copies, uncut_restoring_copies
+from wickline.operators.instants import one_per_instant
 from wickline.operators.peak_criteria import FrameJudge, PeakCriteria, limits
 from wickline.operators.slices import BORROWED, SECOND, SLICE, before, in_slice, so_far
 from wickline.schema import CLOSE, HOURLY, OPEN, Series

@@ -14,10 +14,11 @@ from wickline.functions import moments
 from wickline.functions.numbers import finite, is_finite
 from wickline.functions.times import MINUTE, period_number, to_seconds, trading_seconds
 from wickline.operators.candles import RESOLUTIONS, common_span, piece_time
+from wickline.operators.crowding import over_frames
 from wickline.operators.history import previous, with_running
-from wickline.operators.instants import attach, one_per_instant
+from wickline.operators.instants import one_per_instant
 from wickline.operators.runs import equal_runs
-from wickline.operators.slices import SECOND, cut, in_series, in_slice, own_rows, uncut
+from wickline.operators.slices import SECOND, cut, in_series, in_slice, own_rows
 from wickline.operators.trailing import MOMENTS, Trailing, with_trailing
 from wickline.schema import CLOSE, DELIVERED, PRICES, TIME, VALUES, VOLUME, Series
 
@@ -115,36 +116,34 @@ def spikes(
     one with fewer than ``min_closes`` closes, or only equal ones, flags nothing.
     """
     seconds = to_seconds(minutes, "minutes")
-    closes = bars.where(is_finite(CLOSE))
-    instants = closes.groupBy(*series.instant).agg(
-        moments.of_group(CLOSE).alias("_own"),
-        F.min(CLOSE).alias("_lowest"),
-        F.max(CLOSE).alias("_highest"),
-    )
     earlier = Trailing(MOMENTS, "_own", seconds, includes_own_time=False)
-    measured = with_trailing(cut(instants, series, seconds), series, {"_baseline": earlier})
     baseline = F.struct(
-        F.col("_baseline.n").alias("_closes"),
-        F.col("_baseline.mean").alias("baseline_mean"),
-        moments.deviation("_baseline").alias("_deviation"),
+        F.col("_earlier.n").alias("_closes"),
+        F.col("_earlier.mean").alias("baseline_mean"),
+        moments.deviation("_earlier").alias("_deviation"),
     )
 
-    def z_score(close: str) -> Column:
-        return F.try_divide(F.col(close) - F.col("baseline_mean"), "_deviation")
-
-    # Unpacking with a generator stops Spark from copying the baseline's formula into each filter.
-    suspects = (
-        uncut(measured)
-        .select(*series.instant, "_lowest", "_highest", F.inline(F.array(baseline)))
-        .where(F.col("_closes") >= min_closes)
-        .where((z_score("_highest") > deviations) | (z_score("_lowest") < -deviations))
-        .select(*series.instant, "baseline_mean", "_deviation")
+    def with_baseline(sliced: DataFrame) -> DataFrame:
+        measured = with_trailing(sliced, series, {"_earlier": earlier})
+        # Unpacking with a generator stops Spark from copying the formulas into the filter below.
+        return measured.select("*", F.inline(F.array(baseline)))
+
+    compared = over_frames(
+        bars.where(is_finite(CLOSE)),
+        series,
+        seconds,
+        each_row={"_own": moments.of_value(CLOSE)},
+        collapse=lambda rows: rows.groupBy(*series.instant).agg(
+            moments.of_group(CLOSE).alias("_own")
+        ),
+        compute=with_baseline,
+        results=["_closes", "baseline_mean", "_deviation"],
     )
+    z_score = F.try_divide(F.col(CLOSE) - F.col("baseline_mean"), "_deviation")
     return (
-        attach(closes, suspects, series)
-        .withColumn("z_score", z_score(CLOSE))
-        .where(F.abs("z_score") > deviations)
-        .drop("_deviation")
+        compared.withColumn("z_score", z_score)
+        .where((F.col("_closes") >= min_closes) & (F.abs("z_score") > deviations))
+        .drop("_closes", "_deviation")
     )
 
 

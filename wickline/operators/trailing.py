@@ -19,8 +19,8 @@ from wickline.functions import moments
 from wickline.functions.numbers import finite
 from wickline.functions.times import to_seconds
 from wickline.functions.windows import trailing_values
-from wickline.operators.instants import attach
-from wickline.operators.slices import SECOND, SLICE, cut, in_slice, so_far, uncut, with_lookback
+from wickline.operators.crowding import over_frames
+from wickline.operators.slices import SECOND, SLICE, in_slice, with_lookback
 from wickline.schema import CLOSE, HIGH, HOURLY, MINUTELY, Series
 
 
@@ -63,7 +63,7 @@ class Trailing(NamedTuple):
 
 
 def with_trailing(sliced: DataFrame, series: Series, wanted: Mapping[str, Trailing]) -> DataFrame:
-    """Add trailing aggregates by name to distinct instants, cut with a long enough lookback."""
+    """Add trailing aggregates by name to rows that were cut with a long enough lookback."""
     sliding, long_spans = {}, {}
     for name, trailing in wanted.items():
         if trailing.seconds <= trailing.rollup.sliding_bars * series.step:
@@ -96,10 +96,10 @@ def _roll_up_by_blocks(
     sliced: DataFrame, series: Series, seconds: int, wanted: Mapping[str, Trailing]
 ) -> DataFrame:
     in_block = Window.partitionBy(*series.keys, SLICE, "_block")
-    forwards, tail = in_block.orderBy(SECOND), so_far(in_block.orderBy(F.desc(SECOND)))
+    tail = in_block.orderBy(F.desc(SECOND)).rangeBetween(Window.unboundedPreceding, 0)
     heads, tails = {}, {}
     for name, trailing in wanted.items():
-        head = forwards.rowsBetween(Window.unboundedPreceding, _frame_end(trailing))
+        head = in_block.orderBy(SECOND).rangeBetween(Window.unboundedPreceding, _frame_end(trailing))
         heads[f"_head_{name}"], tails[f"_tail_{name}"] = (trailing, head), (trailing, tail)
     parts = _roll_up(sliced.withColumn("_block", F.floor(F.col(SECOND) / seconds)), heads | tails)
 
@@ -132,12 +132,17 @@ def with_trailing_highs(
         seconds = to_seconds(size, unit)
         wanted[f"rows_{size}_{unit}"] = Trailing(TOTAL, "_rows", seconds)
         wanted[f"high_{size}_{unit}"] = Trailing(HIGHEST, "_high", seconds)
-    instants = bars.groupBy(*series.instant).agg(
-        F.count("*").alias("_rows"), F.max(finite(value)).alias("_high")
+    return over_frames(
+        bars,
+        series,
+        max(trailing.seconds for trailing in wanted.values()),
+        each_row={"_rows": F.lit(1), "_high": finite(value)},
+        collapse=lambda rows: rows.groupBy(*series.instant).agg(
+            F.count("*").alias("_rows"), F.max(finite(value)).alias("_high")
+        ),
+        compute=lambda sliced: with_trailing(sliced, series, wanted),
+        results=list(wanted),
     )
-    sliced = cut(instants, series, max(trailing.seconds for trailing in wanted.values()))
-    results = uncut(with_trailing(sliced, series, wanted))
-    return attach(bars, results.select(*series.instant, *wanted), series)
 
 
 def with_trailing_closes(

@@ -49,7 +49,7 @@ class Series:
         time: Timestamp column that orders it, read to the second.
         step: Seconds between neighbouring bars at their densest. It sizes units of work.
         sequence: Whole-number column that orders the rows of one instant, if there is one.
-        unique: The table is known to hold one row per instant, which saves operators a shuffle.
+        unique: The table is known to hold one row per instant, which spares operators a check.
     """
 
     keys: tuple[str, ...] = (PAIR,)
