@@ -7,7 +7,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
 from tests.comparing import assert_same_rows
-from tests.samples import at
+from tests.samples import at, write_files
 from wickline.models.stages import CandleBuilder, IndicatorBuilder
 from wickline.operators import candles
 from wickline.plans.exploration import explore
@@ -75,6 +75,13 @@ def test_a_rerun_replaces_each_table_and_nothing_else(worked, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_that_is_not_a_table_is_not_replaced(worked, tmp_path):
+    write_files(tmp_path, {"resolution_60min/notes.txt": "keep"})
+    with pytest.raises(FileExistsError):
+        store_resolutions(worked, str(tmp_path), [60], MINUTELY)
+    assert (tmp_path / "resolution_60min/notes.txt").exists()
+
+
 def test_exploration_takes_the_pair_from_partition_folders(spark, awkward, tmp_path):
     tables.write_bars(tables.load(spark, awkward, "minute_bars"), str(tmp_path), tables.CLEANED)
     reports = explore(spark, str(tmp_path / tables.CLEANED), str(tmp_path))

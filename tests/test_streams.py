@@ -63,6 +63,7 @@ def test_a_batch_that_is_stored_but_not_recorded_counts_once(
         broken.setattr(VersionedTable, "commit", commit_then_stop)
         job(spark, str(tmp_path)).catch_up(inbox, files_per_batch=1)
     resumed = job(spark, str(tmp_path))
+    resumed.compact()
     resumed.catch_up(inbox, files_per_batch=1)
     assert_same_rows(resumed.result(), run_sql(definition(report), awkward))
 

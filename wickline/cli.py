@@ -108,6 +108,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fold the batches that a streaming job has stored into snapshots."""
+    job = STREAMS[options.name](spark, options.root)
+    job.compact()
+    return job.result()
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one of the standard reports."""
     return queries.catalog()[options.name](spark, options.folder)
@@ -142,5 +149,6 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, "inbox", "root", names=list(STREAMS))
     stream.add_argument("--every", help='interval between batches, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
+    command(_compact, "root", names=list(STREAMS))
     command(_report, "folder", names=sorted(queries.catalog()))
     return parser

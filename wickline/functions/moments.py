@@ -17,17 +17,24 @@ def _summary(n: str, mean: str, m2: str) -> str:
     return f"struct(bigint({n}) AS n, double({mean}) AS mean, double({m2}) AS m2)"
 
 
-def of_value(value: str) -> Column:
-    """The summary of one value, or of nothing if it is null."""
-    return F.expr(_summary(f"{value} IS NOT NULL", value, "0"))
-
-
 def of_group(value: str) -> Column:
     """An aggregate: the summary of a group's non-null values."""
     n = f"count({value})"
     return F.expr(_summary(n, f"avg({value})", f"coalesce(var_pop({value}) * {n}, 0)"))
 
 
+def value_statistics(value: str, frame: WindowSpec) -> Column:
+    """The window aggregates from which :func:`from_value_statistics` sums up a frame of numbers."""
+    statistics = {"n": F.count, "mean": F.avg, "variance": F.var_pop}
+    return F.struct(*[of(value).over(frame).alias(name) for name, of in statistics.items()])
+
+
+def from_value_statistics(statistics: str) -> Column:
+    """The summary of a frame of numbers."""
+    n = f"{statistics}.n"
+    return F.expr(_summary(n, f"{statistics}.mean", f"{statistics}.variance * {n}"))
+
+
 def frame_sums(summary: str, frame: WindowSpec) -> Column:
     """The window aggregates from which :func:`from_frame_sums` pools a frame of summaries."""
     n, mean = f"{summary}.n", f"{summary}.mean"
@@ -42,7 +49,7 @@ def frame_sums(summary: str, frame: WindowSpec) -> Column:
 
 
 def from_frame_sums(sums: str) -> Column:
-    """The pooled summary of a frame.
+    """The summary of a frame of summaries.
 
     Spark has no weighted variance, but the weighted spread of the means equals
     ``sxy(n * mean, mean) - pooled mean * sxy(n, mean)``, and Spark updates both of these stably.

@@ -22,6 +22,9 @@ from wickline.schema import CLOSE, HOURLY, PAIR, TIME
 REGIMES = 4
 MEASURES = ("trend_ratio", "turbulence")
 
+# Scaled points nearer than this to a mean differ from it only by rounding.
+_SAME_POINT = 1e-9
+
 _Centre = tuple[float, float]
 
 
@@ -56,8 +59,7 @@ def _measure(hourly: DataFrame) -> DataFrame:
     framed = (
         cut(positive_closes(hourly), HOURLY, 3 * DAY)
         .withColumn("_short", sma(in_slice(HOURLY).rangeBetween(-DAY, 0)))
-        .withColumn("_own", moments.of_value(CLOSE))
-        .transform(with_trailing, HOURLY, {"_long": Trailing(MOMENTS, "_own", 3 * DAY)})
+        .transform(with_trailing, HOURLY, {"_long": Trailing(MOMENTS, CLOSE, 3 * DAY)})
     )
     measures = [F.col("_short"), moments.deviation("_long")]
     shares = [(value / F.col("_long.mean")).alias(name) for value, name in zip(measures, MEASURES)]
@@ -91,12 +93,11 @@ def _fill_empty(
     points: DataFrame, centres: dict[int, _Centre], regime: Column
 ) -> tuple[dict[int, _Centre], Column]:
     """Start each regime without bars at the point that lies furthest from every mean."""
-    for _ in range(2 * REGIMES):
-        empty = [number for number in range(REGIMES) if number not in centres]
-        if not empty:
-            break
+    while empty := [number for number in range(REGIMES) if number not in centres]:
         gap = F.array_min(F.array(*_distances(centres).values()))
-        _, x, y = points.agg(F.max(F.struct(gap, "_x", "_y"))).first()[0]
+        widest, x, y = points.agg(F.max(F.struct(gap, "_x", "_y"))).first()[0]
+        if widest < _SAME_POINT:
+            break
         regime = _nearest(centres | {empty[0]: (x, y)})
         centres, _ = _regroup(points, regime, regime)
     return centres, regime

@@ -29,7 +29,7 @@ from wickline.operators.crowding import over_frames
 from wickline.operators.history import with_decayed_sums
 from wickline.operators.instants import positive_closes
 from wickline.operators.slices import SECOND, cut, in_slice, so_far, uncut
-from wickline.operators.trailing import MOMENTS, Trailing, with_trailing
+from wickline.operators.trailing import MOMENTS, Trailing, moments_of, with_trailing
 from wickline.schema import CLOSE, DELIVERED, HOURLY, Series
 
 # A weight this small cannot show in a double-precision sum, whose last bit is worth 2**-52.
@@ -72,14 +72,16 @@ def with_indicators(
     per row does not depend on the length of the frames, so this also suits minute bars.
     """
     averages = {f"ema_{each}_day": _Average(to_seconds(each, "days"), smoothing) for each in days}
-    frames, measures = {}, {}
+    spans, measures = {}, {}
     for each in days:
         frame = f"_frame_{each}"
-        frames[frame] = Trailing(MOMENTS, "_own", to_seconds(each, "days"))
+        spans[frame] = to_seconds(each, "days")
         measures[f"sma_{each}_day"] = F.col(f"{frame}.mean")
         measures[f"volatility_{each}_day"] = F.try_divide(moments.deviation(frame), f"{frame}.n")
 
     def compute(sliced: DataFrame) -> DataFrame:
+        rollup = moments_of(sliced, "_own")
+        frames = {frame: Trailing(rollup, "_own", seconds) for frame, seconds in spans.items()}
         averaged = _with_averages(sliced, series, averages)
         measured = with_trailing(averaged, series, frames).withColumns(measures)
         return _share_within_instants(measured, series, averages)
@@ -120,7 +122,6 @@ def textbook_indicators(bars: DataFrame, days: int = 3, series: Series = HOURLY)
     framed = (
         cut(positive_closes(bars, series), series, seconds)
         .withColumn("_return", F.log(ratio(F.lead(CLOSE).over(by_time), CLOSE)))
-        .withColumn("_return", moments.of_value("_return"))
         .transform(with_trailing, series, {"_returns": returns})
         .withColumn("_closes", F.collect_list(CLOSE).over(by_time.rangeBetween(-seconds, 0)))
     )
@@ -163,8 +164,9 @@ def _over_values(
 ) -> DataFrame:
     """Run ``compute`` on rows that each stand for some values of one instant.
 
-    A row has their moments as ``_own``, the last few of them as ``_newest_first``, and a ``_tie``
-    that orders it among the rows of its instant: the sequence number, or else the value.
+    A row has their number ``_n``, the one value or the moments of several as ``_own``, the last few
+    as ``_newest_first``, and a ``_tie`` that orders it within its instant: the sequence number, or
+    else the value.
     """
     tie = F.col(series.sequence or "_value")
     depth = max(average.depth for average in averages.values())
@@ -180,9 +182,15 @@ def _over_values(
             .agg(by_age["_value"].alias("_newest_first"))
         )
         instants = rows.groupBy(*series.instant).agg(moments.of_group("_value").alias("_own"))
-        return instants.join(last_ones, series.instant, "left").withColumn("_tie", F.lit(0))
-
-    own = {"_own": moments.of_value("_value"), "_newest_first": F.array("_value"), "_tie": tie}
+        joined = instants.join(last_ones, series.instant, "left")
+        return joined.withColumns({"_n": F.col("_own.n"), "_tie": F.lit(0)})
+
+    own = {
+        "_n": F.isnotnull("_value").cast("int"),
+        "_own": F.col("_value"),
+        "_newest_first": F.array("_value"),
+        "_tie": tie,
+    }
     return over_frames(
         bars.withColumn("_value", finite(value).cast("double")),
         series,
@@ -201,10 +209,10 @@ def _with_averages(sliced: DataFrame, series: Series, averages: Mapping[str, _Av
 
     def values_through(offset: int) -> Column:
         frame = by_time.rangeBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum("_own.n").over(frame), F.lit(0))
+        return F.coalesce(F.sum("_n").over(frame), F.lit(0))
 
     # Numbering the values, not the rows, lets a frame reach past any stretch of nulls.
-    counts = {"_place": F.sum("_own.n").over(so_far(by_time.orderBy(SECOND, "_tie")))}
+    counts = {"_place": F.sum("_n").over(so_far(by_time.orderBy(SECOND, "_tie")))}
     inputs, results = {}, {}
     for name, average in averages.items():
         n = f"_count_{average.seconds}"

@@ -29,15 +29,14 @@ def turning_points(bars: DataFrame, series: Series = HOURLY) -> DataFrame:
     """
     sides, mirrored = _both_sides(bars, series)
     probes = _levels(sides, mirrored).withColumn("direction", F.explode(F.lit([FORWARD, BACKWARD])))
-    higher_base = F.max(F.least("lowest_between", "level"))
     return (
         with_first_crossing(probes, sides, mirrored, "level")
-        .groupBy(*mirrored.instant, "level", "bar_count")
-        .agg((F.col("level").cast("double") - higher_base).alias("prominence"))
+        .groupBy(*mirrored.instant, "bar_count")
+        .agg(F.max("level").alias("level"), F.max("lowest_between").alias("_higher_base"))
         .select(
             *_level_columns(mirrored),
             F.col("bar_count").cast("int").alias("plateau_size"),
-            "prominence",
+            (F.col("level") - F.col("_higher_base")).alias("prominence"),
         )
     )
 

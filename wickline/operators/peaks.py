@@ -59,15 +59,8 @@ def with_support_resistance(
     if criteria.depends_on_frame:
         listed = _judge_frames(located, series, criteria, kinds, sliced.columns)
     else:
-        lists = [
-            F.transform(
-                _seen_in_frame(kind), lambda at: (at - F.col("_frame_start")).cast("int")
-            ).alias(f"{kind}_indices")
-            for kind in kinds
-        ]
-        listed = _with_slice_lists(located, series, kinds, "position").select(
-            *sliced.columns, *lists
-        )
+        lists = {f"{kind}_indices": _seen_in_frame(kind, _position_in_frame) for kind in kinds}
+        listed = _with_slice_lists(located, series, kinds, "position").withColumns(lists)
     return uncut_restoring_copies(listed).select(
         *bars.columns,
         body_top().alias("upper_bound"),
@@ -85,7 +78,7 @@ def nearest_levels(bars: DataFrame, days: int = 28, series: Series = HOURLY) ->
     located = _locate_peaks(sliced, series, seconds, EVERY_PEAK, kinds)
 
     def lowest_above(kind: str, price: Column) -> Column:
-        return F.array_min(F.filter(_seen_in_frame(kind), lambda height: height > price))
+        return F.array_min(_seen_in_frame(kind, lambda height: F.when(height > price, height)))
 
     return (
         _with_slice_lists(located, series, kinds, "height")
@@ -170,9 +163,15 @@ def _with_slice_lists(
     return located.withColumns(lists)
 
 
-def _seen_in_frame(kind: str) -> Column:
+def _seen_in_frame(kind: str, convert: Callable[[Column], Column]) -> Column:
+    """The frame's stretch of the slice's list, by index because ``slice`` copies the whole list."""
     first, stop = (F.col(f"_{kind}_{bound}").cast("int") for bound in ("from", "to"))
-    return F.slice(f"_{kind}_list", first + 1, stop - first)
+    offsets = F.array_repeat(first, stop - first)
+    return F.transform(offsets, lambda offset, at: convert(F.get(f"_{kind}_list", offset + at)))
+
+
+def _position_in_frame(position: Column) -> Column:
+    return (position - F.col("_frame_start")).cast("int")
 
 
 def _judge_frames(

@@ -19,7 +19,7 @@ from wickline.operators.history import previous, with_running
 from wickline.operators.instants import one_per_instant
 from wickline.operators.runs import equal_runs
 from wickline.operators.slices import SECOND, cut, in_series, in_slice, own_rows
-from wickline.operators.trailing import MOMENTS, Trailing, with_trailing
+from wickline.operators.trailing import Trailing, moments_of, with_trailing
 from wickline.schema import CLOSE, DELIVERED, PRICES, TIME, VALUES, VOLUME, Series
 
 
@@ -116,7 +116,6 @@ def spikes(
     one with fewer than ``min_closes`` closes, or only equal ones, flags nothing.
     """
     seconds = to_seconds(minutes, "minutes")
-    earlier = Trailing(MOMENTS, "_own", seconds, includes_own_time=False)
     baseline = F.struct(
         F.col("_earlier.n").alias("_closes"),
         F.col("_earlier.mean").alias("baseline_mean"),
@@ -124,6 +123,7 @@ def spikes(
     )
 
     def with_baseline(sliced: DataFrame) -> DataFrame:
+        earlier = Trailing(moments_of(sliced, "_own"), "_own", seconds, includes_own_time=False)
         measured = with_trailing(sliced, series, {"_earlier": earlier})
         # Unpacking with a generator stops Spark from copying the formulas into the filter below.
         return measured.select("*", F.inline(F.array(baseline)))
@@ -132,7 +132,7 @@ def spikes(
         bars.where(is_finite(CLOSE)),
         series,
         seconds,
-        each_row={"_own": moments.of_value(CLOSE)},
+        each_row={"_own": F.col(CLOSE)},
         collapse=lambda rows: rows.groupBy(*series.instant).agg(
             moments.of_group(CLOSE).alias("_own")
         ),

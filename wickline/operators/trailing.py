@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickline.functions import moments
 from wickline.functions.numbers import finite
@@ -50,7 +51,13 @@ TOTAL = Rollup(
 EARLIEST = Rollup(
     lambda value, frame: F.min_by(value, SECOND).over(frame), lambda earlier, _: F.col(earlier)
 )
-MOMENTS = Rollup(moments.frame_sums, moments.merge, moments.from_frame_sums, sliding_bars=8)
+MOMENTS = Rollup(moments.value_statistics, moments.merge, moments.from_value_statistics)
+POOLED_MOMENTS = Rollup(moments.frame_sums, moments.merge, moments.from_frame_sums, sliding_bars=8)
+
+
+def moments_of(rows: DataFrame, column: str) -> Rollup:
+    """The rollup that gives the moments of a column, whether it holds numbers or their summaries."""
+    return POOLED_MOMENTS if isinstance(rows.schema[column].dataType, StructType) else MOMENTS
 
 
 class Trailing(NamedTuple):

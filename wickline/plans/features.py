@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.cluster import materialize
 from wickline.functions.prices import finite_values
 from wickline.operators import candles
 from wickline.operators.indicators import with_indicators
@@ -25,7 +26,8 @@ _PROGRESS = "_progress"
 
 def feature_table(hourly: DataFrame, series: Series = HOURLY) -> DataFrame:
     """Every hourly bar with its indicators, ordered by pair and time and numbered in that order."""
-    return number_rows(_features(hourly, series), series.instant, "row_position")
+    # A range sort reads its input twice, the first time to sample it.
+    return number_rows(materialize(_features(hourly, series)), series.instant, "row_position")
 
 
 def preview(hourly: DataFrame, count: int = 20, series: Series = HOURLY) -> DataFrame:

@@ -1,7 +1,7 @@
 """Stored tables: typed bars as Parquet and staged rows as CSV, each with a folder per pair.
 
 A table is always a named folder below the root that a job is given. Writing it again replaces that
-table and nothing else under the root.
+table and nothing else under the root, and is refused if that folder holds something else.
 """
 
 from __future__ import annotations
@@ -71,7 +71,8 @@ def clustered(bars: DataFrame, series: Series = MINUTELY) -> DataFrame:
 
 def write_bars(bars: DataFrame, root: str, name: str, series: Series = MINUTELY) -> None:
     """Store bars as the Parquet table ``name``, partitioned by pair."""
-    clustered(bars, series).write.partitionBy(PAIR).parquet(f"{root}/{name}", mode="overwrite")
+    path = _replaceable(bars.sparkSession, root, name)
+    clustered(bars, series).write.partitionBy(PAIR).parquet(path, mode="overwrite")
 
 
 def read_bars(
@@ -96,13 +97,14 @@ def read_partitioned(
 
 def write_report(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Store a side output as the plain Parquet table ``name``, and return it as stored."""
-    rows.hint("rebalance").write.parquet(f"{root}/{name}", mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{name}")
+    path = _replaceable(rows.sparkSession, root, name)
+    rows.hint("rebalance").write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_staged(rows: DataFrame, root: str) -> None:
     """Store six text columns, untouched, as CSV with the vendors' header in ``pairs/<pair>/``."""
-    path = f"{root}/{STAGED}"
+    path = _replaceable(rows.sparkSession, root, STAGED)
     headed = rows.select(PAIR, *[F.col(old).alias(new) for old, new in zip(TEXT_COLUMNS, HEADER)])
     (
         headed.hint("rebalance", PAIR)
@@ -127,3 +129,13 @@ def read_staged(spark: SparkSession, root: str) -> DataFrame:
     )
     pair = parent_folder(scanned_path(spark, path))
     return staged.select(pair, *HEADER).toDF(PAIR, *TEXT_COLUMNS)
+
+
+def _replaceable(spark: SparkSession, root: str, name: str) -> str:
+    """The path of a table, after checking that whatever lies there was written by Spark."""
+    path = f"{root}/{name}"
+    entries = Folder(spark, path).names()
+    foreign = [each for each in entries if not each.startswith(("_", ".", "part-", f"{PAIR}="))]
+    if foreign and "_SUCCESS" not in entries:
+        raise FileExistsError(f"{path} is not a table and will not be replaced: it holds {foreign[0]}.")
+    return path

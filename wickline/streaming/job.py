@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickline.cluster import scratch_folder
+from wickline.sources.versioned import VersionedTable
 
 _POLL_SECONDS = 5
 
@@ -53,6 +54,12 @@ class StreamJob(ABC):
         """Take in the files that have arrived in ``inbox`` since the last run, then return."""
         wait_for(self.start(self.read(inbox, files_per_batch)))
 
+    def compact(self) -> None:
+        """Compact the job's versioned tables, which keeps its batches quick. Safe while it runs."""
+        for table in vars(self).values():
+            if isinstance(table, VersionedTable):
+                table.compact()
+
     def replay(self, rows: DataFrame, arrival: str, deliveries: int = 3) -> DataFrame:
         """Backfill a new job from a stored table, in the order of its ``arrival`` timestamp.
 
