@@ -84,7 +84,8 @@ def workbook(rows: dict[int, list], shared: bool = True, decoy_first: bool = Fal
             return f'<c r="{address}" t="e"><v>{value}</v></c>'
         if not shared:
             return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
-        strings.append(f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>")
+        runs = "".join(f"<r><t>{escape(part)}</t></r>" for part in (value[:1], value[1:]))
+        strings.append(f"<si>{runs}</si>")
         return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
 
     def sheet(numbered: dict[int, list]) -> str:
@@ -165,7 +166,9 @@ def write_awkward_tables(folder: Path) -> str:
     return write_tables(folder, tables)
 
 
-def csv_text(start: str, count: int, minutes: int = 1, header: str = HEADER, end: str = "\n") -> str:
+def csv_text(
+    start: str, count: int, minutes: int = 1, header: str = HEADER, end: str = "\n"
+) -> str:
     """A tidy vendor file."""
     times = [at(start) + number * minutes * MINUTE for number in range(count)]
     lines = [
@@ -284,7 +287,9 @@ def _flat(pair: str, start: datetime, step: timedelta, prices: list[float]) -> l
 def _stored_bars(chance: random.Random, step: timedelta, start: datetime) -> list[tuple]:
     bars = [
         *_history(chance, "EURUSD", start, step, 1_500),
-        *_history(chance, "USDJPY", start + 4_000 * step, step, 2_600, price=110, tick=0.25, gap=60),
+        *_history(
+            chance, "USDJPY", start + 4_000 * step, step, 2_600, price=110, tick=0.25, gap=60
+        ),
         *_history(chance, "eurusd", start + 5_000 * step, step, 600, drift=2),
         *_history(chance, "PEGGED", start, step, 700, price=7.75, tick=2**-16, gap=2_500),
         *_history(chance, "OLD", at("1970-01-01") - 90 * step, step, 160),

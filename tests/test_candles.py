@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from tests.comparing import assert_same_rows
 from tests.samples import at, write_files
+from wickline.functions import windows
 from wickline.models.stages import CandleBuilder, IndicatorBuilder
 from wickline.operators import candles
 from wickline.plans.exploration import explore
@@ -42,6 +43,17 @@ def test_rolling_candles_include_both_ends(worked):
     assert_same_rows(candles.rolling_candles(worked, 15, MINUTELY), worked_rows(1))
 
 
+def test_the_plain_window_expressions_give_the_same_candles(worked):
+    frame = windows.lookback_window(15, "minutes")
+    assert_same_rows(worked.withColumns(windows.candle(frame)), worked_rows(1))
+
+
+def test_a_table_with_short_column_names_is_understood(spark, worked, tmp_path):
+    short = worked.toDF("currency_pair", "time", "open", "high", "low", "close", "volume")
+    short.write.partitionBy("currency_pair").parquet(str(tmp_path / "cleaned"))
+    assert_same_rows(tables.read_bars(spark, str(tmp_path), "cleaned"), worked)
+
+
 def test_only_boundaries_with_a_row_get_a_bar(worked):
     expected = worked_rows(1, ["00:00", "00:15", "00:30", "01:00"])
     assert_same_rows(candles.resample(worked, 15, MINUTELY), expected)

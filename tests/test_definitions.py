@@ -8,7 +8,9 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from wickline import queries
-from wickline.operators import crowding
+from wickline.operators import crowding, deliveries
+from wickline.sources.price_csv import parse_texts
+from wickline.sources.tables import load
 
 REPORTS = queries.catalog()
 DEFINED = sorted(name for name in REPORTS if (files(queries) / "sql" / f"{name}.sql").is_file())
@@ -37,6 +39,17 @@ def test_the_plan_for_crowded_tables_gives_the_same_rows(spark, awkward, monkeyp
     assert_same_rows(REPORTS[name](spark, awkward), run_sql(queries.definition(name), awkward))
 
 
+def test_tiling_and_salting_do_not_change_the_reports_on_overlaps(spark, awkward, monkeypatch):
+    monkeypatch.setattr(crowding, "CROWD", 1)
+    rows = parse_texts(load(spark, awkward, "staged_files")).rows
+    found = {
+        "staged_file_overlaps": deliveries.overlaps(rows, files_per_tile=1),
+        "staged_file_redundancy": deliveries.redundancy(rows),
+    }
+    for name, report in found.items():
+        assert_same_rows(report, run_sql(queries.definition(name), awkward))
+
+
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_report_of_empty_tables_is_empty(spark, empty, name):
     assert REPORTS[name](spark, empty).collect() == []

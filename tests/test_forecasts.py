@@ -75,7 +75,8 @@ def test_next_close_equals_a_direct_fit(spark, folder):
 
 def test_dependent_inputs_get_the_smallest_slopes(spark):
     a, b, noise = np.random.default_rng(3).normal(size=(3, 50))
-    inputs = np.stack([1 + a / 100, 1 + a / 100, b / 1e5, np.ones(50), a / 50 + b / 1e3, b / 1e4], 1)
+    twin, constant = 1 + a / 100, np.ones(50)
+    inputs = np.column_stack([twin, twin, b / 1e5, constant, a / 50 + b / 1e3, b / 1e4])
     targets = 1 + a / 200 + b / 300 + noise / 1e3
     rows = [("EURUSD", 1.0, float(y), *map(float, x)) for x, y in zip(inputs, targets)]
     training = spark.createDataFrame(rows, [PAIR, "close_price", "next_close", *INPUTS])

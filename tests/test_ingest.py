@@ -88,7 +88,7 @@ def test_the_whole_chain(spark, folder):
     for pair, rows in by_pair.items():
         bars = hourly_bars(rows)
         for (bar, short), (_, long) in zip(models.frames(bars, DAY), models.frames(bars, 3 * DAY)):
-            closes = [[b["close"] for b in frame if b["close"] is not None] for frame in (short, long)]
+            closes = [[b["close"] for b in f if b["close"] is not None] for f in (short, long)]
             indicators = [value for each in closes for value in models.indicators(each)]
             expected.append((pair, bar["bar_time"], *bar["values"], *indicators))
     assert_same_rows(reports.landing_to_features(spark, folder), expected)

@@ -7,9 +7,11 @@ import pytest
 from tests import models
 from tests.comparing import assert_same_rows
 from tests.samples import DAY
+from wickline.functions.windows import level_positions
 from wickline.operators import crowding
 from wickline.operators.peak_criteria import PeakCriteria
 from wickline.operators.peaks import with_support_resistance
+from wickline.operators.slices import with_lookback
 from wickline.operators.zigzag import zigzag
 from wickline.queries import levels
 from wickline.schema import PAIR, TIME, Series
@@ -64,17 +66,25 @@ def test_lanes_emit_every_copy_once(spark, awkward, monkeypatch, criteria):
     assert_same_rows(lists, searched_frames(awkward, 2, criteria))
 
 
-@pytest.mark.parametrize("setting", [{"distance": 0.5}, {"wlen": 1}, {"rel_height": -0.1}])
-def test_bad_criteria_are_refused(setting):
+def test_the_plain_window_expressions_find_the_same_levels(spark, awkward):
+    found = with_lookback(load(spark, awkward, "hourly_bars"), 2, "days", level_positions)
+    lists = found.select(PAIR, TIME, "peak_indices", "dip_indices")
+    assert_same_rows(lists, searched_frames(awkward, 2, PeakCriteria()))
+
+
+@pytest.mark.parametrize("options", [{"distance": 0.5}, {"wlen": 1}, {"rel_height": -0.1}])
+def test_bad_criteria_are_refused(options):
     with pytest.raises(ValueError):
-        PeakCriteria(**setting)
+        PeakCriteria(**options)
 
 
 @pytest.mark.parametrize("reversal, step", [(0.01, 3_600), (0.01, 20), (0.002, 5), (0.3, 100)])
 def test_zigzag_equals_one_walk_however_short_the_slices(spark, folder, reversal, step):
     histories = models.histories(folder, "hourly_bars", models.has_positive_close)
     expected = [
-        (pair, *pivot) for pair, bars in histories.items() for pivot in models.zigzag(bars, reversal)
+        (pair, *pivot)
+        for pair, bars in histories.items()
+        for pivot in models.zigzag(bars, reversal)
     ]
     found = zigzag(load(spark, folder, "hourly_bars"), reversal, Series(step=step))
     assert_same_rows(found, expected)

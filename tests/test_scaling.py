@@ -52,7 +52,7 @@ def one_pair(spark, rows: int, step: int, copies: int = 0) -> DataFrame:
 )
 def test_trailing_reports_stay_in_the_jvm_and_in_slices(spark, typical, name, shuffles):
     text = plan(catalog()[name](spark, typical))
-    assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop|SinglePartition", text)
+    assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", text)
     windows = re.findall(r"windowspecdefinition\(.*?specifiedwindowframe", text)
     assert windows and all(slices.SLICE in window for window in windows)
     assert text.count("Exchange") == shuffles
@@ -108,5 +108,6 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 def test_scratch_space_lies_in_the_configured_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs:///shared/run")
-    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    settings = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    session = SimpleNamespace(sparkContext=context, conf=settings)
     assert cluster.scratch_folder(session, "tables").startswith("hdfs:///shared/tables-")

@@ -18,7 +18,7 @@ from wickline.sources.tables import load, table_path
 from wickline.sources.versioned import VersionedTable
 from wickline.streaming.candles import LiveCandles
 from wickline.streaming.cleaning import ApplyRevisions, CleanStaged, DropCopies
-from wickline.streaming.job import wait_for
+from wickline.streaming.job import RowsOutOfOrder, wait_for
 from wickline.streaming.monitors import LiveIndicators, LiveLevels, LiveSessions, LiveTopSwings
 
 PARTS = 4
@@ -81,6 +81,12 @@ def test_late_and_untimed_rows_are_set_aside_and_state_is_freed(spark, awkward,
     assert states[-1].numRowsTotal < job.result().count() / 2
 
 
+def test_a_feed_far_out_of_order_is_reported(spark, awkward, tmp_path):
+    with pytest.raises(RowsOutOfOrder):
+        inbox = deliver(awkward, "minute_bars", tmp_path / "in")
+        LiveCandles(spark, str(tmp_path)).catch_up(inbox, files_per_batch=1)
+
+
 def test_loose_files_are_cleaned_once_across_restarts(spark, tmp_path):
     sound = csv_text("2021-01-04", 2)
     for files in ({"EURUSD/a.csv": sound}, {"USDJPY/b c.csv": sound, "USDJPY/bad.csv": "x"}, {}):

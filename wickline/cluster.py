@@ -57,7 +57,7 @@ def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent Spark actions side by side, so that one fills the slots another leaves idle."""
+    """Run independent Spark actions side by side, so that each fills the others' idle slots."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

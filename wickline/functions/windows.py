@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.functions.arrays import decayed_mean
+from wickline.functions.arrays import decayed_mean, peak_positions
 from wickline.functions.numbers import finite
+from wickline.functions.prices import body_bottom, body_top
 from wickline.functions.times import to_seconds
-from wickline.schema import CLOSE, PAIR, TIME
+from wickline.schema import CLOSE, HIGH, LOW, OPEN, PAIR, TIME, VOLUME
 
 
 def lookback_window(
@@ -47,3 +48,15 @@ def volatility(frame: WindowSpec, value: Column | str = CLOSE) -> Column:
     """The sample standard deviation of the frame's finite values, divided by their number."""
     value = finite(value)
     return F.try_divide(F.stddev_samp(value).over(frame), F.count(value).over(frame))
+
+
+def candle(frame: WindowSpec) -> dict[str, Column]:
+    """The frame as one candle's five values. Rows that share a time come in no stated order."""
+    aggregates = {OPEN: F.first, HIGH: F.max, LOW: F.min, CLOSE: F.last, VOLUME: F.sum}
+    return {name: aggregate(finite(name)).over(frame) for name, aggregate in aggregates.items()}
+
+
+def level_positions(frame: WindowSpec) -> dict[str, Column]:
+    """The positions in the frame of all peaks of the body tops and all dips of the body bottoms."""
+    sides = {"peak_indices": body_top(), "dip_indices": -body_bottom()}
+    return {name: peak_positions(trailing_values(frame, price)) for name, price in sides.items()}

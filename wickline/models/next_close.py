@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wickline.cluster import ship_with_tasks
 from wickline.functions.numbers import ratio
 from wickline.models.examples import INPUTS
+from wickline.operators.crowding import salted_join
 from wickline.schema import CLOSE, PAIR
 
 ship_with_tasks(__name__)
@@ -60,7 +61,7 @@ def predict(observed: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``predicted_close``, which is null for a pair without a model."""
     terms = (F.col("slopes")[at] * F.col(name) for at, name in enumerate(INPUTS))
     predicted = F.col(CLOSE) * sum(terms, F.col("intercept"))
-    return observed.join(models, PAIR, "left").select(
+    return salted_join(observed, models, [PAIR], "left").select(
         *observed.columns, predicted.alias("predicted_close")
     )
 

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.cluster import materialize, together
+from wickline.cluster import materialize
 from wickline.functions.numbers import ratio
 from wickline.functions.times import HOUR, shifted
 from wickline.models import next_close
@@ -48,14 +48,10 @@ _PRIOR_BARS = 200
 
 def market_states(hourly: DataFrame, daily: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     """Each observed hourly bar with its ``state``. Forecasts are fitted before the cutoff only."""
-    observed, levels = together(
-        hourly.sparkSession,
-        lambda: observations(hourly, cutoff),
-        lambda: nearest_levels(hourly).drop(CLOSE),
-    )
+    observed = observations(hourly, cutoff)
     forecasters = materialize(next_close.fit(examples(observed).where("is_training")))
-    described = next_close.predict(with_daily_context(observed, daily), forecasters).join(
-        levels, [PAIR, TIME]
+    described = with_daily_context(next_close.predict(observed, forecasters), daily).join(
+        nearest_levels(hourly).drop(CLOSE), [PAIR, TIME]
     )
     close = F.col(CLOSE)
     signals = (
@@ -107,6 +103,7 @@ def trades(states: DataFrame, policy: DataFrame, cost: float = TRADING_COST) ->
     def forces_at_least(position: int) -> Column:
         return F.when(lowest >= position, True).when(highest < position, False)
 
+    # A policy has one row for each of the 81 states.
     banded = states.join(F.broadcast(policy.select("state", lowest, highest)), "state")
     decided = with_running(
         banded, HOURLY, _long=latest(forces_at_least(1)), _not_short=latest(forces_at_least(0))

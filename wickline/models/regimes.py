@@ -78,7 +78,9 @@ def _nearest(centres: dict[int, _Centre]) -> Column:
     return F.array_min(F.array(*options))["regime"]
 
 
-def _regroup(points: DataFrame, regime: Column, earlier: Column) -> tuple[dict[int, _Centre], float]:
+def _regroup(
+    points: DataFrame, regime: Column, earlier: Column
+) -> tuple[dict[int, _Centre], float]:
     """The mean of each regime, and the share of points that were in another one before."""
     groups = (
         points.groupBy(regime.alias("regime"))

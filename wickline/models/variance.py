@@ -10,11 +10,12 @@ both is a plain aggregate that never brings a pair's history together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.cluster import materialize
 from wickline.functions.numbers import ratio
+from wickline.operators.crowding import salted_join
 from wickline.operators.history import previous, with_decayed_sums, with_running
 from wickline.operators.instants import positive_closes
 from wickline.schema import CLOSE, DAILY, Series
@@ -62,11 +63,10 @@ def _surprises(daily: DataFrame, series: Series, min_returns: int) -> DataFrame:
     closes = with_running(positive_closes(daily, series), series, _earlier=previous(CLOSE))
     square = F.pow(F.log(ratio(CLOSE, "_earlier")), 2)
     squares = materialize(closes.select(*series.instant, square.alias("_square")).dropna())
-    # Materializing gives the join a shuffle of its own, in which a long series can be split.
-    targets = materialize(
+    targets = (
         squares.groupBy(*series.keys)
         .agg(F.avg("_square").alias("_target"), F.count("*").alias("_returns"))
         .where((F.col("_returns") >= min_returns) & (F.col("_target") > 0))
     )
     surprise = F.col("_square") - F.col("_target")
-    return squares.join(targets, list(series.keys)).withColumn("_surprise", surprise)
+    return salted_join(squares, targets, series.keys).withColumn("_surprise", surprise)

@@ -44,19 +44,22 @@ def walk_forward_errors(
     past = before(Window.partitionBy("lookback_days").orderBy("test_month"))
     n, x, y, xx, xy, yy = map(F.col, ("test_rows", "x", "y", "xx", "xy", "yy"))
 
-    def past_mean(total: Column) -> Column:
-        return F.sum(total).over(past) / F.sum(n).over(past)
-
-    # Returns centre on zero, so pooling their moments about zero costs no precision.
     mean_x, mean_y, slope = F.col("mean_x"), F.col("mean_y"), F.col("slope")
-    fitted_slope = F.try_divide(
-        past_mean(xy + n * x * y) - mean_x * mean_y, past_mean(xx + n * x * x) - mean_x * mean_x
-    )
+
+    def past_mean(value: Column) -> Column:
+        return F.sum(n * value).over(past) / F.sum(n).over(past)
+
+    def past_comoment_with_x(value: Column, within_months: Column) -> Column:
+        """Pooled the way :func:`wickline.functions.moments.from_frame_sums` pools a spread."""
+        weighted, weights = (F.regr_sxy(each, x).over(past) for each in (n * value, n))
+        return F.sum(within_months).over(past) + weighted - past_mean(value) * weights
+
+    fitted_slope = F.try_divide(past_comoment_with_x(y, xy), past_comoment_with_x(x, xx))
     inputs_vary = F.min("lowest_x").over(past) < F.max("highest_x").over(past)
     bias = y - mean_y - slope * (x - mean_x)
     scatter = F.greatest((yy - 2 * slope * xy + slope * slope * xx) / n, F.lit(0.0))
     return (
-        months.withColumns({"mean_x": past_mean(n * x), "mean_y": past_mean(n * y)})
+        months.withColumns({"mean_x": past_mean(x), "mean_y": past_mean(y)})
         .withColumn("slope", F.coalesce(F.when(inputs_vary, fitted_slope), F.lit(0.0)))
         .select(
             "lookback_days",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline.cluster import materialize
 from wickline.functions import moments
+from wickline.operators.crowding import salted_join
 from wickline.operators.swings import sound_swings
 from wickline.schema import DAILY, Series
 
@@ -44,7 +45,8 @@ def clipped_swing_stats(
         unsettled = outcomes[-1].where(F.col("kept").isNull()).drop("kept")
         if unsettled.isEmpty():
             break
-        remaining = swings.join(unsettled, keys).where(F.col("swing") <= F.col("limit"))
+        limited = salted_join(swings, unsettled, keys)
+        remaining = materialize(limited.where(F.col("swing") <= F.col("limit")))
     settled = reduce(DataFrame.unionByName, outcomes).where(F.col("kept").isNotNull())
     return settled.select(
         *keys,
@@ -67,7 +69,7 @@ def _scan(swings: DataFrame, keys: list[str], deviations: float, largest: int) -
     )
     # A rung is a swing that may end up the largest one kept. The lowest stands for all below it.
     rungs = (
-        swings.join(apart, keys)
+        salted_join(swings, apart, keys)
         .groupBy(*keys, "bar_count", "passes", F.greatest("swing", "_floor").alias("swing"))
         .agg(moments.of_group("swing").alias("_own"))
     )

@@ -24,7 +24,9 @@ FORWARD, BACKWARD = 1, -1
 _ANSWER = "_crossed_at bigint, crossing_value double, lowest_between double"
 
 
-def with_first_crossing(probes: DataFrame, rows: DataFrame, series: Series, value: str) -> DataFrame:
+def with_first_crossing(
+    probes: DataFrame, rows: DataFrame, series: Series, value: str
+) -> DataFrame:
     """Follow the series from each probe until ``value`` is strictly above the probe's level.
 
     Args:

@@ -22,12 +22,12 @@ from wickline.schema import Series
 COPIES = "_copies"
 _SHARE = "_share"
 
-# A slice or an instant with more rows than this is spread over several tasks.
+# A slice or a join key with more rows than this is spread over several tasks.
 CROWD = 25_000
 # The probe counts a sample in which a crowd has about this many rows.
 _SAMPLED_PER_CROWD = 250
-# The fullest instants are salted. Any other holds under 1/1000 of the rows and is joined as it is.
-_SALTED_INSTANTS = 1_000
+# The fullest keys are salted. Any other holds under 1/1000 of the rows and is joined as it is.
+_SALTED_KEYS = 1_000
 # Salts land in partitions at random, so it takes several for each to even the load.
 _SALTS_PER_PARTITION = 4
 
@@ -63,7 +63,7 @@ def over_frames(
         return uncut(compute(cut(rows, series, lookback).withColumns(each_row))).select(*columns)
     computed = uncut(compute(cut(collapse(in_series(rows, series)), series, lookback)))
     by_instant = computed.select(*series.instant, *results)
-    return _salted_join(rows.drop(*results), by_instant, series.instant).select(*columns)
+    return salted_join(rows.drop(*results), by_instant, series.instant).select(*columns)
 
 
 def cut_counting_copies(rows: DataFrame, series: Series, lookback: int) -> DataFrame:
@@ -97,20 +97,29 @@ def uncut_restoring_copies(sliced: DataFrame) -> DataFrame:
     return rows.drop(COPIES, _SHARE)
 
 
-def _crowds(rows: DataFrame, group: Column, most: int) -> list[int]:
-    """The values of ``group`` that a crowd of rows shares, fullest first."""
-    share = min(_SAMPLED_PER_CROWD / CROWD, 1.0)
-    sizes = rows.select(group.alias("group")).sample(share, seed=0).groupBy("group").count()
-    fullest = sizes.where(F.col("count") > CROWD * share).orderBy(F.desc("count")).take(most)
-    return [row["group"] for row in fullest]
-
+def salted_join(
+    many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to the one row for their key, spreading each crowded key over all partitions.
 
-def _salted_join(many: DataFrame, one: DataFrame, keys: list[str]) -> DataFrame:
-    """Join rows to the one row for their key, spreading each crowded key over all partitions."""
+    ``how`` is ``inner``, ``left`` or ``left_anti``. The keys of ``many`` are read once beforehand.
+    """
     key, salts = F.xxhash64(*keys), _SALTS_PER_PARTITION * shuffle_partitions(many.sparkSession)
-    crowded = key.isin(_crowds(many, key, _SALTED_INSTANTS))
+    crowds = _crowds(many, key, _SALTED_KEYS)
+    if not crowds:
+        return many.join(one, list(keys), how)
+    crowded = key.isin(crowds)
     # Unlike a random salt, this one is the same when a lost task is run again.
     salt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), F.lit(salts))
     salted = many.withColumn("_salt", F.when(crowded, salt).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(crowded, salts - 1).otherwise(0))
-    return salted.join(one.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"])
+    repeated = one.withColumn("_salt", F.explode(every_salt))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _crowds(rows: DataFrame, group: Column, most: int) -> list[int]:
+    """The values of ``group`` that a crowd of rows shares, fullest first."""
+    share = min(_SAMPLED_PER_CROWD / CROWD, 1.0)
+    sizes = rows.select(group.alias("group")).sample(share, seed=0).groupBy("group").count()
+    fullest = sizes.where(F.col("count") > CROWD * share).orderBy(F.desc("count")).take(most)
+    return [row["group"] for row in fullest]

@@ -9,6 +9,7 @@ from wickline.cluster import fan_out, materialize
 from wickline.functions.numbers import is_decimal
 from wickline.functions.paths import parent_folder
 from wickline.functions.times import MINUTE, parse_time, period_number
+from wickline.operators.crowding import salted_join
 from wickline.schema import FILE_PATH, PAIR, TEXT_COLUMNS, TIME
 from wickline.sources.price_csv import ACCEPTED, ParsedFiles
 
@@ -19,7 +20,7 @@ FILES_PER_TILE = 256
 
 
 def audit(parsed: ParsedFiles) -> DataFrame:
-    """One row per file: its ``header_state`` and, if accepted, its rows, bad cells and time range."""
+    """Each file's ``header_state`` and, if it is accepted, its rows, bad cells and time range."""
     time_text, *number_texts = TEXT_COLUMNS
     bad_cells = sum(F.when(is_decimal(name), 0).otherwise(1) for name in number_texts)
     counts = {
@@ -55,10 +56,9 @@ def redundancy(rows: DataFrame) -> DataFrame:
     copies there are.
     """
     times = materialize(_delivered_minutes(rows).distinct())
-    # The join gets a shuffle of its own, so that adaptive execution can split a crowded minute.
-    firsts = materialize(times.groupBy(PAIR, "_minute").agg(F.min(FILE_PATH).alias("_first")))
+    firsts = times.groupBy(PAIR, "_minute").agg(F.min(FILE_PATH).alias("_first"))
     return (
-        times.join(firsts, [PAIR, "_minute"])
+        salted_join(times, firsts, [PAIR, "_minute"])
         .groupBy(FILE_PATH, PAIR)
         .agg(
             F.count("*").alias("distinct_times"),
@@ -83,7 +83,7 @@ def overlaps(rows: DataFrame, files_per_tile: int = FILES_PER_TILE) -> DataFrame
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), offset)).alias("_mask"))
     )
     crowds = masks.groupBy(*block).agg(F.ceil(F.count("*") / files_per_tile).alias("_tiles"))
-    placed = masks.join(crowds, block)
+    placed = salted_join(masks, crowds, block)
     meeting = [*block, "_first_tile", "_second_tile"]
 
     def as_side(side: str, other: str) -> DataFrame:

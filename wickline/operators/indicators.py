@@ -101,7 +101,8 @@ def ema_sweep(
     averages = {f"_ema_{at}": _Average(seconds, factor) for at, factor in enumerate(factors)}
 
     def compute(sliced: DataFrame) -> DataFrame:
-        averaged = _share_within_instants(_with_averages(sliced, series, averages), series, averages)
+        averaged = _with_averages(sliced, series, averages)
+        averaged = _share_within_instants(averaged, series, averages)
         return averaged.withColumn("close_count", F.col(f"_count_{seconds}").cast("int"))
 
     swept = _over_values(bars, series, value, averages, compute, ["close_count", *averages])
@@ -202,8 +203,10 @@ def _over_values(
     ).drop("_value")
 
 
-def _with_averages(sliced: DataFrame, series: Series, averages: Mapping[str, _Average]) -> DataFrame:
-    """Add each frame's ``_count_<seconds>`` and the EMAs, which are right on an instant's last row."""
+def _with_averages(
+    sliced: DataFrame, series: Series, averages: Mapping[str, _Average]
+) -> DataFrame:
+    """Add each frame's ``_count_<seconds>`` and the EMAs, which hold on an instant's last row."""
     by_time = in_slice(series)
     depth = max(average.depth for average in averages.values())
 

@@ -10,7 +10,7 @@ each peak once per slice; a frame then sees one contiguous stretch of the slice'
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa

@@ -70,7 +70,9 @@ def deduplicate(bars: DataFrame, series: Series = DELIVERED) -> DataFrame:
     )
 
 
-def outages(bars: DataFrame, longer_than_minutes: int = 15, series: Series = DELIVERED) -> DataFrame:
+def outages(
+    bars: DataFrame, longer_than_minutes: int = 15, series: Series = DELIVERED
+) -> DataFrame:
     """The gaps between consecutive bars that span more trading time than the given minutes.
 
     No such gap fits inside a period of that length, so only each period's first and last time

@@ -25,7 +25,7 @@ _SLOTS_PER_ITEM = 20
 def swing_quantiles(
     bars: DataFrame, percents: Sequence[int] = (50, 90, 99), series: Series = MINUTELY
 ) -> DataFrame:
-    """Each series' ``row_count`` and estimated ``swing_p<percent>``, over bars with a sound range."""
+    """Each series' ``row_count`` and estimated ``swing_p<percent>``, over sound ranges only."""
     estimates = F.percentile_approx(swing(), _shares(percents), _QUANTILE_ACCURACY)
     return (
         bars.where(has_sound_range())
@@ -62,7 +62,7 @@ def price_bands(
     percents: Sequence[int] = (5, 50, 95),
     series: Series = MINUTELY,
 ) -> DataFrame:
-    """For each UTC date with a finite close, estimated quantiles of the last ``days`` dates' closes.
+    """For each UTC date with a finite close, estimated quantiles over the last ``days`` dates.
 
     Each date is sketched once, and its sketch is merged into every frame that the date is part of.
     """

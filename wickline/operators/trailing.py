@@ -56,7 +56,7 @@ POOLED_MOMENTS = Rollup(moments.frame_sums, moments.merge, moments.from_frame_su
 
 
 def moments_of(rows: DataFrame, column: str) -> Rollup:
-    """The rollup that gives the moments of a column, whether it holds numbers or their summaries."""
+    """The rollup for the moments of a column, whether it holds numbers or their summaries."""
     return POOLED_MOMENTS if isinstance(rows.schema[column].dataType, StructType) else MOMENTS
 
 
@@ -106,7 +106,8 @@ def _roll_up_by_blocks(
     tail = in_block.orderBy(F.desc(SECOND)).rangeBetween(Window.unboundedPreceding, 0)
     heads, tails = {}, {}
     for name, trailing in wanted.items():
-        head = in_block.orderBy(SECOND).rangeBetween(Window.unboundedPreceding, _frame_end(trailing))
+        forwards = in_block.orderBy(SECOND)
+        head = forwards.rangeBetween(Window.unboundedPreceding, _frame_end(trailing))
         heads[f"_head_{name}"], tails[f"_tail_{name}"] = (trailing, head), (trailing, tail)
     parts = _roll_up(sliced.withColumn("_block", F.floor(F.col(SECOND) / seconds)), heads | tails)
 

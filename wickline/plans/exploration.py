@@ -38,14 +38,15 @@ def explore(spark: SparkSession, cleaned: str, root: str, cutoff: datetime = CUT
 
 
 def _wildest_hours(hourly: DataFrame, cutoff: datetime) -> DataFrame:
-    """Rank first, so that indicators are computed only over the frames of the few winners."""
+    """Rank first, so that indicators are computed only over the frames of the 20 winners."""
     winners = swings.largest_swings(hourly, cutoff).select(PAIR, TIME, "swing_rank")
     winners = F.broadcast(materialize(winners))
     frames = winners.select(F.col(PAIR).alias("_pair"), F.col(TIME).alias("_end"))
     start = shifted("_end", -to_seconds(HORIZON_DAYS, "days"))
     in_frame = (F.col(PAIR) == F.col("_pair")) & F.col(TIME).between(start, F.col("_end"))
     needed = hourly.join(frames, in_frame, "left_semi")
-    return with_indicators(needed, [HORIZON_DAYS], HOURLY.deduplicated()).join(winners, [PAIR, TIME])
+    described = with_indicators(needed, [HORIZON_DAYS], HOURLY.deduplicated())
+    return described.join(winners, [PAIR, TIME])
 
 
 def _report(name: str, ranked: DataFrame, rank: str, *extras: str) -> DataFrame:

@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.cluster import scratch_folder
-from wickline.models import direction, next_close, next_swing, policy, regimes, variance
-from wickline.models import walk_forward
+from wickline.models import (
+    direction,
+    next_close,
+    next_swing,
+    policy,
+    regimes,
+    variance,
+    walk_forward,
+)
 from wickline.models.examples import examples, observations
 from wickline.schema import CLOSE, PAIR, TIME
 from wickline.sources.tables import load, write_report
@@ -27,7 +34,7 @@ def forecast_next_close(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_direction(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save one logistic model, and score each bar's chance of a rise with the saved copy."""
+    """Fit and save one logistic model, load it, and score each bar's chance of a rise."""
     known = direction.labelled(examples(observations(load(spark, folder, "hourly_bars"))))
     model = direction.fit(known.where("is_training"))
     if model is not None:

@@ -9,7 +9,9 @@ steps AS (
     FROM trends
     WINDOW w AS (PARTITION BY currency_pair ORDER BY t)
 ),
-curve AS (SELECT *, product(gain) OVER (PARTITION BY currency_pair ORDER BY t) AS equity FROM steps),
+curve AS (
+    SELECT *, product(gain) OVER (PARTITION BY currency_pair ORDER BY t) AS equity FROM steps
+),
 marked AS (SELECT *, max(equity) OVER (PARTITION BY currency_pair ORDER BY t) AS best FROM curve)
 SELECT
     currency_pair,

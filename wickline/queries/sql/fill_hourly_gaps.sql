@@ -3,7 +3,9 @@ ${finite_hours},
 spans AS (
     SELECT *, coalesce(lead(t) OVER (PARTITION BY currency_pair ORDER BY t) - t, 3600) AS lasts
     FROM (
-        SELECT DISTINCT currency_pair, t, close_price FROM finite_hours WHERE close_price IS NOT NULL
+        SELECT DISTINCT currency_pair, t, close_price
+        FROM finite_hours
+        WHERE close_price IS NOT NULL
     )
 )
 SELECT

@@ -8,7 +8,9 @@ flanked AS (
         [
             {
                 'place': p.place,
-                'flanks': [list_reverse(x[greatest(p.place - 7, 1):p.place]), x[p.place:p.place + 7]]
+                'flanks': [
+                    list_reverse(x[greatest(p.place - 7, 1):p.place]), x[p.place:p.place + 7]
+                ]
             }
             FOR p IN peaks IF p.size >= 3
         ] AS peaks

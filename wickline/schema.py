@@ -24,6 +24,9 @@ BAR_COLUMNS = (PAIR, TIME, *VALUES)
 HEADER = ("Time", "Open", "High", "Low", "Close", "Volume")
 TEXT_COLUMNS = ("time_text", "open_text", "high_text", "low_text", "close_text", "volume_text")
 
+# Tables made by other tools often name their columns after that header, in lower case.
+SHORT_NAMES = dict(zip((name.lower() for name in HEADER), (TIME, *VALUES)))
+
 # The main pairs, in the order that decides where a file naming several of them goes.
 MAJOR_PAIRS = ("EURUSD", "USDJPY", "AUDUSD", "GBPUSD", "USDCAD")
 

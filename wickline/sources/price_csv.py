@@ -55,7 +55,7 @@ def typed_columns() -> list[Column]:
 
 
 def header_state(cells: Column, readable: Column) -> Column:
-    """The verdict on a file whose first row has these cells; null cells mean that it has no rows."""
+    """The verdict on a file whose first row has these cells, which are null if it has no rows."""
     leading = F.transform(F.slice(cells, 1, len(HEADER)), lambda cell: F.lower(cell))
     return (
         F.when(~readable, UNREADABLE)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from wickline.cluster import fan_out
 from wickline.functions.paths import parent_folder
 from wickline.functions.times import period_number
-from wickline.schema import HEADER, MINUTELY, PAIR, TEXT_COLUMNS, Series
+from wickline.schema import HEADER, MINUTELY, PAIR, SHORT_NAMES, TEXT_COLUMNS, Series
 from wickline.sources.folders import Folder, scanned_path
 
 CLEANED = "cleaned"
@@ -85,14 +85,20 @@ def read_bars(
 def read_partitioned(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:
-    """A Parquet table with a folder per pair. Only with a ``schema`` can an empty one be read."""
+    """A Parquet table of bars, with the pair in a column or in the names of its folders.
+
+    Columns named ``time``, ``open`` and so on get their full names. Only with a ``schema`` can a
+    table without rows be read.
+    """
     if schema is None:
+        # Left to inference, a folder for the pair "007" would be read as the number 7.
         stored = spark.read.parquet(path).drop(PAIR).schema
         schema = StructType([*StructType.fromDDL(f"{PAIR} string"), *stored])
     elif isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     pair = F.when(F.col(PAIR) == _EMPTY_PAIR, "").otherwise(F.col(PAIR))
-    return spark.read.schema(schema).parquet(path).withColumn(PAIR, pair).select(*schema.names)
+    bars = spark.read.schema(schema).parquet(path).withColumn(PAIR, pair)
+    return bars.select(*schema.names).withColumnsRenamed(SHORT_NAMES)
 
 
 def write_report(rows: DataFrame, root: str, name: str) -> DataFrame:
@@ -137,5 +143,5 @@ def _replaceable(spark: SparkSession, root: str, name: str) -> str:
     entries = Folder(spark, path).names()
     foreign = [each for each in entries if not each.startswith(("_", ".", "part-", f"{PAIR}="))]
     if foreign and "_SUCCESS" not in entries:
-        raise FileExistsError(f"{path} is not a table and will not be replaced: it holds {foreign[0]}.")
+        raise FileExistsError(f"Will not replace {path}: {foreign[0]} is not part of a table.")
     return path

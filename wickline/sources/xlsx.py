@@ -32,7 +32,7 @@ _MAX_COLUMNS = 16_384
 
 
 def first_tab_rows(content: bytes) -> list[tuple[int, list[str | None], str]]:
-    """The non-empty rows: each one's number, its cells as stored text, and a letter per cell kind."""
+    """The non-empty rows: each one's number, its cells as stored text, and their kinds."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         workbook = _links(package, "")["officeDocument"]
         links = _links(package, workbook)

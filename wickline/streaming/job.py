@@ -15,6 +15,10 @@ from wickline.sources.versioned import VersionedTable
 _POLL_SECONDS = 5
 
 
+class RowsOutOfOrder(RuntimeError):
+    """A feed broke the order that a job relies on, so its table lacks rows and needs a backfill."""
+
+
 class StreamJob(ABC):
     """A stream that maintains tables in one folder, where it also saves its progress."""
 
@@ -88,10 +92,18 @@ def each_batch(rows: DataFrame, store: Callable[[DataFrame, int], None]) -> Data
 
 
 def wait_for(queries: list[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    """Wait until all queries have ended. If one fails or loses rows, stop them all and raise."""
     try:
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            pass
+        ended = False
+        while not ended:
+            ended = all([query.awaitTermination(_POLL_SECONDS) for query in queries])
+            if lost := sum(map(_rows_behind_watermark, queries)):
+                raise RowsOutOfOrder(f"{lost} updates came after their state was freed.")
     finally:
         for query in queries:
             query.stop()
+
+
+def _rows_behind_watermark(query: StreamingQuery) -> int:
+    states = (state for batch in query.recentProgress for state in batch.stateOperators)
+    return sum(state.numRowsDroppedByWatermark for state in states)

@@ -38,7 +38,7 @@ from wickline.streaming.job import StreamJob, each_batch
 
 
 class LiveIndicators(StreamJob):
-    """Keeps the indicators of distinct hourly bars, correcting those whose frame a late bar enters."""
+    """Keeps the indicators of distinct hourly bars, correcting frames that a late bar enters."""
 
     schema = RESAMPLED_SCHEMA
 
