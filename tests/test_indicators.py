@@ -60,6 +60,14 @@ def test_a_wild_quote_leaves_no_trace_once_it_is_out_of_the_frame(spark):
     assert all(row.sma_1_day == row.close_price for row in later)
 
 
+def test_a_wild_quote_counts_in_the_ema_for_as_long_as_it_has_any_weight(spark):
+    prices = [2.0**127] + [1.25] * 72
+    rows = [("EURUSD", at("2021-01-04") + step * HOUR, price) for step, price in enumerate(prices)]
+    expected = [(*row, *models.indicators(prices[: step + 1])) for step, row in enumerate(rows)]
+    found = indicators.with_indicators(spark.createDataFrame(rows, CLOSES), [3])
+    assert_same_rows(found, expected, relative=1e-13)
+
+
 def test_key_time_and_value_columns_are_arguments(spark):
     start = at("2021-01-04")
     rows = [("a", 1, start, 5.0), ("a", 1, start + HOUR, 3.0), ("a", 2, start + HOUR, 4.0)]

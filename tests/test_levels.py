@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from tests import models
 from tests.comparing import assert_same_rows
-from tests.samples import DAY
+from tests.samples import DAY, HOUR, at, write_tables
 from wickline.functions.windows import level_positions
 from wickline.operators import crowding
 from wickline.operators.peak_criteria import PeakCriteria
@@ -88,3 +90,19 @@ def test_zigzag_equals_one_walk_however_short_the_slices(spark, folder, reversal
     ]
     found = zigzag(load(spark, folder, "hourly_bars"), reversal, Series(step=step))
     assert_same_rows(found, expected)
+
+
+def test_zigzag_on_prices_that_sit_on_its_thresholds(spark, tmp_path):
+    chance, prices = random.Random(11), [2, 3, 3.5, 4, 4.5, 5, 6, 7, 8, 9]
+    rows = [
+        (f"P{pair}", at("2021-01-04") + step * HOUR, *[chance.choice(prices)] * 5)
+        for pair in range(10)
+        for step in range(400)
+    ]
+    folder = write_tables(tmp_path, {"hourly_bars": rows})
+    expected = [
+        (pair, *pivot)
+        for pair, bars in models.histories(folder, "hourly_bars").items()
+        for pivot in models.zigzag(bars, 0.5)
+    ]
+    assert_same_rows(zigzag(load(spark, folder, "hourly_bars"), 0.5, Series(step=8)), expected)

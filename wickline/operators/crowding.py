@@ -55,7 +55,7 @@ def over_frames(
     Args:
         each_row: The inputs of ``compute``, as expressions on the rows once they are cut.
         collapse: Reduces the rows to one per instant that holds the same inputs.
-        compute: Adds the ``results`` to sliced rows. It may drop whole instants.
+        compute: Adds the ``results`` to sliced rows.
         results: The columns to add, or to replace if the rows already have them.
     """
     columns = list(dict.fromkeys([*rows.columns, *results]))

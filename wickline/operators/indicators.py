@@ -32,8 +32,8 @@ from wickline.operators.slices import SECOND, cut, in_slice, so_far, uncut
 from wickline.operators.trailing import MOMENTS, Trailing, moments_of, with_trailing
 from wickline.schema import CLOSE, DELIVERED, HOURLY, Series
 
-# A weight this small cannot show in a double-precision sum, whose last bit is worth 2**-52.
-_NEGLIGIBLE_WEIGHT = 2.0**-64
+# Even the largest 32-bit price, near 2**128, adds under 2**-64 to a mean at a weight this small.
+_NEGLIGIBLE_WEIGHT = 2.0**-192
 
 
 class _Average(NamedTuple):
@@ -44,7 +44,7 @@ class _Average(NamedTuple):
 
     @property
     def depth(self) -> int:
-        """How many of the latest values decide it to full double precision.
+        """The most values that can have more than a negligible weight, whatever the frame.
 
         A frame of more than ``depth`` values decays by at most ``smoothing / (depth + 2)``.
         """
@@ -53,6 +53,13 @@ class _Average(NamedTuple):
         depths = count(math.ceil(self.smoothing))
         return next(d for d in depths if (self.smoothing / (d + 2)) ** d < _NEGLIGIBLE_WEIGHT)
 
+    def decay_and_values(self, n: str, recent: str) -> tuple[Column, Column]:
+        """For a frame of ``n`` values: its decay, and the ``recent`` ones that have a weight."""
+        decay = f"{float(self.smoothing)}D / ({n} + 1)"
+        weighted = f"if({decay} < 1, ceil(log({decay}, {_NEGLIGIBLE_WEIGHT}D)), {n})"
+        taken = f"int(least({n}, {weighted}, size({recent})))"
+        return F.expr(decay), F.expr(f"slice({recent}, size({recent}) - {taken} + 1, {taken})")
+
 
 def indicator_names(days: Sequence[int]) -> list[str]:
     """The columns that :func:`with_indicators` adds, in order."""
@@ -219,10 +226,8 @@ def _with_averages(
     inputs, results = {}, {}
     for name, average in averages.items():
         n = f"_count_{average.seconds}"
-        taken = f"int(least({n}, {average.depth}, size(_recent)))"
         counts[n] = values_through(0) - values_through(-average.seconds - 1)
-        inputs[f"_values_{name}"] = F.expr(f"slice(_recent, size(_recent) - {taken} + 1, {taken})")
-        inputs[f"_decay_{name}"] = F.expr(f"{float(average.smoothing)}D / ({n} + 1)")
+        inputs[f"_decay_{name}"], inputs[f"_values_{name}"] = average.decay_and_values(n, "_recent")
         results[name] = decayed_mean(f"_values_{name}", f"_decay_{name}")
     recent = F.collect_list("_one").over(by_time.orderBy("_place").rangeBetween(1 - depth, 0))
     return (
