@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.samples import csv_text, write_files
 from wickline.cli import main
 from wickline.sources.tables import load
@@ -33,3 +35,9 @@ def test_reports_and_streams(spark, awkward, tmp_path, capsys):
     load(spark, awkward, "hourly_bars").write.parquet(f"{tmp_path}/inbox")
     main(["stream", "levels", f"{tmp_path}/inbox", f"{tmp_path}/board"], spark)
     assert "EURUSD" in capsys.readouterr().out
+
+
+def test_a_refused_argument_ends_with_a_plain_message(spark, awkward, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["resample", f"{awkward}/minute_bars.parquet", str(tmp_path), "--minutes", "5"], spark)
+    assert "at least 15 minutes" in capsys.readouterr().err

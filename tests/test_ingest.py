@@ -159,6 +159,14 @@ def test_a_folder_tree_gives_the_same_as_its_archive(
         assert_same_rows(from_tree, from_archive)
 
 
+def test_only_small_routed_files_are_ever_read_whole(spark, tmp_path, setting):
+    setting("spark.sql.sources.binaryFile.maxLength", "1000")
+    short, long = csv_text("2021-01-04", 3), csv_text("2021-01-04", 100)
+    files = {"a eurusd.csv": short, "b eurusd.csv": long + long, "other.xlsx": long}
+    routed = ingest.route(FileTree(spark, write_files(tmp_path, files), whole_file_bytes=1000))
+    assert len(routed.rows.collect()) == 3 + 100 + 1 + 100
+
+
 def test_the_list_of_pairs_decides_the_route(spark, tmp_path):
     landing = write_files(tmp_path, {"nzdusd_eurusd.csv": HEADER, "gbpusd.csv": HEADER})
     found = ingest.inventory(FileTree(spark, landing), ["NZDUSD", "EURUSD"])

@@ -45,8 +45,12 @@ _PATHS = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, then store its result at ``--output`` or print its first rows."""
-    options = _parser().parse_args(arguments)
-    result = options.run(spark or session_builder().getOrCreate(), options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        result = options.run(spark or session_builder().getOrCreate(), options)
+    except (ValueError, FileExistsError) as refusal:
+        parser.exit(2, f"{parser.prog}: {refusal}\n")
     if options.output:
         result.write.parquet(options.output)
     else:

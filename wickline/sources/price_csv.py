@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.cluster import fan_out, materialize
+from wickline.cluster import broadcast_if_few, fan_out, materialize
 from wickline.functions.arrays import once
 from wickline.functions.numbers import parse_number
 from wickline.functions.times import parse_time
@@ -28,6 +28,7 @@ LINES_PER_BLOCK = 5_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _VISIBLE = r"(?U)\S"
 _VISIBLE_LINE = r"(?U)(?<![^\r\n])[^\S\r\n]*+\S[^\r\n]*+"
+_LIKE_HEADER = rf'(?i)\A{_BYTE_ORDER_MARK}?"?{HEADER[0]}'
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -101,28 +102,44 @@ def numbered_rows(texts: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> ParsedFiles:
-    """Parse files too large for a row, given as ``file_path``, ``split_start`` and ``line``.
+    """Parse files too large for a row, from a scan of ``file_path``, ``split_start`` and ``line``.
 
-    The lines must come straight from a file scan, in which each split's lines are in order. They
-    are materialized so that both the search for headers and the parse see the same numbering.
+    No split knows whether it holds its file's first line. So one scan tallies the lines that start
+    like a header, which settles the verdicts, and a second one passes all others straight through.
     """
-    place = F.struct("split_start", F.monotonically_increasing_id().alias("number"))
-    placed = materialize(lines.select(FILE_PATH, "line", place.alias("_place")))
-    line = _without_mark(F.col("line"))
-    visible_place = F.when(line.rlike(_VISIBLE), F.col("_place"))
-    state = header_state(_cells(F.min_by(line, visible_place)), F.every(F.is_valid_utf8("line")))
-    files = placed.groupBy(FILE_PATH).agg(
-        state.alias("header_state"), F.min(visible_place).alias("_header_place")
+    line, per_file = F.col("line"), Window.partitionBy(FILE_PATH)
+    like_header, visible = line.rlike(_LIKE_HEADER), _without_mark(line).rlike(_VISIBLE)
+    tallies = (
+        lines.withColumn("_number", F.when(visible, F.monotonically_increasing_id()))
+        .groupBy(FILE_PATH, "split_start", F.when(like_header, line).otherwise("").alias("line"))
+        .agg(
+            F.min("_number").alias("_number"),
+            F.count("*").alias("_repeats"),
+            F.every(F.is_valid_utf8(line)).alias("_readable"),
+        )
     )
-    files = materialize(files)
+    place = F.when(F.col("_number").isNotNull(), F.struct("split_start", "_number"))
+    judged = materialize(
+        tallies.withColumn("_header", _without_mark(F.min_by(line, place).over(per_file)))
+        .withColumn("_readable", F.every("_readable").over(per_file))
+        .withColumn("_is_header", place == F.min(place).over(per_file))
+        .withColumn("header_state", header_state(_cells(F.col("_header")), F.col("_readable")))
+    )
+    files = judged.select(FILE_PATH, "header_state").distinct()
+    as_data = (F.col("_repeats") - F.col("_is_header").cast("int")).cast("int")
+    later_headers = judged.where(like_header).select(
+        FILE_PATH, F.explode(F.array_repeat(line, as_data))
+    )
+    rejected = files.where(F.col("header_state") != ACCEPTED)
     rows = (
-        placed.where(F.col("line").rlike(_VISIBLE))
-        .join(files.where(F.col("header_state") == ACCEPTED), FILE_PATH)
-        .where(F.col("_place") > F.col("_header_place"))
-        .withColumn("_cells", _cells(F.col("line")))
+        lines.where(visible & ~like_header)
+        .select(FILE_PATH, line)
+        .union(later_headers)
+        .join(broadcast_if_few(rejected), FILE_PATH, "left_anti")
+        .withColumn("_cells", _cells(line))
         .select(FILE_PATH, *text_columns("_cells"))
     )
-    return ParsedFiles(files.drop("_header_place"), rows)
+    return ParsedFiles(files, rows)
 
 
 def _state_of_text() -> Column:
