@@ -7,15 +7,16 @@ import random
 import pytest
 
 from tests import models
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.samples import DAY, HOUR, at, write_tables
 from wickline.functions.windows import level_positions
 from wickline.operators import crowding
+from wickline.operators.levels import level_breakouts, turning_points
 from wickline.operators.peak_criteria import PeakCriteria
 from wickline.operators.peaks import with_support_resistance
 from wickline.operators.slices import with_lookback
 from wickline.operators.zigzag import zigzag
-from wickline.queries import levels
+from wickline.queries import definition, levels
 from wickline.schema import PAIR, TIME, Series
 from wickline.sources.tables import load
 
@@ -106,3 +107,9 @@ def test_zigzag_on_prices_that_sit_on_its_thresholds(spark, tmp_path):
         for pivot in models.zigzag(bars, 0.5)
     ]
     assert_same_rows(zigzag(load(spark, folder, "hourly_bars"), 0.5, Series(step=8)), expected)
+
+
+@pytest.mark.parametrize("operator", [turning_points, level_breakouts])
+def test_levels_are_followed_across_many_short_slices(spark, awkward, operator):
+    found = operator(load(spark, awkward, "hourly_bars"), Series(step=5))
+    assert_same_rows(found, run_sql(definition(operator.__name__), awkward))

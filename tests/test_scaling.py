@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wickline import cluster
 from wickline.operators import candles, crowding, slices
+from wickline.operators.nearby import near_times_of
 from wickline.operators.peaks import with_support_resistance
 from wickline.operators.ranking import number_rows
 from wickline.queries import catalog
@@ -73,6 +74,17 @@ def test_filters_and_projections_reach_the_scan(spark, typical):
     assert set(read) == {"currency_pair:string,bar_time:timestamp"}
 
 
+def test_stragglers_do_not_widen_a_scan_to_everything_between(spark, tmp_path):
+    one_pair(spark, 50_000, 3_600).write.parquet(str(tmp_path / "bars"))
+    stored = spark.read.parquet(str(tmp_path / "bars"))
+    hours = [10, 20_000, *range(45_000, 49_000, 200)]
+    new = stored.where(F.col("bar_id").isin(hours))
+    scan = stored.where(near_times_of(new, lookback=7_200, lookahead=3_600))
+    read = {row.bar_id for row in scan.collect()}
+    assert read >= {hour + offset for hour in hours for offset in (-2, -1, 0, 1)}
+    assert len(read) < 4_000 and "PushedFilters: [Or(" in plan(scan)
+
+
 def test_one_long_history_is_spread_over_tasks(spark):
     assert largest_share(slices.cut(one_pair(spark, 200_000, 3_600), HOURLY, 86_400)) < 0.25
 

@@ -21,6 +21,8 @@ from wickline.schema import Series
 
 FORWARD, BACKWARD = 1, -1
 
+# Every slice lists the maxima of those beyond it, so fewer and longer slices suit this search.
+_BARS_PER_SLICE = 16_384
 _ANSWER = "_crossed_at bigint, crossing_value double, lowest_between double"
 
 
@@ -38,10 +40,11 @@ def with_first_crossing(
         The probes with ``crossing_time`` and ``crossing_value``, null if the history ends first,
         and ``lowest_between``, the lowest value met on the way.
     """
-    prices = assign_slices(rows, series).select(
+    probes = assign_slices(probes, series, bars_per_slice=_BARS_PER_SLICE)
+    prices = assign_slices(rows, series, bars_per_slice=_BARS_PER_SLICE).select(
         *series.keys, SLICE, SECOND, F.col(value).cast("double").alias("_price")
     )
-    nearby = materialize(_search_slices(assign_slices(probes, series), prices, series))
+    nearby = materialize(_search_slices(probes, prices, series))
     settled = F.col("_crossed_at").isNotNull()
     rerouted = _route_onward(nearby.where(~settled), prices, series)
     distant = (

@@ -33,25 +33,6 @@ def in_series(rows: DataFrame, series: Series) -> DataFrame:
     return rows.where(reduce(operator.and_, map(F.isnotnull, series.instant)))
 
 
-def time_range(
-    rows: DataFrame, series: Series, lookback: int = 0, lookahead: int = 0
-) -> tuple[Column, Column]:
-    """The span ``[start, stop)`` of the rows' times, widened by seconds; empty without rows.
-
-    The bounds are computed now, as literals, so that a scan of a large table can skip by them.
-    """
-    second = F.unix_seconds(series.time)
-    bounds = rows.agg(F.min(second) - lookback, F.max(second) + lookahead + 1).first()
-    start, stop = (F.timestamp_seconds(F.lit(bound or 0)) for bound in bounds)
-    return start, stop
-
-
-def near_times_of(rows: DataFrame, series: Series, lookback: int = 0, lookahead: int = 0) -> Column:
-    """Whether a time lies within the :func:`time_range` of ``rows``."""
-    start, stop = time_range(rows, series, lookback, lookahead)
-    return (F.col(series.time) >= start) & (F.col(series.time) < stop)
-
-
 def cut(
     rows: DataFrame,
     series: Series,

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.cluster import materialize
 from wickline.functions.prices import finite_values
 from wickline.operators import candles
 from wickline.operators.indicators import with_indicators
 from wickline.operators.ranking import number_rows, top
+from wickline.operators.slices import in_series
 from wickline.plans import ingest
 from wickline.plans.resolutions import store_resolutions
 from wickline.schema import CLEANED_SCHEMA, HOURLY, MAJOR_PAIRS, MINUTELY, RESAMPLED_SCHEMA, Series
@@ -31,9 +33,15 @@ def feature_table(hourly: DataFrame, series: Series = HOURLY) -> DataFrame:
 
 
 def preview(hourly: DataFrame, count: int = 20, series: Series = HOURLY) -> DataFrame:
-    """The first rows of :func:`feature_table`, found without sorting the rest."""
-    first = top(_features(hourly, series), series.instant, count, "row_position")
-    return first.withColumn("row_position", first["row_position"].cast("long"))
+    """The first rows of :func:`feature_table`.
+
+    Indicators only look back, so these rows are found first and no others are sorted or computed.
+    """
+    instants = in_series(hourly, series).select(*series.instant)
+    earliest = F.broadcast(instants.orderBy(*series.instant).limit(count))
+    needed = materialize(hourly.join(earliest, series.instant, "left_semi").select(*hourly.columns))
+    first = top(_features(needed, series), series.instant, count, "row_position")
+    return first.withColumn("row_position", F.col("row_position").cast("long"))
 
 
 def features_from_ticks(ticks: DataFrame, price: str, series: Series) -> DataFrame:

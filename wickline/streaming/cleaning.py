@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wickline.cluster import materialize, together
 from wickline.functions.paths import parent_folder
-from wickline.operators.slices import in_series, near_times_of
+from wickline.operators.nearby import near_times_of
+from wickline.operators.slices import in_series
 from wickline.plans.ingest import CLEANING_REJECTS, turned_away
 from wickline.schema import (
     BAR_COLUMNS,
@@ -70,7 +71,7 @@ class DropCopies(StreamJob):
     """Appends each distinct bar once, however late a copy comes. Restated bars are all kept.
 
     No watermark could ever expire this state, so it is not held in a state store. A batch is
-    checked against the part of the stored table that spans its own times.
+    checked against the parts of the stored table near its own times.
     """
 
     schema = DELIVERED_SCHEMA
@@ -83,7 +84,7 @@ class DropCopies(StreamJob):
         return {"bars": each_batch(in_series(rows, MINUTELY).select(*BAR_COLUMNS), self._store)}
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        known = self.bars.read(as_of=number - 1).where(near_times_of(batch, MINUTELY))
+        known = self.bars.read(as_of=number - 1).where(near_times_of(batch))
         both = batch.withColumn("_new", F.lit(True)).union(known.withColumn("_new", F.lit(False)))
         distinct = both.groupBy(*BAR_COLUMNS).agg(F.every("_new").alias("_new"))
         self.bars.commit(distinct.where("_new"), number)
@@ -118,7 +119,7 @@ class ApplyRevisions(StreamJob):
         return {"current": each_batch(revisions, self._store)}
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        identity, nearby = [PAIR, TIME, "revision_id"], near_times_of(batch, MINUTELY)
+        identity, nearby = [PAIR, TIME, "revision_id"], near_times_of(batch)
         seen = self.seen.read(as_of=number - 1).where(nearby)
         unseen = materialize(batch.dropDuplicates(identity).join(seen, identity, "left_anti"))
         counted = unseen.withColumns({"revision_count": F.lit(1), "_new": F.lit(True)})

@@ -15,10 +15,11 @@ from wickline.functions.prices import swing
 from wickline.functions.times import period_number, shifted, to_seconds
 from wickline.operators.indicators import indicator_names, with_indicators
 from wickline.operators.instants import one_per_instant
+from wickline.operators.nearby import near_times_of
 from wickline.operators.peaks import DIP, PEAK, oriented_price
 from wickline.operators.ranking import top
 from wickline.operators.sessions import FIRST, LAST, join_sessions, short_sessions
-from wickline.operators.slices import near_times_of, time_range, with_lookback
+from wickline.operators.slices import with_lookback
 from wickline.operators.swings import TOP_COUNT, after
 from wickline.schema import (
     CLOSE,
@@ -58,7 +59,7 @@ class LiveIndicators(StreamJob):
         around = F.explode(F.sequence(period - 1, period + 1)).alias("_period")
         context = (
             self.table.read(as_of=number - 1)
-            .where(near_times_of(batch, HOURLY, lookback=span, lookahead=span))
+            .where(near_times_of(batch, lookback=span, lookahead=span))
             .select(PAIR, TIME, CLOSE, period)
             .join(batch.select(PAIR, around).distinct(), [PAIR, "_period"], "left_semi")
         )
@@ -99,7 +100,10 @@ class LiveTopSwings(StreamJob):
         return {"lists": each_batch(swings.where(F.col("swing").isNotNull()), self._store)}
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        contenders = batch.unionByName(self.lists.changes(number - 1).drop("swing_rank"))
+        standing = self.lists.changes(number - 1)
+        if last_place := standing.where(F.col("swing_rank") == self._count).select("swing").first():
+            batch = batch.where(F.col("swing") >= last_place["swing"])
+        contenders = batch.unionByName(standing.drop("swing_rank"))
         minutes = one_per_instant(contenders, MINUTELY, "swing")
         ranked = top(minutes, [F.desc("swing"), PAIR, TIME], self._count, "swing_rank")
         self.lists.commit(ranked, number)
@@ -130,8 +134,7 @@ class LiveSessions(StreamJob):
         return {"sessions": each_batch(rows.select(PAIR, TIME, RECEIVED), self._store)}
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        start, stop = time_range(batch, MINUTELY, lookback=self._gap, lookahead=self._gap)
-        within_reach = (F.col(LAST) >= start) & (F.col(FIRST) < stop)
+        within_reach = near_times_of(batch, self._gap, self._gap, first=FIRST, last=LAST)
         stored = self.sessions.read(as_of=number - 1).where(within_reach)
         arrived = short_sessions(batch, self._gap).withColumn("_new", F.lit(1))
         joined = materialize(
