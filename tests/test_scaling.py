@@ -111,6 +111,15 @@ def test_the_rows_of_a_crowded_instant_are_spread_over_tasks(spark, setting):
     assert largest_share(rolled) < 0.4
 
 
+def test_salting_spreads_identical_rows_of_one_partition_in_a_fixed_order(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    many = spark.range(50_000, numPartitions=1).select(F.least("id", F.lit(9)).alias("key"))
+    joined = crowding.salted_join(many, spark.range(5, 10).toDF("key"), ["key"])
+    assert joined.count() == 49_995 and largest_share(joined) < 0.4
+    assert re.search(r"Sort \[CASE WHEN", plan(joined))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

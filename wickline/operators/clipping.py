@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.cluster import materialize
+from wickline.cluster import fan_out, materialize
 from wickline.functions import moments
 from wickline.operators.crowding import salted_join
 from wickline.operators.swings import sound_swings
@@ -83,7 +83,8 @@ def _scan(swings: DataFrame, keys: list[str], deviations: float, largest: int) -
         pooled["mean"].alias("mean"),
     )
     ladders = (
-        rungs.withColumn("_sums", moments.frame_sums("_own", up_to_rung))
+        fan_out(rungs, *keys)
+        .withColumn("_sums", moments.frame_sums("_own", up_to_rung))
         .withColumn("_pooled", moments.from_frame_sums("_sums"))
         .groupBy(*keys, "bar_count", "passes")
         .agg(F.sort_array(F.collect_list(rung), asc=False).alias("_ladder"))

@@ -109,9 +109,10 @@ def salted_join(
     if not crowds:
         return many.join(one, list(keys), how)
     crowded = key.isin(crowds)
-    # Unlike a random salt, this one is the same when a lost task is run again.
-    salt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), F.lit(salts))
-    salted = many.withColumn("_salt", F.when(crowded, salt).otherwise(0))
+    # Only their position tells copies apart. Sorting first makes it the same if a task runs again.
+    in_fixed_order = many.sortWithinPartitions(F.when(crowded, F.xxhash64(*many.columns)))
+    salt = F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int")
+    salted = in_fixed_order.withColumn("_salt", F.when(crowded, salt).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(crowded, salts - 1).otherwise(0))
     repeated = one.withColumn("_salt", F.explode(every_salt))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
