@@ -33,7 +33,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         .orderBy(*order, "_part")
         .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    # One row per shuffle partition, whatever the size of the data.
+    # The window and the broadcast below see one row per shuffle partition, whatever the data.
     parts = ordered.groupBy("_part").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last"))
     rows_through_part = F.sum("_rows").over(so_far(Window.orderBy("_part")))
     shifts = parts.select("_part", (rows_through_part - F.col("_last")).alias("_shift"))

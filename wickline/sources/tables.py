@@ -33,6 +33,9 @@ _STAGED_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Marks a folder as a finished write, though clusters can tell Spark to leave it out.
+_COMPLETE = "_SUCCESS"
+
 # Spark gives an empty name and a null the same partition folder, so the empty name gets its own.
 _EMPTY_PAIR = "__EMPTY_PAIR__"
 
@@ -120,6 +123,8 @@ def write_staged(rows: DataFrame, root: str) -> None:
     )
     # Spark has just named the folders "currency_pair=EURUSD", but cleaning expects the bare pair.
     written = Folder(rows.sparkSession, path)
+    if _COMPLETE not in written.names():
+        written.mark(_COMPLETE)
     for name in written.names():
         if name.startswith(f"{PAIR}="):
             written.rename(name, unquote(name.removeprefix(f"{PAIR}=")))
@@ -142,6 +147,6 @@ def _replaceable(spark: SparkSession, root: str, name: str) -> str:
     path = f"{root}/{name}"
     entries = Folder(spark, path).names()
     foreign = [each for each in entries if not each.startswith(("_", ".", "part-", f"{PAIR}="))]
-    if foreign and "_SUCCESS" not in entries:
+    if foreign and _COMPLETE not in entries:
         raise FileExistsError(f"Will not replace {path}: {foreign[0]} is not part of a table.")
     return path
