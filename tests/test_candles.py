@@ -105,6 +105,7 @@ def test_stage_setting_can_be_read_and_changed(spark):
     stage = CandleBuilder(resolutionMinutes=30)
     assert stage.setResolutionMinutes(45).getResolutionMinutes() == 45
     assert stage.copy({stage.resolutionMinutes: 60}).getResolutionMinutes() == 60
+    assert IndicatorBuilder().setDays([7]).getDays() == [7]
     with pytest.raises(ValueError):
         stage.setResolutionMinutes(14)
     with pytest.raises(TypeError):

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline import cluster
 from wickline.operators import candles, crowding, slices
 from wickline.operators.nearby import near_times_of
+from wickline.operators.peak_criteria import FrameJudge, PeakCriteria
 from wickline.operators.peaks import with_support_resistance
 from wickline.operators.ranking import number_rows
 from wickline.queries import catalog
 from wickline.schema import HOURLY, VALUES
+from wickline.sources.xlsx import first_tab_rows
 
 
 def plan(rows: DataFrame) -> str:
@@ -120,6 +125,23 @@ def test_salting_spreads_identical_rows_of_one_partition_in_a_fixed_order(spark,
     assert re.search(r"Sort \[CASE WHEN", plan(joined))
 
 
+def test_results_survive_the_loss_of_all_shuffle_files_and_cached_blocks(spark):
+    bars = one_pair(spark, 40_000, 60, copies=35_000)
+    numbered = number_rows(candles.rolling_candles(bars, 15), ["volume", "bar_id"], "number")
+    before = numbered.toArrow()
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert numbered.toArrow().equals(before)
+
+
+def test_code_for_tasks_loads_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([FrameJudge, PeakCriteria(width=3), first_tab_rows])
+    load = "import pickle, sys; sys.modules['wickline'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

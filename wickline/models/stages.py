@@ -59,8 +59,16 @@ class IndicatorBuilder(Transformer, DefaultParamsReadable, DefaultParamsWritable
         super().__init__()
         self._set(days=list(days), smoothing=smoothing, barMinutes=barMinutes)
 
+    def getDays(self) -> list[int]:
+        """The horizons in days."""
+        return self.getOrDefault(self.days)
+
+    def setDays(self, days: Sequence[int]) -> IndicatorBuilder:
+        """Change the horizons."""
+        return self._set(days=list(days))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         step = self.getOrDefault(self.barMinutes) * MINUTELY.step
         series = replace(minute_series(dataset.columns), step=step)
-        days, smoothing = self.getOrDefault(self.days), self.getOrDefault(self.smoothing)
-        return with_indicators(dataset, days, series, smoothing=smoothing)
+        smoothing = self.getOrDefault(self.smoothing)
+        return with_indicators(dataset, self.getDays(), series, smoothing=smoothing)
