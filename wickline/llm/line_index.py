@@ -106,7 +106,9 @@ class LineIndex:
     def _read_all(self, runs: list[Run]) -> DataFrame:
         if not runs:
             return self._spark.createDataFrame([], _ENTRY)
-        return reduce(DataFrame.union, map(self._read, runs))
+        # A union of bare columnar scans claims to keep their buckets together but does not do so.
+        # Any step on rows in between, such as this filter, makes it true.
+        return reduce(DataFrame.union, (self._read(run).where("n_docs > 0") for run in runs))
 
     # Spark knows of buckets only through its catalog, so a run is listed there for a moment, as
     # an external table. Dropping such a table leaves its files alone.
