@@ -65,12 +65,15 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one row of each of the :func:`near_duplicate_classes`: that with the smallest id."""
+    """Keep one row of each of the :func:`near_duplicate_classes`: that with the smallest id.
+
+    Rows that share a ``doc_id`` stay or go together, except that a repeated text stays only once.
+    """
     linked = materialize(near_duplicate_classes(docs, width, percent).where(F.col("n_links") > 0))
     copies, singles = split_by_ids(docs, linked)
     heads = linked.select(F.col("component_id").alias("head")).distinct()
     kept = copies.join(heads, copies["doc_id"].eqNullSafe(heads["head"]), "left_semi")
-    return singles.union(kept.dropDuplicates(["doc_id"]))
+    return singles.union(kept.dropDuplicates(["doc_id", "text"]))
 
 
 def _with_family(signed: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ class FuzzyMatcher:
             if term.endswith(STEM_MARK):
                 ending = self._new_node()
                 self._stem_at[node] = self._stem_at[ending] = ending
-                self._term_at[ending] = number, 0
+                node = ending
             self._term_at[node] = number, allowed_edits(term)
         self._forget_states()
 
@@ -117,6 +117,8 @@ class FuzzyMatcher:
             node, edits = reached.pop()
             if edits < best.get(node, self._most_edits[node] + 1):
                 best[node] = edits
+                if node in self._stem_at:
+                    reached.append((self._stem_at[node], edits))
                 if edits < self._most_edits[node]:
                     reached += [(child, edits + 1) for child in self._children[node].values()]
         return tuple(sorted(best.items()))
