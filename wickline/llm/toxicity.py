@@ -29,7 +29,7 @@ _DEFAULT_COEFFICIENTS = (-4.0, 5.0, 5.0, 3.0, 1.0, 0.0)
 _STEM_LENGTHS = (4, 5, 6)
 _MIN_DOCUMENTS = 2
 _MIN_CONTEXTS = 5
-_MIN_PRECISION = 0.9
+_MIN_PRECISION = 0.4
 _MAX_CANDIDATES = 100_000
 
 
@@ -69,10 +69,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents that have a ``label`` (1 is toxic).
 
-    The lexicon gains up to ``max_terms`` words and stems that toxic documents use and others do
-    not. Near-matches in clean documents are noted as innocent. The curve is then fitted, and keeps
-    its default slope for any kind of evidence that the examples lack. Without usable labels the
-    result is the seed terms with the default curve.
+    The lexicon gains up to ``max_terms`` words and stems that are typical of toxic documents.
+    Near-matches in clean documents are noted as innocent. The curve is then fitted, and keeps its
+    default slope for any kind of evidence that the examples lack. Without usable labels the result
+    is the seed terms with the default curve.
     """
     examples = labelled_texts(docs, labels, max_examples)
     weights = dict.fromkeys(seed_terms, 1.0) | _telling_terms(examples, max_terms)
@@ -102,21 +102,23 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """Terms that are almost only in toxic documents, between several different pairs of words.
+    """Terms typical of toxic documents, heaviest first, weighted by precision and by support.
 
-    Counting contexts keeps out the ordinary words of a toxic document that has many copies.
+    A term's toxic uses count only as often as the words next to it differ, which keeps out the
+    ordinary words of a toxic document that has many copies.
     """
-    precise = (
+    toxic, total = F.col("toxic"), F.col("total")
+    typical = (
         examples.mapInArrow(_document_counts, "term string, toxic long, total long")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), (F.sum("toxic") / F.sum("total")).alias("precision"))
-        .where((F.col("toxic") >= _MIN_DOCUMENTS) & (F.col("precision") >= _MIN_PRECISION))
+        .agg(F.sum(toxic).alias("toxic"), F.sum(total).alias("total"))
+        .where((toxic >= _MIN_DOCUMENTS) & (toxic >= _MIN_PRECISION * total))
         .where(F.length("term").between(3, 40))
-        .orderBy(F.desc("toxic"), "term")
+        .orderBy(toxic.desc(), "term")
         .limit(_MAX_CANDIDATES)
     )
-    precision = {row["term"]: row["precision"] for row in precise.collect()}
-    candidates = pa.array(list(precision), pa.string())
+    documents = {term: (bad, every - bad) for term, bad, every in typical.collect()}
+    candidates = pa.array(list(documents), pa.string())
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches):
@@ -137,13 +139,14 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
         .groupBy("term")
         .agg(F.least(F.count_distinct("before"), F.count_distinct("after")).alias("contexts"))
         .where(F.col("contexts") >= _MIN_CONTEXTS)
-        .orderBy(F.desc("contexts"), "term")
-        .limit(max_terms)
     )
-    return {
-        term: precision[term] * count**2 / (count**2 + (2 * _MIN_CONTEXTS) ** 2)
-        for term, count in varied.collect()
-    }
+    weights = {term: _weight(*documents[term], count) for term, count in varied.collect()}
+    return dict(sorted(weights.items(), key=lambda entry: (-entry[1], entry[0]))[:max_terms])
+
+
+def _weight(toxic: int, clean: int, contexts: int) -> float:
+    precision = min(toxic, contexts) / (min(toxic, contexts) + clean)
+    return precision**2 * contexts**2 / (contexts**2 + (2 * _MIN_CONTEXTS) ** 2)
 
 
 def _innocent_words(examples: DataFrame, weights: Mapping[str, float]) -> dict[str, str]:
