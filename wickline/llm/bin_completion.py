@@ -132,7 +132,7 @@ class _Stock:
                     yield filling
 
     def _reachable_sums(self, room: int) -> list[int]:
-        """Entry ``i`` has the sums of items of the ``i`` smallest sizes; it stops once it has all."""
+        """Entry ``i`` has the sums of items of the ``i`` smallest sizes, until none is new."""
         sums = [1]
         everything = (1 << room + 1) - 1
         for size in islice(self.sizes, bisect_right(self.sizes, room)):

@@ -87,7 +87,7 @@ def _with_family(signed: DataFrame) -> DataFrame:
 
 
 def _families(members: DataFrame, group_size: int) -> tuple[DataFrame, DataFrame]:
-    """The families that may hold links, with their number of ``parts``, and the pairs to compare."""
+    """The families that may hold links, with their ``parts``, and the pairs to compare."""
     matrix = members.select("family", F.explode("signature").alias("token")).distinct()
     touching = (
         matrix.join(matrix.withColumnRenamed("family", "neighbour"), "token")

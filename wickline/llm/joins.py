@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of a table, and that leave most texts in place."""
+"""Joins that stay balanced when one key holds much of a table, and that move few texts."""
 
 from __future__ import annotations
 

@@ -73,7 +73,7 @@ def hash_lines(docs: DataFrame, min_length: int = 20) -> DataFrame:
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame, index: LineIndex) -> DataFrame:
-    """Take out of ``docs`` those of their stored ``lines`` that ``index`` gives to another owner."""
+    """Take out of ``docs`` the stored ``lines`` that ``index`` gives to another owner."""
     repeated = materialize(index.repeated())
     digest = F.xxhash64("line_hash")
     suspects = BloomFilter.of(repeated, digest).admitted(lines, digest)

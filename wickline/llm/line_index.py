@@ -79,7 +79,7 @@ class LineIndex:
         self._compact()
 
     def repeated(self) -> DataFrame:
-        """The ``line_hash`` and ``owner`` of the lines that at least ``min_docs`` documents hold."""
+        """The ``line_hash`` and ``owner`` of each line in ``min_docs`` documents or more."""
         entries = self._merged(self._read_all(self.runs()))
         return entries.where(F.col("n_docs") >= self._min_docs).drop("n_docs")
 

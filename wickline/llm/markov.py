@@ -57,7 +57,8 @@ class RandomnessModel:
 
         letters = F.transform(F.split(token, ""), lambda each: F.instr(F.lit(ALPHABET), each))
         start = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("total"))
-        return F.aggregate(letters, start, step)["total"] / F.greatest(F.length(token) - 1, F.lit(1))
+        steps = F.greatest(F.length(token) - 1, F.lit(1))
+        return F.aggregate(letters, start, step)["total"] / steps
 
 
 def fit_randomness(samples: DataFrame) -> RandomnessModel:

@@ -76,14 +76,16 @@ class TemplateTree:
         for level, nodes in enumerate(self.levels[1:]):
             rows = _descend(materialize(rows), nodes, level, spread)
             deeper = F.concat("template", F.lit("/"), "label")
-            rows = rows.withColumns(
-                {"template": F.coalesce(deeper, "template"), "badness": F.coalesce("found", "badness")}
-            ).drop("label", "found")
+            rows = (
+                rows.withColumn("template", F.coalesce(deeper, "template"))
+                .withColumn("badness", F.coalesce("found", "badness"))
+                .drop("label", "found")
+            )
         return rows.drop("node", "segments")
 
 
 def _start() -> list[Column]:
-    """A row's root ``node`` and its generalised ``segments``; the last holds all the deeper ones."""
+    """A row's root ``node`` and generalised ``segments``, the last of which holds the rest."""
 
     def generalised(segment: Column) -> Column:
         return (

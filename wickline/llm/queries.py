@@ -53,7 +53,8 @@ def definition(name: str) -> str:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its lines, those dropped as widely repeated, and a digest of what stays."""
     cleaned = drop_repeated_lines(read_table(spark, folder, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +76,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the counts and a digest of its pattern matches, and the spans of all secrets."""
+    """Per document, counts and a digest of its pattern matches, and the spans of all secrets."""
     docs = read_table(spark, folder, "documents")
     found = find_secrets(docs, fit_randomness(labelled_samples(docs)))
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.cluster import materialize
+from wickline.cluster import materialize, shuffle_partitions
 from wickline.llm.columns import ids_and_texts
 
 _DRAWS = 1 << 52
+_EXAMPLES_PER_TASK = 1_000
 
 
 def bounded_sample(rows: DataFrame, limit: int, digest: Column) -> DataFrame:
@@ -36,5 +37,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         .join(texts.select("doc_id").distinct(), "doc_id")
     )
     chosen = bounded_sample(materialize(known), limit, F.xxhash64("doc_id"))
-    examples = texts.join(F.broadcast(chosen), "doc_id")
+    tasks = min(shuffle_partitions(docs.sparkSession), limit // _EXAMPLES_PER_TASK + 1)
+    examples = texts.join(F.broadcast(chosen), "doc_id").repartition(tasks, "doc_id")
     return materialize(examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.arrays import once
 from wickline.llm.columns import ids_and_texts
 from wickline.llm.markov import ALPHABET, RandomnessModel
 
@@ -73,8 +74,8 @@ def _spans(rank: int, pattern: str, accepts: Callable[[Column], Column]) -> Colu
         return F.struct(F.length(match).alias("length"), accepts(match).alias("accepted"))
 
     def span(match: Column, end: Column) -> Column:
-        start = (end - match["length"]).alias("start")
-        return F.when(match["accepted"], F.struct(start, F.lit(rank).alias("rank"), end.alias("end")))
+        fields = (end - match["length"]).alias("start"), F.lit(rank).alias("rank"), end.alias("end")
+        return F.when(match["accepted"], F.struct(*fields))
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split("text", pattern), 1, F.size(matches))
@@ -82,16 +83,14 @@ def _spans(rank: int, pattern: str, accepts: Callable[[Column], Column]) -> Colu
         spans = F.array_compact(F.zip_with(matches, _running_sums(strides, F.size(matches)), span))
         return F.when(F.array_contains(matches["accepted"], True), spans).otherwise(F.array())
 
-    matches = F.transform(F.regexp_extract_all("text", F.lit(pattern), 0), judged)
-    # As the only element of an array, the matches are computed once however often they are used.
-    return F.get(F.transform(F.array(matches), located), 0)
+    return once(F.transform(F.regexp_extract_all("text", F.lit(pattern), 0), judged), located)
 
 
 def _running_sums(values: Column, count: Column) -> Column:
     """Prefix sums by doubling, since appending to an array in a fold takes quadratic time."""
 
     def widen(sums: Column, power: Column) -> Column:
-        stride = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+        back = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - back), F.lit(0)))
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(count).cast("int")), values, widen)

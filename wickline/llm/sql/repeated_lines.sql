@@ -1,5 +1,6 @@
 WITH split AS (
-    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines
+    SELECT
+        row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines
     FROM documents
 ),
 numbered AS (

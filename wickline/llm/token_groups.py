@@ -1,4 +1,4 @@
-"""Inside a task: a group of shingle sets stored as its token union, and the links between groups."""
+"""Inside a task: groups of shingle sets stored as their token unions, and their links."""
 
 from __future__ import annotations
 
@@ -123,7 +123,7 @@ def _links(left: TokenGroup, right: TokenGroup, percent: int) -> Iterator[dict]:
 
 
 def _least_reachable(linked: np.ndarray, names: list[bytes]) -> list[bytes]:
-    """For the rows and then the columns of an adjacency matrix, the least name connected to each."""
+    """For each row and then each column of an adjacency matrix, the least name it reaches."""
     ordered = sorted(set(names))
     rank = {name: place for place, name in enumerate(ordered)}
     labels = np.array([rank[name] for name in names])
