@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import statistics
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import models
 from tests.comparing import as_tuples, assert_same_rows
-from tests.samples import DAY, HOUR, at
+from tests.samples import DAY, HOUR, MINUTE, at
 from wickline.functions import windows
-from wickline.operators import indicators
+from wickline.operators import crowding, indicators
 from wickline.operators.slices import with_lookback
 from wickline.operators.trailing import with_trailing_highs
 from wickline.plans.features import feature_table
-from wickline.schema import DAILY, PAIR, TIME, Series
+from wickline.schema import DAILY, DELIVERED, PAIR, TIME, Series
 from wickline.sources.tables import load
 
 CLOSES = "currency_pair string, bar_time timestamp, close_price float"
@@ -68,6 +71,40 @@ def test_a_wild_quote_counts_in_the_ema_for_as_long_as_it_has_any_weight(spark):
     assert_same_rows(found, expected, relative=1e-13)
 
 
+@pytest.fixture(params=[False, True], ids=["plain", "crowded"])
+def either_plan(request, monkeypatch):
+    monkeypatch.setattr(crowding, "is_crowded", lambda *_: request.param)
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_the_ema_folds_the_whole_frame_of_double_prices(spark):
+    wild = {"near": (40, 1e72), "oldest": (72, 1e300)}
+    rows = [
+        (pair, at("2021-01-07") - age * HOUR, price if age == wild_age else 100.0)
+        for pair, (wild_age, price) in wild.items()
+        for age in range(73)
+    ]
+    bars = spark.createDataFrame(rows, CLOSES.replace("float", "double"))
+    found = indicators.with_indicators(bars, [3]).where(F.col(TIME) == F.lit(at("2021-01-07")))
+    oldest = float(Fraction(1e300) * Fraction(1, 37) ** 72 * Fraction(36, 37))
+    expected = [("near", 1819834264.75), ("oldest", oldest)]
+    assert_same_rows(found.select(PAIR, "ema_3_day"), expected, relative=1e-11)
+
+
+@pytest.mark.usefixtures("either_plan")
+@pytest.mark.parametrize("restatements", [1, 3])
+def test_the_volatility_of_a_peg_keeps_its_digits_among_copies(spark, restatements):
+    tick, start = 2.0**-10, at("2021-01-04 22:00")
+    closes = [(minute, 15_000 + minute * 7 % 5 * tick) for minute in range(200)]
+    closes += [(50, 15_000 + copy % restatements * tick) for copy in range(30_000)]
+    rows = [(n, "IDR", start + minute * MINUTE, close) for n, (minute, close) in enumerate(closes)]
+    bars = spark.createDataFrame(rows, f"bar_id long, {CLOSES}")
+    frames = {last: [close for at, close in closes if at <= last] for last in (50, 51, 119, 199)}
+    found = indicators.with_indicators(bars, [1], DELIVERED).where(F.col("bar_id").isin(*frames))
+    expected = [(last, statistics.stdev(frame) / len(frame)) for last, frame in frames.items()]
+    assert_same_rows(found.select("bar_id", "volatility_1_day"), expected, 1e-10, absolute=0)
+
+
 def test_key_time_and_value_columns_are_arguments(spark):
     start = at("2021-01-04")
     rows = [("a", 1, start, 5.0), ("a", 1, start + HOUR, 3.0), ("a", 2, start + HOUR, 4.0)]
@@ -79,6 +116,7 @@ def test_key_time_and_value_columns_are_arguments(spark):
     assert_same_rows(averages, [(1, 5.0), (1, 4.0), (2, 4.0)])
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_feature_table_comes_in_order(spark, awkward, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     table = feature_table(load(spark, awkward, "hourly_bars"))

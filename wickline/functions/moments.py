@@ -1,73 +1,125 @@
 """Count, mean and spread of a set of numbers, in a form that can be pooled.
 
-A summary is a struct of ``n``, ``mean`` and ``m2``, the sum of squared distances from the mean.
-Raw sums of squares are never subtracted: a pegged pair varies in its sixth digit, where that
-would leave mostly noise, and a stalled quote has to give a spread of exactly zero.
+A summary is a struct of ``n``, ``mean`` and ``m2``, the sum of squared distances from the mean. A
+pegged pair varies in its eighth digit, and a stalled quote has to give a spread of exactly zero. So
+all arithmetic is done on offsets from an ``origin``, which is one of the set's own numbers, and no
+sum of squares is ever subtracted from another.
 
-All arguments are column names.
+All arguments are column names. Frames must be growing ones, which start at their partition's first
+row, since the first number there is the origin.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def _summary(n: str, mean: str, m2: str) -> str:
-    return f"struct(bigint({n}) AS n, double({mean}) AS mean, double({m2}) AS m2)"
+def _summary(n: str, origin: str, offset: str, m2: str) -> str:
+    mean = f"double({origin}) AS origin, {offset} AS offset, {origin} + {offset} AS mean"
+    return f"struct(bigint({n}) AS n, {mean}, double({m2}) AS m2)"
+
+
+def by_group(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """One row per group with the summary of its non-null values. Copies are counted first."""
+    group = Window.partitionBy(*keys)
+    n, offset = F.col("_n"), F.col(value).cast("double") - F.col("_origin")
+    return (
+        rows.groupBy(*keys, value)
+        .agg(F.count(value).alias("_n"))
+        .withColumn("_origin", F.min(value).over(group))
+        .withColumn("_offset", F.try_divide(F.sum(n * offset).over(group), F.sum(n).over(group)))
+        .withColumn("_m2", n * (offset - F.col("_offset")) ** 2)
+        .groupBy(*keys)
+        .agg(F.expr(_summary("sum(_n)", "min(_origin)", "min(_offset)", "sum(_m2)")).alias(name))
+    )
 
 
 def of_group(value: str) -> Column:
-    """An aggregate: the summary of a group's non-null values."""
-    n = f"count({value})"
-    return F.expr(_summary(n, f"avg({value})", f"coalesce(var_pop({value}) * {n}, 0)"))
+    """An aggregate: a summary in one pass, for values that differ in their leading digits."""
+    n, origin = f"count({value})", f"min({value})"
+    offset = f"if(max({value}) = {origin}, 0, avg({value}) - {origin})"
+    return F.expr(_summary(n, origin, offset, f"coalesce(var_pop({value}) * {n}, 0)"))
+
+
+def _centre_value(value: str, frame: WindowSpec) -> Column:
+    origin = F.first(value, ignorenulls=True).over(_through(frame, 0)).cast("double")
+    return F.struct(origin.alias("origin"), F.col(value).alias("value"))
+
+
+def _value_statistics(centred: str, frame: WindowSpec) -> Column:
+    offset = f"{centred}.value - {centred}.origin"
+    return _over(
+        frame,
+        n=f"count({centred}.value)",
+        origin=f"max({centred}.origin)",
+        offset=f"avg({offset})",
+        variance=f"var_pop({offset})",
+    )
 
 
-def value_statistics(value: str, frame: WindowSpec) -> Column:
-    """The window aggregates from which :func:`from_value_statistics` sums up a frame of numbers."""
-    statistics = {"n": F.count, "mean": F.avg, "variance": F.var_pop}
-    return F.struct(*[of(value).over(frame).alias(name) for name, of in statistics.items()])
+def _from_statistics(each: str, _: WindowSpec) -> Column:
+    m2 = f"{each}.variance * {each}.n"
+    return F.expr(_summary(f"{each}.n", f"{each}.origin", f"{each}.offset", m2))
 
 
-def from_value_statistics(statistics: str) -> Column:
-    """The summary of a frame of numbers."""
-    n = f"{statistics}.n"
-    return F.expr(_summary(n, f"{statistics}.mean", f"{statistics}.variance * {n}"))
+def _centre_summary(summary: str, frame: WindowSpec) -> Column:
+    own = F.col(summary)
+    origin = F.first(own["origin"], ignorenulls=True).over(_through(frame, 0))
+    offset = own["origin"] - origin + own["offset"]
+    return own.withField("offset", offset).withField("origin", origin)
 
 
-def frame_sums(summary: str, frame: WindowSpec) -> Column:
-    """The window aggregates from which :func:`from_frame_sums` pools a frame of summaries."""
-    n, mean = f"{summary}.n", f"{summary}.mean"
-    sums = {
-        "n": f"sum({n})",
-        "total": f"sum({n} * {mean})",
-        "m2": f"sum({summary}.m2)",
-        "total_by_mean": f"regr_sxy({n} * {mean}, {mean})",
-        "n_by_mean": f"regr_sxy({n}, {mean})",
-    }
-    return F.struct(*[F.expr(sql).over(frame).alias(name) for name, sql in sums.items()])
+def _with_growth(centred: str, frame: WindowSpec) -> Column:
+    """Replace ``m2`` by what the row adds to the ``m2`` of the rows before it."""
+    own, earlier = F.col(centred), _through(frame, -1)
+    n = F.sum(own["n"]).over(earlier)
+    gap = own["offset"] - F.try_divide(F.sum(own["n"] * own["offset"]).over(earlier), n)
+    between = gap**2 * own["n"] * F.try_divide(n, n + own["n"])
+    return own.withField("m2", own["m2"] + F.coalesce(between, F.lit(0.0)))
 
 
-def from_frame_sums(sums: str) -> Column:
-    """The summary of a frame of summaries.
+def _summary_sums(grown: str, frame: WindowSpec) -> Column:
+    return _over(
+        frame,
+        n=f"sum({grown}.n)",
+        origin=f"max({grown}.origin)",
+        total=f"sum({grown}.n * {grown}.offset)",
+        m2=f"sum({grown}.m2)",
+    )
 
-    Spark has no weighted variance, but the weighted spread of the means equals
-    ``sxy(n * mean, mean) - pooled mean * sxy(n, mean)``, and Spark updates both of these stably.
-    """
-    mean = f"try_divide({sums}.total, {sums}.n)"
-    between = f"greatest({sums}.total_by_mean - {mean} * {sums}.n_by_mean, 0)"
-    return F.expr(_summary(f"coalesce({sums}.n, 0)", mean, f"{sums}.m2 + {between}"))
+
+def _from_sums(sums: str, _: WindowSpec) -> Column:
+    offset = f"try_divide({sums}.total, {sums}.n)"
+    return F.expr(_summary(f"coalesce({sums}.n, 0)", f"{sums}.origin", offset, f"{sums}.m2"))
+
+
+# The steps from a column of numbers, or of summaries, to the summary of a frame. Each takes the
+# column that the step before it made.
+OF_VALUES = (_centre_value, _value_statistics, _from_statistics)
+OF_SUMMARIES = (_centre_summary, _with_growth, _summary_sums, _from_sums)
 
 
 def merge(left: str, right: str) -> Column:
     """The summary of two disjoint sets (Chan, Golub and LeVeque, 1983)."""
-    n, gap = f"({left}.n + {right}.n)", f"({right}.mean - {left}.mean)"
+    n = f"({left}.n + {right}.n)"
+    gap = f"(({right}.origin - {left}.origin) + ({right}.offset - {left}.offset))"
     pull = f"{gap} * try_divide({right}.n, {n})"
     m2 = f"{left}.m2 + {right}.m2 + {left}.n * {gap} * {pull}"
-    both = _summary(n, f"{left}.mean + {pull}", m2)
+    both = _summary(n, f"{left}.origin", f"({left}.offset + {pull})", m2)
     return F.expr(f"if({left}.n = 0, {right}, if({right}.n = 0, {left}, {both}))")
 
 
 def deviation(summary: str) -> Column:
     """The sample standard deviation; null for fewer than two values."""
     return F.expr(f"sqrt({summary}.m2 / if({summary}.n > 1, {summary}.n - 1, NULL))")
+
+
+def _through(frame: WindowSpec, row: int) -> WindowSpec:
+    return frame.rowsBetween(Window.unboundedPreceding, row)
+
+
+def _over(frame: WindowSpec, **aggregates: str) -> Column:
+    return F.struct(*[F.expr(sql).over(frame).alias(name) for name, sql in aggregates.items()])

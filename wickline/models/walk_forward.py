@@ -50,7 +50,7 @@ def walk_forward_errors(
         return F.sum(n * value).over(past) / F.sum(n).over(past)
 
     def past_comoment_with_x(value: Column, within_months: Column) -> Column:
-        """Pooled the way :func:`wickline.functions.moments.from_frame_sums` pools a spread."""
+        """Spark has no weighted co-moment, but it follows from two unweighted ones."""
         weighted, weights = (F.regr_sxy(each, x).over(past) for each in (n * value, n))
         return F.sum(within_months).over(past) + weighted - past_mean(value) * weights
 

@@ -11,7 +11,7 @@ from wickline.cluster import fan_out, materialize
 from wickline.functions.numbers import finite, is_finite, ratio
 from wickline.functions.times import HOUR
 from wickline.operators.history import highest, previous, with_running
-from wickline.operators.indicators import with_indicators
+from wickline.operators.indicators import with_sma_and_volatility
 from wickline.operators.instants import one_per_instant, positive_closes
 from wickline.operators.slices import BARS_PER_SLICE, with_shifted
 from wickline.schema import CLOSE, DAILY, HOURLY, MAJOR_PAIRS, PAIR, TIME, Series
@@ -38,7 +38,7 @@ def with_daily_context(hourly: DataFrame, daily: DataFrame, days: int = 28) -> D
     Bars are labelled by their end, so a daily bar at or before an hour is already complete.
     """
     closes = one_per_instant(daily, DAILY, CLOSE)
-    context = with_indicators(closes, [days], DAILY.deduplicated()).select(
+    context = with_sma_and_volatility(closes, [days], DAILY).select(
         *DAILY.instant,
         finite(CLOSE).alias("daily_close"),
         f"sma_{days}_day",

@@ -18,6 +18,7 @@ from wickline.cluster import fan_out, materialize
 from wickline.functions import moments
 from wickline.operators.crowding import salted_join
 from wickline.operators.swings import sound_swings
+from wickline.operators.trailing import POOLED_MOMENTS, roll_up
 from wickline.schema import DAILY, Series
 
 # The most rows per group that Spark, by default, picks out before it shuffles.
@@ -84,8 +85,7 @@ def _scan(swings: DataFrame, keys: list[str], deviations: float, largest: int) -
     )
     ladders = (
         fan_out(rungs, *keys)
-        .withColumn("_sums", moments.frame_sums("_own", up_to_rung))
-        .withColumn("_pooled", moments.from_frame_sums("_sums"))
+        .transform(roll_up, {"_pooled": (POOLED_MOMENTS, "_own", up_to_rung)})
         .groupBy(*keys, "bar_count", "passes")
         .agg(F.sort_array(F.collect_list(rung), asc=False).alias("_ladder"))
     )

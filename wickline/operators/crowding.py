@@ -14,8 +14,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.cluster import fan_out, shuffle_partitions
+from wickline.cluster import fan_out, materialize, shuffle_partitions
 from wickline.functions.times import period_number
+from wickline.operators.ranking import cut_numbered, number_rows
 from wickline.operators.slices import BARS_PER_SLICE, SLICE, assign_slices, cut, in_series, uncut
 from wickline.schema import Series
 
@@ -49,6 +50,7 @@ def over_frames(
     collapse: Callable[[DataFrame], DataFrame],
     compute: Callable[[DataFrame], DataFrame],
     results: Sequence[str],
+    position: str | None = None,
 ) -> DataFrame:
     """Give every row columns that depend only on its series and time.
 
@@ -57,16 +59,24 @@ def over_frames(
         collapse: Reduces the rows to one per instant that holds the same inputs.
         compute: Adds the ``results`` to sliced rows.
         results: The columns to add, or to replace if the rows already have them.
+        position: If given, the rows are ordered by series and time and numbered in this column.
     """
     columns = list(dict.fromkeys([*rows.columns, *results]))
-    if not is_crowded(rows, series):
-        return uncut(compute(cut(rows, series, lookback).withColumns(each_row))).select(*columns)
-    computed = uncut(compute(cut(collapse(in_series(rows, series)), series, lookback)))
-    by_instant = computed.select(*series.instant, *results)
-    return salted_join(rows.drop(*results), by_instant, series.instant).select(*columns)
-
-
-def cut_counting_copies(rows: DataFrame, series: Series, lookback: int) -> DataFrame:
+    if is_crowded(rows, series):
+        computed = uncut(compute(cut(collapse(in_series(rows, series)), series, lookback)))
+        by_instant = computed.select(*series.instant, *results)
+        joined = salted_join(rows.drop(*results), by_instant, series.instant).select(*columns)
+        # A range sort reads its input twice, the first time to sample it.
+        return number_rows(materialize(joined), series.instant, position) if position else joined
+    if position:
+        sliced = cut_numbered(rows, series, lookback, position).withColumns(each_row)
+        return uncut(compute(sliced)).select(position, *columns).sortWithinPartitions(position)
+    return uncut(compute(cut(rows, series, lookback).withColumns(each_row))).select(*columns)
+
+
+def cut_counting_copies(
+    rows: DataFrame, series: Series, lookback: int, lanes_per_crowd: int = 1
+) -> DataFrame:
     """Cut into slices in which a row stands for the number of identical rows in :data:`COPIES`.
 
     This serves results too wide to shuffle in a join. A crowded slice is instead repeated in
@@ -77,10 +87,11 @@ def cut_counting_copies(rows: DataFrame, series: Series, lookback: int) -> DataF
         return cut(rows, series, lookback).withColumn(COPIES, F.lit(1))
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
     slice_rows = F.sum(COPIES).over(Window.partitionBy(*series.keys, SLICE))
+    needed = F.when(slice_rows > CROWD, F.ceil(slice_rows * lanes_per_crowd / CROWD)).otherwise(1)
     lane, lanes = F.col("_lane"), F.col("_lanes")
     in_lanes = (
         assign_slices(counted, series, lookback)
-        .withColumn("_lanes", F.ceil(slice_rows / CROWD))
+        .withColumn("_lanes", needed)
         .withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         .withColumn(_SHARE, F.floor((F.col(COPIES) + lane) / lanes).cast("int"))
         .withColumn(SLICE, F.struct(SLICE, lane))

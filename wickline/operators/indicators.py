@@ -32,8 +32,8 @@ from wickline.operators.slices import SECOND, cut, in_slice, so_far, uncut
 from wickline.operators.trailing import MOMENTS, Trailing, moments_of, with_trailing
 from wickline.schema import CLOSE, DELIVERED, HOURLY, Series
 
-# Even the largest 32-bit price, near 2**128, adds under 2**-64 to a mean at a weight this small.
-_NEGLIGIBLE_WEIGHT = 2.0**-192
+# In double precision, two to this power, and anything less, is exactly 0.0.
+_UNDERFLOW_EXPONENT = -1075
 
 
 class _Average(NamedTuple):
@@ -44,19 +44,19 @@ class _Average(NamedTuple):
 
     @property
     def depth(self) -> int:
-        """The most values that can have more than a negligible weight, whatever the frame.
+        """The most values that can have a weight other than 0.0, whatever the frame.
 
         A frame of more than ``depth`` values decays by at most ``smoothing / (depth + 2)``.
         """
         if not 0 < self.smoothing < math.inf:
             raise ValueError(f"The smoothing factor must be positive, got {self.smoothing!r}.")
         depths = count(math.ceil(self.smoothing))
-        return next(d for d in depths if (self.smoothing / (d + 2)) ** d < _NEGLIGIBLE_WEIGHT)
+        return next(d for d in depths if (self.smoothing / (d + 2)) ** d == 0.0)
 
     def decay_and_values(self, n: str, recent: str) -> tuple[Column, Column]:
         """For a frame of ``n`` values: its decay, and the ``recent`` ones that have a weight."""
         decay = f"{float(self.smoothing)}D / ({n} + 1)"
-        weighted = f"if({decay} < 1, ceil(log({decay}, {_NEGLIGIBLE_WEIGHT}D)), {n})"
+        weighted = f"if({decay} < 1, ceil({_UNDERFLOW_EXPONENT} / log2({decay})), {n})"
         taken = f"int(least({n}, {weighted}, size({recent})))"
         return F.expr(decay), F.expr(f"slice({recent}, size({recent}) - {taken} + 1, {taken})")
 
@@ -72,28 +72,29 @@ def with_indicators(
     series: Series = HOURLY,
     value: str = CLOSE,
     smoothing: float = 2.0,
+    position: str | None = None,
 ) -> DataFrame:
     """Add ``sma_<d>_day``, ``ema_<d>_day`` and ``volatility_<d>_day`` for each horizon.
 
     Repeated rows are kept and counted, and rows that share a time all see each other. The work
     per row does not depend on the length of the frames, so this also suits minute bars.
+    With ``position``, the rows come ordered by series and time, numbered in a column of that name.
     """
     averages = {f"ema_{each}_day": _Average(to_seconds(each, "days"), smoothing) for each in days}
-    spans, measures = {}, {}
-    for each in days:
-        frame = f"_frame_{each}"
-        spans[frame] = to_seconds(each, "days")
-        measures[f"sma_{each}_day"] = F.col(f"{frame}.mean")
-        measures[f"volatility_{each}_day"] = F.try_divide(moments.deviation(frame), f"{frame}.n")
 
     def compute(sliced: DataFrame) -> DataFrame:
-        rollup = moments_of(sliced, "_own")
-        frames = {frame: Trailing(rollup, "_own", seconds) for frame, seconds in spans.items()}
-        averaged = _with_averages(sliced, series, averages)
-        measured = with_trailing(averaged, series, frames).withColumns(measures)
+        measured = _with_spreads(_with_averages(sliced, series, averages), series, days)
         return _share_within_instants(measured, series, averages)
 
-    return _over_values(bars, series, value, averages, compute, indicator_names(days))
+    return _over_values(bars, series, value, averages, compute, indicator_names(days), position)
+
+
+def with_sma_and_volatility(
+    bars: DataFrame, days: Sequence[int], series: Series, value: str = CLOSE
+) -> DataFrame:
+    """:func:`with_indicators` without the EMA, for bars that have one row per instant."""
+    sliced = cut(bars, series, to_seconds(max(days), "days")).withColumn("_own", finite(value))
+    return uncut(_with_spreads(sliced, series, days)).drop("_own")
 
 
 def ema_sweep(
@@ -169,6 +170,7 @@ def _over_values(
     averages: Mapping[str, _Average],
     compute: Callable[[DataFrame], DataFrame],
     results: Sequence[str],
+    position: str | None = None,
 ) -> DataFrame:
     """Run ``compute`` on rows that each stand for some values of one instant.
 
@@ -189,7 +191,7 @@ def _over_values(
             .groupBy(*series.instant)
             .agg(by_age["_value"].alias("_newest_first"))
         )
-        instants = rows.groupBy(*series.instant).agg(moments.of_group("_value").alias("_own"))
+        instants = moments.by_group(rows, series.instant, "_value", "_own")
         joined = instants.join(last_ones, series.instant, "left")
         return joined.withColumns({"_n": F.col("_own.n"), "_tie": F.lit(0)})
 
@@ -207,9 +209,21 @@ def _over_values(
         collapse=collapse,
         compute=compute,
         results=results,
+        position=position,
     ).drop("_value")
 
 
+def _with_spreads(sliced: DataFrame, series: Series, days: Sequence[int]) -> DataFrame:
+    """Add the SMA and the volatility of ``_own`` for each horizon."""
+    frames, measures = {}, {}
+    for each in days:
+        frame = f"_frame_{each}"
+        frames[frame] = Trailing(moments_of(sliced, "_own"), "_own", to_seconds(each, "days"))
+        measures[f"sma_{each}_day"] = F.col(f"{frame}.mean")
+        measures[f"volatility_{each}_day"] = F.try_divide(moments.deviation(frame), f"{frame}.n")
+    return with_trailing(sliced, series, frames).withColumns(measures).drop(*frames)
+
+
 def _with_averages(
     sliced: DataFrame, series: Series, averages: Mapping[str, _Average]
 ) -> DataFrame:

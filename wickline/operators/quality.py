@@ -135,9 +135,7 @@ def spikes(
         series,
         seconds,
         each_row={"_own": F.col(CLOSE)},
-        collapse=lambda rows: rows.groupBy(*series.instant).agg(
-            moments.of_group(CLOSE).alias("_own")
-        ),
+        collapse=lambda rows: moments.by_group(rows, series.instant, CLOSE, "_own"),
         compute=with_baseline,
         results=["_closes", "baseline_mean", "_deviation"],
     )

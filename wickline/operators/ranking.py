@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.cluster import materialize
-from wickline.operators.slices import so_far
+from wickline.cluster import materialize, shuffle_partitions
+from wickline.operators.slices import BORROWED, SLICE, assign_slices, in_slice, own_rows, so_far
+from wickline.schema import Series
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
@@ -39,3 +40,40 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     shifts = parts.select("_part", (rows_through_part - F.col("_last")).alias("_shift"))
     numbered = ordered.join(F.broadcast(shifts), "_part")
     return numbered.select((F.col("_id") + F.col("_shift")).alias(name), *rows.columns)
+
+
+def with_total_before(
+    rows: DataFrame, order: Sequence[Column | str], amount: str, name: str
+) -> DataFrame:
+    """Add the sum of ``amount`` over all rows that come earlier in a strict order."""
+    ordered = materialize(rows.orderBy(*order).withColumn("_part", F.spark_partition_id()))
+    # The first window and the broadcast see one row per shuffle partition, whatever the data.
+    parts = ordered.groupBy("_part").agg(F.sum(amount).alias("_total"))
+    ahead = F.sum("_total").over(so_far(Window.orderBy("_part"))) - F.col("_total")
+    in_part = F.sum(amount).over(so_far(Window.partitionBy("_part").orderBy(*order)))
+    return (
+        ordered.join(F.broadcast(parts.select("_part", ahead.alias(name))), "_part")
+        .withColumn(name, F.col(name) + in_part - F.col(amount))
+        .drop("_part")
+    )
+
+
+def cut_numbered(rows: DataFrame, series: Series, lookback: int, name: str) -> DataFrame:
+    """Cut into slices that lie in order across partitions, and number the rows by series and time.
+
+    Each slice's rows are counted from the key columns alone. The number of rows ahead of a slice
+    then travels to it as one extra row in the same shuffle, so the table is shuffled only once.
+    """
+    slices = [*series.keys, SLICE]
+    assigned = assign_slices(rows, series, lookback)
+    sizes = own_rows(assigned).groupBy(*slices).agg(F.count("*").alias("_rows"))
+    starts = with_total_before(sizes, slices, "_rows", "_ahead").drop("_rows")
+    # The extra row has no time, so it comes first.
+    counted = F.coalesce("_ahead", (~F.col(BORROWED)).cast("long"))
+    return (
+        assigned.unionByName(starts, allowMissingColumns=True)
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *slices)
+        .withColumn(name, F.sum(counted).over(so_far(in_slice(series))))
+        .where(F.col("_ahead").isNull())
+        .drop("_ahead")
+    )

@@ -17,42 +17,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.functions import moments
-from wickline.functions.numbers import finite
+from wickline.functions.numbers import finite, is_finite
 from wickline.functions.times import to_seconds
-from wickline.functions.windows import trailing_values
-from wickline.operators.crowding import over_frames
-from wickline.operators.slices import SECOND, SLICE, in_slice, with_lookback
+from wickline.operators.crowding import (
+    COPIES,
+    cut_counting_copies,
+    over_frames,
+    uncut_restoring_copies,
+)
+from wickline.operators.slices import SECOND, SLICE, in_slice
 from wickline.schema import CLOSE, HIGH, HOURLY, MINUTELY, Series
 
+Step = Callable[[str, WindowSpec], Column]
+
 
 @dataclass(frozen=True)
 class Rollup:
     """An aggregate whose results for two adjacent spans can be merged. All take column names.
 
     Attributes:
-        over: The aggregate of a column over a frame. It must not depend on the frame's order.
+        steps: Lead from a column to its aggregate over a frame, each taking the column that the
+            one before it made. The result must not depend on the frame's order.
         merge: Combines the result for an earlier span with that for a later one.
-        finish: Turns what ``over`` gives into a result, if it is not one yet.
         sliding_bars: Up to this many bars, recomputing the frame beats the sorts that blocks need.
+            It is negative if the steps work only on growing frames.
     """
 
-    over: Callable[[str, WindowSpec], Column]
+    steps: Sequence[Step]
     merge: Callable[[str, str], Column]
-    finish: Callable[[str], Column] | None = None
     sliding_bars: int = 24
 
 
-HIGHEST = Rollup(lambda value, frame: F.max(value).over(frame), F.greatest)
-LOWEST = Rollup(lambda value, frame: F.min(value).over(frame), F.least)
+HIGHEST = Rollup([lambda value, frame: F.max(value).over(frame)], F.greatest)
+LOWEST = Rollup([lambda value, frame: F.min(value).over(frame)], F.least)
 TOTAL = Rollup(
-    lambda value, frame: F.sum(value).over(frame),
+    [lambda value, frame: F.sum(value).over(frame)],
     lambda earlier, later: F.coalesce(F.col(earlier) + F.col(later), earlier, later),
 )
 EARLIEST = Rollup(
-    lambda value, frame: F.min_by(value, SECOND).over(frame), lambda earlier, _: F.col(earlier)
+    [lambda value, frame: F.min_by(value, SECOND).over(frame)], lambda earlier, _: F.col(earlier)
 )
-MOMENTS = Rollup(moments.value_statistics, moments.merge, moments.from_value_statistics)
-POOLED_MOMENTS = Rollup(moments.frame_sums, moments.merge, moments.from_frame_sums, sliding_bars=8)
+MOMENTS = Rollup(moments.OF_VALUES, moments.merge, sliding_bars=-1)
+POOLED_MOMENTS = Rollup(moments.OF_SUMMARIES, moments.merge, sliding_bars=-1)
+
+# Every copy of a row lists all copies, so a crowd of them is spread more thinly than usual.
+_LIST_LANES_PER_CROWD = 25
 
 
 def moments_of(rows: DataFrame, column: str) -> Rollup:
@@ -75,11 +84,11 @@ def with_trailing(sliced: DataFrame, series: Series, wanted: Mapping[str, Traili
     for name, trailing in wanted.items():
         if trailing.seconds <= trailing.rollup.sliding_bars * series.step:
             frame = in_slice(series).rangeBetween(-trailing.seconds, _frame_end(trailing))
-            sliding[name] = (trailing, frame)
+            sliding[name] = (trailing.rollup, trailing.column, frame)
         else:
             long_spans.setdefault(trailing.seconds, {})[name] = trailing
     if sliding:
-        sliced = _roll_up(sliced, sliding)
+        sliced = roll_up(sliced, sliding)
     for seconds, same_span in long_spans.items():
         sliced = _roll_up_by_blocks(sliced, series, seconds, same_span)
     return sliced
@@ -89,14 +98,17 @@ def _frame_end(trailing: Trailing) -> int:
     return 0 if trailing.includes_own_time else -1
 
 
-def _roll_up(rows: DataFrame, framed: Mapping[str, tuple[Trailing, WindowSpec]]) -> DataFrame:
-    raw, finished = {}, {}
-    for name, ((rollup, column, *_), frame) in framed.items():
-        raw[name] = rollup.over(column, frame)
-        if rollup.finish:
-            finished[name] = rollup.finish(name)
-    rolled = rows.withColumns(raw)
-    return rolled.withColumns(finished) if finished else rolled
+def roll_up(rows: DataFrame, framed: Mapping[str, tuple[Rollup, str, WindowSpec]]) -> DataFrame:
+    """Add, by name, the rollup of a column over a frame."""
+    for step in range(max(len(rollup.steps) for rollup, *_ in framed.values())):
+        rows = rows.withColumns(
+            {
+                name: rollup.steps[step](name if step else column, frame)
+                for name, (rollup, column, frame) in framed.items()
+                if step < len(rollup.steps)
+            }
+        )
+    return rows
 
 
 def _roll_up_by_blocks(
@@ -108,8 +120,10 @@ def _roll_up_by_blocks(
     for name, trailing in wanted.items():
         forwards = in_block.orderBy(SECOND)
         head = forwards.rangeBetween(Window.unboundedPreceding, _frame_end(trailing))
-        heads[f"_head_{name}"], tails[f"_tail_{name}"] = (trailing, head), (trailing, tail)
-    parts = _roll_up(sliced.withColumn("_block", F.floor(F.col(SECOND) / seconds)), heads | tails)
+        heads[f"_head_{name}"] = (trailing.rollup, trailing.column, head)
+        tails[f"_tail_{name}"] = (trailing.rollup, trailing.column, tail)
+    blocks = sliced.withColumn("_block", F.floor(F.col(SECOND) / max(seconds, 1)))
+    parts = roll_up(roll_up(blocks, heads), tails)
 
     # Walking back in time, a frame's oldest row is the last row of a growing frame.
     backwards = in_slice(series).orderBy(F.desc(SECOND))
@@ -160,7 +174,9 @@ def with_trailing_closes(
 
     The lists spell out every repeated row, so deduplicate first where repeats are plentiful.
     """
-    listed = with_lookback(
-        bars, days, "days", lambda frame: {"closes": trailing_values(frame, value)}, series
-    )
-    return listed.withColumn("close_count", F.size("closes"))
+    seconds = to_seconds(days, "days")
+    frame = in_slice(series).rangeBetween(-seconds, 0)
+    copies = F.when(is_finite(value), F.array_repeat(value, F.col(COPIES).cast("int")))
+    sliced = cut_counting_copies(bars, series, seconds, _LIST_LANES_PER_CROWD)
+    listed = sliced.withColumn("closes", F.flatten(F.collect_list(copies).over(frame)))
+    return uncut_restoring_copies(listed).withColumn("close_count", F.size("closes"))

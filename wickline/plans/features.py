@@ -11,7 +11,7 @@ from wickline.cluster import materialize
 from wickline.functions.prices import finite_values
 from wickline.operators import candles
 from wickline.operators.indicators import with_indicators
-from wickline.operators.ranking import number_rows, top
+from wickline.operators.ranking import top
 from wickline.operators.slices import in_series
 from wickline.plans import ingest
 from wickline.plans.resolutions import store_resolutions
@@ -28,8 +28,7 @@ _PROGRESS = "_progress"
 
 def feature_table(hourly: DataFrame, series: Series = HOURLY) -> DataFrame:
     """Every hourly bar with its indicators, ordered by pair and time and numbered in that order."""
-    # A range sort reads its input twice, the first time to sample it.
-    return number_rows(materialize(_features(hourly, series)), series.instant, "row_position")
+    return with_features(hourly, series, position="row_position")
 
 
 def preview(hourly: DataFrame, count: int = 20, series: Series = HOURLY) -> DataFrame:
@@ -40,7 +39,7 @@ def preview(hourly: DataFrame, count: int = 20, series: Series = HOURLY) -> Data
     instants = in_series(hourly, series).select(*series.instant)
     earliest = F.broadcast(instants.orderBy(*series.instant).limit(count))
     needed = materialize(hourly.join(earliest, series.instant, "left_semi").select(*hourly.columns))
-    first = top(_features(needed, series), series.instant, count, "row_position")
+    first = top(with_features(needed, series), series.instant, count, "row_position")
     return first.withColumn("row_position", F.col("row_position").cast("long"))
 
 
@@ -49,7 +48,7 @@ def features_from_ticks(ticks: DataFrame, price: str, series: Series) -> DataFra
     minutely = Series(series.keys, series.time, MINUTELY.step, unique=True)
     minute_bars = candles.minute_bars_from_ticks(ticks, price, series)
     hourly = candles.resample(minute_bars, _HOUR_MINUTES, minutely)
-    return _features(hourly, Series(series.keys, series.time, HOURLY.step, unique=True))
+    return with_features(hourly, Series(series.keys, series.time, HOURLY.step, unique=True))
 
 
 def features_from_landing(
@@ -77,11 +76,12 @@ def features_from_landing(
         resampled=resample,
     )
     hourly = tables.read_bars(spark, root, tables.resolution_table(_HOUR_MINUTES), RESAMPLED_SCHEMA)
-    return _features(hourly, HOURLY.deduplicated())
+    return with_features(hourly, HOURLY.deduplicated())
 
 
-def _features(hourly: DataFrame, series: Series) -> DataFrame:
-    return with_indicators(hourly.withColumns(finite_values()), HORIZONS, series)
+def with_features(hourly: DataFrame, series: Series, position: str | None = None) -> DataFrame:
+    """Hourly bars with their indicators, and with NaN and infinities as null."""
+    return with_indicators(hourly.withColumns(finite_values()), HORIZONS, series, position=position)
 
 
 def _run_resumably(progress: Folder, **steps: Callable[[], object]) -> None:
