@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
+import gzip
+import html
+import io
 import re
+import zipfile
 from collections import defaultdict
 from datetime import UTC, datetime
 from fractions import Fraction
@@ -22,18 +27,36 @@ from wickline.sources import tables, xlsx
 from wickline.sources.files import FileArchive, FileTree
 
 
+def workbook_rows(content: bytes) -> list[list]:
+    """The first tab's rows, picked out of the XML by patterns and not by the library's decoder."""
+    with zipfile.ZipFile(io.BytesIO(content)) as package:
+        parts = {name.split("/")[-1]: package.read(name).decode() for name in package.namelist()}
+
+    def text(markup: str) -> str:
+        return html.unescape("".join(re.findall(r"<[tv](?: [^>]*)?>([^<]*)<", markup)))
+
+    link_id = re.search(r'<sheet [^>]*:id="(\w+)"', parts["workbook.xml"])[1]
+    link = re.search(f'<[^>]* Id="{link_id}"[^>]*>', parts["workbook.xml.rels"])[0]
+    sheet = parts[re.search(r'(\w+\.xml)"', link)[1]]
+    shared = list(map(text, parts.get("sharedStrings.xml", "").split("<si>")[1:]))
+    rows = defaultdict(lambda: [None] * 26)
+    for column, row, kind, body in re.findall(r'(?s)<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>', sheet):
+        value = shared[int(text(body))] if 't="s"' in kind else text(body)
+        if value and column == "A" and not re.search(' t="[^n]', kind):
+            value = f"{at('1899-12-30') + round(float(value) * 1440) * MINUTE:%Y.%m.%d %H:%M}"
+        if value:
+            rows[row][ord(column) - ord("A")] = value
+    return list(rows.values())
+
+
 def file_rows(path: str, content: bytes) -> list[list]:
     """A download's rows of text, header first; none if it cannot be read."""
     try:
         if path.endswith(".csv"):
             return list(csv.reader(filter(str.strip, content.decode("utf-8-sig").splitlines())))
-        rows = xlsx.first_tab_rows(content) if path.endswith(".xlsx") else []
-    except xlsx.DECODING_ERRORS:
+        return workbook_rows(content) if path.endswith(".xlsx") else []
+    except (UnicodeDecodeError, zipfile.BadZipFile):
         return []
-    for _, cells, kinds in rows:
-        if kinds[0] == xlsx.NUMBER:
-            cells[0] = f"{at('1899-12-30') + round(float(cells[0]) * 1440) * MINUTE:%Y.%m.%d %H:%M}"
-    return [cells for _, cells, _ in rows]
 
 
 def staged_rows(folder: str) -> list[tuple]:
@@ -134,6 +157,15 @@ def test_a_long_workbook_keeps_all_its_rows(spark, tmp_path):
     assert_same_rows(bars.select("sheet_row", "volume"), [(n, float(n)) for n in list(rows)[1:]])
 
 
+@pytest.mark.parametrize("number", [99_999_999_999, 0])
+def test_a_workbook_with_an_impossible_row_is_reported(spark, tmp_path, number):
+    sound, bad = ({1: HEADER.split(","), row: [44200, 1, 1, 1, 1, 1]} for row in (2, number))
+    files = {"eurusd.xlsx": samples.workbook(sound), "usdjpy.xlsx": samples.workbook(bad)}
+    read = ingest.read_workbooks(spark, write_files(tmp_path / "in", files), str(tmp_path))
+    assert [row.file_path for row in read.rows.collect()] == ["in/eurusd.xlsx"]
+    assert [row.file_path for row in read.rejected.collect()] == ["in/usdjpy.xlsx"]
+
+
 def test_damage_anywhere_in_a_workbook_is_a_decoding_error():
     # The damage is made up: each byte of a sound workbook is inverted in turn.
     sound = samples.workbook({1: HEADER.split(","), 2: [44200, 1, 2, 1, 2, 3]})
@@ -145,26 +177,49 @@ def test_damage_anywhere_in_a_workbook_is_a_decoding_error():
             continue
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 600])
-def test_a_folder_tree_gives_the_same_as_its_archive(
-    spark, awkward, tmp_path, setting, whole_file_bytes
-):
-    setting("spark.sql.files.maxPartitionBytes", "50000")
-    root = write_files(tmp_path / "a b", samples.landing_files())
-    tree = FileTree(spark, f"{root}/BRONZE", whole_file_bytes)
-    packed = tables.load(spark, awkward, "landing_files").where(F.length("file_bytes") > 0)
-    archive = FileArchive(packed, "BRONZE")
+def as_archive(spark, files: dict[str, bytes], root: str | None = None) -> FileArchive:
+    packed = spark.createDataFrame(list(files.items()), "file_path string, file_bytes binary")
+    return FileArchive(packed, root)
+
+
+@pytest.mark.parametrize("part_bytes", [10**6, 600])
+def test_a_folder_tree_gives_the_same_as_its_archive(spark, tmp_path, part_bytes):
+    hidden = ["_eurusd.csv", ".eurusd.csv", "_old/eurusd.csv", "a/b/c/.d/e/eurusd.csv"]
+    files = samples.landing_files() | {"BRONZE/eurusd nothing.csv": b""}
+    files |= {f"BRONZE/{name}": csv_text("2021-01-04", 3).encode() for name in hidden}
+    left_by_spark = {f"BRONZE/{name}": "" for name in ("_SUCCESS", ".a.crc", "a/b/c/_temporary/d")}
+    root = write_files(tmp_path / "a b", files | left_by_spark)
+    tree = FileTree(spark, f"{root}/BRONZE", part_bytes)
+    archive = as_archive(spark, files, "BRONZE")
     assert_same_rows(ingest.inventory(tree), ingest.inventory(archive))
+    assert_same_rows(tree.digests(F.lit(True)), archive.digests(F.lit(True)))
     for from_tree, from_archive in zip(ingest.route(tree), ingest.route(archive)):
         assert_same_rows(from_tree, from_archive)
 
 
-def test_only_small_routed_files_are_ever_read_whole(spark, tmp_path, setting):
-    setting("spark.sql.sources.binaryFile.maxLength", "1000")
+@pytest.mark.parametrize("part_bytes", [10**6, 7])
+def test_a_compressed_file_has_one_outcome_at_any_size(spark, tmp_path, part_bytes):
+    text = ("\n" * 20 + csv_text("2021-01-04", 30, end="\r\n")).encode()
+    files = {"in/a.csv": text, "in/b.csv.gz": gzip.compress(text)}
+    files["in/c.csv.bz2"] = bz2.compress(text)
+    # The damage is made up: one file is cut off, and one is not compressed as its name says.
+    damaged = {"in/d.csv.gz": gzip.compress(text)[:-20], "in/e.csv.gz": text}
+    tree = FileTree(spark, f"{write_files(tmp_path, files | damaged)}/in", part_bytes)
+    states = dict.fromkeys(files, "accepted") | dict.fromkeys(damaged, "unreadable")
+    for source in (tree, as_archive(spark, files | damaged)):
+        parsed = source.parse_csv(F.lit(True))
+        assert_same_rows(parsed.files, states.items())
+        assert_same_rows(parsed.rows.groupBy("file_path").count(), [(path, 30) for path in files])
+
+
+def test_only_small_routed_files_are_ever_read_whole(spark, tmp_path):
     short, long = csv_text("2021-01-04", 3), csv_text("2021-01-04", 100)
     files = {"a eurusd.csv": short, "b eurusd.csv": long + long, "other.xlsx": long}
-    routed = ingest.route(FileTree(spark, write_files(tmp_path, files), whole_file_bytes=1000))
-    assert len(routed.rows.collect()) == 3 + 100 + 1 + 100
+    tree = FileTree(spark, write_files(tmp_path, files), part_bytes=1000)
+    (tmp_path / "other.xlsx").unlink()
+    assert len(ingest.route(tree).rows.collect()) == 3 + 100 + 1 + 100
+    texts = tree.texts(F.col("file_path").endswith(".csv")).collect()
+    assert max(len(row.file_text) for row in texts) < 1100
 
 
 def test_the_list_of_pairs_decides_the_route(spark, tmp_path):

@@ -12,14 +12,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.samples import csv_text
 from wickline import cluster
 from wickline.operators import candles, crowding, slices
 from wickline.operators.nearby import near_times_of
 from wickline.operators.peak_criteria import FrameJudge, PeakCriteria
 from wickline.operators.peaks import with_support_resistance
 from wickline.operators.ranking import number_rows
+from wickline.operators.trailing import with_trailing_closes
 from wickline.queries import catalog
 from wickline.schema import HOURLY, VALUES
+from wickline.sources import price_csv, tables
 from wickline.sources.xlsx import first_tab_rows
 
 
@@ -100,6 +103,34 @@ def test_copies_of_one_bar_are_spread_over_lanes(spark, monkeypatch):
     assert largest_share(with_support_resistance(bars)) < 0.3
 
 
+def test_the_lists_of_many_copies_are_spread_and_whole(spark, monkeypatch):
+    monkeypatch.setattr(crowding, "CROWD", 1_000)
+    listed = with_trailing_closes(one_pair(spark, 2_010, 3_600, copies=1_999).drop("bar_id"))
+    assert largest_share(listed) < 0.3
+    assert listed.where(F.col("closes") == F.array_repeat(F.lit(0.0), 2_000)).count() == 2_000
+
+
+def test_the_feature_table_shuffles_its_prices_once_and_stores_none(spark, typical):
+    text = plan(catalog()["forecast_feature_table"](spark, typical))
+    above_the_scan = text.partition("Union")[0]
+    assert above_the_scan.count("Exchange") == 1 and "Join" not in above_the_scan
+    assert not re.search(r"ExistingRDD\[.*price", text)
+
+
+def test_short_files_cross_one_exchange_and_long_ones_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(price_csv, "LINES_PER_BLOCK", 200)
+    files = [(f"{count}.csv", csv_text("2021-01-04", count)) for count in (1, 2, 500, 10_000)]
+    texts = spark.createDataFrame(files, "file_path string, file_text string").coalesce(1)
+    rows = price_csv.numbered_rows(texts).withColumn("task", F.spark_partition_id())
+    found = rows.collect()
+    assert {row.task for row in found if row.file_path != "10000.csv"} == {0}
+    long = [row for row in found if row.file_path == "10000.csv"]
+    assert len({row.task for row in long}) > 4
+    assert sorted(row.row_in_file for row in long) == list(range(1, 10_001))
+    bars = rows.select(F.col("file_path").alias("currency_pair"), *price_csv.typed_columns())
+    assert plan(tables.clustered(bars)).partition("Scan ")[0].count("Exchange") == 1
+
+
 def test_identical_rows_are_numbered_across_partitions(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     bars = one_pair(spark, 30_000, 3_600, copies=29_000).drop("bar_id")

@@ -88,13 +88,16 @@ def stage(
     return Ingested(tables.read_staged(spark, staging), report)
 
 
-def clean(spark: SparkSession, pair_folders: str | FileSet, root: str) -> Ingested:
+def clean(
+    spark: SparkSession, pair_folders: str | FileSet, root: str, pair: Column | None = None
+) -> Ingested:
     """Type CSV files that lie in a folder per pair, and store them as the cleaned table.
 
-    Every row of a file with the right header is kept; cells that do not parse become null.
+    Every row of a file with the right header is kept; cells that do not parse become null. Files
+    may be compressed. ``pair`` derives the pair from ``file_path``, if it is not the folder's name.
     """
     parsed = open_files(spark, pair_folders).parse_csv(F.lit(True))
-    rows = parsed.rows.withColumn(PAIR, paths.parent_folder(FILE_PATH))
+    rows = parsed.rows.withColumn(PAIR, paths.parent_folder(FILE_PATH) if pair is None else pair)
     bars, report = together(
         spark,
         lambda: _store_cleaned(rows, root),

@@ -6,30 +6,54 @@ to a row into Parquet. Jobs take either form. Files are chosen by a condition on
 
 from __future__ import annotations
 
+import copy
+import hashlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from wickline.cluster import broadcast_if_few, fan_out, materialize, ship_with_tasks
+from wickline.functions.paths import file_extension
 from wickline.schema import FILE_PATH
-from wickline.sources.folders import scanned_path
-from wickline.sources.price_csv import ParsedFiles, parse_lines, parse_texts
+from wickline.sources import stores
+from wickline.sources.folders import Folder
+from wickline.sources.price_csv import ParsedFiles, parse_texts, self_contained
 
-# A CSV file above this size is read in splits instead of as one value.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+ship_with_tasks(__name__)
+
+# A CSV file above this size is read in parts of this size.
+PART_BYTES = 8 << 20
+
+# This many levels of a tree are listed one at a time, so that the rest is spread over tasks.
+_SPREAD_LEVELS = 2
+_BATCH_BYTES = 8 << 20
+_PARTS = pa.schema([(FILE_PATH, pa.string()), ("part", pa.int64()), ("file_bytes", pa.binary())])
+_DIGESTS = pa.schema([(FILE_PATH, pa.string()), ("sha256", pa.string())])
 
 
 class FileSet(Protocol):
     """What jobs need from a set of raw files."""
 
     def listing(self) -> DataFrame:
-        """Every ``file_path`` with its ``size_bytes``."""
+        """Every ``file_path`` with its ``size_bytes`` and ``modified_at``."""
+
+    def only(self, paths: DataFrame) -> FileSet:
+        """The files whose ``file_path`` is in a stored table."""
 
     def contents(self, chosen: Column) -> DataFrame:
         """The ``file_path`` and ``file_bytes`` of the chosen files."""
 
+    def digests(self, chosen: Column) -> DataFrame:
+        """The ``file_path`` and ``sha256`` of the chosen files."""
+
     def parse_csv(self, chosen: Column) -> ParsedFiles:
-        """The chosen files, parsed as vendor CSV."""
+        """The chosen files, parsed as vendor CSV. The ending of a name tells its compression."""
 
 
 class FileArchive:
@@ -40,54 +64,115 @@ class FileArchive:
 
     def __init__(self, table: DataFrame, root: str | None = None):
         self._table = table.where(F.col(FILE_PATH).startswith(f"{root}/")) if root else table
-        self._content = F.col("file_bytes" if "file_bytes" in table.columns else "file_text")
+        self._holds_bytes = "file_bytes" in table.columns
+        self._content = F.col("file_bytes" if self._holds_bytes else "file_text")
 
     def listing(self) -> DataFrame:
-        size = F.octet_length(self._content).cast("long")
-        return self._table.select(FILE_PATH, size.alias("size_bytes"))
+        size = F.octet_length(self._content).cast("long").alias("size_bytes")
+        modified = F.col("modified_at") if "modified_at" in self._table.columns else F.lit(None)
+        return self._table.select(FILE_PATH, size, modified.cast("timestamp").alias("modified_at"))
+
+    def only(self, paths: DataFrame) -> FileArchive:
+        return FileArchive(_among(self._table, paths))
 
     def contents(self, chosen: Column) -> DataFrame:
         content = self._content.cast("binary")
         return self._table.where(chosen).select(FILE_PATH, content.alias("file_bytes"))
 
+    def digests(self, chosen: Column) -> DataFrame:
+        return self.contents(chosen).select(FILE_PATH, F.sha2("file_bytes", 256).alias("sha256"))
+
     def parse_csv(self, chosen: Column) -> ParsedFiles:
-        text = self._content.cast("string")
-        return parse_texts(self._table.where(chosen).select(FILE_PATH, text.alias("file_text")))
+        compressed = _is_compressed() & F.lit(self._holds_bytes)
+        text = self._content.cast("string").alias("file_text")
+        parsed = parse_texts(self._table.where(chosen & ~compressed).select(FILE_PATH, text))
+        packed = self.contents(chosen & compressed)
+        if not self._holds_bytes or packed.isEmpty():
+            return parsed
+
+        def unpack(row: dict) -> Iterator[dict]:
+            return _parts(row, pa.BufferReader(row["file_bytes"]), PART_BYTES)
+
+        parts = _expand(packed.withColumn("start", F.lit(None).cast("long")), unpack, _PARTS)
+        return parsed.union(parse_texts(self_contained(_as_text(parts))))
 
 
 class FileTree:
     """The files at any depth under a folder. Their paths start with the folder's own name.
 
-    Files that are not chosen are never opened. As in every Spark file scan, files of zero bytes
-    and names that start with ``_`` or ``.`` are not seen.
+    The tree is listed once, by tasks. It includes empty files and names that start with ``_`` or
+    ``.``, and leaves out only Spark's own markers and checksums. Files that are not chosen are
+    never opened.
     """
 
-    def __init__(self, spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
-        self._spark, self._root, self._whole_file_bytes = spark, root, whole_file_bytes
-        self._files = spark.read.load(root, "binaryFile", recursiveFileLookup=True).select(
-            scanned_path(spark, root).alias(FILE_PATH),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("content").alias("file_bytes"),
-        )
+    def __init__(self, spark: SparkSession, root: str, part_bytes: int = PART_BYTES):
+        self._part_bytes = part_bytes
+        self._base, _, name = Folder(spark, root).full_path.rpartition("/")
+        base = f"{self._base}/"
+
+        def deeper(entry: dict, recursive: bool) -> Iterable[dict]:
+            if not entry["is_folder"]:
+                return [entry]
+            return stores.entries_below(*stores.locate(base), entry["path"], recursive)
+
+        top = F.lit(name).alias("path"), F.lit(True).alias("is_folder")
+        entries = spark.range(1, numPartitions=1).select(*top)
+        for level in range(_SPREAD_LEVELS + 1):
+            step = partial(deeper, recursive=level == _SPREAD_LEVELS)
+            entries = fan_out(_expand(entries, step, stores.ENTRIES), "path")
+        self._files = materialize(entries.drop("is_folder").withColumnRenamed("path", FILE_PATH))
 
     def listing(self) -> DataFrame:
-        return self._files.drop("file_bytes")
+        return self._files
+
+    def only(self, paths: DataFrame) -> FileTree:
+        fewer = copy.copy(self)
+        fewer._files = _among(self._files, paths)
+        return fewer
 
     def contents(self, chosen: Column) -> DataFrame:
-        return self._files.where(chosen).drop("size_bytes")
+        def whole(row: dict, file: pa.NativeFile) -> list[dict]:
+            return [{**row, "file_bytes": file.read()}]
+
+        return self._read(self._files.where(chosen), whole, _PARTS).drop("part")
+
+    def digests(self, chosen: Column) -> DataFrame:
+        def digest(row: dict, file: pa.NativeFile) -> list[dict]:
+            return [{**row, "sha256": hashlib.file_digest(file, "sha256").hexdigest()}]
+
+        return self._read(self._files.where(chosen), digest, _DIGESTS)
+
+    def texts(self, chosen: Column) -> DataFrame:
+        """The chosen CSV files as ``file_path`` and ``file_text``, large ones in several rows.
+
+        See :func:`wickline.sources.price_csv.self_contained` for those and their ``rows_before``.
+        """
+        size, limit = F.col("size_bytes"), self._part_bytes
+        in_parts = _is_compressed() | (size > limit)
+        whole = _as_text(self.contents(chosen & ~in_parts))
+        if self._files.where(chosen & in_parts).isEmpty():
+            return whole
+        starts = F.when(~_is_compressed(), F.sequence(F.lit(0), size - 1, F.lit(limit)))
+        ranges = self._files.where(chosen & in_parts).withColumn("start", F.explode_outer(starts))
+        parts = self._read(fan_out(ranges, FILE_PATH, "start"), partial(_parts, size=limit), _PARTS)
+        return whole.unionByName(self_contained(_as_text(parts)), allowMissingColumns=True)
 
     def parse_csv(self, chosen: Column) -> ParsedFiles:
-        large = F.col("size_bytes") > self._whole_file_bytes
-        parsed = FileArchive(self._files.where(~large)).parse_csv(chosen)
-        if self.listing().where(chosen & large).isEmpty():
-            return parsed
-        lines = self._spark.read.text(self._root, recursiveFileLookup=True).select(
-            scanned_path(self._spark, self._root).alias(FILE_PATH),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line"),
-        )
-        return parsed.union(parse_lines(lines.where(chosen & large)))
+        return parse_texts(self.texts(chosen), spread=False)
+
+    def _read(
+        self,
+        files: DataFrame,
+        rows_of: Callable[[dict, pa.NativeFile], Iterable[dict]],
+        layout: pa.Schema,
+    ) -> DataFrame:
+        store, base = stores.locate(f"{self._base}/")
+
+        def opened(row: dict) -> Iterator[dict]:
+            with store.open_input_file(base + row[FILE_PATH]) as file:
+                yield from rows_of(row, file)
+
+        return _expand(files, opened, layout)
 
 
 def open_files(spark: SparkSession, location: str | FileSet) -> FileSet:
@@ -97,3 +182,43 @@ def open_files(spark: SparkSession, location: str | FileSet) -> FileSet:
     if location.rstrip("/").endswith(".parquet"):
         return FileArchive(spark.read.parquet(location))
     return FileTree(spark, location)
+
+
+def _among(files: DataFrame, paths: DataFrame) -> DataFrame:
+    return files.join(broadcast_if_few(paths.select(FILE_PATH)), FILE_PATH, "left_semi")
+
+
+def _is_compressed() -> Column:
+    return file_extension(FILE_PATH).isin(*stores.CODECS) & F.col(FILE_PATH).rlike(r"\.\w+\z")
+
+
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.withColumn("file_text", F.col("file_bytes").cast("string")).drop("file_bytes")
+
+
+def _parts(row: dict, file: pa.NativeFile, size: int) -> Iterator[dict]:
+    """The part of a plain file at ``start`` or, without one, all parts of a compressed file."""
+    if (start := row["start"]) is None:
+        parts = enumerate(stores.decompressed_parts(file, row[FILE_PATH], size))
+    else:
+        parts = [(start, stores.lines_in_range(file, start, start + size))]
+    return (dict(zip(_PARTS.names, (row[FILE_PATH], *part))) for part in parts)
+
+
+def _expand(
+    files: DataFrame, rows_of: Callable[[dict], Iterable[dict]], layout: pa.Schema
+) -> DataFrame:
+    """Replace each file or folder by its rows, which are sent on in batches of a bounded size."""
+
+    def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        entries = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for row in chain.from_iterable(map(rows_of, entries)):
+            rows.append(row)
+            size += len(row.get("file_bytes", b"")) + 500
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, layout)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, layout)
+
+    return files.mapInArrow(expanded, from_arrow_schema(layout))

@@ -25,6 +25,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._store.listStatus(self._path)]
 
+    def size_bytes(self, name: str) -> int:
+        """The size of all files in an entry directly inside."""
+        return self._store.getContentSummary(self._new_path(self._path, name)).getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry directly inside a name that is still free."""
         source, target = (self._new_path(self._path, each) for each in (name, new_name))

@@ -22,13 +22,12 @@ from wickline.schema import FILE_PATH, HEADER, TEXT_COLUMNS, TIME, VALUES
 
 ACCEPTED, EMPTY, MISMATCH, UNREADABLE = "accepted", "empty", "mismatch", "unreadable"
 
-# A long file is parsed in blocks of this many lines, spread over the cluster.
+# A text of more bytes than this is parsed in blocks of so many lines, spread over the cluster.
+LONG_TEXT_BYTES = 256 << 10
 LINES_PER_BLOCK = 5_000
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_VISIBLE = r"(?U)\S"
 _VISIBLE_LINE = r"(?U)(?<![^\r\n])[^\S\r\n]*+\S[^\r\n]*+"
-_LIKE_HEADER = rf'(?i)\A{_BYTE_ORDER_MARK}?"?{HEADER[0]}'
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -72,74 +71,79 @@ def text_columns(cells: str) -> list[Column]:
     return [F.when(cell != "", cell).alias(name) for cell, name in zip(picked, TEXT_COLUMNS)]
 
 
-def parse_texts(texts: DataFrame) -> ParsedFiles:
-    """Parse files held one to a row, as ``file_path`` and ``file_text``."""
-    return ParsedFiles(header_states(texts), numbered_rows(texts).drop("row_in_file"))
+def parse_texts(texts: DataFrame, spread: bool = True) -> ParsedFiles:
+    """Parse rows of ``file_path`` and ``file_text``: whole or :func:`self_contained` files."""
+    return ParsedFiles(header_states(texts), numbered_rows(texts, spread).drop("row_in_file"))
 
 
 def header_states(texts: DataFrame) -> DataFrame:
-    """The ``header_state`` of files held one to a row."""
-    return texts.select(FILE_PATH, _state_of_text().alias("header_state"))
-
-
-def numbered_rows(texts: DataFrame) -> DataFrame:
-    """The data rows of the accepted files held one to a row, with ``row_in_file`` from 1."""
-    lines = F.regexp_extract_all(_without_mark(F.col("file_text")), F.lit(_VISIBLE_LINE), 0)
-    block_starts = F.sequence(F.lit(1), F.size("_lines"), F.lit(LINES_PER_BLOCK))
-    blocks = F.transform(block_starts, lambda start: F.slice("_lines", start + 1, LINES_PER_BLOCK))
-    in_blocks = (
-        texts.where(_state_of_text() == ACCEPTED)
-        .select(FILE_PATH, lines.alias("_lines"))
-        .select(FILE_PATH, F.posexplode(blocks).alias("_block", "_lines"))
+    """The ``header_state`` of each file."""
+    leading = texts.where(_rows_before(texts).isNull())
+    return leading.select(FILE_PATH, _state_of_text().alias("header_state"))
+
+
+def numbered_rows(texts: DataFrame, spread: bool = True) -> DataFrame:
+    """The data rows of the accepted files, with ``row_in_file`` from 1.
+
+    Texts are parsed by the tasks that read them, except for long ones if ``spread`` is set.
+    """
+    accepted = texts.where(_state_of_text() == ACCEPTED).withColumns(
+        {"_lines": _lines(), "_before": F.coalesce(_rows_before(texts), F.lit(0))}
     )
-    row_in_file = F.col("_block") * LINES_PER_BLOCK + F.col("_offset") + 1
+
+    def in_blocks(files: DataFrame) -> DataFrame:
+        starts = F.sequence(F.lit(0), F.size("_lines") - 1, F.lit(LINES_PER_BLOCK))
+        return files.withColumn("_start", F.explode(starts)).select(
+            FILE_PATH,
+            (F.col("_before") + F.col("_start")).alias("_ahead"),
+            F.slice("_lines", F.col("_start") + 2, LINES_PER_BLOCK).alias("_block"),
+        )
+
+    long = (F.octet_length("file_text") > LONG_TEXT_BYTES) & F.lit(spread)
+    blocks = in_blocks(accepted.where(~long))
+    if spread:
+        blocks = blocks.union(fan_out(in_blocks(accepted.where(long)), FILE_PATH, "_ahead"))
+    row_in_file = (F.col("_ahead") + F.col("_offset") + 1).cast("int")
     return (
-        fan_out(in_blocks, FILE_PATH, "_block")
-        .select(FILE_PATH, "_block", F.posexplode("_lines").alias("_offset", "_line"))
+        blocks.select(FILE_PATH, "_ahead", F.posexplode("_block").alias("_offset", "_line"))
         .withColumn("_cells", _cells(F.col("_line")))
         .select(FILE_PATH, row_in_file.alias("row_in_file"), *text_columns("_cells"))
     )
 
 
-def parse_lines(lines: DataFrame) -> ParsedFiles:
-    """Parse files too large for a row, from a scan of ``file_path``, ``split_start`` and ``line``.
+def self_contained(parts: DataFrame) -> DataFrame:
+    """Turn the parts of files, cut at line breaks, into texts that parse like whole files.
 
-    No split knows whether it holds its file's first line. So one scan tallies the lines that start
-    like a header, which settles the verdicts, and a second one passes all others straight through.
+    ``parts`` has ``file_path``, ``file_text`` and a rising ``part`` number from 0. A first scan
+    finds the part that decides a file's verdict. If the file is accepted, each later part gets a
+    header and the number of ``rows_before`` it; otherwise only the deciding part is kept.
     """
-    line, per_file = F.col("line"), Window.partitionBy(FILE_PATH)
-    like_header, visible = line.rlike(_LIKE_HEADER), _without_mark(line).rlike(_VISIBLE)
-    tallies = (
-        lines.withColumn("_number", F.when(visible, F.monotonically_increasing_id()))
-        .groupBy(FILE_PATH, "split_start", F.when(like_header, line).otherwise("").alias("line"))
-        .agg(
-            F.min("_number").alias("_number"),
-            F.count("*").alias("_repeats"),
-            F.every(F.is_valid_utf8(line)).alias("_readable"),
-        )
-    )
-    place = F.when(F.col("_number").isNotNull(), F.struct("split_start", "_number"))
-    judged = materialize(
-        tallies.withColumn("_header", _without_mark(F.min_by(line, place).over(per_file)))
-        .withColumn("_readable", F.every("_readable").over(per_file))
-        .withColumn("_is_header", place == F.min(place).over(per_file))
-        .withColumn("header_state", header_state(_cells(F.col("_header")), F.col("_readable")))
+    part, state = F.col("part"), F.col("_state")
+    # A byte-order mark is ignored only at the very start of a file.
+    line_break = F.when(part > 0, "\n").otherwise("")
+    texts = parts.withColumn("file_text", F.concat(line_break, "file_text"))
+    per_file = Window.partitionBy(FILE_PATH)
+    verdict = F.min(F.struct(state != UNREADABLE, state == EMPTY, part, state)).over(per_file)
+    earlier = per_file.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    follows = (F.col("_verdict._state") == ACCEPTED) & (part > F.col("_verdict.part"))
+    kept = materialize(
+        texts.withColumns({"_state": _state_of_text(), "_n": F.size(_lines())})
+        .withColumns({"_verdict": verdict, "_earlier": F.sum("_n").over(earlier)})
+        .where(follows | (part == F.col("_verdict.part")))
+        .select(FILE_PATH, part, F.when(follows, F.col("_earlier") - 1).alias("rows_before"))
     )
-    files = judged.select(FILE_PATH, "header_state").distinct()
-    as_data = (F.col("_repeats") - F.col("_is_header").cast("int")).cast("int")
-    later_headers = judged.where(like_header).select(
-        FILE_PATH, F.explode(F.array_repeat(line, as_data))
+    header = F.when(F.col("rows_before").isNotNull(), ",".join(HEADER)).otherwise("")
+    return texts.join(broadcast_if_few(kept), [FILE_PATH, "part"]).select(
+        FILE_PATH, F.concat(header, "file_text").alias("file_text"), "rows_before"
     )
-    rejected = files.where(F.col("header_state") != ACCEPTED)
-    rows = (
-        lines.where(visible & ~like_header)
-        .select(FILE_PATH, line)
-        .union(later_headers)
-        .join(broadcast_if_few(rejected), FILE_PATH, "left_anti")
-        .withColumn("_cells", _cells(line))
-        .select(FILE_PATH, *text_columns("_cells"))
-    )
-    return ParsedFiles(files, rows)
+
+
+def _rows_before(texts: DataFrame) -> Column:
+    return F.col("rows_before") if "rows_before" in texts.columns else F.lit(None).cast("long")
+
+
+def _lines() -> Column:
+    return F.regexp_extract_all(_without_mark(F.col("file_text")), F.lit(_VISIBLE_LINE), 0)
 
 
 def _state_of_text() -> Column:

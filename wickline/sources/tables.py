@@ -112,19 +112,20 @@ def write_report(rows: DataFrame, root: str, name: str) -> DataFrame:
 
 
 def write_staged(rows: DataFrame, root: str) -> None:
-    """Store six text columns, untouched, as CSV with the vendors' header in ``pairs/<pair>/``."""
+    """Store six text columns, untouched, as CSV with the vendors' header in ``pairs/<pair>/``.
+
+    Downloads are routed to a short list of pairs, so each task writes its own rows: no shuffle.
+    """
     path = _replaceable(rows.sparkSession, root, STAGED)
     headed = rows.select(PAIR, *[F.col(old).alias(new) for old, new in zip(TEXT_COLUMNS, HEADER)])
     (
-        headed.hint("rebalance", PAIR)
-        .write.partitionBy(PAIR)
+        headed.write.partitionBy(PAIR)
         .options(maxRecordsPerFile=_STAGED_ROWS_PER_FILE, **_STAGED_FORMAT)
         .csv(path, mode="overwrite")
     )
     # Spark has just named the folders "currency_pair=EURUSD", but cleaning expects the bare pair.
     written = Folder(rows.sparkSession, path)
-    if _COMPLETE not in written.names():
-        written.mark(_COMPLETE)
+    _mark_complete(written)
     for name in written.names():
         if name.startswith(f"{PAIR}="):
             written.rename(name, unquote(name.removeprefix(f"{PAIR}=")))
@@ -142,6 +143,20 @@ def read_staged(spark: SparkSession, root: str) -> DataFrame:
     return staged.select(pair, *HEADER).toDF(PAIR, *TEXT_COLUMNS)
 
 
+def emptied(spark: SparkSession, root: str, name: str) -> str:
+    """Replace a table by one without files, for tasks to fill, and return its path."""
+    path = _replaceable(spark, root, name)
+    nothing = spark.range(0).withColumn(PAIR, F.col("id").cast("string"))
+    nothing.write.partitionBy(PAIR).parquet(path, mode="overwrite")
+    _mark_complete(Folder(spark, path))
+    return path
+
+
+def _mark_complete(table: Folder) -> None:
+    if _COMPLETE not in table.names():
+        table.mark(_COMPLETE)
+
+
 def _replaceable(spark: SparkSession, root: str, name: str) -> str:
     """The path of a table, after checking that whatever lies there was written by Spark."""
     path = f"{root}/{name}"

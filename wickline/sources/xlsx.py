@@ -28,7 +28,7 @@ DECODING_ERRORS = (
 )
 
 _KINDS = {"n": NUMBER, "s": TEXT, "str": TEXT, "inlineStr": TEXT}
-_MAX_COLUMNS = 16_384
+_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
 
 def first_tab_rows(content: bytes) -> list[tuple[int, list[str | None], str]]:
@@ -45,6 +45,8 @@ def first_tab_rows(content: bytes) -> list[tuple[int, list[str | None], str]]:
         rows, number = [], 0
         for row in _stream(package, links[link_id], "row"):
             number = int(row.get("r", number + 1))
+            if not 1 <= number <= _MAX_ROWS:
+                raise ValueError(f"No such row: {number}")
             cells, kinds = _cells(row, shared)
             if cells:
                 rows.append((number, cells, kinds))
