@@ -12,7 +12,6 @@ from datetime import UTC, datetime
 from itertools import chain
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +30,7 @@ from wickline.llm.warc_records import (
 )
 from wickline.llm.words import portions
 from wickline.sources.folders import Folder
+from wickline.sources.stores import locate
 
 RECORDS = pa.schema(
     [
@@ -81,7 +81,7 @@ def write_warc(
         parts = portions(batches)
         if (first := next(parts, None)) is None:
             return
-        store, path = _locate(location)
+        store, path = locate(location)
         unfinished, count = f"{path}/.{uuid.uuid4().hex}.unfinished", 0
         with store.open_output_stream(unfinished, compression=None) as file:
             for rows in (portion.to_pylist() for portion in chain([first], parts)):
@@ -120,7 +120,7 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 16 << 20) ->
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-            store, path = _locate(split["path"])
+            store, path = locate(split["path"])
             rows, size = [], 0
             with store.open_input_file(path) as file:
                 end = min(split["start"] + split_bytes, file.size())
@@ -135,16 +135,6 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 16 << 20) ->
     return ranges.mapInArrow(read, from_arrow_schema(RECORDS))
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's store and path for a path as Hadoop spells it, which is not percent-encoded."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    authority, _, below = rest.removeprefix("//").partition("/")
-    store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return store, f"{root.rstrip('/')}/{below}"
-
-
 def _record_id(page_id: int | None, digest: str, record_type: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_type}/{page_id}/{digest}')}>"
 
