@@ -7,15 +7,18 @@ parallel, because once a slice confirms the candidate it was handed, the past no
 1. Every slice tabulates which candidate it hands on, for any candidate it might be handed.
 2. Those few rows per slice are chained along the series to learn what each slice is handed.
 3. Every slice is walked from its true starting candidate.
+
+Within a slice, each possible candidate's successor is found for all bars at once, and walks follow
+these links by repeated doubling, so no step loops over the bars.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from wickline.cluster import ship_with_tasks
 from wickline.operators.instants import positive_closes
+from wickline.operators.range_search import RangeMax
 from wickline.operators.slices import SECOND, SLICE, cut
 from wickline.schema import CLOSE, HOURLY, Series
 
@@ -66,8 +70,8 @@ def zigzag(bars: DataFrame, reversal: float = 0.01, series: Series = HOURLY) ->
     def keyed_schema(layout: pa.Schema) -> StructType:
         return StructType([*closes.select(*keys).schema, *from_arrow_schema(layout)])
 
-    def keyed(source: pa.Table, records: Iterator[tuple], layout: pa.Schema) -> pa.Table:
-        found = pa.Table.from_pylist([dict(zip(layout.names, each)) for each in records], layout)
+    def keyed(source: pa.Table, columns: Sequence[Sequence], layout: pa.Schema) -> pa.Table:
+        found = pa.table(list(columns), schema=layout) if columns else layout.empty_table()
         labels = source.select(keys).take(pa.repeat(0, found.num_rows))
         return pa.table([*labels.columns, *found.columns], names=[*keys, *layout.names])
 
@@ -75,7 +79,8 @@ def zigzag(bars: DataFrame, reversal: float = 0.01, series: Series = HOURLY) ->
         lambda rows: keyed(rows, _outcomes(rows, reversal), _OUTCOME), keyed_schema(_OUTCOME)
     )
     handovers = outcomes.groupBy(*keys).applyInArrow(
-        lambda rows: keyed(rows, _handovers(rows, reversal), _HANDOVER), keyed_schema(_HANDOVER)
+        lambda rows: keyed(rows, list(zip(*_handovers(rows, reversal))), _HANDOVER),
+        keyed_schema(_HANDOVER),
     )
     pivots = slices.cogroup(handovers.groupBy(*keys, SLICE)).applyInArrow(
         lambda rows, handed: keyed(rows, _pivots(rows, handed, reversal), _PIVOT),
@@ -90,61 +95,74 @@ def zigzag(bars: DataFrame, reversal: float = 0.01, series: Series = HOURLY) ->
     )
 
 
-def _in_order(rows: pa.Table) -> list[tuple[float, int]]:
-    rows = rows.sort_by(SECOND)
-    return list(zip(rows[CLOSE].to_numpy().tolist(), rows[SECOND].to_numpy().tolist()))
-
-
-def _walk(
-    candidate: _Candidate, bars: list[tuple[float, int]], start: int, reversal: float
-) -> Iterator[_Candidate]:
-    """The given candidate and each one that follows it, going through the bars from ``start``."""
-    yield candidate
-    for index in range(start, len(bars)):
-        close, second = bars[index]
-        if candidate.is_replaced_by(close):
-            yield (candidate := _Candidate(candidate.side, close, second))
-        elif candidate.is_confirmed_by(close, reversal):
-            yield (candidate := _Candidate(-candidate.side, close, second))
-
-
-def _outcomes(rows: pa.Table, reversal: float) -> Iterator[tuple]:
+class _Walks:
+    """All walks through one slice. State ``i`` is bar ``i`` as a high, ``size + i`` as a low."""
+
+    def __init__(self, rows: pa.Table, reversal: float):
+        rows = rows.sort_by(SECOND)
+        self.closes, self._seconds = rows[CLOSE].to_numpy().astype(float), rows[SECOND].to_numpy()
+        self.size, self._reversal = len(rows), reversal
+        self._extremes = {side: RangeMax(side * self.closes) for side in (_HIGH, _LOW)}
+        later = np.arange(self.size) + 1
+        steps = np.append(*(self.successors(side, self.closes, later) for side in (_HIGH, _LOW)))
+        # Entry k leads 2 ** k steps on. A candidate that stands to the end leads to itself.
+        self._leaps = [np.where(steps < 0, np.arange(2 * self.size), steps)]
+        for _ in range(self.size.bit_length()):
+            self._leaps.append(self._leaps[-1][self._leaps[-1]])
+
+    def state(self, side: int, bars: np.ndarray) -> np.ndarray:
+        return bars + self.size * (side == _LOW)
+
+    def candidates(self, states: np.ndarray) -> list[np.ndarray]:
+        """The side, price and second of each state."""
+        bars = states % self.size
+        return [np.where(states < self.size, _HIGH, _LOW), self.closes[bars], self._seconds[bars]]
+
+    def successors(self, side: int, prices: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The state that first replaces or confirms each candidate from ``start`` on; else -1."""
+        replaced = self._extremes[side].first_above(start, side * prices)
+        bound = np.nextafter(-side * (1 - side * self._reversal) * prices, -np.inf)
+        confirmed = self._extremes[-side].first_above(start, bound)
+        states = [self.state(side, replaced), self.state(-side, confirmed)]
+        return np.select([replaced < confirmed, confirmed < replaced], states, -1)
+
+    def ends(self, states: np.ndarray) -> np.ndarray:
+        return self._leaps[-1][states]
+
+    def path(self, state: int) -> np.ndarray:
+        """A state and all that follow it."""
+        states = np.array([state])
+        for leap in self._leaps[:-1]:
+            states = np.append(states, leap[states])
+        return states[np.diff(states, prepend=-1) != 0]
+
+
+def _outcomes(rows: pa.Table, reversal: float) -> list:
     """What a slice hands on, by the side it is ``handed``; side 0 is the start of the series.
 
     A handed high is first confirmed at one of the slice's successive record lows. Each of these is
     a ``trigger``, and of neighbouring triggers with the same outcome only the last is kept. The row
     without a trigger holds the slice's best close, which may replace an unconfirmed candidate.
     """
-    bars, number = _in_order(rows), rows[SLICE][0].as_py()
-    known_ends: dict[_Candidate, _Candidate] = {}
-
-    def end_from(side: int, index: int) -> _Candidate:
-        path = []
-        for candidate in _walk(_Candidate(side, *bars[index]), bars, index, reversal):
-            path.append(candidate)
-            if candidate in known_ends:
-                break
-        end = known_ends.get(path[-1], path[-1])
-        known_ends.update(dict.fromkeys(path, end))
-        return end
-
-    yield number, 0, None, *end_from(_HIGH, 0)
+    walks = _Walks(rows, reversal)
+    handed, triggers, states = [[0]], [[np.nan]], [walks.ends(np.array([0]))]
     for side in (_HIGH, _LOW):
-        best, record = _Candidate(side, *bars[0]), None
-        triggers = []
-        for index, bar in enumerate(bars):
-            if best.is_replaced_by(bar[0]):
-                best = _Candidate(side, *bar)
-            elif best.is_confirmed_by(bar[0], reversal):
-                # Whatever was handed in and is still standing is confirmed here as well.
-                triggers.append((-side * math.inf, *end_from(-side, index)))
-                break
-            elif record is None or record.is_replaced_by(bar[0]):
-                record = _Candidate(-side, *bar)
-                triggers.append((record.price, *end_from(-side, index)))
-        for _, alike in groupby(triggers, key=lambda trigger: trigger[1:]):
-            yield number, side, *list(alike)[-1]
-        yield number, side, None, *best
+        closes = side * walks.closes
+        best = np.maximum.accumulate(closes)
+        # Where the slice confirms its own best close, whatever was handed in is confirmed as well.
+        certain = np.flatnonzero(closes <= (1 - side * reversal) * best)[:1]
+        undecided = closes[: certain[0]] if len(certain) else closes
+        setbacks = np.where(np.diff(best, prepend=best[0]) > 0, np.inf, closes)[: len(undecided)]
+        records = np.flatnonzero(np.diff(np.minimum.accumulate(setbacks), prepend=np.inf) < 0)
+        prices = np.append(walks.closes[records], np.full(len(certain), -side * np.inf))
+        ends = walks.ends(walks.state(-side, np.append(records, certain)))
+        last_alike = np.diff(ends, append=-1) != 0
+        handed.append(np.full(last_alike.sum() + 1, side))
+        triggers += [prices[last_alike], [np.nan]]
+        states += [ends[last_alike], [walks.state(side, undecided.argmax())]]
+    handed, triggers, states = map(np.concatenate, (handed, triggers, states))
+    number = np.full(len(handed), rows[SLICE][0].as_py())
+    return [number, handed, pa.array(triggers, from_pandas=True), *walks.candidates(states)]
 
 
 def _handovers(outcomes: pa.Table, reversal: float) -> Iterator[tuple]:
@@ -163,13 +181,17 @@ def _handovers(outcomes: pa.Table, reversal: float) -> Iterator[tuple]:
             candidate = untriggered
 
 
-def _pivots(rows: pa.Table, handed: pa.Table, reversal: float) -> Iterator[tuple]:
-    bars = _in_order(rows)
-    standing = _candidate(handed.to_pylist()[0]) if handed else _Candidate(_HIGH, *bars[0])
-    for candidate in _walk(standing, bars, 0, reversal):
-        if candidate.side != standing.side:
-            yield *standing, candidate.second
-        standing = candidate
+def _pivots(rows: pa.Table, handed: pa.Table, reversal: float) -> list[np.ndarray]:
+    walks = _Walks(rows, reversal)
+    standing = walks.candidates(np.array([0]))
+    if handed:
+        standing = [handed[name].to_numpy() for name in _Candidate._fields]
+    (first,) = walks.successors(standing[0][0], standing[1], np.array([0]))
+    if first < 0:
+        return []
+    sides, prices, seconds = map(np.append, standing, walks.candidates(walks.path(first)))
+    turns = np.flatnonzero(np.diff(sides))
+    return [sides[turns], prices[turns], seconds[turns], seconds[turns + 1]]
 
 
 def _candidate(row: dict) -> _Candidate:
