@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,10 +26,13 @@ PIECES = pa.schema(
     ]
 )
 
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
-_MAX_REMEMBERED_WORDS = 600_000
-_MAX_REMEMBERED_BYTES = 32 << 20
+# The more text is encoded together, the fewer of its words are new.
+_BYTES_TOGETHER = 24 << 20
 _WORDS_PER_CALL = 500
+_WORDS_PER_GATHER = 200_000
+
+# What comes before the last byte of a white-space character beyond ASCII, in UTF-8.
+_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -56,11 +58,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for portion in portions(batches):
+        for portion in portions(batches, _BYTES_TOGETHER):
             encoder = encoder or Encoder(Tokenizer.from_str(definition.value))
-            encoded = zip(portion["doc_id"].to_pylist(), encoder.encode(portion["text"].to_pylist()))
-            rows = [row for doc_id, ids in encoded for row in pieces_of(doc_id, ids + ending)]
-            yield pa.record_batch(list(map(list, zip(*rows))), PIECES)
+            encoded = encoder.encode(portion["text"])
+            for few in portions([portion]):
+                docs = zip(few["doc_id"].to_pylist(), encoded)
+                rows = [row for doc_id, ids in docs for row in pieces_of(doc_id, ids + ending)]
+                yield pa.record_batch(list(map(list, zip(*rows))), PIECES)
 
     return ids_and_texts(docs).mapInArrow(cut, from_arrow_schema(PIECES))
 
@@ -68,49 +72,85 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 class Encoder:
     """Gives exactly a tokenizer's ids, but asks a byte-level BPE about each word only once.
 
-    No token of such a tokenizer reaches across the space after a word, so a text can be cut there
-    and its parts encoded separately.
+    No token of such a tokenizer reaches from a visible character to the space or line break after
+    it, or from a letter to a full stop or comma. So texts can be cut there and encoded in parts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        self._token_bytes = _token_bytes(tokenizer) if _splits_at_spaces(tokenizer) else None
+        self._token_bytes = _token_bytes(tokenizer) if _splits_into_words(tokenizer) else None
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The packed ids of each text, without special tokens added."""
         if self._token_bytes is None:
-            return self._encode_whole(texts)
-        if len(self._known) > _MAX_REMEMBERED_WORDS or self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        parts = [_SPACE_AFTER_WORD.split(text) for text in texts]
-        firsts = self._encode_whole([words[0] for words in parts])
-        # A last part may end in white space, which would run into any word placed after it.
-        lasts = self._encode_whole([f" {words[-1]}" if len(words) > 1 else "" for words in parts])
-        middles = [words[1:-1] for words in parts]
-        self._learn(list(set(chain.from_iterable(middles)).difference(self._known)))
-        recalled = (b"".join(map(self._known.__getitem__, words)) for words in middles)
-        return [b"".join(each) for each in zip(firsts, recalled, lasts)]
-
-    def _encode_whole(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in long strings, and tell their ids apart by the bytes they cover."""
-        runs = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        packed = b"".join(self._encode_whole([" " + " ".join(run) for run in runs]))
-        token_ends = np.cumsum(self._token_bytes[np.frombuffer(packed, TOKEN_ID)])
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        ends = (np.searchsorted(token_ends, word_ends, side="right") * TOKEN_ID.itemsize).tolist()
-        self._known.update(zip(words, [packed[start:end] for start, end in pairwise([0, *ends])]))
-        self._known_bytes += len(packed)
-
-
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
+            yield from (self._ids(text.as_py()).tobytes() for text in texts)
+            return
+        words, bounds = _cut_into_words(texts)
+        ids, starts, counts = self._encode_words(words.dictionary)
+        codes = words.indices.to_numpy()
+        groups = np.flatnonzero(np.diff(bounds[:-1] // _WORDS_PER_GATHER, prepend=-1))
+        for first, end in pairwise([*groups, len(texts)]):
+            chosen = codes[bounds[first] : bounds[end]]
+            places = np.append(0, np.cumsum(counts[chosen]))
+            shifts = np.repeat(starts[chosen] - places[:-1], counts[chosen])
+            gathered = ids[shifts + np.arange(len(shifts))]
+            cuts = places[bounds[first : end + 1] - bounds[first]].tolist()
+            yield from (gathered[start:stop].tobytes() for start, stop in pairwise(cuts))
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, end to end, and where each word's ids start and how many they are.
+
+        Neighbours that cannot run into each other are encoded as one string, and their ids are
+        told apart by the bytes that they cover.
+        """
+        content, bounds = _bytes_of(words)
+        apart = ~_may_cut(content)[bounds]
+        apart[::_WORDS_PER_CALL] = True
+        runs = (content[start:end].tobytes().decode() for start, end in pairwise(bounds[apart]))
+        ids = np.concatenate([np.zeros(0, TOKEN_ID), *map(self._ids, runs)])
+        places = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+        return ids, places[:-1], np.diff(places)
+
+
+def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some strings, end to end, and the bounds of each string among them."""
+    strings = strings.cast(pa.large_string())
+    _, offsets, content = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _may_cut(content: np.ndarray) -> np.ndarray:
+    """For each place from before the first byte to after the last, whether a word ends there."""
+    earlier, before, after = content[:-2], content[1:-1], content[2:]
+    visible = before > ord(" ")
+    for byte in _WIDE_SPACE_BYTES:
+        visible &= earlier != byte
+    cuts = np.zeros(len(content) + 1, bool)
+    cuts[2:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
+    letter = (before >= ord("a")) & (before <= ord("z"))
+    cuts[2:-1] |= letter & ((after == ord(".")) | (after == ord(",")))
+    return cuts
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, each with the white space before it, and the bounds of each text among them."""
+    content, bounds = _bytes_of(texts)
+    cuts = _may_cut(content)
+    cuts[bounds] = True
+    offsets = np.flatnonzero(cuts)
+    buffers = pa.py_buffer(offsets), pa.py_buffer(content)
+    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+    return words.dictionary_encode(), np.searchsorted(offsets, bounds)
+
+
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         isinstance(tokenizer.model, models.BPE)
@@ -119,7 +159,8 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
+        and all(set(token.content).isdisjoint(" \n.,") for token in added)
     )
 
 

@@ -15,12 +15,14 @@ _PORTION_BYTES = 2 << 20
 _BYTES_PER_ROW = 512
 
 
-def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about two megabytes of ``text``. No text is cut."""
+def portions(
+    batches: Iterable[pa.RecordBatch], text_bytes: int = _PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``text_bytes`` of ``text`` at most. No text is cut."""
     for batch in batches:
         if batch.num_rows:
             sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PORTION_BYTES)) + 1
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // text_bytes)) + 1
             for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
                 yield batch.slice(start, end - start)
 
