@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import heapq
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.cluster import broadcast_if_few
 from wickline.functions.times import WEEK, period_number
-from wickline.schema import TIME
+from wickline.schema import PAIR, TIME
 
 # Beyond this many ranges of time, the closest ones are joined, which only makes a scan wider.
 _MAX_RANGES = 8
@@ -41,6 +43,44 @@ def near_times_of(
     return reduce(operator.or_, overlaps, F.lit(False))
 
 
+def at_instants_of(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that narrows a table to the pairs and times that occur in ``rows``.
+
+    While those are few, the table's other rows are dropped by the tasks that read them.
+    """
+    nearby, instants = near_times_of(rows), broadcast_if_few(rows.select(PAIR, TIME).distinct())
+    return lambda table: table.where(nearby).join(instants, [PAIR, TIME], "left_semi")
+
+
+def within_reach_of(
+    table: DataFrame,
+    rows: DataFrame,
+    lookback: int,
+    lookahead: int,
+    first: str = TIME,
+    last: str = TIME,
+) -> DataFrame:
+    """The rows of ``table`` from ``lookback`` before to ``lookahead`` after a row of their pair.
+
+    As in :func:`near_times_of`, a row of the table may be a span from ``first`` to ``last``.
+    """
+    second = F.unix_seconds(TIME)
+    # The reaches of rows this close together overlap, so they make one range.
+    ranges = rows.groupBy(F.col(PAIR).alias("_pair"), period_number(TIME, lookback + lookahead + 1))
+    ranges = ranges.agg(
+        F.timestamp_seconds(F.min(second) - lookback).alias("_from"),
+        F.timestamp_seconds(F.max(second) + lookahead + 1).alias("_until"),
+    )
+    overlaps = (F.col(last) >= F.col("_from")) & (F.col(first) < F.col("_until"))
+    if first == last:
+        weeks = F.sequence(period_number("_from", WEEK), period_number("_until", WEEK))
+        ranges = ranges.withColumn("_week", F.explode(weeks))
+        overlaps &= period_number(first, WEEK) == F.col("_week")
+    nearby = table.where(near_times_of(rows, lookback, lookahead, first, last))
+    same_pair = F.col(PAIR) == F.col("_pair")
+    return nearby.join(broadcast_if_few(ranges), same_pair & overlaps, "left_semi")
+
+
 def _few_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Join ordered ranges across all but the widest gaps between them."""
     if not ranges:

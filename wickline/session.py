@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Remove the files of a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One plan with several windows needs more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Listing a folder per pair does not need a task per folder.

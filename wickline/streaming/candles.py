@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickline.functions.times import DAY, HOUR, arrived_late, period_number
+from wickline.cluster import held
+from wickline.functions.times import HOUR, arrived_late
 from wickline.operators import candles
-from wickline.schema import BAR_COLUMNS, DELIVERED_SCHEMA, PAIR, RECEIVED, RESAMPLED_SCHEMA, TIME
+from wickline.operators.nearby import at_instants_of
+from wickline.schema import BAR_COLUMNS, DELIVERED_SCHEMA, PAIR, RESAMPLED_SCHEMA, TIME
 from wickline.sources.versioned import VersionedTable
 from wickline.streaming.job import StreamJob, each_batch
 
@@ -19,70 +21,44 @@ class LiveCandles(StreamJob):
     """Keeps the bars of :func:`wickline.operators.candles.resample` current as rows come in.
 
     Rows without a time, and rows received more than ``allowed_seconds`` after it, are set aside.
-    That test uses only the row itself, so batch sizes and restarts cannot change the result. Bars
-    are stored whenever they change, so the newest ones do not wait for later data; the watermark
-    only frees the state of bars that no further row can reach.
-
-    Rows must come in the order of ``received_at``, give or take ``disorder_seconds``.
+    That test uses only the row itself. Each batch's partial candles are merged into the stored
+    ones, so the order of delivery, batch sizes and restarts cannot change the result.
     """
 
     schema = DELIVERED_SCHEMA
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        minutes: int = 15,
-        allowed_seconds: int = 2 * HOUR,
-        disorder_seconds: int = DAY,
+        self, spark: SparkSession, folder: str, minutes: int = 15, allowed_seconds: int = 2 * HOUR
     ):
         super().__init__(spark, folder)
         self._seconds, self._allowed = candles.resolution_seconds(minutes), allowed_seconds
-        self._state_seconds = allowed_seconds + disorder_seconds + 3 * self._seconds
-        columns = f"{RESAMPLED_SCHEMA}, _due timestamp, _first {_EDGE}, _last {_EDGE}"
-        self.bars = VersionedTable(spark, f"{folder}/bars", columns, [PAIR, TIME, "_due"])
+        columns = f"{RESAMPLED_SCHEMA}, _first {_EDGE}, _last {_EDGE}"
+        self.bars = VersionedTable(spark, f"{folder}/bars", columns, [PAIR, TIME])
 
     def outputs(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         unusable = F.coalesce(arrived_late(self._allowed), F.lit(True))
-        # A bar is due at its end. A row dated long after its own arrival must not push the
-        # watermark into the future, so it starts a separate part of its bar that is due sooner.
-        soon = F.timestamp_seconds((period_number(RECEIVED, self._seconds) + 2) * self._seconds)
-        # A watermark starts at the epoch, and would drop whatever is due before that.
-        due = F.greatest(F.least(TIME, soon), F.timestamp_seconds(F.lit(1)))
-        changed = (
-            candles.as_pieces(rows.where(~unusable))
-            .withColumn(TIME, F.explode(candles.bar_ends(TIME, self._seconds)))
-            .withColumn("_due", due)
-            .withWatermark("_due", f"{self._state_seconds} seconds")
-            .groupBy(PAIR, TIME, "_due")
-            .agg(
-                *candles.merged_values(),
-                F.min("_first").alias("_first"),
-                F.max("_last").alias("_last"),
-            )
-        )
+        ends = F.explode(candles.bar_ends(TIME, self._seconds))
+        pieces = candles.as_pieces(rows.where(~unusable)).withColumn(TIME, ends)
         aside = rows.where(unusable).writeStream.format("parquet")
         return {
-            "bars": each_batch(changed, self._store),
+            "bars": each_batch(pieces, self._store),
             "set_aside": aside.option("path", f"{self.folder}/set_aside"),
         }
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        if number <= self.bars.latest_version():
-            # Spark saves a batch's state only if the batch is computed.
-            batch.write.save(format="noop", mode="append")
-        self.bars.commit(batch, number)
+        with held(_merged(batch)) as arrived:
+            stored = at_instants_of(arrived)(self.bars.read(as_of=number - 1))
+            self.bars.commit(_merged(arrived.unionByName(stored)), number)
 
     def result(self) -> DataFrame:
-        closed = F.max("_last.second") == F.unix_seconds(TIME)
-        return (
-            self.bars.read()
-            .groupBy(PAIR, TIME)
-            .agg(*candles.merged_values(), closed.alias("_closed"))
-            .where("_closed")
-            .select(*BAR_COLUMNS)
-        )
+        closed = F.col("_last.second") == F.unix_seconds(TIME)
+        return self.bars.read().where(closed).select(*BAR_COLUMNS)
 
     def set_aside(self) -> DataFrame:
         """The rows that came too late or have no time."""
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/set_aside")
+
+
+def _merged(pieces: DataFrame) -> DataFrame:
+    edges = F.min("_first").alias("_first"), F.max("_last").alias("_last")
+    return pieces.groupBy(PAIR, TIME).agg(*candles.merged_values(), *edges)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickline.cluster import materialize, together
+from wickline.cluster import held, together
 from wickline.functions.paths import parent_folder
-from wickline.operators.nearby import near_times_of
+from wickline.operators.nearby import at_instants_of
 from wickline.operators.slices import in_series
 from wickline.plans.ingest import CLEANING_REJECTS, turned_away
 from wickline.schema import (
@@ -24,7 +26,8 @@ from wickline.schema import (
     VALUES,
 )
 from wickline.sources import price_csv, tables
-from wickline.sources.folders import scanned_path
+from wickline.sources.files import FileTree
+from wickline.sources.folders import Folder
 from wickline.sources.versioned import VersionedTable
 from wickline.streaming.job import StreamJob, each_batch
 
@@ -32,13 +35,22 @@ from wickline.streaming.job import StreamJob, each_batch
 class CleanStaged(StreamJob):
     """Types staged CSV files as they arrive and appends their rows, with their origin, once."""
 
-    schema = STAGED_ARCHIVE_SCHEMA
+    schema = f"{STAGED_ARCHIVE_SCHEMA}, rows_before bigint"
+
+    def catch_up_on_csv(self, pair_folders: str) -> None:
+        """Take in the loose CSV files, in a folder per pair, that have come since the last run.
 
-    def read_csv_folders(self, pair_folders: str) -> DataFrame:
-        """Loose CSV files that arrive in a folder per pair, as a stream to pass to ``start``."""
-        files = self.spark.readStream.text(pair_folders, wholetext=True, recursiveFileLookup=True)
-        path = scanned_path(self.spark, pair_folders)
-        return files.select(path.alias(FILE_PATH), F.col("value").alias("file_text"))
+        Spark's file stream would miss some names and hold each file whole. So new files are first
+        packed, large ones in parts, into a delivery that appears in the job's inbox all at once.
+        """
+        inbox, delivery = f"{self.folder}/inbox", uuid.uuid4().hex
+        files, deliveries = FileTree(self.spark, pair_folders), Folder(self.spark, inbox)
+        if deliveries.names():
+            known = self.spark.read.schema(self.schema).parquet(inbox, recursiveFileLookup=True)
+            files = files.only(files.listing().join(known, FILE_PATH, "left_anti"))
+        files.texts(F.lit(True)).write.parquet(f"{inbox}/_{delivery}")
+        deliveries.rename(f"_{delivery}", f"delivery-{delivery}")
+        self.catch_up(f"{inbox}/delivery-*")
 
     def outputs(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         bars = price_csv.numbered_rows(rows).select(
@@ -71,7 +83,7 @@ class DropCopies(StreamJob):
     """Appends each distinct bar once, however late a copy comes. Restated bars are all kept.
 
     No watermark could ever expire this state, so it is not held in a state store. A batch is
-    checked against the parts of the stored table near its own times.
+    checked against the stored bars of its own pairs and times.
     """
 
     schema = DELIVERED_SCHEMA
@@ -84,7 +96,7 @@ class DropCopies(StreamJob):
         return {"bars": each_batch(in_series(rows, MINUTELY).select(*BAR_COLUMNS), self._store)}
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        known = self.bars.read(as_of=number - 1).where(near_times_of(batch))
+        known = at_instants_of(batch)(self.bars.read(as_of=number - 1))
         both = batch.withColumn("_new", F.lit(True)).union(known.withColumn("_new", F.lit(False)))
         distinct = both.groupBy(*BAR_COLUMNS).agg(F.every("_new").alias("_new"))
         self.bars.commit(distinct.where("_new"), number)
@@ -119,26 +131,26 @@ class ApplyRevisions(StreamJob):
         return {"current": each_batch(revisions, self._store)}
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        identity, nearby = [PAIR, TIME, "revision_id"], near_times_of(batch)
-        seen = self.seen.read(as_of=number - 1).where(nearby)
-        unseen = materialize(batch.dropDuplicates(identity).join(seen, identity, "left_anti"))
-        counted = unseen.withColumns({"revision_count": F.lit(1), "_new": F.lit(True)})
-        standing = self.current.read(as_of=number - 1).where(nearby)
+        identity, revised = [PAIR, TIME, "revision_id"], at_instants_of(batch)
+        seen = revised(self.seen.read(as_of=number - 1))
+        standing = revised(self.current.read(as_of=number - 1))
         overruling = ["revision_id", "withdrawn", *VALUES]
-        updated = (
-            counted.unionByName(standing, allowMissingColumns=True)
-            .groupBy(PAIR, TIME)
-            .agg(
-                *[F.max_by(name, "revision_id").alias(name) for name in overruling],
-                F.sum("revision_count").alias("revision_count"),
-                F.some("_new").alias("_new"),
+        with held(batch.dropDuplicates(identity).join(seen, identity, "left_anti")) as unseen:
+            updated = (
+                unseen.withColumns({"revision_count": F.lit(1), "_new": F.lit(True)})
+                .unionByName(standing, allowMissingColumns=True)
+                .groupBy(PAIR, TIME)
+                .agg(
+                    *[F.max_by(name, "revision_id").alias(name) for name in overruling],
+                    F.sum("revision_count").alias("revision_count"),
+                    F.some("_new").alias("_new"),
+                )
+            )
+            together(
+                self.spark,
+                lambda: self.seen.commit(unseen, number),
+                lambda: self.current.commit(updated.where("_new"), number),
             )
-        )
-        together(
-            self.spark,
-            lambda: self.seen.commit(unseen, number),
-            lambda: self.current.commit(updated.where("_new"), number),
-        )
 
     def result(self) -> DataFrame:
         return self.current.read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,6 @@ from wickline.sources.versioned import VersionedTable
 _POLL_SECONDS = 5
 
 
-class RowsOutOfOrder(RuntimeError):
-    """A feed broke the order that a job relies on, so its table lacks rows and needs a backfill."""
-
-
 class StreamJob(ABC):
     """A stream that maintains tables in one folder, where it also saves its progress."""
 
@@ -38,10 +34,7 @@ class StreamJob(ABC):
 
     def read(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files that arrive in ``inbox``, as a stream."""
-        reader = self.spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(inbox)
+        return read_feed(self.spark, inbox, self.schema, files_per_batch)
 
     def start(self, rows: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Resume from saved progress, with a batch at an interval such as ``"1 minute"``.
@@ -59,7 +52,7 @@ class StreamJob(ABC):
         wait_for(self.start(self.read(inbox, files_per_batch)))
 
     def compact(self) -> None:
-        """Compact the job's versioned tables, which keeps its batches quick. Safe while it runs."""
+        """Rewrite the job's versioned tables now instead of when due. Safe while it runs."""
         for table in vars(self).values():
             if isinstance(table, VersionedTable):
                 table.compact()
@@ -69,18 +62,39 @@ class StreamJob(ABC):
 
         All rows are delivered, in about equal parts, and the job stops and resumes between these.
         """
+        return self.replay_feeds({"": (rows, arrival)}, deliveries)
+
+    def replay_feeds(
+        self, feeds: Mapping[str, tuple[DataFrame, str]], deliveries: int = 3
+    ) -> DataFrame:
+        """:meth:`replay` tables side by side, each with its arrival and its folder of the inbox.
+
+        The first one sets the moments at which all are cut.
+        """
         inbox = scratch_folder(self.spark, "replay")
-        arrived = F.unix_micros(arrival)
+        rows, arrival = next(iter(feeds.values()))
         shares = [part / deliveries for part in range(1, deliveries + 1)]
-        ends = rows.agg(F.percentile_approx(arrived, shares, 100)).first()[0] or []
+        ends = rows.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100)).first()[0] or []
         cuts = sorted(set(ends[:-1]))
-        delivery = sum((F.when(arrived > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
         for number in range(len(cuts) + 1):
-            rows.where(delivery == number).write.parquet(inbox, mode="append")
+            for folder, (rows, arrival) in feeds.items():
+                passed = (F.when(F.unix_micros(arrival) > cut, 1).otherwise(0) for cut in cuts)
+                due = rows.where(sum(passed, F.lit(0)) == number)
+                due.write.parquet(f"{inbox}/{folder}", mode="append")
             self.catch_up(inbox)
         return self.result()
 
 
+def read_feed(
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the declared columns."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
 def each_batch(rows: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A write that passes every batch and its number to ``store``.
 
@@ -92,18 +106,11 @@ def each_batch(rows: DataFrame, store: Callable[[DataFrame, int], None]) -> Data
 
 
 def wait_for(queries: list[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails or loses rows, stop them all and raise."""
+    """Wait until all queries have ended. If one fails, stop them all and raise."""
     try:
         ended = False
         while not ended:
             ended = all([query.awaitTermination(_POLL_SECONDS) for query in queries])
-            if lost := sum(map(_rows_behind_watermark, queries)):
-                raise RowsOutOfOrder(f"{lost} updates came after their state was freed.")
     finally:
         for query in queries:
             query.stop()
-
-
-def _rows_behind_watermark(query: StreamingQuery) -> int:
-    states = (state for batch in query.recentProgress for state in batch.stateOperators)
-    return sum(state.numRowsDroppedByWatermark for state in states)

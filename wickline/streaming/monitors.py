@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickline.cluster import materialize
+from wickline.cluster import broadcast_if_few, held
 from wickline.functions.arrays import peak_positions
 from wickline.functions.numbers import finite
 from wickline.functions.prices import swing
-from wickline.functions.times import period_number, shifted, to_seconds
+from wickline.functions.times import shifted, to_seconds
 from wickline.operators.indicators import indicator_names, with_indicators
 from wickline.operators.instants import one_per_instant
-from wickline.operators.nearby import near_times_of
+from wickline.operators.nearby import within_reach_of
 from wickline.operators.peaks import DIP, PEAK, oriented_price
 from wickline.operators.ranking import top
 from wickline.operators.sessions import FIRST, LAST, join_sessions, short_sessions
@@ -55,18 +55,12 @@ class LiveIndicators(StreamJob):
 
     def _store(self, batch: DataFrame, number: int) -> None:
         span = to_seconds(self._days, "days")
-        period = period_number(TIME, max(span, HOURLY.step)).alias("_period")
-        around = F.explode(F.sequence(period - 1, period + 1)).alias("_period")
-        context = (
-            self.table.read(as_of=number - 1)
-            .where(near_times_of(batch, lookback=span, lookahead=span))
-            .select(PAIR, TIME, CLOSE, period)
-            .join(batch.select(PAIR, around).distinct(), [PAIR, "_period"], "left_semi")
-        )
+        context = within_reach_of(self.table.read(as_of=number - 1), batch, span, span)
         bars = (
-            batch.unionByName(context, allowMissingColumns=True)
+            batch.withColumn("_new", F.lit(True))
+            .union(context.select(PAIR, TIME, CLOSE, F.lit(False)))
             .groupBy(PAIR, TIME)
-            .agg(F.max(CLOSE).alias(CLOSE), F.max("_period").isNull().alias("_new"))
+            .agg(F.max(CLOSE).alias(CLOSE), F.every("_new").alias("_new"))
         )
         flagged = with_lookback(
             bars, self._days, "days", lambda frame: {"_affected": F.max("_new").over(frame)}
@@ -134,14 +128,13 @@ class LiveSessions(StreamJob):
         return {"sessions": each_batch(rows.select(PAIR, TIME, RECEIVED), self._store)}
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        within_reach = near_times_of(batch, self._gap, self._gap, first=FIRST, last=LAST)
-        stored = self.sessions.read(as_of=number - 1).where(within_reach)
+        known = self.sessions.read(as_of=number - 1)
+        stored = within_reach_of(known, batch, self._gap, self._gap, first=FIRST, last=LAST)
         arrived = short_sessions(batch, self._gap).withColumn("_new", F.lit(1))
-        joined = materialize(
-            join_sessions(arrived.unionByName(stored, allowMissingColumns=True), self._gap)
-        )
-        absorbed = stored.join(joined, [PAIR, FIRST], "left_anti")
-        self.sessions.commit(joined.where(F.col("_new") > 0), number, removed=absorbed)
+        both = arrived.unionByName(stored, allowMissingColumns=True)
+        with held(join_sessions(both, self._gap)) as joined:
+            absorbed = stored.join(joined, [PAIR, FIRST], "left_anti")
+            self.sessions.commit(joined.where(F.col("_new") > 0), number, removed=absorbed)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -150,7 +143,7 @@ class LiveSessions(StreamJob):
 class LiveLevels(StreamJob):
     """Keeps a board of each pair's latest close and the last peak and dip of its trailing days.
 
-    A pair's row also holds the bars of those days, one per hour at most, as its only state.
+    A pair's row also holds the distinct bars of those days, as its only state.
     """
 
     schema = RESAMPLED_SCHEMA
@@ -168,22 +161,20 @@ class LiveLevels(StreamJob):
 
     def _store(self, batch: DataFrame, number: int) -> None:
         sides = [oriented_price(kind).alias(kind) for kind in (PEAK, DIP)]
-        age = F.row_number().over(Window.partitionBy(PAIR).orderBy(F.desc(TIME)))
         known = (
             self.board.read(as_of=number - 1)
             .join(batch.select(PAIR).distinct(), PAIR, "left_semi")
             .select(PAIR, F.inline("_bars"))
         )
-        oldest = shifted(TIME, -self._span)
         arrived = batch.select(PAIR, TIME, finite(CLOSE).alias(CLOSE), *sides)
+        bars = arrived.unionByName(known)
+        horizons = bars.groupBy(PAIR).agg(shifted(F.max(TIME), -self._span).alias("_oldest"))
+        recent = bars.join(broadcast_if_few(horizons), PAIR).where(F.col(TIME) >= F.col("_oldest"))
         board = (
-            one_per_instant(arrived.unionByName(known), HOURLY, CLOSE, PEAK, DIP)
-            .withColumn("_age", age)
-            .where(F.col("_age") <= self._span // HOURLY.step + 1)
+            one_per_instant(recent, HOURLY, CLOSE, PEAK, DIP)
             .groupBy(PAIR)
             .agg(F.sort_array(F.collect_list(F.struct(TIME, CLOSE, PEAK, DIP))).alias("_bars"))
             .withColumns({name: F.element_at("_bars", -1)[name] for name in (TIME, CLOSE)})
-            .withColumn("_bars", F.filter("_bars", lambda bar: bar[TIME] >= oldest))
             .withColumn("_priced", F.filter("_bars", lambda bar: bar[PEAK].isNotNull()))
             .withColumns(_last_level(PEAK) | _last_level(DIP))
         )
