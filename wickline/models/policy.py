@@ -27,7 +27,7 @@ from wickline.models.examples import examples, observations
 from wickline.operators.alignment import with_daily_context
 from wickline.operators.history import latest, previous, with_running
 from wickline.operators.peaks import nearest_levels
-from wickline.operators.slices import with_shifted
+from wickline.operators.slices import cut, in_slice, uncut, with_shifted
 from wickline.operators.trend import trend_of
 from wickline.schema import CLOSE, CUTOFF, HOURLY, PAIR, TIME
 
@@ -37,11 +37,12 @@ POSITIONS = (-1, 0, 1)
 
 # The cost of buying or selling one unit, as a share of the price: half a basis point.
 TRADING_COST = 0.00005
+# A close further than this share from the median of the hours around it is a bad quote.
+MAX_QUOTE_DEVIATION = 0.01
 
+_QUOTE_CONTEXT = 3 * HOUR
 _DISCOUNT = 0.97
 _ITERATIONS = 500
-# Hourly returns beyond this are taken for bad quotes and count as this much while learning.
-_RETURN_LIMIT = 0.01
 # A state's mean return is shrunk towards zero as if it had this many more bars without any.
 _PRIOR_BARS = 200
 
@@ -67,12 +68,31 @@ def market_states(hourly: DataFrame, daily: DataFrame, cutoff: datetime = CUTOFF
     )
 
 
-def learn(training: DataFrame, cost: float = TRADING_COST) -> DataFrame:
-    """The policy: for every ``state``, its signals and its ``lowest`` and ``highest`` position."""
-    log_return = F.log(ratio("next_close", CLOSE))
-    reward = F.greatest(F.least(log_return, F.lit(_RETURN_LIMIT)), F.lit(-_RETURN_LIMIT))
+def without_bad_quotes(bars: DataFrame, max_deviation: float = MAX_QUOTE_DEVIATION) -> DataFrame:
+    """Drop the distinct bars whose close strays from the median of three hours on either side.
+
+    A move that lasts carries the median with it, so it stays, however large it is.
+    """
+    around = in_slice(HOURLY).rangeBetween(-_QUOTE_CONTEXT, _QUOTE_CONTEXT)
+    median = F.get("_around", F.shiftright(F.size("_around"), 1))
+    return uncut(
+        cut(bars, HOURLY, _QUOTE_CONTEXT, _QUOTE_CONTEXT)
+        .withColumn("_around", F.sort_array(F.collect_list(CLOSE).over(around)))
+        .where(F.abs(ratio(CLOSE, median) - 1) <= max_deviation)
+        .drop("_around")
+    )
+
+
+def learn(
+    training: DataFrame, cost: float = TRADING_COST, max_deviation: float = MAX_QUOTE_DEVIATION
+) -> DataFrame:
+    """The policy: for every ``state``, its signals and its ``lowest`` and ``highest`` position.
+
+    Every return counts in full, unless :func:`without_bad_quotes` drops one of its two bars.
+    """
+    reward = F.log(ratio("next_close", CLOSE))
     tallies = (
-        with_shifted(training, "next_state", "state", HOUR)
+        with_shifted(without_bad_quotes(training, max_deviation), "next_state", "state", HOUR)
         .where(F.col("next_state").isNotNull())
         .groupBy("state", "next_state")
         .agg(F.count("*"), F.sum(reward))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import Self
 
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -21,7 +22,16 @@ def _to_resolution(value: object) -> int:
     return minutes
 
 
-class CandleBuilder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+class Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """A stage whose whole state lies in its settings."""
+
+    def setParams(self, **settings: object) -> Self:
+        """Change several settings at once, or none of them if one is not valid."""
+        checked = {name: self.getParam(name).typeConverter(each) for name, each in settings.items()}
+        return self._set(**checked)
+
+
+class CandleBuilder(Stage):
     """Gives every minute bar its trailing candle or, with ``resample``, one candle per boundary."""
 
     resolutionMinutes = Param(
@@ -43,12 +53,20 @@ class CandleBuilder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         """Change the length of a candle."""
         return self._set(resolutionMinutes=minutes)
 
+    def getResample(self) -> bool:
+        """Whether only the candles on boundaries are kept."""
+        return self.getOrDefault(self.resample)
+
+    def setResample(self, resample: bool) -> CandleBuilder:
+        """Choose between one candle per boundary and one per row."""
+        return self._set(resample=resample)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        build = candles.resample if self.getOrDefault(self.resample) else candles.rolling_candles
+        build = candles.resample if self.getResample() else candles.rolling_candles
         return build(dataset, self.getResolutionMinutes(), minute_series(dataset.columns))
 
 
-class IndicatorBuilder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+class IndicatorBuilder(Stage):
     """Adds the two moving averages and the volatility for each horizon."""
 
     days = Param(Params._dummy(), "days", "horizons in days", TypeConverters.toListInt)
@@ -67,8 +85,22 @@ class IndicatorBuilder(Transformer, DefaultParamsReadable, DefaultParamsWritable
         """Change the horizons."""
         return self._set(days=list(days))
 
+    def getSmoothing(self) -> float:
+        """The factor of the EMA."""
+        return self.getOrDefault(self.smoothing)
+
+    def setSmoothing(self, smoothing: float) -> IndicatorBuilder:
+        """Change the factor of the EMA."""
+        return self._set(smoothing=smoothing)
+
+    def getBarMinutes(self) -> int:
+        """The spacing of the bars in minutes."""
+        return self.getOrDefault(self.barMinutes)
+
+    def setBarMinutes(self, minutes: int) -> IndicatorBuilder:
+        """Change the spacing of the bars."""
+        return self._set(barMinutes=minutes)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        step = self.getOrDefault(self.barMinutes) * MINUTELY.step
-        series = replace(minute_series(dataset.columns), step=step)
-        smoothing = self.getOrDefault(self.smoothing)
-        return with_indicators(dataset, self.getDays(), series, smoothing=smoothing)
+        series = replace(minute_series(dataset.columns), step=self.getBarMinutes() * MINUTELY.step)
+        return with_indicators(dataset, self.getDays(), series, smoothing=self.getSmoothing())
