@@ -44,6 +44,8 @@ def setting(spark):
 @pytest.fixture(scope="session")
 def typical() -> str:
     """The folder of ordinary sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

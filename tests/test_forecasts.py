@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tests import models
 from tests.comparing import as_tuples, assert_same_rows
 from tests.samples import DAY, HOUR, at, write_tables
-from wickline.models import next_close, policy
+from wickline.models import next_close, policy, tuning
 from wickline.models.examples import INPUTS
 from wickline.models.next_swing import forecast_swings
+from wickline.models.stages import CandleBuilder, IndicatorBuilder
 from wickline.queries import forecasts
 from wickline.schema import CUTOFF, PAIR, TIME
 from wickline.sources.tables import load
@@ -256,3 +257,36 @@ def test_policy_states_do_not_look_ahead(spark, typical):
     whole = policy.market_states(hourly, daily).where(so_far)
     shortened = policy.market_states(hourly.where(so_far), daily.where(so_far))
     assert_same_rows(*[states.select(PAIR, TIME, "state") for states in (whole, shortened)])
+
+
+def test_the_policy_screens_bad_quotes_but_learns_from_large_moves_in_full(spark):
+    # State 0 loses 0.1% an hour but once gains 50% for good. State 1 precedes a made-up bad quote.
+    closes = [0.999**hour * (1.5 if hour >= 50 else 1) for hour in range(100)]
+    closes[80] *= 10
+    rows = [
+        ("EURUSD", at("2020-01-06") + hour * HOUR, close, closes[hour + 1], int(hour == 79))
+        for hour, close in enumerate(closes[:-1])
+    ]
+    training = spark.createDataFrame(rows, [PAIR, TIME, "close_price", "next_close", "state"])
+    assert_same_rows(policy.without_bad_quotes(training), rows[:80] + rows[81:])
+    bands = policy.learn(training).where("state < 2").select("state", "lowest", "highest")
+    assert_same_rows(bands, [(0, 1, 1), (1, 0, 0)])
+
+
+def test_every_setting_of_a_stage_can_be_changed_singly_or_together():
+    candles = CandleBuilder().setResample(True).setParams(resolutionMinutes=60)
+    with pytest.raises(ValueError):
+        candles.setParams(resample=False, resolutionMinutes=5)
+    assert (candles.getResolutionMinutes(), candles.getResample()) == (60, True)
+    stage = IndicatorBuilder().setParams(days=[2], smoothing=3).setSmoothing(4).setBarMinutes(1)
+    assert (stage.getDays(), stage.getSmoothing(), stage.getBarMinutes()) == ([2], 4.0, 1)
+
+
+def test_the_best_tuned_chain_predicts_the_same_once_loaded(spark, typical, tmp_path):
+    rows = tuning.swing_examples(load(spark, typical, "minute_bars"))
+    trials, best = tuning.tune_resolution(rows, [15, 60])
+    best.save(str(tmp_path / "chain"))
+    loaded = type(best).load(str(tmp_path / "chain"))
+    assert loaded.stages[0].getResolutionMinutes() == trials.where("is_best").first()[0]
+    predictions = [each.transform(rows)[[PAIR, TIME, "predicted_swing"]] for each in (best, loaded)]
+    assert_same_rows(*predictions)

@@ -12,30 +12,48 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparing import as_tuples, assert_same_rows, run_sql
-from tests.samples import csv_text, write_files
+from tests.samples import DAY, MINUTE, at, csv_text, write_files, write_tables
+from wickline.cluster import shared_folder
 from wickline.queries import definition
+from wickline.sources import versioned
 from wickline.sources.tables import load, table_path
 from wickline.sources.versioned import VersionedTable
 from wickline.streaming.candles import LiveCandles
+from wickline.streaming.chain import BARS, REVISIONS, LiveFeatures
 from wickline.streaming.cleaning import ApplyRevisions, CleanStaged, DropCopies
-from wickline.streaming.job import RowsOutOfOrder, wait_for
+from wickline.streaming.job import wait_for
 from wickline.streaming.monitors import LiveIndicators, LiveLevels, LiveSessions, LiveTopSwings
 
 PARTS = 4
 
 
-def deliver(folder: str, name: str, inbox: Path, order: str | None = None) -> str:
+def deliver(
+    folder: str, name: str, inbox: Path, order: str | list | None = None, parts: int = PARTS
+) -> str:
     """Split a table into files. Without an order its rows stay shuffled, so most come late."""
     table = pq.read_table(table_path(folder, name))
     table = table.sort_by(order) if order else table
-    size = -(-table.num_rows // PARTS)
-    inbox.mkdir()
-    for part in range(PARTS):
+    size = -(-table.num_rows // parts)
+    inbox.mkdir(parents=True)
+    for part in range(parts):
         pq.write_table(table.slice(part * size, size), inbox / f"{part}.parquet")
         os.utime(inbox / f"{part}.parquet", (part + 1, part + 1))
     return str(inbox)
 
 
+def run_with_a_stop(job, inbox: str, monkeypatch, after_commit: int) -> None:
+    commit, calls = VersionedTable.commit, count(1)
+
+    def commit_then_stop(*arguments, **named):
+        commit(*arguments, **named)
+        if next(calls) == after_commit:
+            raise ConnectionError
+
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(VersionedTable, "commit", commit_then_stop)
+        job.catch_up(inbox, files_per_batch=1)
+
+
 @pytest.mark.parametrize(
     "job, source, order, report",
     [
@@ -52,23 +70,24 @@ def test_a_batch_that_is_stored_but_not_recorded_counts_once(
     spark, awkward, tmp_path, monkeypatch, job, source, order, report
 ):
     inbox = deliver(awkward, source, tmp_path / "in", order)
-    commit, calls = VersionedTable.commit, count(1)
-
-    def commit_then_stop(*arguments, **named):
-        commit(*arguments, **named)
-        if next(calls) == 3:
-            raise ConnectionError
-
-    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.setattr(VersionedTable, "commit", commit_then_stop)
-        job(spark, str(tmp_path)).catch_up(inbox, files_per_batch=1)
+    run_with_a_stop(job(spark, str(tmp_path)), inbox, monkeypatch, after_commit=3)
     resumed = job(spark, str(tmp_path))
     resumed.compact()
     resumed.catch_up(inbox, files_per_batch=1)
     assert_same_rows(resumed.result(), run_sql(definition(report), awkward))
 
 
-def test_late_and_untimed_rows_are_set_aside_and_state_is_freed(spark, awkward, tmp_path):
+def test_the_live_chain_resumes_between_its_tables(spark, awkward, tmp_path, monkeypatch):
+    inbox = tmp_path / "in"
+    deliver(awkward, "minute_bars", inbox / BARS, parts=3)
+    deliver(awkward, "bar_revisions", inbox / REVISIONS)
+    job = LiveFeatures(spark, str(tmp_path))
+    run_with_a_stop(job, str(inbox), monkeypatch, after_commit=5)
+    job.catch_up(str(inbox), files_per_batch=1)
+    assert_same_rows(job.result(), run_sql(definition("stream_bars_to_features"), awkward))
+
+
+def test_late_and_untimed_rows_are_set_aside_and_no_state_is_held(spark, awkward, tmp_path):
     inbox = deliver(awkward, "minute_bars", tmp_path / "in", "received_at")
     job = LiveCandles(spark, str(tmp_path))
     queries = job.start(job.read(inbox, files_per_batch=2))
@@ -76,23 +95,60 @@ def test_late_and_untimed_rows_are_set_aside_and_state_is_freed(spark, awkward,
     delay = F.unix_seconds("received_at") - F.unix_seconds("bar_time")
     expected = load(spark, awkward, "minute_bars").where(delay.isNull() | (delay > 7_200))
     assert_same_rows(job.set_aside(), expected)
-    states = [state for progress in queries[0].recentProgress for state in progress.stateOperators]
-    assert sum(state.numRowsDroppedByWatermark for state in states) == 0
-    assert states[-1].numRowsTotal < job.result().count() / 2
+    assert not any(progress.stateOperators for progress in queries[0].recentProgress)
+
+
+def test_candles_delivered_newest_first_lose_no_row(spark, awkward, tmp_path, monkeypatch):
+    inbox = deliver(awkward, "minute_bars", tmp_path / "in", [("received_at", "descending")])
+    job = LiveCandles(spark, str(tmp_path))
+    run_with_a_stop(job, inbox, monkeypatch, after_commit=2)
+    job.catch_up(inbox, files_per_batch=1)
+    assert_same_rows(job.result(), run_sql(definition("stream_resample_ohlcv"), awkward))
+
+
+@pytest.mark.parametrize(
+    "kind, source, report",
+    [
+        (ApplyRevisions, "bar_revisions", "stream_apply_revisions"),
+        (LiveSessions, "minute_bars", "stream_feed_sessions"),
+    ],
+)
+def test_many_batches_leave_no_checkpoints_and_few_folders_to_read(
+    spark, awkward, tmp_path, monkeypatch, kind, source, report
+):
+    def leftovers() -> set:
+        cached = spark.sparkContext._jsc.getPersistentRDDs().keys()
+        return {*Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*"), *cached}
+
+    def counting(table, batches):
+        opened.append(len(batches))
+        return read_batches(table, batches)
+
+    opened, read_batches, before = [], VersionedTable._read_batches, leftovers()
+    monkeypatch.setattr(versioned, "MAX_BATCHES", 3)
+    monkeypatch.setattr(VersionedTable, "_read_batches", counting)
+    job = kind(spark, str(tmp_path))
+    job.catch_up(deliver(awkward, source, tmp_path / "in", parts=8), files_per_batch=1)
+    assert_same_rows(job.result(), run_sql(definition(report), awkward))
+    assert max(opened) == 3 and leftovers() <= before
 
 
-def test_a_feed_far_out_of_order_is_reported(spark, awkward, tmp_path):
-    with pytest.raises(RowsOutOfOrder):
-        inbox = deliver(awkward, "minute_bars", tmp_path / "in")
-        LiveCandles(spark, str(tmp_path)).catch_up(inbox, files_per_batch=1)
+def test_the_board_looks_back_in_time_however_fine_the_bars(spark, tmp_path):
+    start = at("2021-01-04")
+    closes = {start - DAY: 0.5} | {start + step * MINUTE: 1.0 for step in range(1_440)}
+    closes[start + MINUTE] = 2.0
+    bars = [("EURUSD", time, *[close] * 4, 1.0) for time, close in closes.items()]
+    rows = load(spark, write_tables(tmp_path, {"hourly_bars": bars}), "hourly_bars")
+    (board,) = as_tuples(LiveLevels(spark, str(tmp_path), days=1).replay(rows, "bar_time", 2))
+    assert board[3:] == (start + MINUTE, 2.0, None, None)
 
 
 def test_loose_files_are_cleaned_once_across_restarts(spark, tmp_path):
     sound = csv_text("2021-01-04", 2)
-    for files in ({"EURUSD/a.csv": sound}, {"USDJPY/b c.csv": sound, "USDJPY/bad.csv": "x"}, {}):
+    for files in ({"EURUSD/a.csv": sound}, {"USDJPY/_b c.csv": sound, "USDJPY/bad.csv": "x"}, {}):
         job = CleanStaged(spark, str(tmp_path))
-        wait_for(job.start(job.read_csv_folders(write_files(tmp_path / "SILVER", files))))
-    origins = [("SILVER/EURUSD/a.csv", "EURUSD"), ("SILVER/USDJPY/b c.csv", "USDJPY")]
+        job.catch_up_on_csv(write_files(tmp_path / "SILVER", files))
+    origins = [("SILVER/EURUSD/a.csv", "EURUSD"), ("SILVER/USDJPY/_b c.csv", "USDJPY")]
     expected = [(*origin, row) for origin in origins for row in (1, 2)]
     assert_same_rows(job.result().select("file_path", "currency_pair", "row_in_file"), expected)
     assert as_tuples(job.rejected()) == [("SILVER/USDJPY/bad.csv", "mismatch")]

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline import queries
 from wickline.operators.candles import RESOLUTIONS
 from wickline.plans import exploration, features, ingest, maintenance
+from wickline.plans.archive import archive
+from wickline.plans.downloads import Downloads
 from wickline.plans.resolutions import store_resolutions
 from wickline.schema import MAJOR_PAIRS, minute_series
 from wickline.session import session_builder
 from wickline.sources import tables
 from wickline.sources.files import open_files
 from wickline.streaming.candles import LiveCandles
+from wickline.streaming.chain import LiveFeatures
 from wickline.streaming.cleaning import ApplyRevisions, CleanStaged, DropCopies
 from wickline.streaming.job import wait_for
 from wickline.streaming.monitors import LiveIndicators, LiveLevels, LiveSessions, LiveTopSwings
@@ -29,6 +32,7 @@ STREAMS = {
     "top-swings": LiveTopSwings,
     "sessions": LiveSessions,
     "levels": LiveLevels,
+    "features": LiveFeatures,
 }
 
 _PATHS = {
@@ -38,7 +42,7 @@ _PATHS = {
     "root": "folder under which tables are stored",
     "cleaned": "Parquet table of minute bars",
     "hourly": "Parquet table of hourly bars",
-    "inbox": "folder in which Parquet files arrive",
+    "inbox": "folder in which Parquet files arrive; for features, under bars/ and revisions/",
     "folder": "folder of input tables",
 }
 
@@ -73,6 +77,18 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return ingest.clean(spark, options.pair_folders, options.root).rejected
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add the downloads that are new since the last load to the typed table, and list all files."""
+    downloads = Downloads(spark, options.root, options.pairs)
+    downloads.load(options.landing)
+    return downloads.account()
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Compress staged CSV by pair and month, clean from that archive, and list what it holds."""
+    return archive(spark, options.pair_folders, options.root).rows
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store sound and faulty bars apart, and list the faulty ones."""
     return maintenance.validate(tables.read_partitioned(spark, options.cleaned), options.root)
@@ -142,13 +158,15 @@ def _parser() -> argparse.ArgumentParser:
     inventory, stage = command(_inventory, "landing"), command(_stage, "landing", "staging")
     stage.add_argument("--strict", action="store_true", help="stop at an unknown extension")
     command(_clean, "pair_folders", "root")
+    load = command(_load, "landing", "root")
+    command(_archive, "pair_folders", "root")
     command(_validate, "cleaned", "root")
     resample = command(_resample, "cleaned", "root")
     resample.add_argument("--minutes", type=int, nargs="+", default=RESOLUTIONS)
     command(_explore, "cleaned", "root")
     command(_features, "hourly")
     chain = command(_chain, "landing", "staging", "root")
-    for routing in (inventory, stage, chain):
+    for routing in (inventory, stage, load, chain):
         routing.add_argument("--pairs", nargs="+", default=MAJOR_PAIRS, help="in order of priority")
     stream = command(_stream, "inbox", "root", names=list(STREAMS))
     stream.add_argument("--every", help='interval between batches, such as "1 minute"')

@@ -13,6 +13,7 @@ from wickline.models import (
     next_swing,
     policy,
     regimes,
+    tuning,
     variance,
     walk_forward,
 )
@@ -72,3 +73,11 @@ def learn_trading_policy(spark: SparkSession, folder: str) -> DataFrame:
     learned = policy.learn(states.where("is_training"))
     saved = write_report(learned, scratch_folder(spark, "models"), "policy")
     return policy.trades(states.where(~F.col("is_training")), saved)
+
+
+def tune_candle_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each candle resolution as input to a swing forecast, and save the best chain."""
+    tuned = tuning.tune_resolution(tuning.swing_examples(load(spark, folder, "minute_bars")))
+    if tuned.best:
+        tuned.best.save(scratch_folder(spark, "models"))
+    return tuned.trials

@@ -10,7 +10,10 @@ from wickline.functions.numbers import finite, is_finite
 from wickline.functions.prices import finite_values
 from wickline.functions.times import from_utc_clock, to_utc_clock
 from wickline.operators import alignment, indicators, trailing, trend
+from wickline.operators.barriers import first_barriers
+from wickline.operators.cross_rates import implied_rates
 from wickline.operators.instants import one_per_instant
+from wickline.operators.momentum import backtest_momentum
 from wickline.plans import features
 from wickline.schema import BAR_COLUMNS, BAR_ID, CLOSE, DELIVERED, HIGH, HOURLY, PAIR, TIME, Series
 from wickline.sources.tables import load
@@ -106,5 +109,20 @@ def crossover_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return trend.backtest(_hourly(spark, folder))
 
 
+def momentum_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly returns of buying the strongest fifth of the pairs and selling the weakest."""
+    return backtest_momentum(load(spark, folder, "daily_bars"))
+
+
+def stop_target_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """For a purchase at each minute, which comes first: 0.5% up, 0.5% down or a day's end."""
+    return first_barriers(load(spark, folder, "minute_bars"))
+
+
+def implied_cross_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each currency's hourly price in the five main ones by way of the dollar, and as quoted."""
+    return implied_rates(_hourly(spark, folder))
+
+
 def _hourly(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "hourly_bars").select(*BAR_COLUMNS)

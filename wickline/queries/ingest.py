@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from wickline.cluster import scratch_folder
 from wickline.operators import deliveries
 from wickline.plans import features, ingest
+from wickline.plans.archive import archive
+from wickline.plans.downloads import Downloads
+from wickline.schema import CUTOFF
 from wickline.sources.files import FileArchive
 from wickline.sources.price_csv import ParsedFiles
 from wickline.sources.tables import load
@@ -50,6 +53,20 @@ def landing_to_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.features_from_landing(spark, landing, f"{work}/staging", f"{work}/tables")
 
 
+def load_new_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the downloads that had landed by 2021, then the rest, and account for every file."""
+    downloads = Downloads(spark, scratch_folder(spark, "downloads"))
+    downloads.load(_landing(spark, folder), through=CUTOFF)
+    downloads.load(_landing(spark, folder))
+    return downloads.account()
+
+
+def archive_staged_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress the staged files by pair and month, clean from that archive, and catalogue it."""
+    staged = FileArchive(load(spark, folder, "staged_files"))
+    return archive(spark, staged, scratch_folder(spark, "tables")).rows
+
+
 def staged_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For each staged file, whether its header fits and how many of its cells do not parse."""
     return deliveries.audit(_staged(spark, folder))

@@ -8,6 +8,7 @@ from wickline.cluster import scratch_folder
 from wickline.schema import RECEIVED, TIME
 from wickline.sources.tables import load
 from wickline.streaming.candles import LiveCandles
+from wickline.streaming.chain import BARS, REVISIONS, LiveFeatures
 from wickline.streaming.cleaning import ApplyRevisions, CleanStaged, DropCopies
 from wickline.streaming.job import StreamJob
 from wickline.streaming.monitors import LiveIndicators, LiveLevels, LiveSessions, LiveTopSwings
@@ -53,6 +54,15 @@ def stream_latest_levels(spark: SparkSession, folder: str) -> DataFrame:
     return _backfill(LiveLevels, load(spark, folder, "hourly_bars"), TIME)
 
 
+def stream_bars_to_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly bars and indicators of the minute bars as their corrections leave them."""
+    feeds = {
+        BARS: (load(spark, folder, "minute_bars"), RECEIVED),
+        REVISIONS: (load(spark, folder, "bar_revisions"), "sent_at"),
+    }
+    return LiveFeatures(spark, scratch_folder(spark, "stream")).replay_feeds(feeds)
+
+
 def _backfill(job: type[StreamJob], rows: DataFrame, arrival: str) -> DataFrame:
     spark = rows.sparkSession
     return job(spark, scratch_folder(spark, "stream")).replay(rows, arrival)
