@@ -18,13 +18,26 @@ _BYTES_PER_ROW = 512
 def portions(
     batches: Iterable[pa.RecordBatch], text_bytes: int = _PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``text_bytes`` of ``text`` at most. No text is cut."""
+    """The same rows in batches of about ``text_bytes`` of ``text`` at most.
+
+    No text is cut. Bytes that are not UTF-8 are read as the replacement character.
+    """
     for batch in batches:
         if batch.num_rows:
             sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _BYTES_PER_ROW
             cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // text_bytes)) + 1
             for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
-                yield batch.slice(start, end - start)
+                yield _with_valid_text(batch.slice(start, end - start))
+
+
+def _with_valid_text(rows: pa.RecordBatch) -> pa.RecordBatch:
+    try:
+        rows["text"].validate(full=True)
+    except pa.ArrowInvalid:
+        raw = rows["text"].cast(pa.large_binary()).to_pylist()
+        repaired = pa.array([text.decode(errors="replace") for text in raw])
+        return rows.drop_columns("text").append_column("text", repaired)
+    return rows
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
