@@ -89,9 +89,7 @@ def with_trailing(sliced: DataFrame, series: Series, wanted: Mapping[str, Traili
             long_spans.setdefault(trailing.seconds, {})[name] = trailing
     if sliding:
         sliced = roll_up(sliced, sliding)
-    for seconds, same_span in long_spans.items():
-        sliced = _roll_up_by_blocks(sliced, series, seconds, same_span)
-    return sliced
+    return _roll_up_by_blocks(sliced, series, long_spans) if long_spans else sliced
 
 
 def _frame_end(trailing: Trailing) -> int:
@@ -112,30 +110,39 @@ def roll_up(rows: DataFrame, framed: Mapping[str, tuple[Rollup, str, WindowSpec]
 
 
 def _roll_up_by_blocks(
-    sliced: DataFrame, series: Series, seconds: int, wanted: Mapping[str, Trailing]
+    sliced: DataFrame, series: Series, spans: Mapping[int, Mapping[str, Trailing]]
 ) -> DataFrame:
-    in_block = Window.partitionBy(*series.keys, SLICE, "_block")
-    tail = in_block.orderBy(F.desc(SECOND)).rangeBetween(Window.unboundedPreceding, 0)
+    # Walking back in time, a frame's oldest row is the last row of a growing frame. All spans
+    # share that one walk.
+    backwards = in_slice(series).orderBy(F.desc(SECOND))
+    parts, oldest_rows, results = sliced, {}, {}
+    for seconds, wanted in spans.items():
+        block, oldest = f"_block_{seconds}", f"_oldest_{seconds}"
+        parts = parts.withColumn(block, F.floor(F.col(SECOND) / max(seconds, 1)))
+        parts = _with_heads_and_tails(parts, Window.partitionBy(*series.keys, SLICE, block), wanted)
+        tails = F.struct(block, *[f"_tail_{name}" for name in wanted])
+        to_oldest = backwards.rangeBetween(Window.unboundedPreceding, seconds)
+        oldest_rows[oldest] = F.last(tails).over(to_oldest)
+        straddles = F.expr(f"{oldest}.{block} < {block}")
+        for name, trailing in wanted.items():
+            merged = trailing.rollup.merge(f"{oldest}._tail_{name}", f"_head_{name}")
+            results[name] = F.when(straddles, merged).otherwise(F.col(f"_head_{name}"))
+    columns = dict.fromkeys([*sliced.columns, *results])
+    return parts.withColumns(oldest_rows).withColumns(results).select(*columns)
+
+
+def _with_heads_and_tails(
+    rows: DataFrame, in_block: WindowSpec, wanted: Mapping[str, Trailing]
+) -> DataFrame:
+    """Add each rollup from the start of its block to the row, and from the row to the end."""
+    forwards, backwards = in_block.orderBy(SECOND), in_block.orderBy(F.desc(SECOND))
     heads, tails = {}, {}
     for name, trailing in wanted.items():
-        forwards = in_block.orderBy(SECOND)
         head = forwards.rangeBetween(Window.unboundedPreceding, _frame_end(trailing))
+        tail = backwards.rangeBetween(Window.unboundedPreceding, 0)
         heads[f"_head_{name}"] = (trailing.rollup, trailing.column, head)
         tails[f"_tail_{name}"] = (trailing.rollup, trailing.column, tail)
-    blocks = sliced.withColumn("_block", F.floor(F.col(SECOND) / max(seconds, 1)))
-    parts = roll_up(roll_up(blocks, heads), tails)
-
-    # Walking back in time, a frame's oldest row is the last row of a growing frame.
-    backwards = in_slice(series).orderBy(F.desc(SECOND))
-    to_oldest = backwards.rangeBetween(Window.unboundedPreceding, seconds)
-    parts = parts.withColumn("_oldest", F.last(F.struct("_block", *tails)).over(to_oldest))
-
-    straddles = F.expr("_oldest._block < _block")
-    results = {}
-    for name, trailing in wanted.items():
-        merged = trailing.rollup.merge(f"_oldest._tail_{name}", f"_head_{name}")
-        results[name] = F.when(straddles, merged).otherwise(F.col(f"_head_{name}"))
-    return parts.withColumns(results).drop("_block", "_oldest", *heads, *tails)
+    return roll_up(roll_up(rows, heads), tails)
 
 
 def with_trailing_highs(
