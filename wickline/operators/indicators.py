@@ -28,12 +28,14 @@ from wickline.functions.times import to_seconds
 from wickline.operators.crowding import over_frames
 from wickline.operators.history import with_decayed_sums
 from wickline.operators.instants import positive_closes
-from wickline.operators.slices import SECOND, cut, in_slice, so_far, uncut
+from wickline.operators.slices import SECOND, SLICE, cut, in_slice, so_far, uncut
 from wickline.operators.trailing import MOMENTS, Trailing, moments_of, with_trailing
 from wickline.schema import CLOSE, DELIVERED, HOURLY, Series
 
 # In double precision, two to this power, and anything less, is exactly 0.0.
 _UNDERFLOW_EXPONENT = -1075
+# So many consecutive values share one list of their predecessors, which is collected only once.
+_RUN_LENGTH = 16
 
 
 class _Average(NamedTuple):
@@ -53,12 +55,15 @@ class _Average(NamedTuple):
         depths = count(math.ceil(self.smoothing))
         return next(d for d in depths if (self.smoothing / (d + 2)) ** d == 0.0)
 
-    def decay_and_values(self, n: str, recent: str) -> tuple[Column, Column]:
-        """For a frame of ``n`` values: its decay, and the ``recent`` ones that have a weight."""
+    def decay_and_values(self, n: str) -> tuple[Column, Column]:
+        """For a frame of ``n`` values: its decay, and those of them that have a weight.
+
+        The frame ends at the position ``_end`` of the list ``_recent``.
+        """
         decay = f"{float(self.smoothing)}D / ({n} + 1)"
         weighted = f"if({decay} < 1, ceil({_UNDERFLOW_EXPONENT} / log2({decay})), {n})"
-        taken = f"int(least({n}, {weighted}, size({recent})))"
-        return F.expr(decay), F.expr(f"slice({recent}, size({recent}) - {taken} + 1, {taken})")
+        taken = f"int(least({n}, {weighted}, _end))"
+        return F.expr(decay), F.expr(f"slice(_recent, _end - {taken} + 1, {taken})")
 
 
 def indicator_names(days: Sequence[int]) -> list[str]:
@@ -241,14 +246,23 @@ def _with_averages(
     for name, average in averages.items():
         n = f"_count_{average.seconds}"
         counts[n] = values_through(0) - values_through(-average.seconds - 1)
-        inputs[f"_decay_{name}"], inputs[f"_values_{name}"] = average.decay_and_values(n, "_recent")
+        inputs[f"_decay_{name}"], inputs[f"_values_{name}"] = average.decay_and_values(n)
         results[name] = decayed_mean(f"_values_{name}", f"_decay_{name}")
-    recent = F.collect_list("_one").over(by_time.orderBy("_place").rangeBetween(1 - depth, 0))
+    in_run = Window.partitionBy(*series.keys, SLICE, "_run").orderBy("_place")
+    whole_run = in_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    run = {
+        "_listed": F.when(F.row_number().over(in_run) == 1, F.collect_list("_one").over(whole_run)),
+        "_later": F.max("_place").over(whole_run) - F.col("_place"),
+    }
+    recent_runs = by_time.orderBy("_run").rangeBetween(-math.ceil(depth / _RUN_LENGTH), 0)
     return (
         sliced.withColumns(counts)
         .select("*", F.posexplode_outer("_newest_first").alias("_age", "_one"))
         .withColumn("_place", F.expr("_place - coalesce(_age, 0)"))
-        .withColumn("_recent", recent)
+        .withColumn("_run", F.floor(F.col("_place") / _RUN_LENGTH))
+        .withColumns(run)
+        .withColumn("_recent", F.flatten(F.collect_list("_listed").over(recent_runs)))
+        .withColumn("_end", F.expr("int(size(_recent) - _later)"))
         .where("coalesce(_age, 0) = 0")
         .withColumns(inputs)
         .withColumns(results)
