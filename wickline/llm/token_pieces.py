@@ -27,7 +27,7 @@ PIECES = pa.schema(
 )
 
 # The more text is encoded together, the fewer of its words are new.
-_BYTES_TOGETHER = 24 << 20
+_BYTES_TOGETHER = 12 << 20
 _WORDS_PER_CALL = 500
 _WORDS_PER_GATHER = 200_000
 

@@ -28,6 +28,8 @@ def portions(
             cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // text_bytes)) + 1
             for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
                 yield _with_valid_text(batch.slice(start, end - start))
+                # Workers outlive their tasks, and would otherwise keep their peak memory for good.
+                pa.default_memory_pool().release_unused()
 
 
 def _with_valid_text(rows: pa.RecordBatch) -> pa.RecordBatch:
