@@ -56,4 +56,5 @@ def _settle(suspects: DataFrame, identifier: str, keep_largest: bool) -> DataFra
     )
     leads_salt = F.row_number().over(Window.partitionBy(*keys).orderBy(order(identifier))) == 1
     kept = leads_salt & F.col(identifier).eqNullSafe(F.col("keep_id"))
-    return salted.join(totals, keys).withColumn("kept", kept).drop(salt)
+    # A broadcast join could leave the rows partitioned like the totals, which is without the salt.
+    return salted.join(totals.hint("merge"), keys).withColumn("kept", kept).drop(salt)
