@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import gzip
 import os
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests import models
@@ -87,3 +90,18 @@ def test_the_archive_cleans_like_its_sources_and_a_rerun_replaces_it(
     fewer = write_files(tmp_path / "SILVER", {"NZDUSD/a.csv": csv_text("2021-01-04", 3)})
     assert [row.row_count for row in archive.archive(spark, fewer, str(root)).rows.collect()] == [3]
     assert [file.name for file in root.rglob("*.csv.gz")] == ["2021-01-0.csv.gz"]
+
+
+def test_file_tasks_load_where_the_package_is_not_installed(spark, tmp_path, monkeypatch):
+    def recording(rows, task, schema):
+        tasks.append(task)
+        return map_in_arrow(rows, task, schema)
+
+    frame = type(spark.range(0))
+    tasks, map_in_arrow = [], frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", recording)
+    staged = write_files(tmp_path / "SILVER", {"NZDUSD/a.csv": csv_text("2021-01-04", 3)})
+    archive.archive(spark, staged, str(tmp_path / "tables"))
+    load = "import pickle, sys; sys.modules['wickline'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(tasks)
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)

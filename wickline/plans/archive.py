@@ -19,9 +19,10 @@ from wickline.functions.paths import parent_folder
 from wickline.functions.times import parse_time, utc_date
 from wickline.plans import ingest
 from wickline.schema import FILE_PATH, HEADER, HIGH, LOW, PAIR, TEXT_COLUMNS, TIME
-from wickline.sources import stores, tables
+from wickline.sources import tables
 from wickline.sources.files import FileSet, FileTree, open_files
 from wickline.sources.folders import Folder
+from wickline.sources.stores import locate
 
 ship_with_tasks(__name__)
 
@@ -99,7 +100,7 @@ def _write(rows: DataFrame, months: DataFrame, root: str) -> None:
 
 def _write_files(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
     """Finish each file in a work folder and then move it, so that a retry doubles nothing."""
-    store, base = stores.locate(location)
+    store, base = locate(location)
     for name, runs in groupby(_runs(batches), key=itemgetter(0)):
         unfinished, finished = f"{base}/_temporary/{uuid.uuid4().hex}", f"{base}/{name}"
         for path in (unfinished, finished):

@@ -21,9 +21,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wickline.cluster import broadcast_if_few, fan_out, materialize, ship_with_tasks
 from wickline.functions.paths import file_extension
 from wickline.schema import FILE_PATH
-from wickline.sources import stores
 from wickline.sources.folders import Folder
 from wickline.sources.price_csv import ParsedFiles, parse_texts, self_contained
+from wickline.sources.stores import (
+    CODECS,
+    ENTRIES,
+    decompressed_parts,
+    entries_below,
+    lines_in_range,
+    locate,
+)
 
 ship_with_tasks(__name__)
 
@@ -113,13 +120,13 @@ class FileTree:
         def deeper(entry: dict, recursive: bool) -> Iterable[dict]:
             if not entry["is_folder"]:
                 return [entry]
-            return stores.entries_below(*stores.locate(base), entry["path"], recursive)
+            return entries_below(*locate(base), entry["path"], recursive)
 
         top = F.lit(name).alias("path"), F.lit(True).alias("is_folder")
         entries = spark.range(1, numPartitions=1).select(*top)
         for level in range(_SPREAD_LEVELS + 1):
             step = partial(deeper, recursive=level == _SPREAD_LEVELS)
-            entries = fan_out(_expand(entries, step, stores.ENTRIES), "path")
+            entries = fan_out(_expand(entries, step, ENTRIES), "path")
         self._files = materialize(entries.drop("is_folder").withColumnRenamed("path", FILE_PATH))
 
     def listing(self) -> DataFrame:
@@ -166,7 +173,7 @@ class FileTree:
         rows_of: Callable[[dict, pa.NativeFile], Iterable[dict]],
         layout: pa.Schema,
     ) -> DataFrame:
-        store, base = stores.locate(f"{self._base}/")
+        store, base = locate(f"{self._base}/")
 
         def opened(row: dict) -> Iterator[dict]:
             with store.open_input_file(base + row[FILE_PATH]) as file:
@@ -189,7 +196,7 @@ def _among(files: DataFrame, paths: DataFrame) -> DataFrame:
 
 
 def _is_compressed() -> Column:
-    return file_extension(FILE_PATH).isin(*stores.CODECS) & F.col(FILE_PATH).rlike(r"\.\w+\z")
+    return file_extension(FILE_PATH).isin(*CODECS) & F.col(FILE_PATH).rlike(r"\.\w+\z")
 
 
 def _as_text(files: DataFrame) -> DataFrame:
@@ -199,9 +206,9 @@ def _as_text(files: DataFrame) -> DataFrame:
 def _parts(row: dict, file: pa.NativeFile, size: int) -> Iterator[dict]:
     """The part of a plain file at ``start`` or, without one, all parts of a compressed file."""
     if (start := row["start"]) is None:
-        parts = enumerate(stores.decompressed_parts(file, row[FILE_PATH], size))
+        parts = enumerate(decompressed_parts(file, row[FILE_PATH], size))
     else:
-        parts = [(start, stores.lines_in_range(file, start, start + size))]
+        parts = [(start, lines_in_range(file, start, start + size))]
     return (dict(zip(_PARTS.names, (row[FILE_PATH], *part))) for part in parts)
 
 
