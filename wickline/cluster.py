@@ -46,6 +46,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, whose true size the planner then knows.
+
+    A checkpoint keeps the estimate of the plan that made it, and a join multiplies estimates. In a
+    loop that joins its own results, their digits double in each step until planning stalls.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Unlike a checkpoint, this leaves nothing behind."""
