@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.cluster import materialize
+from wickline.cluster import materialize, stored
 from wickline.llm.joins import lookup
 
 
@@ -17,7 +17,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     one, other = map(F.col, links.columns)
     directed = F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
-    edges = materialize(links.where(one != other).select(*directed).distinct())
+    edges = stored(links.where(one != other).select(*directed).distinct())
     while True:
         least = materialize(edges.groupBy("node").agg(F.min("parent").alias("root")))
         hooked = (
@@ -28,6 +28,6 @@ def component_roots(links: DataFrame) -> DataFrame:
         above = lookup(least, least.toDF("root", "above"), ["root"], spread="node", how="left")
         skipped = above.select("node", F.coalesce("above", "root"), F.col("above").isNotNull())
         steps = hooked.union(skipped).toDF("node", "parent", "moved")
-        edges = materialize(steps.groupBy("node", "parent").agg(F.max("moved").alias("moved")))
-        if not edges.where("moved").count():
+        edges = stored(steps.groupBy("node", "parent").agg(F.max("moved").alias("moved")))
+        if edges.where("moved").isEmpty():
             return least
