@@ -9,9 +9,9 @@ import pytest
 
 from tests.comparing import as_tuples, assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows, with_words_changed
-from wickline.llm import queries, signatures
+from wickline.llm import group_matrix, queries, signatures
 from wickline.llm.components import component_roots
-from wickline.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from wickline.llm.jaccard_join import drop_near_duplicates, linked_documents, near_duplicate_classes
 
 
 def by_brute_force(rows: list[tuple], width: int = 5, percent: int = 80) -> list[tuple]:
@@ -78,6 +78,29 @@ def test_families_and_odd_rows_match_brute_force(spark):
     assert_same_rows(found, by_brute_force(rows))
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_skipping_connected_sets_loses_no_component(spark, monkeypatch):
+    monkeypatch.setattr(group_matrix, "_FEW_PARTS", 1)
+    rows = [*families(), *odd_rows(), (None, prose(0, 120))]
+    expected = [(doc_id, root) for doc_id, _, root, links in by_brute_force(rows) if links]
+    assert_same_rows(linked_documents(documents(spark, rows), group_size=25), expected)
+
+
+def test_a_mass_of_near_copies_takes_about_one_comparison_per_group(spark, monkeypatch):
+    compare, compared = group_matrix.GroupMatrix._compare, []
+
+    def counting(matrix, pairs):
+        compared.append(pairs.count())
+        return compare(matrix, pairs)
+
+    monkeypatch.setattr(group_matrix.GroupMatrix, "_compare", counting)
+    rows = [(at, f"{prose(0, 103)} x{at}") for at in range(400)]
+    linked = linked_documents(documents(spark, rows), group_size=20)
+    assert_same_rows(linked, [(at, 0) for at in range(400)])
+    # 400 sets of 100 shingles fill 100 groups, which make 5,050 pairs.
+    assert compared[0] == 100 and sum(compared) < 1_500
+
+
 @pytest.mark.parametrize("width, percent, common", [(1, 50, 30), (2, 67, 1), (3, 100, 1_000)])
 def test_other_thresholds_on_a_tiny_vocabulary(spark, monkeypatch, width, percent, common):
     monkeypatch.setattr(signatures, "_MAX_COMMON_TOKENS", common)
@@ -103,6 +126,11 @@ def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
 
+def test_size_estimates_do_not_grow_with_the_steps_of_a_long_path(spark):
+    roots = component_roots(spark.range(64).selectExpr("id", "id + 1 AS following"))
+    assert int(str(roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1 << 20
+
+
 def test_components_of_a_path_and_a_star(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((200, leaf) for leaf in range(100, 130)), (300, 300)]

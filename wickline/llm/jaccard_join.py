@@ -8,20 +8,19 @@ inverted for the rare tokens of :mod:`wickline.llm.signatures`.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from wickline.cluster import fan_out, materialize
+from wickline.cluster import materialize
 from wickline.llm.bloom import BloomFilter
 from wickline.llm.columns import ids_and_texts
 from wickline.llm.components import component_roots
+from wickline.llm.group_matrix import GroupMatrix, families_in, gather_groups, parts_needed
 from wickline.llm.joins import lookup, split_by_ids
 from wickline.llm.shingles import describe_sets
 from wickline.llm.signatures import signatures
-from wickline.llm.token_groups import GROUPS, LINKS, build_groups, link_groups
 
 
 def near_duplicate_classes(
@@ -41,6 +40,40 @@ def near_duplicate_classes(
     are copies of each other, and each comes back. A null ``doc_id`` links like any other, but
     never names a component that has an id. Other columns are ignored. An empty table stays empty.
     """
+    return _classify(docs, width, percent, group_size, GroupMatrix.every_link)
+
+
+def linked_documents(
+    docs: DataFrame, width: int = 5, percent: int = 80, group_size: int = 512
+) -> DataFrame:
+    """The ``doc_id`` and ``component_id`` of the :func:`near_duplicate_classes` that have a link.
+
+    The components are the same, also for odd rows. But links are not counted, so sets that are
+    already connected need no comparison, and a mass of close copies takes about linear time.
+    """
+    classes = _classify(docs, width, percent, group_size, GroupMatrix.spanning_links)
+    return classes.where(F.col("n_links") > 0).select("doc_id", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one row of each of the :func:`near_duplicate_classes`: that with the smallest id.
+
+    Rows that share a ``doc_id`` stay or go together, except that a repeated text stays only once.
+    """
+    linked = materialize(linked_documents(docs, width, percent))
+    copies, singles = split_by_ids(docs, linked)
+    heads = linked.select(F.col("component_id").alias("head")).distinct()
+    kept = copies.join(heads, copies["doc_id"].eqNullSafe(heads["head"]), "left_semi")
+    return singles.union(kept.dropDuplicates(["doc_id", "text"]))
+
+
+def _classify(
+    docs: DataFrame,
+    width: int,
+    percent: int,
+    group_size: int,
+    find_links: Callable[[GroupMatrix], DataFrame],
+) -> DataFrame:
     if width < 1 or group_size < 1 or not 0 < percent <= 100:
         raise ValueError("width and group_size must be positive, and percent from 1 to 100.")
     texts = ids_and_texts(docs)
@@ -52,10 +85,9 @@ def near_duplicate_classes(
     )
     members = materialize(_with_family(signatures(texts, sets, width, percent)))
     families, neighbours = _families(members, group_size)
-    groups = materialize(_groups(texts, members, families, width))
-    compare = partial(link_groups, percent=percent)
-    links = _group_pairs(groups, families, neighbours).mapInArrow(compare, from_arrow_schema(LINKS))
-    classes = _classes(sets, materialize(links))
+    groups = _groups(texts, members, families, width)
+    links = find_links(GroupMatrix(groups, families, neighbours, percent, group_size))
+    classes = _classes(sets, links)
     return lookup(profiles, classes, ["fingerprint"], spread="doc_id", how="left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -64,18 +96,6 @@ def near_duplicate_classes(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one row of each of the :func:`near_duplicate_classes`: that with the smallest id.
-
-    Rows that share a ``doc_id`` stay or go together, except that a repeated text stays only once.
-    """
-    linked = materialize(near_duplicate_classes(docs, width, percent).where(F.col("n_links") > 0))
-    copies, singles = split_by_ids(docs, linked)
-    heads = linked.select(F.col("component_id").alias("head")).distinct()
-    kept = copies.join(heads, copies["doc_id"].eqNullSafe(heads["head"]), "left_semi")
-    return singles.union(kept.dropDuplicates(["doc_id", "text"]))
-
-
 def _with_family(signed: DataFrame) -> DataFrame:
     """Name each set's ``family`` after a most frequent token of its signature.
 
@@ -94,18 +114,16 @@ def _families(members: DataFrame, group_size: int) -> tuple[DataFrame, DataFrame
         .where(F.col("family") < F.col("neighbour"))
         .select("family", "neighbour")
     )
-    weight = F.sum(F.greatest("size", F.lit(group_size)))
-    parts = F.least(F.ceil(weight / group_size**2), F.count("*"))
-    totals = members.groupBy("family").agg(parts.alias("parts"), F.count("*").alias("n_sets"))
+    parts = parts_needed(group_size).alias("parts")
+    totals = members.groupBy("family").agg(parts, F.count("*").alias("n_sets"))
     within = totals.where(F.col("n_sets") > 1).select("family", "family")
     neighbours = materialize(touching.union(within).distinct())
-    involved = neighbours.select(F.explode(F.array("family", "neighbour")).alias("family"))
-    families = totals.join(involved.distinct(), "family").select("family", "parts")
+    families = totals.join(families_in(neighbours), "family").select("family", "parts")
     return materialize(families), neighbours
 
 
 def _groups(texts: DataFrame, members: DataFrame, families: DataFrame, width: int) -> DataFrame:
-    """One row per part of a family, with the union of its whole sets."""
+    """One stored row per part of a family, with the union of its whole sets."""
     wanted = lookup(members.drop("signature"), families, ["family"], spread="key").select(
         "family",
         F.pmod("key", "parts").alias("part"),
@@ -115,33 +133,11 @@ def _groups(texts: DataFrame, members: DataFrame, families: DataFrame, width: in
     )
     source = F.xxhash64("doc_id")
     candidates = BloomFilter.of(wanted, F.col("source")).admitted(texts, source)
-    return (
+    return gather_groups(
         describe_sets(candidates, width, with_tokens=True)
         .select("fingerprint", source.alias("source"), "tokens")
         .dropDuplicates(["fingerprint", "source"])
         .join(wanted, ["fingerprint", "source"])
-        .groupBy("family", "part")
-        .agg(F.collect_list(F.struct("fingerprint", "copies", "tokens")).alias("sets"))
-        .mapInArrow(build_groups, from_arrow_schema(GROUPS))
-    )
-
-
-def _group_pairs(groups: DataFrame, families: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """The ``left`` and ``right`` group of every comparison, spread by group and not by family."""
-    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    lefts = neighbours.join(families, "family").withColumn("part", each_part).drop("parts")
-    lefts = lefts.join(families.toDF("neighbour", "parts"), "neighbour")
-    once = (F.col("family") < F.col("neighbour")) | (F.col("part") <= F.col("other_part"))
-    return (
-        fan_out(lefts, "family", "part")
-        .withColumn("other_part", each_part)
-        .where(once)
-        .join(groups.toDF("family", "part", "left").hint("merge"), ["family", "part"])
-        .join(
-            groups.toDF("neighbour", "other_part", "right").hint("merge"),
-            ["neighbour", "other_part"],
-        )
-        .select("left", "right")
     )
 
 

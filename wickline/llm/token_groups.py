@@ -17,6 +17,7 @@ MEMBERS = pa.struct(
         ("cells", pa.binary()),
     ]
 )
+SETS = pa.schema([("fingerprint", pa.binary()), ("copies", pa.int64()), ("tokens", pa.binary())])
 GROUPS = pa.schema([("family", pa.int64()), ("part", pa.int64()), ("members", MEMBERS)])
 LINKS = pa.schema([("fingerprint", pa.binary()), ("root", pa.binary()), ("links", pa.int64())])
 
@@ -61,6 +62,12 @@ class TokenGroup:
         """A value of the type :data:`MEMBERS`."""
         return {**vars(self), "union": self.union.tobytes(), "cells": self.cells.tobytes()}
 
+    def sets(self) -> Iterator[dict]:
+        """The inverse of :meth:`of`."""
+        tokens = np.split(self.union[self.cells], np.cumsum(self.sizes)[:-1])
+        for fingerprint, copies, each in zip(self.fingerprints, self.copies.tolist(), tokens):
+            yield {"fingerprint": fingerprint, "copies": copies, "tokens": each.tobytes()}
+
     def qualifying(self, other: TokenGroup, percent: int) -> np.ndarray:
         """The members that overlap the other group's union enough to link with a set in it."""
         inside = np.isin(self.union, other.union, assume_unique=True)[self.cells]
@@ -83,6 +90,13 @@ def build_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(built, GROUPS)
 
 
+def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the ``members`` of groups back into rows of :data:`SETS`."""
+    for rows in _few_rows(batches):
+        sets = [each for row in rows for each in TokenGroup.from_row(row["members"]).sets()]
+        yield pa.RecordBatch.from_pylist(sets, SETS)
+
+
 def link_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Compare each row's ``left`` and ``right`` group, giving rows of :data:`LINKS`."""
     for rows in _few_rows(batches):
