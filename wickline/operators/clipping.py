@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.cluster import fan_out, materialize
+from wickline.cluster import fan_out, materialize, stored
 from wickline.functions import moments
 from wickline.operators.crowding import salted_join
 from wickline.operators.swings import sound_swings
@@ -42,7 +42,7 @@ def clipped_swing_stats(
     remaining = swings.withColumns({"bar_count": F.lit(0).cast("long"), "passes": F.lit(0)})
     outcomes = []
     while True:
-        outcomes.append(materialize(_scan(remaining, keys, deviations, largest_per_scan)))
+        outcomes.append(stored(_scan(remaining, keys, deviations, largest_per_scan)))
         unsettled = outcomes[-1].where(F.col("kept").isNull()).drop("kept")
         if unsettled.isEmpty():
             break
