@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, odd_rows, prose, runs_python
 from wickline.llm import joins, queries
 from wickline.llm.__main__ import main
 from wickline.llm.bloom import BloomFilter
-from wickline.llm.exact_dedup import drop_copies, mark_copies
+from wickline.llm.exact_dedup import drop_copies, list_copies, mark_copies
 
 RESULT = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
 
@@ -43,13 +43,23 @@ def test_the_report_matches_its_definition_without_python(spark, typical):
     assert_same_rows(report, run_sql(queries.definition("exact_copies"), typical))
 
 
+def test_a_list_of_copies_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    text = F.udf(lambda number: reads.add(1) or str(number % 7)).asNondeterministic()
+    docs = spark.range(10).select(F.col("id").alias("doc_id"), text("id").alias("text"))
+    assert sum(row.kept for row in list_copies(docs).collect()) == 7
+    assert reads.value == 10
+    assert list_copies(documents(spark, [])).count() == 0
+
+
 @pytest.mark.usefixtures("either_plan")
-def test_odd_rows_match_the_definition(spark):
+@pytest.mark.parametrize("find_copies", [mark_copies, list_copies])
+def test_odd_rows_match_the_definition(spark, find_copies):
     docs = documents(spark, odd_rows() + [(number, prose(number % 40, 9)) for number in range(70)])
     with duckdb.connect() as connection:
         connection.register("documents", docs.select("doc_id", "text").toArrow())
         expected = connection.sql(queries.definition("exact_copies")).to_arrow_table()
-    assert_same_rows(mark_copies(docs).select(*RESULT), expected)
+    assert_same_rows(find_copies(docs).select(*RESULT), expected)
 
 
 def test_the_command_line_stores_a_report(spark, typical, tmp_path):

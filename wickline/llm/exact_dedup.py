@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.cluster import materialize
 from wickline.llm.bloom import BloomFilter
 from wickline.llm.columns import or_empty, spare_name
 from wickline.llm.joins import lane
@@ -24,15 +25,20 @@ def mark_copies(
     count in ``group_size``, and exactly one row of each group is kept. Other columns are carried
     along, except that the four new ones replace their namesakes. An empty table stays empty.
     """
-    content = or_empty(text)
-    digest = F.xxhash64(content)
-    repeats = BloomFilter.of_repeats(docs, digest)
-    checksum = F.sha2(content, 256)
-    alone = {"keep_id": F.col(identifier), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
-    rows = docs.drop("text_sha256", *alone)
-    unique = repeats.excluded(rows, digest).withColumns({"text_sha256": checksum, **alone})
-    suspects = repeats.admitted(rows, digest).withColumn("text_sha256", checksum)
-    return unique.unionByName(_settle(suspects, identifier, keep_largest))
+    content, rows = or_empty(text), docs.drop("text_sha256")
+    return _mark(rows, F.xxhash64(content), F.sha2(content, 256), identifier, keep_largest)
+
+
+def list_copies(
+    docs: DataFrame, text: str = "text", identifier: str = "doc_id", keep_largest: bool = True
+) -> DataFrame:
+    """The identifier and the four new columns of :func:`mark_copies`, for the same rows.
+
+    No text has to come back, so each is read only once and both passes run on the stored hashes.
+    """
+    hashes = materialize(docs.select(identifier, F.sha2(or_empty(text), 256).alias("text_sha256")))
+    checksum = F.col("text_sha256")
+    return _mark(hashes, F.xxhash64(checksum), checksum, identifier, keep_largest)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -41,6 +47,18 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     return mark_copies(packed).where("kept").select("row.*")
 
 
+def _mark(
+    docs: DataFrame, digest: Column, checksum: Column, identifier: str, keep_largest: bool
+) -> DataFrame:
+    """Filter rows by their 64-bit ``digest``, and settle the suspects by their ``checksum``."""
+    repeats = BloomFilter.of_repeats(docs, digest)
+    alone = {"keep_id": F.col(identifier), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
+    rows = docs.drop(*alone)
+    unique = repeats.excluded(rows, digest).withColumns({"text_sha256": checksum, **alone})
+    suspects = repeats.admitted(rows, digest).withColumn("text_sha256", checksum)
+    return unique.unionByName(_settle(suspects, identifier, keep_largest))
+
+
 def _settle(suspects: DataFrame, identifier: str, keep_largest: bool) -> DataFrame:
     """Find each group's size and keeper from one partial result per group and salt."""
     salt = spare_name("salt")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wickline.cluster import scratch_folder
 from wickline.llm.decontamination import contamination
-from wickline.llm.exact_dedup import mark_copies
+from wickline.llm.exact_dedup import list_copies
 from wickline.llm.jaccard_join import near_duplicate_classes
 from wickline.llm.line_dedup import drop_repeated_lines
 from wickline.llm.markov import fit_randomness, labelled_samples
@@ -110,7 +110,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the size of its group of identical texts and the one of them that stays."""
-    marked = mark_copies(read_table(spark, folder, "documents"))
+    marked = list_copies(read_table(spark, folder, "documents"))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
