@@ -7,9 +7,9 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from wickline.cluster import fan_out, materialize, stored
+from wickline.llm.batches import map_batches
 from wickline.llm.components import component_roots
 from wickline.llm.joins import lookup
 from wickline.llm.token_groups import GROUPS, LINKS, SETS, build_groups, link_groups, open_groups
@@ -66,7 +66,7 @@ class GroupMatrix:
             pairs.join(self.groups.toDF(*left, "left").hint("merge"), left)
             .join(self.groups.toDF(*right, "right").hint("merge"), right)
             .select("left", "right")
-            .mapInArrow(partial(link_groups, percent=self.percent), from_arrow_schema(LINKS))
+            .transform(map_batches, partial(link_groups, percent=self.percent), LINKS)
         )
 
     def _still_apart(self, large: DataFrame, roots: DataFrame) -> GroupMatrix:
@@ -84,7 +84,7 @@ class GroupMatrix:
         families = materialize(families.join(families_in(neighbours), "family"))
         moved = members.select(F.col("block").alias("family"), "fingerprint")
         placed = lookup(moved, families, ["family"], spread="fingerprint")
-        sets = groups.select("members").mapInArrow(open_groups, from_arrow_schema(SETS))
+        sets = map_batches(groups.select("members"), open_groups, SETS)
         part = F.pmod(F.xxhash64("fingerprint"), "parts")
         regrouped = gather_groups(sets.join(placed.withColumn("part", part), "fingerprint"))
         return replace(self, groups=regrouped, families=families, neighbours=neighbours)
@@ -118,7 +118,7 @@ def gather_groups(sets: DataFrame) -> DataFrame:
     """Store rows of :data:`SETS` that have a ``family`` and a ``part`` as :data:`GROUPS`."""
     listed = F.collect_list(F.struct(*SETS.names)).alias("sets")
     grouped = sets.groupBy("family", "part").agg(listed)
-    return materialize(grouped.mapInArrow(build_groups, from_arrow_schema(GROUPS)))
+    return materialize(map_batches(grouped, build_groups, GROUPS))
 
 
 def _each_below(count: Column) -> Column:

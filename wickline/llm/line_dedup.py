@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.cluster import materialize, scratch_folder
+from wickline.llm.batches import map_batches
 from wickline.llm.bloom import BloomFilter
 from wickline.llm.columns import ids_and_texts, or_empty, spare_name
 from wickline.llm.joins import lookup
@@ -69,7 +70,7 @@ def hash_lines(docs: DataFrame, min_length: int = 20) -> DataFrame:
             )
 
     texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    return texts.mapInArrow(hashed, "doc_id long, text_hash long, line_no int, line_hash binary")
+    return map_batches(texts, hashed, "doc_id long, text_hash long, line_no int, line_hash binary")
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame, index: LineIndex) -> DataFrame:

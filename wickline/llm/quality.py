@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from wickline.llm.batches import map_batches
 from wickline.llm.columns import ids_and_texts
 from wickline.llm.samples import labelled_texts
 from wickline.llm.words import Words, hash_strings, portions
@@ -53,7 +54,7 @@ class QualityModel:
                 score = np.where(terms.any(axis=1), np.concatenate(votes), 0.0)
                 yield pa.record_batch({"doc_id": portion["doc_id"], "score": score})
 
-        return ids_and_texts(docs).mapInArrow(scored, "doc_id long, score double")
+        return map_batches(ids_and_texts(docs), scored, "doc_id long, score double")
 
 
 def fit_quality(
@@ -72,7 +73,7 @@ def fit_quality(
             yield portion.select(["doc_id", "label"]).append_column("terms", terms)
 
     texts = labelled_texts(docs, labels, max_examples)
-    examples = texts.mapInArrow(described, "doc_id long, label int, terms binary").toArrow()
+    examples = map_batches(texts, described, "doc_id long, label int, terms binary").toArrow()
     examples = examples.sort_by("doc_id")
     packed = b"".join(examples["terms"].to_pylist())
     terms = np.frombuffer(packed, np.float16).reshape(-1, _TERMS).astype(np.float32)

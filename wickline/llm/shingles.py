@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
+from wickline.llm.batches import map_batches
 from wickline.llm.words import Words, portions
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
@@ -64,7 +65,7 @@ def describe_sets(texts: DataFrame, width: int, with_tokens: bool = False) -> Da
             )
 
     schema = "doc_id long, size long, fingerprint binary, key long, tokens binary"
-    return texts.mapInArrow(described, schema)
+    return map_batches(texts, described, schema)
 
 
 def _distinct(tokens: np.ndarray) -> np.ndarray:

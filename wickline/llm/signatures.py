@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.cluster import shuffle_partitions
+from wickline.llm.batches import map_batches
 from wickline.llm.shingles import shingle_sets, short_key
 from wickline.llm.words import portions
 
@@ -72,7 +73,7 @@ def _common_tokens(texts: DataFrame, width: int, total: int) -> pd.Series:
             yield pa.record_batch({"token": tokens[counts > 1], "count": counts[counts > 1]})
 
     common = (
-        texts.mapInArrow(repeats, "token long, count long")
+        map_batches(texts, repeats, "token long, count long")
         .groupBy("token")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= total / _MAX_COMMON_TOKENS)
@@ -117,7 +118,7 @@ def _heads(
             yield _by_bucket(bucket, key=keys, frequency=classes[head], token=tokens[head])
 
     schema = "bucket long, key array<long>, frequency array<byte>, token array<long>"
-    return texts.withColumn("route", F.xxhash64("doc_id")).mapInArrow(dealt, schema)
+    return map_batches(texts.withColumn("route", F.xxhash64("doc_id")), dealt, schema)
 
 
 def _by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:

@@ -9,9 +9,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from wickline.llm.batches import map_batches, release_memory
 from wickline.llm.columns import ids_and_texts
 from wickline.llm.words import portions
 
@@ -60,13 +60,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         encoder = None
         for portion in portions(batches, _BYTES_TOGETHER):
             encoder = encoder or Encoder(Tokenizer.from_str(definition.value))
+            release_memory()
             encoded = encoder.encode(portion["text"])
             for few in portions([portion]):
                 docs = zip(few["doc_id"].to_pylist(), encoded)
                 rows = [row for doc_id, ids in docs for row in pieces_of(doc_id, ids + ending)]
                 yield pa.record_batch(list(map(list, zip(*rows))), PIECES)
 
-    return ids_and_texts(docs).mapInArrow(cut, from_arrow_schema(PIECES))
+    return map_batches(ids_and_texts(docs), cut, PIECES)
 
 
 class Encoder:
