@@ -7,22 +7,26 @@ import subprocess
 import sys
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_rows
 from tests.samples import csv_text
 from wickline import cluster
 from wickline.operators import candles, crowding, slices
+from wickline.operators.indicators import with_indicators
 from wickline.operators.nearby import near_times_of
 from wickline.operators.peak_criteria import FrameJudge, PeakCriteria
 from wickline.operators.peaks import with_support_resistance
 from wickline.operators.ranking import number_rows
 from wickline.operators.trailing import with_trailing_closes
 from wickline.queries import catalog
-from wickline.schema import HOURLY, VALUES
+from wickline.schema import CLEANED_SCHEMA, HOURLY, MINUTELY, VALUES
 from wickline.sources import price_csv, tables
+from wickline.sources.versioned import VersionedTable
 from wickline.sources.xlsx import first_tab_rows
 
 
@@ -74,6 +78,27 @@ def test_resampling_aggregates_in_a_hash_table_before_its_first_shuffle(spark):
     assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
 
 
+def test_distinct_bars_are_not_sorted_before_their_first_shuffle(spark):
+    text = plan(candles.resample(one_pair(spark, 10, 60), 60, MINUTELY.deduplicated()))
+    before_first_shuffle = text.rpartition("Exchange")[2]
+    assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
+
+
+def test_short_frames_of_distinct_bars_take_one_sort_and_give_the_same_rows(spark, awkward):
+    bars = tables.load(spark, awkward, "hourly_bars").dropDuplicates(HOURLY.instant)
+    measured = with_indicators(bars, series=HOURLY.deduplicated())
+    assert plan(measured).count("Sort [") == 1
+    assert_same_rows(measured, with_indicators(bars), relative=1e-10)
+
+
+def test_batches_keep_a_dictionary_of_pairs_but_none_of_prices(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), CLEANED_SCHEMA).commit(one_pair(spark, 1_000, 60))
+    (file,) = tmp_path.rglob("*.parquet")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    encoded = {each["path_in_schema"] for each in columns if each["has_dictionary_page"]}
+    assert "currency_pair" in encoded and encoded.isdisjoint(VALUES)
+
+
 def test_filters_and_projections_reach_the_scan(spark, typical):
     ranking = plan(catalog()["top_swings"](spark, typical))
     assert "GreaterThan(bar_time" in ranking and "TakeOrderedAndProject" in ranking

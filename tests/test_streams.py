@@ -87,6 +87,30 @@ def test_the_live_chain_resumes_between_its_tables(spark, awkward, tmp_path, mon
     assert_same_rows(job.result(), run_sql(definition("stream_bars_to_features"), awkward))
 
 
+def test_corrections_compare_only_the_stored_minutes_of_their_hours(spark, tmp_path, monkeypatch):
+    def counting(table, changes):
+        if table is job.minutes:
+            compared.append(changes.count())
+        return newest(table, changes)
+
+    start = at("2021-01-04")
+    times = [start + step * MINUTE for step in range(3_000)]
+    bars = [(n, "EURUSD", time, *[1.0 + n % 7] * 5, time) for n, time in enumerate(times)]
+    revisions = [
+        (n, "EURUSD", times[step], *[9.0] * 5, withdrawn, start + n * DAY)
+        for n, (step, withdrawn) in enumerate([(2_000, False), (90, None), (600, True)])
+    ]
+    folder = write_tables(tmp_path, {"minute_bars": bars, "bar_revisions": revisions})
+    deliver(folder, "minute_bars", tmp_path / "in" / BARS, "bar_time", parts=2)
+    deliver(folder, "bar_revisions", tmp_path / "in" / REVISIONS, "sent_at", parts=3)
+    job, compared, newest = LiveFeatures(spark, str(tmp_path)), [], VersionedTable._newest
+    monkeypatch.setattr(VersionedTable, "_newest", counting)
+    job.catch_up(str(tmp_path / "in"), files_per_batch=1)
+    assert compared == [121]
+    assert job.minutes.changes(2).count() == 1
+    assert_same_rows(job.result(), run_sql(definition("stream_bars_to_features"), folder))
+
+
 def test_late_and_untimed_rows_are_set_aside_and_no_state_is_held(spark, awkward, tmp_path):
     inbox = deliver(awkward, "minute_bars", tmp_path / "in", "received_at")
     job = LiveCandles(spark, str(tmp_path))

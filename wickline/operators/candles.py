@@ -214,6 +214,7 @@ def _pieces(bars: DataFrame, series: Series, piece: Column, skip_nulls: bool = F
     Ordering by a struct makes Spark sort the whole input, while ordering by one number lets it
     aggregate in a hash table about three times as fast. So the low halves of time and sequence
     number are packed into one long, and their high halves, which rarely vary, join the group key.
+    With one row per instant, the time alone gives the order.
     """
     second, tie_break = F.col(SECOND), _tie_break(series)
     packed, high_halves = None, []
@@ -221,6 +222,8 @@ def _pieces(bars: DataFrame, series: Series, piece: Column, skip_nulls: bool = F
         sequence = F.col(series.sequence).cast("long")
         packed = F.shiftleft(second.bitwiseAND(2**31 - 1), 32) + sequence.bitwiseAND(2**32 - 1)
         high_halves = [F.shiftright(second, 31), F.shiftright(sequence, 32)]
+    elif series.unique:
+        packed = tie_break = F.unix_micros(series.time)
 
     edges = []
     for name, price, pick in (("_first", OPEN, F.min_by), ("_last", CLOSE, F.max_by)):

@@ -16,6 +16,8 @@ from wickline.schema import PAIR, TIME
 
 # Beyond this many ranges of time, the closest ones are joined, which only makes a scan wider.
 _MAX_RANGES = 8
+# A row is compared only with the ranges in its own block of time, which is so many reaches long.
+_REACHES_PER_BLOCK = 4
 
 
 def near_times_of(
@@ -64,18 +66,19 @@ def within_reach_of(
 
     As in :func:`near_times_of`, a row of the table may be a span from ``first`` to ``last``.
     """
-    second = F.unix_seconds(TIME)
+    second, reach = F.unix_seconds(TIME), lookback + lookahead + 1
     # The reaches of rows this close together overlap, so they make one range.
-    ranges = rows.groupBy(F.col(PAIR).alias("_pair"), period_number(TIME, lookback + lookahead + 1))
+    ranges = rows.groupBy(F.col(PAIR).alias("_pair"), period_number(TIME, reach))
     ranges = ranges.agg(
         F.timestamp_seconds(F.min(second) - lookback).alias("_from"),
         F.timestamp_seconds(F.max(second) + lookahead + 1).alias("_until"),
     )
     overlaps = (F.col(last) >= F.col("_from")) & (F.col(first) < F.col("_until"))
     if first == last:
-        weeks = F.sequence(period_number("_from", WEEK), period_number("_until", WEEK))
-        ranges = ranges.withColumn("_week", F.explode(weeks))
-        overlaps &= period_number(first, WEEK) == F.col("_week")
+        block = _REACHES_PER_BLOCK * reach
+        blocks = F.sequence(period_number("_from", block), period_number("_until", block))
+        ranges = ranges.withColumn("_block", F.explode(blocks))
+        overlaps &= period_number(first, block) == F.col("_block")
     nearby = table.where(near_times_of(rows, lookback, lookahead, first, last))
     same_pair = F.col(PAIR) == F.col("_pair")
     return nearby.join(broadcast_if_few(ranges), same_pair & overlaps, "left_semi")

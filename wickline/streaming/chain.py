@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from wickline.cluster import held
 from wickline.functions.times import DAY, HOUR, MINUTE
 from wickline.operators import candles
+from wickline.operators.crowding import aggregate_by_stretch
 from wickline.operators.indicators import indicator_names
-from wickline.operators.nearby import at_instants_of, within_reach_of
+from wickline.operators.nearby import near_times_of, within_reach_of
 from wickline.operators.slices import in_series
 from wickline.plans.features import HORIZONS, with_features
 from wickline.schema import (
@@ -24,6 +27,7 @@ from wickline.schema import (
     REVISION_SCHEMA,
     TIME,
     VALUES,
+    Series,
 )
 from wickline.sources.versioned import VersionedTable
 from wickline.streaming.job import StreamJob, each_batch, read_feed
@@ -70,27 +74,42 @@ class LiveFeatures(StreamJob):
         return self.features.read()
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        standing = at_instants_of(batch)(self.minutes.read(as_of=number - 1))
-        # A delivery's revision_id is null, which is less than any revision's.
-        winner = F.max(F.struct(*_VERSION)).alias("_winner")
-        current = batch.unionByName(standing).groupBy(*_KEY).agg(winner)
-        self.minutes.commit(current.select(*_KEY, "_winner.*"), number)
-
         ends = F.explode(candles.bar_ends(TIME, HOUR)).alias(TIME)
-        with held(self.minutes.changes(number).select(PAIR, ends).distinct()) as touched:
-            self._update_hours(touched, number)
+        # The latest minute up to the end of an hour lies in every bar that the others lie in.
+        hour = F.ceil(F.unix_seconds(TIME) / HOUR)
+        latest = batch.groupBy(PAIR, hour).agg(F.max(TIME).alias(TIME))
+        with held(latest.select(PAIR, ends).distinct()) as touched:
+            in_touched_hours = partial(within_reach_of, rows=touched, lookback=HOUR, lookahead=0)
+            with held(self.minutes.read(number - 1, in_touched_hours)) as standing:
+                self._update_minutes(batch, standing, number)
+                self._update_hours(touched, standing, number)
             self._update_features(touched, number)
 
-    def _update_hours(self, touched: DataFrame, number: int) -> None:
-        minutes = self.minutes.read(as_of=number).where(~F.col("withdrawn").eqNullSafe(True))
-        needed = within_reach_of(minutes, touched, lookback=HOUR, lookahead=0)
-        resampled = candles.resample(needed, HOUR // MINUTE, _MINUTES)
+    def _update_minutes(self, batch: DataFrame, standing: DataFrame, number: int) -> None:
+        arrived = batch.withColumn("_arrived", F.lit(True))
+        versions = arrived.unionByName(standing, allowMissingColumns=True)
+        current = aggregate_by_stretch(versions, MINUTELY, _winners)
+        self.minutes.commit(current, number, clustered=True)
+
+    def _update_hours(self, touched: DataFrame, standing: DataFrame, number: int) -> None:
+        changed = self.minutes.changes(number)
+        unchanged = standing.join(changed.where(near_times_of(standing)), _KEY, "left_anti")
+        minutes = changed.unionByName(unchanged).where(~F.col("withdrawn").eqNullSafe(True))
+        resampled = candles.resample(minutes, HOUR // MINUTE, _MINUTES)
         with held(resampled.join(touched, _KEY, "left_semi")) as rebuilt:
             self.hours.commit(rebuilt, number, removed=touched.join(rebuilt, _KEY, "left_anti"))
 
     def _update_features(self, touched: DataFrame, number: int) -> None:
         span = max(HORIZONS) * DAY
-        context = within_reach_of(self.hours.read(as_of=number), touched, span, span)
+        context = self.hours.read(number, lambda hours: within_reach_of(hours, touched, span, span))
         affected = within_reach_of(with_features(context, _HOURS), touched, 0, span)
         without_bar = touched.join(self.hours.changes(number), _KEY, "left_anti")
         self.features.commit(affected, number, removed=without_bar)
+
+
+def _winners(versions: DataFrame, series: Series) -> DataFrame:
+    """The version that counts, for each minute of which one has just arrived."""
+    # A delivery's revision_id is null, which is less than any revision's.
+    winner = F.max(F.struct(*_VERSION)).alias("_winner")
+    minutes = versions.groupBy(*series.instant).agg(winner, F.max("_arrived").alias("_arrived"))
+    return minutes.where("_arrived").select(*_KEY, "_winner.*")

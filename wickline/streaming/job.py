@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickline.cluster import scratch_folder
+from wickline.sources.tables import plain_float_writer
 from wickline.sources.versioned import VersionedTable
 
 _POLL_SECONDS = 5
@@ -80,7 +81,7 @@ class StreamJob(ABC):
             for folder, (rows, arrival) in feeds.items():
                 passed = (F.when(F.unix_micros(arrival) > cut, 1).otherwise(0) for cut in cuts)
                 due = rows.where(sum(passed, F.lit(0)) == number)
-                due.write.parquet(f"{inbox}/{folder}", mode="append")
+                plain_float_writer(due).parquet(f"{inbox}/{folder}", mode="append")
             self.catch_up(inbox)
         return self.result()
 
