@@ -24,6 +24,7 @@ def test_report_matches_its_definition(spark, folder, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "dedupe_bars",
         "ema_smoothing_sweep",
         "forecast_feature_table",
         "lookback_units",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.samples import csv_text
 from wickline import cluster
-from wickline.operators import candles, crowding, slices
+from wickline.operators import candles, crowding, quality, slices
 from wickline.operators.indicators import with_indicators
 from wickline.operators.nearby import near_times_of
 from wickline.operators.peak_criteria import FrameJudge, PeakCriteria
@@ -99,6 +99,23 @@ def test_batches_keep_a_dictionary_of_pairs_but_none_of_prices(spark, tmp_path):
     assert "currency_pair" in encoded and encoded.isdisjoint(VALUES)
 
 
+@pytest.mark.parametrize("rows, tasks", [(50_000, 10), (200_000, 40)])
+def test_deduplication_takes_more_tasks_for_more_rows(spark, monkeypatch, rows, tasks):
+    monkeypatch.setattr(crowding, "ROWS_PER_TASK", 5_000)
+    distinct = quality.deduplicate(one_pair(spark, rows, 60))
+    assert "Aggregate" not in plan(distinct).partition("Exchange")[2]
+    assert distinct.rdd.getNumPartitions() == tasks
+    assert distinct.count() == rows
+
+
+def test_a_crowd_of_copies_is_combined_before_it_is_shuffled(spark):
+    distinct = quality.deduplicate(one_pair(spark, 60_000, 60, copies=50_000))
+    assert "partial_max_by" in plan(distinct).rpartition("Exchange")[2]
+    repeated = distinct.where("copies > 1").select("bar_id", "copies", "conflicting")
+    assert_same_rows(repeated, [(50_000, 50_001, False)])
+    assert distinct.count() == 10_000
+
+
 def test_filters_and_projections_reach_the_scan(spark, typical):
     ranking = plan(catalog()["top_swings"](spark, typical))
     assert "GreaterThan(bar_time" in ranking and "TakeOrderedAndProject" in ranking

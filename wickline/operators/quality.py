@@ -14,11 +14,11 @@ from wickline.functions import moments
 from wickline.functions.numbers import finite, is_finite
 from wickline.functions.times import MINUTE, period_number, to_seconds, trading_seconds
 from wickline.operators.candles import RESOLUTIONS, common_span, piece_time
-from wickline.operators.crowding import over_frames
+from wickline.operators.crowding import aggregate_by_stretch, over_frames
 from wickline.operators.history import previous, with_running
 from wickline.operators.instants import one_per_instant
 from wickline.operators.runs import equal_runs
-from wickline.operators.slices import SECOND, cut, in_series, in_slice, own_rows
+from wickline.operators.slices import SECOND, cut, in_slice, own_rows
 from wickline.operators.trailing import Trailing, moments_of, with_trailing
 from wickline.schema import CLOSE, DELIVERED, PRICES, TIME, VALUES, VOLUME, Series
 
@@ -58,16 +58,15 @@ def deduplicate(bars: DataFrame, series: Series = DELIVERED) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | ~F.min(name).eqNullSafe(F.max(name))
 
-    return (
-        in_series(bars, series)
-        .groupBy(*series.instant)
-        .agg(
+    def last_deliveries(rows: DataFrame, stretches: Series) -> DataFrame:
+        return rows.groupBy(*stretches.instant).agg(
             F.max(series.sequence).alias(series.sequence),
             *[F.max_by(name, series.sequence).alias(name) for name in VALUES],
             F.count("*").alias("copies"),
             reduce(operator.or_, map(differs, VALUES)).alias("conflicting"),
         )
-    )
+
+    return aggregate_by_stretch(bars, series, last_deliveries)
 
 
 def outages(
