@@ -33,6 +33,7 @@ def test_report_matches_its_definition(spark, folder, name):
         "rolling_ohlcv",
         "saved_ohlcv_stage",
         "significant_levels",
+        "tumbling_ohlcv",
     ],
 )
 def test_the_plan_for_crowded_tables_gives_the_same_rows(spark, awkward, monkeypatch, name):

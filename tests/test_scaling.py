@@ -116,6 +116,21 @@ def test_a_crowd_of_copies_is_combined_before_it_is_shuffled(spark):
     assert distinct.count() == 10_000
 
 
+@pytest.mark.parametrize("rows, tasks", [(50_000, 10), (200_000, 40)])
+def test_tumbling_candles_take_more_tasks_for_more_rows(spark, monkeypatch, rows, tasks):
+    monkeypatch.setattr(crowding, "ROWS_PER_TASK", 5_000)
+    built = candles.tumbling_candles(one_pair(spark, rows, 60))
+    assert not re.search("Aggregate|Exchange", plan(built).partition("Exchange")[2])
+    assert built.rdd.getNumPartitions() == tasks
+
+
+@pytest.mark.parametrize("resolutions", [(17, 60), (17, 19, 23, 29, 31, 37, 41, 43, 47)])
+def test_tumbling_candles_stay_whole_where_resolutions_do_not_nest(spark, resolutions):
+    built = candles.tumbling_candles(one_pair(spark, 40_000, 60), resolutions)
+    totals = built.groupBy("resolution_minutes").agg(F.count("*"), F.sum("row_count"))
+    assert_same_rows(totals, [(each, -(-40_000 // each), 40_000) for each in resolutions])
+
+
 def test_filters_and_projections_reach_the_scan(spark, typical):
     ranking = plan(catalog()["top_swings"](spark, typical))
     assert "GreaterThan(bar_time" in ranking and "TakeOrderedAndProject" in ranking

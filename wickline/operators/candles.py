@@ -2,7 +2,8 @@
 
 Every kind of candle is merged from *pieces*: partial candles that remember when they opened and
 closed. Pieces are aggregated before the shuffle, so only a small fraction of the input crosses the
-network, and one scan serves any number of resolutions.
+network, and one scan serves any number of resolutions. Tumbling candles are nearly as many as their
+rows, so there the rows are shuffled once and all merging happens within stretches of time.
 
 Rows are ordered by time, then by the series' sequence column or, without one, by open and close
 with nulls first. NaN and infinities read as null.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.prices import finite_values
 from wickline.functions.times import MINUTE, on_boundary, period_number, trading_date
-from wickline.operators.crowding import over_frames
+from wickline.operators.crowding import aggregate_by_stretch, over_frames
 from wickline.operators.slices import SECOND, in_series, in_slice
 from wickline.operators.trailing import EARLIEST, HIGHEST, LOWEST, TOTAL, Trailing, with_trailing
 from wickline.schema import CLOSE, DELIVERED, HIGH, LOW, OPEN, VALUES, VOLUME, Series
@@ -28,6 +29,9 @@ from wickline.schema import CLOSE, DELIVERED, HIGH, LOW, OPEN, VALUES, VOLUME, S
 RESOLUTIONS = (15, 30, 60, 1440)
 MIN_RESOLUTION = 15
 
+# More seconds than lie between the epoch and any timestamp.
+_ALL_TIME = 2**44
+
 
 def resolution_seconds(minutes: int) -> int:
     """The length of a resolution, which must be a whole number of at least 15 minutes."""
@@ -109,12 +113,17 @@ def tumbling_candles(
         )
         for minutes, seconds in {each: resolution_seconds(each) for each in resolutions}.items()
     ]
-    return (
-        _pieces(bars, series, start, skip_nulls=True)
-        .select("*", F.inline(F.array(*labels)))
-        .groupBy("resolution_minutes", *series.keys, "bar_start")
-        .agg(*merged_values(), F.sum("row_count").alias("row_count"))
-    )
+
+    def build(rows: DataFrame, stretches: Series) -> DataFrame:
+        return (
+            _pieces(rows, stretches, start, skip_nulls=True)
+            .select("*", F.inline(F.array(*labels)))
+            .groupBy("resolution_minutes", *stretches.keys, "bar_start")
+            .agg(*merged_values(), F.sum("row_count").alias("row_count"))
+        )
+
+    whole_candles = min(math.lcm(*map(resolution_seconds, resolutions)), _ALL_TIME)
+    return aggregate_by_stretch(bars, series, build, whole_candles)
 
 
 def calendar_candles(bars: DataFrame, series: Series = DELIVERED) -> DataFrame:
