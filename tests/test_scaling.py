@@ -116,6 +116,20 @@ def test_a_crowd_of_copies_is_combined_before_it_is_shuffled(spark):
     assert distinct.count() == 10_000
 
 
+def test_known_counts_size_the_tasks_and_reveal_a_crowd(spark):
+    def aggregated(*counts: int) -> DataFrame:
+        known = bars.where("bar_id = 0").withColumn(crowding.ROWS, F.explode(F.lit(list(counts))))
+        return crowding.aggregate_by_stretch(
+            bars, MINUTELY, lambda rows, series: rows.groupBy(*series.instant).count(), counts=known
+        )
+
+    bars = one_pair(spark, 5_000, 60)
+    even, crowded = aggregated(1), aggregated(*[crowding.ROWS_PER_TASK] * 20)
+    assert "Union" not in plan(even) and ", 8), REPARTITION_BY_NUM" in plan(even)
+    assert "Union" in plan(crowded) and ", 20), REPARTITION_BY_NUM" in plan(crowded)
+    assert_same_rows(crowded, even)
+
+
 @pytest.mark.parametrize("rows, tasks", [(50_000, 10), (200_000, 40)])
 def test_tumbling_candles_take_more_tasks_for_more_rows(spark, monkeypatch, rows, tasks):
     monkeypatch.setattr(crowding, "ROWS_PER_TASK", 5_000)

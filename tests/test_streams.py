@@ -111,6 +111,39 @@ def test_corrections_compare_only_the_stored_minutes_of_their_hours(spark, tmp_p
     assert_same_rows(job.result(), run_sql(definition("stream_bars_to_features"), folder))
 
 
+def test_the_live_chain_reads_a_batch_only_twice(spark, tmp_path):
+    times = [at("2021-01-04") + step * MINUTE for step in range(200)]
+    bars = [(n, "EURUSD", time, *[1.0] * 5, time) for n, time in enumerate(times)]
+    folder = write_tables(tmp_path, {"minute_bars": bars})
+    deliver(folder, "minute_bars", tmp_path / "in" / BARS, parts=1)
+    deliver(folder, "bar_revisions", tmp_path / "in" / REVISIONS, parts=1)
+    job = LiveFeatures(spark, str(tmp_path))
+    (query,) = job.start(job.read(str(tmp_path / "in")))
+    wait_for([query])
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * len(bars)
+    assert job.result().count() == 4
+
+
+def test_the_live_chain_skips_null_keys_and_copies_and_removes_withdrawn_hours(spark, tmp_path):
+    def bar(number: int, minute: int | None, value: float | None, pair="") -> tuple:
+        time = None if minute is None else start + minute * MINUTE
+        return number, pair, time, *[value] * 5, start
+
+    start = at("1969-12-31 23:00")
+    bars = [bar(1, 0, 1.0), bar(1, 0, 1.0), bar(2, 59, 2.0), bar(3, 60, 4.0), bar(4, 120, 8.0)]
+    bars += [bar(5, 300, None), bar(6, None, 9.0), bar(7, 60, 9.0, pair=None)]
+    revisions = [(*bar(1, 0, 16.0)[:-1], None, start), (*bar(2, 60, None)[:-1], True, start + DAY)]
+    folder = write_tables(tmp_path, {"minute_bars": bars, "bar_revisions": revisions})
+    deliver(folder, "minute_bars", tmp_path / "in" / BARS, parts=1)
+    deliver(folder, "bar_revisions", tmp_path / "in" / REVISIONS, "sent_at", parts=2)
+    job = LiveFeatures(spark, str(tmp_path))
+    job.catch_up(str(tmp_path / "in"), files_per_batch=1)
+    volumes = {0: 16.0, 120: 8.0, 300: None}
+    expected = [("", start + minute * MINUTE, volume) for minute, volume in volumes.items()]
+    for table in (job.hours, job.features):
+        assert_same_rows(table.read().select("currency_pair", "bar_time", "volume"), expected)
+
+
 def test_late_and_untimed_rows_are_set_aside_and_no_state_is_held(spark, awkward, tmp_path):
     inbox = deliver(awkward, "minute_bars", tmp_path / "in", "received_at")
     job = LiveCandles(spark, str(tmp_path))

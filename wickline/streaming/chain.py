@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickline.cluster import held
-from wickline.functions.times import DAY, HOUR, MINUTE
+from wickline.functions.times import DAY, HOUR, MINUTE, period_number, shifted
 from wickline.operators import candles
-from wickline.operators.crowding import aggregate_by_stretch
+from wickline.operators.crowding import ROWS, aggregate_by_stretch
 from wickline.operators.indicators import indicator_names
 from wickline.operators.nearby import near_times_of, within_reach_of
 from wickline.operators.slices import in_series
@@ -74,39 +74,53 @@ class LiveFeatures(StreamJob):
         return self.features.read()
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        ends = F.explode(candles.bar_ends(TIME, HOUR)).alias(TIME)
-        # The latest minute up to the end of an hour lies in every bar that the others lie in.
-        hour = F.ceil(F.unix_seconds(TIME) / HOUR)
-        latest = batch.groupBy(PAIR, hour).agg(F.max(TIME).alias(TIME))
-        with held(latest.select(PAIR, ends).distinct()) as touched:
+        with held(_touched_hours(batch)) as touched:
             in_touched_hours = partial(within_reach_of, rows=touched, lookback=HOUR, lookahead=0)
             with held(self.minutes.read(number - 1, in_touched_hours)) as standing:
-                self._update_minutes(batch, standing, number)
-                self._update_hours(touched, standing, number)
-            self._update_features(touched, number)
-
-    def _update_minutes(self, batch: DataFrame, standing: DataFrame, number: int) -> None:
+                self._update_minutes(batch, touched, standing, number)
+                with held(self._rebuilt_hours(touched, standing, number)) as rebuilt:
+                    without_bar = rebuilt.where(F.col("_has_bar").isNull())
+                    self.hours.commit(rebuilt.where("_has_bar"), number, removed=without_bar)
+                    self._update_features(touched, without_bar, number)
+
+    def _update_minutes(
+        self, batch: DataFrame, touched: DataFrame, standing: DataFrame, number: int
+    ) -> None:
         arrived = batch.withColumn("_arrived", F.lit(True))
         versions = arrived.unionByName(standing, allowMissingColumns=True)
-        current = aggregate_by_stretch(versions, MINUTELY, _winners)
+        arrivals = touched.withColumn(TIME, shifted(TIME, -HOUR))
+        counts = arrivals.unionByName(standing.select(*_KEY, F.lit(1).alias(ROWS)))
+        # Arrivals are counted by the hour, so a stretch has to hold whole hours.
+        current = aggregate_by_stretch(versions, MINUTELY, _winners, DAY, counts)
         self.minutes.commit(current, number, clustered=True)
 
-    def _update_hours(self, touched: DataFrame, standing: DataFrame, number: int) -> None:
+    def _rebuilt_hours(self, touched: DataFrame, standing: DataFrame, number: int) -> DataFrame:
+        """Every touched hour, with its bar if it has one."""
         changed = self.minutes.changes(number)
         unchanged = standing.join(changed.where(near_times_of(standing)), _KEY, "left_anti")
         minutes = changed.unionByName(unchanged).where(~F.col("withdrawn").eqNullSafe(True))
         resampled = candles.resample(minutes, HOUR // MINUTE, _MINUTES)
-        with held(resampled.join(touched, _KEY, "left_semi")) as rebuilt:
-            self.hours.commit(rebuilt, number, removed=touched.join(rebuilt, _KEY, "left_anti"))
+        return touched.join(resampled.withColumn("_has_bar", F.lit(True)), _KEY, "left")
 
-    def _update_features(self, touched: DataFrame, number: int) -> None:
+    def _update_features(self, touched: DataFrame, without_bar: DataFrame, number: int) -> None:
         span = max(HORIZONS) * DAY
         context = self.hours.read(number, lambda hours: within_reach_of(hours, touched, span, span))
         affected = within_reach_of(with_features(context, _HOURS), touched, 0, span)
-        without_bar = touched.join(self.hours.changes(number), _KEY, "left_anti")
         self.features.commit(affected, number, removed=without_bar)
 
 
+def _touched_hours(batch: DataFrame) -> DataFrame:
+    """The end of each hourly bar that covers a row, with the number of its rows before that end."""
+    # The earliest row from the start of an hour lies in every bar that the others lie in.
+    by_hour = batch.groupBy(PAIR, period_number(TIME, HOUR))
+    return (
+        by_hour.agg(F.min(TIME).alias("_earliest"), F.count("*").alias(ROWS))
+        .withColumn(TIME, F.explode(candles.bar_ends("_earliest", HOUR)))
+        .groupBy(*_KEY)
+        .agg(F.sum(F.when(F.col("_earliest") < F.col(TIME), F.col(ROWS)).otherwise(0)).alias(ROWS))
+    )
+
+
 def _winners(versions: DataFrame, series: Series) -> DataFrame:
     """The version that counts, for each minute of which one has just arrived."""
     # A delivery's revision_id is null, which is less than any revision's.
