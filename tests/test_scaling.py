@@ -23,9 +23,10 @@ from wickline.operators.peak_criteria import FrameJudge, PeakCriteria
 from wickline.operators.peaks import with_support_resistance
 from wickline.operators.ranking import number_rows
 from wickline.operators.trailing import with_trailing_closes
+from wickline.plans.maintenance import RevisedBars
 from wickline.queries import catalog
-from wickline.schema import CLEANED_SCHEMA, HOURLY, MINUTELY, VALUES
-from wickline.sources import price_csv, tables
+from wickline.schema import CLEANED_SCHEMA, DELIVERED, HOURLY, MINUTELY, VALUES
+from wickline.sources import price_csv, tables, versioned
 from wickline.sources.versioned import VersionedTable
 from wickline.sources.xlsx import first_tab_rows
 
@@ -116,6 +117,35 @@ def test_a_crowd_of_copies_is_combined_before_it_is_shuffled(spark):
     assert distinct.count() == 10_000
 
 
+def test_one_shuffle_serves_both_dropping_copies_and_writing(spark):
+    last = crowding.last_in_ranges(one_pair(spark, 1_000, 60, copies=10), DELIVERED, *VALUES)
+    assert plan(tables.clustered(last, in_ranges=True)).count("Exchange") == 1
+
+
+def test_a_crowd_of_copies_is_combined_before_it_enters_a_range(spark):
+    last = crowding.last_in_ranges(one_pair(spark, 60_000, 60, copies=50_000), DELIVERED, *VALUES)
+    assert "partial_max_by" in plan(last).partition("Exchange rangepartitioning")[2]
+    assert last.count() == 10_000
+
+
+def test_revised_bars_are_shuffled_only_if_they_must_be_and_then_by_their_size(
+    spark, tmp_path, monkeypatch, setting
+):
+    monkeypatch.setattr(versioned, "BYTES_PER_TASK", 1_000)
+    bars, table = one_pair(spark, 5_000, 60), RevisedBars(spark, str(tmp_path))
+    table.load(bars)
+    revisions = bars.where("bar_id < 10").withColumnRenamed("bar_id", "revision_id")
+    table.merge(revisions.withColumn("withdrawn", F.col("revision_id") < 4))
+    assert "hashpartitioning" not in plan(table.read())
+    expected = table.read().toArrow()
+
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tasks = re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan(table.read()))
+    assert tasks and min(map(int, tasks)) > 20
+    assert expected.num_rows == 4_996
+    assert_same_rows(table.read(), expected)
+
+
 def test_known_counts_size_the_tasks_and_reveal_a_crowd(spark):
     def aggregated(*counts: int) -> DataFrame:
         known = bars.where("bar_id = 0").withColumn(crowding.ROWS, F.explode(F.lit(list(counts))))
