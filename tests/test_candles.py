@@ -7,7 +7,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
 from tests.comparing import assert_same_rows
-from tests.samples import at, write_files
+from tests.samples import MINUTE, at, write_files, write_tables
 from wickline.functions import windows
 from wickline.models.stages import CandleBuilder, IndicatorBuilder
 from wickline.operators import candles
@@ -87,6 +87,36 @@ def test_a_rerun_replaces_each_table_and_nothing_else(worked, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_no_resolution_takes_a_shuffle_of_its_own(worked, tmp_path, monkeypatch):
+    def recording(*arguments):
+        rows = clustered(*arguments)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    plans, clustered = [], tables.clustered
+    monkeypatch.setattr(tables, "clustered", recording)
+    store_resolutions(worked, str(tmp_path), series=MINUTELY)
+    assert [plan.count("Exchange") for plan in plans] == [0] * 4
+    pieces = candles.resampling_pieces(worked, candles.RESOLUTIONS, MINUTELY)
+    built = candles.resolutions_from_pieces(pieces, candles.RESOLUTIONS, MINUTELY)
+    assert built._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
+@pytest.mark.parametrize("resolutions", [(15, 60), (17, 45)])
+def test_resolutions_built_together_equal_those_built_alone(spark, tmp_path, resolutions):
+    epoch, values = at("1970-01-01"), [1.0, None, 3.0, float("nan"), 2.0, float("inf"), -1.0]
+    times = [None, *(epoch + step * MINUTE for step in range(-2_000, 2_000) if step % 11 != 3)]
+    rows = [
+        (n if n % 13 else None, pair, time, *[values[n % 7]] * 5, epoch)
+        for pair in ("EURUSD", "", None)
+        for n, time in enumerate(times + times[::5])
+    ]
+    folder = write_tables(tmp_path, {"minute_bars": rows + rows[::9]})
+    bars = tables.load(spark, folder, "minute_bars")
+    for minutes, stored in store_resolutions(bars, str(tmp_path), resolutions).items():
+        assert_same_rows(stored, candles.resample(bars, minutes))
+
+
 def test_a_folder_that_is_not_a_table_is_not_replaced(worked, tmp_path):
     write_files(tmp_path, {"resolution_60min/notes.txt": "keep"})
     with pytest.raises(FileExistsError):

Build all tables of build_resolutions from one shuffle of the pieces

Symptom: build_resolutions wrote and read 500 MB of shuffle for 84 MB of input.
Evidence: Partial candles lay scattered over tasks, so each resolution shuffled nearly all of them again (330 MB together) and then shuffled its bars for the write (58 MB): nine exchanges in all.
Fix: The partial candles are shuffled once into ranges of pair and time, where every resolution is merged and then written, with plain prices and no further shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2294 -> 2413 s, shuffle 5.56 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.09 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9250 -> 8912 s, shuffle 39.16 -> 11.90 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 6.44 GB, longest task 76 -> 27 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2258 -> 2473 s, shuffle 5.56 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.09 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -18,8 +18,9 @@ from numbers import Integral
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.cluster import fan_out, shuffle_partitions
 from wickline.functions.prices import finite_values
-from wickline.functions.times import MINUTE, on_boundary, period_number, trading_date
+from wickline.functions.times import MINUTE, on_boundary, period_number, shifted, trading_date
 from wickline.operators.crowding import aggregate_by_stretch, over_frames
 from wickline.operators.slices import SECOND, in_series, in_slice
 from wickline.operators.trailing import EARLIEST, HIGHEST, LOWEST, TOTAL, Trailing, with_trailing
@@ -31,6 +32,8 @@ MIN_RESOLUTION = 15
 
 # More seconds than lie between the epoch and any timestamp.
 _ALL_TIME = 2**44
+# A stretch of pieces spans so many of the coarsest bars, and borrows the length of one more.
+_BARS_PER_STRETCH = 16
 
 
 def resolution_seconds(minutes: int) -> int:
@@ -49,7 +52,7 @@ def common_span(resolutions: Sequence[int]) -> int:
     return math.gcd(*map(resolution_seconds, resolutions))
 
 
-def bar_ends(time: Column | str, seconds: int) -> Column:
+def bar_ends(time: Column | str, seconds: Column | int) -> Column:
     """The ends of the end-labelled bars that cover ``time``: two on a boundary, otherwise one."""
     periods = F.unix_seconds(time) / seconds
     ends = [F.ceil(periods), F.floor(periods) + 1]
@@ -88,15 +91,39 @@ def resampling_pieces(
     return _pieces(bars, series, piece_time(series.time, common_span(resolutions)))
 
 
-def bars_from_pieces(pieces: DataFrame, minutes: int, series: Series = DELIVERED) -> DataFrame:
+def bars_from_pieces(
+    pieces: DataFrame, minutes: Column | int, series: Series = DELIVERED
+) -> DataFrame:
     """The bars of :func:`resample`, from the output of :func:`resampling_pieces`."""
-    ends = bar_ends("_piece", resolution_seconds(minutes))
+    seconds = minutes * MINUTE if isinstance(minutes, Column) else resolution_seconds(minutes)
+    ends = bar_ends("_piece", seconds)
     merged = pieces.withColumn(series.time, F.explode(ends)).groupBy(*series.instant)
     candles = merged.agg(*merged_values(), F.max("_piece").alias("_last_piece"))
     closed = candles.where(F.col("_last_piece") == F.col(series.time))
     return closed.select(*series.instant, *VALUES)
 
 
+def resolutions_from_pieces(
+    pieces: DataFrame, resolutions: Sequence[int], series: Series = DELIVERED
+) -> DataFrame:
+    """:func:`bars_from_pieces` for each ``resolution_minutes``, with one shuffle for them all.
+
+    Each task gets one range of series and time. The pieces are read twice, first to sample them.
+    """
+    lengths = {resolution_seconds(minutes) for minutes in resolutions}
+    reach, width = max(lengths), _BARS_PER_STRETCH * max(lengths)
+    own, furthest = (period_number(time, width) for time in ("_piece", shifted("_piece", reach)))
+    lent = pieces.withColumn("_stretch", F.explode(F.sequence(own, furthest)))
+    # A task sorts a copy of its pieces for each resolution, so it gets that many times fewer.
+    tasks = len(lengths) * shuffle_partitions(pieces.sparkSession)
+    repeated = fan_out(lent, *series.keys, "_stretch", ranges=tasks).withColumn(
+        "resolution_minutes", F.explode(F.lit([seconds // MINUTE for seconds in sorted(lengths)]))
+    )
+    stretches = series.split_by("_stretch", "resolution_minutes")
+    bars = bars_from_pieces(repeated, F.col("resolution_minutes").cast("long"), stretches)
+    return bars.where(period_number(series.time, width) == F.col("_stretch")).drop("_stretch")
+
+
 def tumbling_candles(
     bars: DataFrame, resolutions: Sequence[int] = RESOLUTIONS, series: Series = DELIVERED
 ) -> DataFrame:

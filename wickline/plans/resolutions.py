@@ -7,6 +7,7 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickline.cluster import materialize, together
 from wickline.operators import candles
@@ -22,18 +23,23 @@ def store_resolutions(
 ) -> dict[int, DataFrame]:
     """Write ``resolution_<R>min`` under ``root`` for each resolution, and return them as stored.
 
-    The bars are scanned once, however many resolutions there are.
+    The bars are scanned once, however many resolutions there are, and all share the same shuffles.
     """
     resolutions = list(dict.fromkeys(resolutions))
     pieces = candles.resampling_pieces(bars, resolutions, series)
-    if len(resolutions) > 1:
-        pieces = materialize(pieces)
+    several = len(resolutions) > 1
+    if several:
+        built = candles.resolutions_from_pieces(materialize(pieces), resolutions, series)
+        built = materialize(built)
+    else:
+        built = candles.bars_from_pieces(pieces, resolutions[0], series)
+        built = built.withColumn("resolution_minutes", F.lit(int(resolutions[0])))
 
     def store(minutes: int) -> DataFrame:
-        resampled = candles.bars_from_pieces(pieces, minutes, series)
+        resampled = built.where(built.resolution_minutes == int(minutes)).drop("resolution_minutes")
         coarser = replace(series.deduplicated(), step=candles.resolution_seconds(minutes))
         name = tables.resolution_table(minutes)
-        tables.write_bars(resampled, root, name, coarser)
+        tables.write_bars(resampled, root, name, coarser, in_ranges=several)
         return tables.read_bars(bars.sparkSession, root, name, resampled.schema)
 
     stored = together(bars.sparkSession, *[partial(store, minutes) for minutes in resolutions])
